@@ -46,6 +46,6 @@ def first_match(cases: Iterable[tuple[Column, object]], otherwise: object = None
     return reduce(lambda chain, case: chain.when(*case), rest, F.when(*first)).otherwise(otherwise)
 
 
-def band(column: str, floors: dict[str, float], below: str) -> Column:
+def band(column: str, floors: dict[str, float], below: str | None = None) -> Column:
     """The first label whose floor the column reaches; ``below`` for the rest and for null."""
     return first_match(((F.col(column) >= floor, label) for label, floor in floors.items()), below)

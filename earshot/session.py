@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -67,6 +68,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` cached for several actions. Lost blocks are recomputed from their lineage."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A handful of rows, such as a run summary, as a DataFrame that needs no Python worker."""
     struct = StructType.fromDDL(schema)

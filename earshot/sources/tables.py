@@ -14,7 +14,7 @@ from collections import Counter
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,6 +66,12 @@ class Table:
     def exists(self) -> bool:
         return self._current().number > 0
 
+    def create(self, schema: StructType) -> Self:
+        """Make sure that the table exists, so that it can be read before its first rows arrive."""
+        if not self.exists():
+            self._record(_Version(), _widened(None, schema), [], None)
+        return self
+
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows."""
         version = self._current()
@@ -82,6 +88,16 @@ class Table:
         """The folders that hold the table's rows now."""
         return [self._location(folder) for folder in self._current().folders]
 
+    def unused_folders(self) -> list[str]:
+        """Folders that were replaced, expired or never committed, for the storage to clean up.
+
+        They are safe to remove once no job that started before now is still running.
+        """
+        found = matching_names(self.spark, self._location("write=*"))
+        if self.spec.partition_by:
+            found = [folder for write in found for folder in self._day_folders(write) or [write]]
+        return [self._location(name) for name in sorted(set(found) - set(self._current().folders))]
+
     def days(self) -> Counter[date | None]:
         """The days that hold rows, each with the number of writes that it is spread over."""
         return Counter(map(_day_of, self._current().folders))
@@ -147,8 +163,11 @@ class Table:
         # Rebalancing gives a quiet day one file and spreads a busy day over many tasks.
         ordered = rows.hint("rebalance", day).sortWithinPartitions(day, *cluster)
         ordered.write.partitionBy(day).parquet(self._location(folder))
-        names = matching_names(self.spark, f"{self._location(folder)}/{day}=*")
-        return [f"{folder}/{name}" for name in names]
+        return self._day_folders(folder)
+
+    def _day_folders(self, write: str) -> list[str]:
+        names = matching_names(self.spark, self._location(f"{write}/{self.spec.partition_by}=*"))
+        return [f"{write}/{name}" for name in names]
 
 
 def _day_of(folder: str) -> date | None:
