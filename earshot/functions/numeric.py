@@ -40,6 +40,12 @@ def total_of(terms: Iterable[Column]) -> Column:
     return reduce(add, terms)
 
 
+def dot(left: Column | str, right: Column | str) -> Column:
+    """The dot product of two arrays of doubles."""
+    products = F.zip_with(left, right, lambda a, b: a * b)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+
 def first_match(cases: Iterable[tuple[Column, object]], otherwise: object = None) -> Column:
     """The value of the first case whose condition is true."""
     first, *rest = cases

@@ -37,8 +37,9 @@ ADVICE = {
 
 
 def episode_figures(sightings: DataFrame, performance: DataFrame) -> DataFrame:
-    """Each episode as last seen, with its lifetime figures if it has any."""
-    return latest_episodes(sightings).join(performance, "episode_id", "left")
+    """Each episode as last seen, with its lifetime figures; ``has_figures`` is null without."""
+    figures = performance.withColumn("has_figures", F.lit(True))
+    return latest_episodes(sightings).join(figures, "episode_id", "left")
 
 
 def read_episode_figures(spark: SparkSession, source: Source) -> DataFrame:
