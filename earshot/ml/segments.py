@@ -72,7 +72,7 @@ class Clustering(NamedTuple):
 
 
 @contextmanager
-def audience(spark: SparkSession, source: Source, as_of: datetime) -> Iterator[Audience]:
+def read_audience(spark: SparkSession, source: Source, as_of: datetime) -> Iterator[Audience]:
     """The audience, cached in a fixed order so that every job learns the same segments."""
     features = materialize(read_user_features(spark, source, as_of), "user-features")
     size, different = features.agg(F.count("*"), F.count_distinct(*USER_FEATURES)).first()
@@ -154,7 +154,7 @@ def user_segmentation(
 
     Unless a number of ``segments`` is given, the one with the best silhouette is used.
     """
-    with audience(spark, source, as_of) as everyone:
+    with read_audience(spark, source, as_of) as everyone:
         _, members = learn_segments(everyone, segments)
         assignments = members.select(
             "user_id",
@@ -175,7 +175,7 @@ def user_profiles(
     segments: int | None = None,
 ) -> DataFrame:
     """Put all that is known of each listener in one row: segment, value, risk, tastes, features."""
-    with audience(spark, source, as_of) as everyone:
+    with read_audience(spark, source, as_of) as everyone:
         _, members = learn_segments(everyone, segments)
         profiles = with_risk_and_preferences(members).select(
             "user_id",
@@ -196,7 +196,7 @@ def segment_count_selection(
 
     The silhouette uses squared distances, which lets it cover all users in linear time.
     """
-    with audience(spark, source, as_of) as everyone:
+    with read_audience(spark, source, as_of) as everyone:
         candidates = _candidates(everyone)
     rows = [
         (
@@ -221,7 +221,7 @@ def segment_profiles(
     segments: int | None = None,
 ) -> DataFrame:
     """Describe, name and value each segment. The stored table adds what to do for each."""
-    with audience(spark, source, as_of) as everyone:
+    with read_audience(spark, source, as_of) as everyone:
         described, _ = learn_segments(everyone, segments)
     table = described.drop("cluster", "center").coalesce(1)
     return (
@@ -244,7 +244,7 @@ def segment_feature_importance(
 ) -> DataFrame:
     """Rank the features by how much a random forest needs them to tell the segments apart."""
     importances = []
-    with audience(spark, source, as_of) as everyone:
+    with read_audience(spark, source, as_of) as everyone:
         if everyone.size >= MIN_USERS:
             _, members = learn_segments(everyone, segments)
             forest = RandomForestClassifier(
@@ -266,7 +266,7 @@ def user_feature_components(
 ) -> DataFrame:
     """Find the ten principal components of listener behaviour; store each user's coordinates."""
     schema = "component int, explained_variance_ratio double, loadings map<string, double>"
-    with audience(spark, source, as_of) as everyone:
+    with read_audience(spark, source, as_of) as everyone:
         if everyone.size < MIN_USERS or everyone.different_points < 2:
             return local_rows(spark, [], schema)
         model = PCA(k=COMPONENTS, inputCol="point", outputCol="projected").fit(everyone.users)

@@ -12,6 +12,8 @@ from earshot.sources.raw import Source, read_table, require_columns
 from earshot.sources.tables import Load
 from earshot.sources.warehouse import Warehouse
 
+LoadMode = Literal["append", "replace"]
+
 REQUIRED_COLUMNS = (
     "event_id",
     "user_id",
@@ -33,7 +35,7 @@ def read_event_delivery(spark: SparkSession, source: Source) -> DataFrame:
 def load_events(
     warehouse: Warehouse,
     events: DataFrame,
-    mode: Literal["append", "replace"] = "append",
+    mode: LoadMode = "append",
     load_id: str | None = None,
 ) -> None:
     """Store events unchanged under the day they happened, however late they arrive.
@@ -49,6 +51,21 @@ def load_events(
         raise ValueError(f"mode must be 'append' or 'replace', not {mode!r}")
 
 
+def load_event_delivery(
+    spark: SparkSession,
+    source: Source,
+    warehouse_dir: str,
+    *,
+    mode: LoadMode = "append",
+    load_id: str | None = None,
+) -> DataFrame:
+    """Load one delivery of events into bronze and return the table's rows per day."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    load_events(warehouse, read_event_delivery(spark, source), mode, load_id)
+    days = warehouse.table(EVENTS).read().groupBy("event_date")
+    return days.agg(F.count("*").alias("row_count"))
+
+
 def ingest_listening_events(
     spark: SparkSession,
     source: Source,

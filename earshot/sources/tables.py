@@ -11,7 +11,7 @@ replace, and no file is ever changed or deleted. A table takes one writer at a t
 
 import uuid
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import NamedTuple, Self
@@ -48,6 +48,8 @@ class _Version:
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
     positions: dict[str, int] = field(default_factory=dict)
+    partition_by: str | None = None
+    cluster_by: Sequence[str] = ()
 
 
 def on_days(day: Column, days: Collection[date | None]) -> Column:
@@ -66,10 +68,19 @@ class Table:
     def exists(self) -> bool:
         return self._current().number > 0
 
-    def create(self, schema: StructType) -> Self:
-        """Make sure that the table exists, so that it can be read before its first rows arrive."""
-        if not self.exists():
-            self._record(_Version(), _widened(None, schema), [], None)
+    def stored_spec(self) -> TableSpec:
+        """The table's spec with the layout that it was last written in."""
+        version = self._current()
+        return replace(
+            self.spec, partition_by=version.partition_by, cluster_by=tuple(version.cluster_by)
+        )
+
+    def ensure(self, schema: StructType) -> Self:
+        """Make sure that the table exists and has these columns, even before any rows arrive."""
+        version = self._current()
+        widened = _widened(version.schema, schema)
+        if widened != version.schema:
+            self._record(version, widened, [], None)
         return self
 
     def read(self) -> DataFrame:
@@ -150,7 +161,8 @@ class Table:
 
     def _record(self, base: _Version, schema: dict, written: list[str], load: Load | None) -> None:
         positions = base.positions | ({load.writer: load.position} if load else {})
-        version = _Version(base.number + 1, schema, base.folders + written, positions)
+        layout = (self.spec.partition_by, self.spec.cluster_by)
+        version = _Version(base.number + 1, schema, base.folders + written, positions, *layout)
         self._log.add(version.number, asdict(version))
 
     def _write(self, rows: DataFrame) -> list[str]:

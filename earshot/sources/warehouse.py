@@ -1,13 +1,20 @@
 """The layered folder in which jobs publish tables, views, models and stream checkpoints."""
 
+import threading
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.session import scratch_path
+from earshot.sources.files import matching_names
 from earshot.sources.tables import Table, TableSpec
 
 STANDARD_LAYERS = ("bronze", "silver", "gold", "artifacts", "streaming", "external")
 PRODUCTION = "prod"
 
+# View names are shared by all jobs of a session; this lets each get back the view it published.
+_VIEW_LOCK = threading.Lock()
+
 
 class Warehouse:
     """Tables at ``<root>/<layer>/<name>``. Without a root, a new one in the shared folder."""
@@ -26,6 +33,21 @@ class Warehouse:
     def table(self, spec: TableSpec) -> Table:
         return Table(self.spark, f"{self.root}/{self.layer_name(spec.layer)}/{spec.name}", spec)
 
+    def tables(self, layer: str) -> list[Table]:
+        """All tables stored in a layer."""
+        names = matching_names(self.spark, f"{self.root}/{self.layer_name(layer)}/*")
+        found = (self.table(TableSpec(layer, name)) for name in names)
+        return [self.table(table.stored_spec()) for table in found if table.exists()]
+
+    def read(self, layer: str, name: str) -> DataFrame:
+        return self.table(TableSpec(layer, name)).read()
+
+    def register_tables(self, layers: Iterable[str] = STANDARD_LAYERS) -> None:
+        """Offer every stored table, as it is now, to this session's SQL."""
+        for layer in layers:
+            for table in self.tables(layer):
+                self.publish_view(layer, table.spec.name, table.read())
+
     def publish(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Replace a table as a whole and return it as stored."""
         table = self.table(spec)
@@ -35,5 +57,6 @@ class Warehouse:
     def publish_view(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
         """Offer ``rows`` to this session's SQL as ``<layer>_<name>`` and return that view."""
         view = f"{self.layer_name(layer)}_{name}"
-        rows.createOrReplaceTempView(view)
-        return self.spark.table(view)
+        with _VIEW_LOCK:
+            rows.createOrReplaceTempView(view)
+            return self.spark.table(view)

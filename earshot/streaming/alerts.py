@@ -46,8 +46,8 @@ def stream_failed_auth_blocks(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     attempts = failed_attempts(stream_table(spark, source, "audit_events"))
-    recent = warehouse.table(RECENT_ATTEMPTS).create(attempts.schema)
-    blocks = warehouse.table(BLOCK_LIST).create(blocked_addresses(recent.read()).schema)
+    recent = warehouse.table(RECENT_ATTEMPTS).ensure(attempts.schema)
+    blocks = warehouse.table(BLOCK_LIST).ensure(blocked_addresses(recent.read()).schema)
 
     def not_blocked(rows: DataFrame) -> DataFrame:
         return lookup(rows, blocks.read().select("ip_address"), ["ip_address"], "left_anti")
@@ -91,7 +91,7 @@ def _monitor(
     Windows are judged as they fill, so that an alert need not wait for stragglers. Both tables
     hold at most one row per five minutes, whatever the traffic.
     """
-    windows = warehouse.table(TableSpec("streaming", f"{name}_windows")).create(updates.schema)
+    windows = warehouse.table(TableSpec("streaming", f"{name}_windows")).ensure(updates.schema)
     alerts = warehouse.table(TableSpec("gold", f"{name}_alerts"))
 
     def write_batch(batch: DataFrame, _: int) -> None:

@@ -162,7 +162,7 @@ def stream_dedup_events(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     events = valid_events(message_stream(spark, source))
-    table = warehouse.table(UNIQUE_EVENTS).create(events.schema)
+    table = warehouse.table(UNIQUE_EVENTS).ensure(events.schema)
     output = Output(
         table.spec.name, events, lambda batch, _: _append_unseen_events(table, batch), EVENTS_EVERY
     )

@@ -35,7 +35,7 @@ def appending_to(table: Table, rows: DataFrame, every: str) -> Output:
         else:
             table.append(batch, load)
 
-    table.create(rows.schema)
+    table.ensure(rows.schema)
     return Output(table.spec.name, rows, write_batch, every)
 
 

@@ -48,9 +48,11 @@ def write_roughened_copy(source: str, target: Path) -> str:
     random = np.random.default_rng(7)
     for name in RAW_SCHEMAS:
         table = pq.read_table(table_path(source, name))
+        # Rows that are copies of each other lose the same values, and so stay copies.
+        _, original = np.unique(list(map(str, table.to_pylist())), return_inverse=True)
         for index, column in enumerate(table.column_names):
             if column not in ALWAYS_FILLED.get(name, table.column_names):
-                erased = pa.array(random.random(len(table)) < 0.08)
+                erased = pa.array(random.random(len(table))[original] < 0.08)
                 table = table.set_column(index, column, pc.if_else(erased, None, table[column]))
         rows = np.arange(len(table))
         if name in MAY_REPEAT:
