@@ -121,7 +121,8 @@ def with_history(episodes: DataFrame) -> DataFrame:
             total, count = (F.sum(f"{part}_{name}").over(before) for part in ("sum", "count"))
             history.append(F.try_divide(total, count).alias(f"avg_{label}_last_{length}d"))
     keys = ["feed_url", "published_date"]
-    return lookup(episodes, days.select(*keys, *history), keys).fillna(0, list(HISTORY_FEATURES))
+    described = lookup(episodes, days.select(*keys, *history), keys, spread_by=["episode_id"])
+    return described.fillna(0, list(HISTORY_FEATURES))
 
 
 def read_training_set(spark: SparkSession, source: Source, run_date: date = RUN_DATE) -> DataFrame:

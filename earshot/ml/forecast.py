@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,36 +59,37 @@ def _model_inputs() -> dict[str, str]:
     return {f"input_{name}": sql for name, sql in inputs.items()}
 
 
+def _regression(examples: DataFrame, label: str) -> LinearRegressionModel:
+    return LinearRegression(
+        featuresCol="scaled",
+        labelCol=label,
+        weightCol="downloads_weight" if label == "downloads" else "",
+        predictionCol=f"raw_{label}",
+        regParam=RIDGE,
+        solver="normal",
+    ).fit(examples)
+
+
 def _train(episodes: DataFrame, path: str) -> dict:
     inputs = _model_inputs()
     derived = ", ".join(f"double({sql}) AS {name}" for name, sql in inputs.items())
-    regressions = [
-        LinearRegression(
-            featuresCol="scaled",
-            labelCol=label,
-            weightCol="downloads_weight" if label == "downloads" else "",
-            predictionCol=f"raw_{label}",
-            regParam=RIDGE,
-            solver="normal",
-        )
-        for label in LABELS
-    ]
-    pipeline = Pipeline(
+    preparation = Pipeline(
         stages=[
             SQLTransformer(statement=f"SELECT *, {derived} FROM __THIS__"),
             VectorAssembler(inputCols=list(inputs), outputCol="inputs"),
             StandardScaler(inputCol="inputs", outputCol="scaled", withMean=True),
-            *regressions,
         ]
-    )
+    ).fit(episodes)
+
     downloads = F.greatest("downloads", F.lit(0))
-    examples = episodes.withColumns(
-        {
-            "downloads": F.log1p(downloads),
-            "downloads_weight": F.when(downloads > 0, 1.0).otherwise(UNREPORTED_WEIGHT),
-        }
-    )
-    pipeline.fit(examples).save(path)
+    targets = {
+        "downloads": F.log1p(downloads),
+        "downloads_weight": F.when(downloads > 0, 1.0).otherwise(UNREPORTED_WEIGHT),
+    }
+    prepared = preparation.transform(episodes).select("scaled", *LABELS).withColumns(targets)
+    with persisted(prepared) as examples:
+        regressions = concurrently(episodes.sparkSession, partial(_regression, examples), LABELS)
+    PipelineModel([*preparation.stages, *regressions]).save(path)
     most_downloads = episodes.agg(F.max(downloads)).first()[0]
     return {"features": EPISODE_FEATURES, "most_downloads": most_downloads}
 

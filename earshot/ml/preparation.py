@@ -3,6 +3,8 @@
 import math
 from collections.abc import Sequence
 
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,14 +16,19 @@ CONSTANT_BELOW = 1e-12
 
 def standardised(rows: DataFrame, names: Sequence[str]) -> dict[str, Column]:
     """Each column less its mean, over its population standard deviation; 0 if it is constant."""
-    moments = rows.selectExpr(*(f"array(avg({name}), stddev_pop({name}))" for name in names)).first()
-
-    def scaled(name: str, mean: float | None, deviation: float | None) -> Column:
-        if mean is None or deviation <= CONSTANT_BELOW * abs(mean):
-            return F.lit(0.0)
-        return (F.col(name) - mean) / deviation
-
-    return {name: scaled(name, *pair) for name, pair in zip(names, moments, strict=True)}
+    if rows.isEmpty():
+        return dict.fromkeys(names, F.lit(0.0))
+    vector = array_to_vector(F.array(*names).cast("array<double>"))
+    summary = Summarizer.metrics("count", "mean", "variance").summary(vector)
+    size, means, sample_variances = rows.agg(summary).first()[0]
+
+    def scaled(name: str, mean: float, sample_variance: float) -> Column:
+        deviation = math.sqrt(sample_variance * (size - 1) / size)
+        is_constant = deviation <= CONSTANT_BELOW * abs(mean)
+        return F.lit(0.0) if is_constant else (F.col(name) - mean) / deviation
+
+    columns = map(scaled, names, means.tolist(), sample_variances.tolist())
+    return dict(zip(names, columns, strict=True))
 
 
 def training_partitions(rows: int) -> int:

@@ -101,7 +101,8 @@ def content_features(listens: DataFrame, podcasts: DataFrame) -> DataFrame:
         "long_episode_preference": F.try_divide(F.count_if(minutes > LONG_MINUTES), size),
     }
     categories = podcasts.select("podcast_id", "category")
-    return _per_user(lookup(listens, categories, ["podcast_id"]), features)
+    narrow = listens.select("user_id", "podcast_id", "day", "minutes")
+    return _per_user(lookup(narrow, categories, ["podcast_id"]), features)
 
 
 def platform_features(listens: DataFrame) -> DataFrame:

@@ -5,25 +5,58 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earshot.sizing import fits_broadcast, shuffle_partitions
+
+# A key that holds this share of a sample of the rows is hot. At most 1 / HOT_SHARE keys are.
+HOT_SHARE = 0.02
+SAMPLED_SHARE = 0.01
+SALTS_PER_PARTITION = 8
+
+
+def join_with_nulls(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A join in which null is a key like any other. The keys come from ``left``."""
+    aliases = {key: f"_right_{key}" for key in keys}
+    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
 
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
     keys: Sequence[str],
     how: str = "left",
+    *,
     nulls_match: bool = False,
+    spread_by: Sequence[str] | None = None,
+    traffic: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a ``dimension`` that has one row for each key.
 
-    No broadcast is forced, since dimensions grow with the data. Spark broadcasts one whose size
-    allows it; otherwise adaptive execution splits the partitions of hot keys over many tasks.
+    No broadcast is forced, since dimensions grow with the data: Spark broadcasts one whose size
+    allows it. Otherwise the rows of hot keys are salted by a hash of ``spread_by`` (by default
+    the whole row) and meet copies of their dimension row in all partitions. Hot keys are looked
+    for in ``traffic``, if there is something cheaper than ``facts`` with much the same keys.
 
-    It can only split when both sides come straight out of a shuffle, and a dimension that was
-    just grouped by the same keys would skip its shuffle. Null-safe equality partitions
-    differently from a grouping, so joining with it keeps that shuffle in the plan.
+    Whatever skew is left, adaptive execution splits. It can only do so when both sides come
+    straight out of a shuffle, which a dimension just grouped by the same keys would skip.
+    Null-safe equality partitions differently from a grouping, so it keeps that shuffle.
     """
     if not nulls_match:
         dimension = dimension.dropna(subset=list(keys))
-    aliases = {key: f"_lookup_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return facts.join(dimension.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+    traffic = facts if traffic is None else traffic
+    hot = [] if fits_broadcast(dimension) else _hot_hashes(traffic, keys)
+    if hot:
+        salts = SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+        ways = F.when(F.xxhash64(*keys).isin(hot), salts).otherwise(1)
+        facts = facts.withColumn("_salt", F.pmod(F.hash(*(spread_by or facts.columns)), ways))
+        dimension = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+        keys = [*keys, "_salt"]
+    return join_with_nulls(facts, dimension, keys, how).drop("_salt")
+
+
+def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Hashes of the frequent keys. A wrong guess costs time but never changes a result."""
+    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(SAMPLED_SHARE, seed=0)
+    return sample.freqItems(["key"], HOT_SHARE).first()[0]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.numeric import quotient
-from earshot.operators.joins import lookup
+from earshot.operators.joins import join_with_nulls
 from earshot.operators.ranking import Order
 from earshot.session import materialize
 
@@ -37,7 +37,7 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Order, weight: C
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        lookup(ranged, offsets, [*keys, "_range"], nulls_match=True)
+        join_with_nulls(ranged, offsets, [*keys, "_range"])
         .withColumn("running_total", F.col("_offset") + F.sum(weight).over(so_far))
         .drop("_range", "_offset")
     )

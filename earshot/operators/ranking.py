@@ -5,16 +5,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from earshot.sizing import shuffle_partitions
+
 Order = Sequence[Column | str]
 
+# The default of spark.sql.optimizer.windowGroupLimitThreshold.
+LONG_LIST = 1000
+
 
 def top_per_key(rows: DataFrame, keys: Sequence[Column | str], order: Order, n: int) -> DataFrame:
     """The first ``n`` rows of each key, with their ``rank`` from 1.
 
     Spark plans a filter on ``row_number`` as a partial group limit: every input partition keeps
     only its own ``n`` best rows of a key before the shuffle, so a hot key never lands whole in
-    one task.
+    one task. It only does so for short lists; long ones are first cut down within salted parts.
     """
+    if n >= LONG_LIST:
+        salt = F.pmod(F.hash(*rows.columns), F.lit(shuffle_partitions(rows.sparkSession)))
+        rows = _ranked(rows, [*keys, salt], order, n)
+    return _ranked(rows, keys, order, n)
+
+
+def _ranked(rows: DataFrame, keys: Sequence[Column | str], order: Order, n: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= n)
 

@@ -94,7 +94,7 @@ def category_performance(spark: SparkSession, source: Source) -> DataFrame:
     episodes = read_episode_figures(spark, source).withColumn("podcast_id", F.md5("feed_url"))
     categories = read_podcasts(spark, source).select("podcast_id", "category")
     return (
-        lookup(episodes, categories, ["podcast_id"], "inner")
+        lookup(episodes, categories, ["podcast_id"], "inner", spread_by=["episode_id"])
         .groupBy("category")
         .agg(
             F.count_distinct("podcast_id").alias("podcast_count"),

@@ -145,12 +145,13 @@ def episode_tier_sentiment(spark: SparkSession, source: Source) -> DataFrame:
             F.count("sentiment_score").alias("scored"),
         )
     )
-    feeds = latest_polls(read_table(spark, source, "rss_feeds"))
+    polls = read_table(spark, source, "rss_feeds")
+    feeds = latest_polls(polls).withColumn("slug", title_slug("title"))
     episodes, mentions = F.col("episode_count").cast("double"), F.col("mentions")
     counted_mentions = F.sum(F.when(episodes.isNotNull(), mentions))
     tier = band("episode_count", EPISODE_TIERS, "Low Episode Count (<15)")
     return (
-        lookup(feeds.withColumn("slug", title_slug("title")), buzz, ["slug"], "inner")
+        lookup(feeds, buzz, ["slug"], "inner", spread_by=["feed_url"])
         .groupBy(tier.alias("episode_tier"))
         .agg(
             F.sum(mentions).alias("mention_count"),

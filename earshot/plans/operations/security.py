@@ -52,7 +52,7 @@ def audit_severity_alerts(
     entries = audit.select("audit_id", "event_timestamp", "event_type", "tenant_id", "ip_address")
     cases = ((F.col("event_type").isin(*types), level) for level, types in SEVERITIES.items())
     blocks = blocked_addresses(failed_attempts(audit))
-    graded = lookup(entries.distinct(), blocks, ["ip_address"]).select(
+    graded = lookup(entries.distinct(), blocks, ["ip_address"], traffic=entries).select(
         *entries.columns,
         first_match(cases, "medium").alias("severity"),
         or_else(F.col("blocked_at") <= F.col("event_timestamp"), False).alias("is_suspicious"),

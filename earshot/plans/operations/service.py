@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from earshot.functions.measures import mean_and_range
 from earshot.functions.numeric import first_match, or_else
 from earshot.functions.utc import utc_date
-from earshot.operators.joins import lookup
+from earshot.operators.joins import join_with_nulls
 from earshot.operators.ordered import exact_percentile
 from earshot.operators.reshape import stacked
 from earshot.operators.sliding import replay_limit
@@ -131,7 +131,7 @@ def endpoint_health_summary(spark: SparkSession, source: Source) -> DataFrame:
     )
     tails = exact_percentile(requests, ["endpoint"], "latency_seconds", 95, "p95_seconds")
     success_rate = (F.col("request_count") - F.col("error_count")) / F.col("request_count")
-    return lookup(endpoints, tails, ["endpoint"], nulls_match=True).select(
+    return join_with_nulls(endpoints, tails, ["endpoint"]).select(
         "endpoint",
         "request_count",
         "avg_seconds",

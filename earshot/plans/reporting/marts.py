@@ -45,7 +45,7 @@ def social_profiles(polls: DataFrame, mentions: DataFrame) -> DataFrame:
         F.sum("follower_count").alias("total_reach"),
     )
     feeds = latest_polls(polls).withColumn("slug", title_slug("title"))
-    return lookup(feeds, buzz, ["slug"]).select(
+    return lookup(feeds, buzz, ["slug"], spread_by=["feed_url"]).select(
         "feed_url",
         F.col("title").alias("podcast_title"),
         "episode_count",
@@ -71,7 +71,8 @@ def with_context(events: DataFrame) -> DataFrame:
     }
     rows = events.select(*REPORTED_EVENT_COLUMNS)
     for key, measures in totals.items():
-        rows = lookup(rows, events.groupBy(key).agg(*measures), [key], nulls_match=True)
+        per_key = events.groupBy(key).agg(*measures)
+        rows = lookup(rows, per_key, [key], nulls_match=True, spread_by=["event_id"], traffic=events)
     return rows
 
 

@@ -56,7 +56,9 @@ def episode_dimension(staged: DataFrame, podcasts: DataFrame) -> DataFrame:
         F.col("category").alias("podcast_category"),
         F.col("author").alias("podcast_author"),
     )
-    return lookup(latest_episodes(staged), attributes, ["podcast_id"]).select(
+    episodes = latest_episodes(staged)
+    tied = lookup(episodes, attributes, ["podcast_id"], spread_by=["episode_id"], traffic=staged)
+    return tied.select(
         "episode_key",
         "episode_id",
         *attributes.columns,

@@ -57,7 +57,9 @@ def listening_fact(staged: DataFrame, episodes: DataFrame) -> DataFrame:
     """
     # Derived columns would only widen the shuffle.
     events = latest_events(staged.drop("episode_key", "completion_fraction")).drop("podcast_id")
-    tied = lookup(events, episodes.select(*EPISODE_COLUMNS), ["episode_id"]).withColumns(
+    catalogue = episodes.select(*EPISODE_COLUMNS)
+    tied = lookup(events, catalogue, ["episode_id"], spread_by=["event_id"], traffic=staged)
+    tied = tied.withColumns(
         {
             "completion_fraction": F.col("completion_percentage") / 100,
             "episode_duration_seconds": or_else("duration_seconds", 0),
@@ -93,7 +95,8 @@ def load_new_events(fact: Table, staged: DataFrame, episodes: DataFrame, run_dat
     """One incremental run: upsert the events ingested after the newest one in the stored fact."""
     mark = high_water_mark(fact.read(), "ingestion_timestamp") if fact.exists() else None
     arrivals = above_mark(staged, "ingestion_timestamp", mark)
-    upsert(fact, _as_stored(listening_fact(arrivals, episodes), run_date), "event_id")
+    rows = _as_stored(listening_fact(arrivals, episodes), run_date)
+    upsert(fact, rows, arrivals.select("event_id"))
 
 
 def fct_listening_events(

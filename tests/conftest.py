@@ -59,3 +59,27 @@ def empty(tiny, tmp_path_factory):
 @pytest.fixture
 def warehouse_dir(tmp_path):
     return str(tmp_path / "warehouse")
+
+
+@pytest.fixture
+def settings(spark):
+    """Changes session settings for the length of one test."""
+    changed = {}
+
+    def change(values: dict):
+        for name, value in values.items():
+            changed.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in changed.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def no_broadcasts(settings):
+    """Makes every table behave as if it were too large to broadcast."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
