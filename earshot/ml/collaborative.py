@@ -7,7 +7,6 @@ learns the factors from what the biases leave unexplained.
 
 from dataclasses import asdict, dataclass
 from datetime import timedelta
-from itertools import pairwise
 from typing import Self
 from urllib.parse import quote
 
@@ -61,12 +60,10 @@ class RatingModel:
             residuals = lookup(residuals, sides[side], [f"{side}_id"], "inner").withColumn(
                 "residual", F.col("residual") - F.col(f"{side}_bias")
             )
-        factors = _factorise(residuals, size, training)
-        users, podcasts = (
-            sides[side].join(factors[side].toDF(f"{side}_number", f"{side}_factors"), f"{side}_number")
-            for side in ("user", "podcast")
-        )
-        return cls(mean, users, podcasts)
+        for side, factors in _factorise(residuals, size, training).items():
+            number = f"{side}_number"
+            sides[side] = sides[side].join(factors.toDF(number, f"{side}_factors"), number)
+        return cls(mean, sides["user"], sides["podcast"])
 
     def save(self, path: str) -> dict:
         """Write both mappings and return the details that ``load`` needs."""
@@ -86,9 +83,7 @@ class RatingModel:
         appeal = F.col("podcast_bias") + dot("user_factors", "podcast_factors")
         return known.select(*pairs.columns, self._rating(appeal).alias("predicted_rating"))
 
-    def recommend(
-        self, ratings: DataFrame, n: int, first_shard: int = FIRST_SHARD
-    ) -> DataFrame:
+    def recommend(self, ratings: DataFrame, n: int, first_shard: int = FIRST_SHARD) -> DataFrame:
         """For each known user in ``ratings``, exactly the ``n`` best podcasts not rated there.
 
         No podcast can score above its bias plus the lengths of the two factor vectors multiplied,
@@ -177,10 +172,8 @@ def _shards(podcasts: DataFrame, first: int) -> tuple[list[DataFrame], list[tupl
         numbered(measured, promise, "position").withColumn("shard", shard), "catalogue"
     )
     ceilings = catalogue.groupBy("shard").agg(F.max("podcast_bias"), F.max("length")).collect()
-    return (
-        [catalogue.where(F.col("position").between(start + 1, end)) for start, end in pairwise(edges)],
-        [(bias, length) for _, bias, length in sorted(ceilings)],
-    )
+    shards = [catalogue.where(F.col("shard") == number) for number in range(len(ceilings))]
+    return shards, [(bias, length) for _, bias, length in sorted(ceilings)]
 
 
 def _as_arrays(podcasts: pa.Table) -> dict:

@@ -24,7 +24,7 @@ from earshot.ml.episode_features import (
 )
 from earshot.ml.preparation import standardised
 from earshot.ml.registry import ModelRegistry, SavedModel
-from earshot.session import materialize
+from earshot.session import concurrently, materialize, persisted
 from earshot.sources.raw import Source
 from earshot.sources.warehouse import Warehouse
 

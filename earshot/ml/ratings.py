@@ -1,4 +1,4 @@
-"""Listening as implicit ratings: the further people get through a podcast, the more they like it."""
+"""Listening as ratings: the further people get through a podcast, the more they like it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,9 @@ def read_listens(spark: SparkSession, source: Source, tenant: str | None = None)
     return listens.withColumn("rating", F.least("completion_percentage", F.lit(100.0)) / 100)
 
 
-def listener_ratings(spark: SparkSession, source: Source, *, tenant: str | None = None) -> DataFrame:
+def listener_ratings(
+    spark: SparkSession, source: Source, *, tenant: str | None = None
+) -> DataFrame:
     """Rate each podcast that a listener has heard by their mean progress through it."""
     listens = read_listens(spark, source, tenant)
     return listens.groupBy("user_id", "podcast_id").agg(F.avg("rating").alias("rating"))

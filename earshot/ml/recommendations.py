@@ -90,9 +90,8 @@ def hybrid_lists(collaborative: DataFrame, content: DataFrame, size: int) -> Dat
     )
     chosen = top_per_key(offers, ["user_id"], ["turn", "rank"], size)
     reason = first_match((F.col("recommendation_type") == kind, REASONS[kind]) for kind in REASONS)
-    return top_per_key(chosen, ["user_id"], [F.desc("confidence_score"), "podcast_id"], size).select(
-        *collaborative.columns, "recommendation_type", reason.alias("reason")
-    )
+    ranked = top_per_key(chosen, ["user_id"], [F.desc("confidence_score"), "podcast_id"], size)
+    return ranked.select(*collaborative.columns, "recommendation_type", reason.alias("reason"))
 
 
 def hybrid_recommendations(

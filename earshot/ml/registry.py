@@ -31,7 +31,10 @@ class ModelRegistry:
         )
 
     def reuse_or_train(
-        self, train: Callable[[str], dict], retrain: bool = False, max_age: timedelta = timedelta.max
+        self,
+        train: Callable[[str], dict],
+        retrain: bool = False,
+        max_age: timedelta = timedelta.max,
     ) -> SavedModel:
         """The latest model, after training a new one if there is none, it is too old or asked for.
 

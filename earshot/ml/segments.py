@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml.classification import RandomForestClassifier
@@ -85,7 +86,8 @@ def read_audience(spark: SparkSession, source: Source, as_of: datetime) -> Itera
 
 
 def _cluster(users: DataFrame, k: int) -> Clustering:
-    model = KMeans(k=k, seed=SEED, featuresCol="point", predictionCol="cluster").fit(users)
+    k_means = KMeans(k=k, seed=SEED, solver="row", featuresCol="point", predictionCol="cluster")
+    model = k_means.fit(users)
     assigned = model.transform(users)
     summaries = assigned.groupBy("cluster").agg(
         Summarizer.metrics("count", "mean", "variance").summary(F.col("point")),
@@ -109,7 +111,7 @@ def _cluster(users: DataFrame, k: int) -> Clustering:
 def _candidates(everyone: Audience) -> list[Clustering]:
     users = everyone.users
     counts = [k for k in SEGMENT_COUNTS if k < everyone.different_points]
-    return concurrently(users.sparkSession, lambda k: _cluster(users, k), counts, len(SEGMENT_COUNTS))
+    return concurrently(users.sparkSession, partial(_cluster, users), counts, len(SEGMENT_COUNTS))
 
 
 def _best(clusterings: list[Clustering]) -> Clustering:

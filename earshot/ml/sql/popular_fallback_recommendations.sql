@@ -1,7 +1,8 @@
 SELECT
     tenant_id,
-    row_number() OVER (PARTITION BY tenant_id ORDER BY count(DISTINCT user_id) DESC, podcast_id)::INT
-        AS rank,
+    row_number() OVER (
+        PARTITION BY tenant_id ORDER BY count(DISTINCT user_id) DESC, podcast_id
+    )::INT AS rank,
     podcast_id,
     count(DISTINCT user_id) AS listeners,
     (6 - rank) / 10 AS confidence_score

@@ -108,7 +108,7 @@ def episode_term_weights(
 ) -> DataFrame:
     """Weigh the hundred most common terms in each episode's title and description."""
     episodes = latest_episodes(read_table(spark, source, "rss_episodes"))
-    documents = episodes.select("episode_id", F.concat_ws(" ", "title", "description").alias("text"))
-    corpus = Corpus.of(documents, "episode_id", stop_words)
+    text = F.concat_ws(" ", "title", "description")
+    corpus = Corpus.of(episodes.select("episode_id", text.alias("text")), "episode_id", stop_words)
     vocabulary = materialize(corpus.vocabulary(vocabulary_size), "vocabulary")
     return corpus.weights(vocabulary).drop("term_index")

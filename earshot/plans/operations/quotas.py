@@ -43,7 +43,9 @@ def _api_usage(requests: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def tenant_quota_usage(spark: SparkSession, source: Source, *, as_of: datetime = AS_OF) -> DataFrame:
+def tenant_quota_usage(
+    spark: SparkSession, source: Source, *, as_of: datetime = AS_OF
+) -> DataFrame:
     """Measure each tenant's use of five resources, and whether it may add one more of each."""
     hosting = _hosting_usage(
         read_table(spark, source, "rss_feeds"), read_table(spark, source, "rss_episodes")

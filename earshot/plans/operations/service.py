@@ -68,12 +68,10 @@ def rate_limit_replay(
 
 
 def _daily_outcomes(records: DataFrame, time: str, objectives: tuple[Objective, ...]) -> DataFrame:
-    outcomes = (
-        F.struct(F.lit(slo.name).alias("slo_name"), (F.col(slo.column) < slo.limit).alias("is_good"))
-        for slo in objectives
-    )
+    outcomes = ((F.col(slo.column) < slo.limit).alias(slo.name) for slo in objectives)
     return (
-        records.select(utc_date(time).alias("report_date"), F.inline(F.array(*outcomes)))
+        records.select(utc_date(time).alias("report_date"), *outcomes)
+        .unpivot("report_date", None, "slo_name", "is_good")
         .where(F.col("is_good").isNotNull())
         .groupBy("slo_name", "report_date")
         .agg(F.count("*").alias("total"), F.count_if("is_good").alias("good"))
@@ -157,7 +155,9 @@ def inference_latency_report(spark: SparkSession, source: Source) -> DataFrame:
         F.avg("memory_usage_mb").alias("avg_memory_usage_mb"),
         (F.count_if("is_cached") / F.count("*")).alias("cache_hit_rate"),
     )
-    tails = exact_percentile(calls, ["model_name"], "inference_time_ms", 95, "p95_inference_time_ms")
+    tails = exact_percentile(
+        calls, ["model_name"], "inference_time_ms", 95, "p95_inference_time_ms"
+    )
     return models.join(tails, "model_name", "left").select(
         "model_name",
         "total_predictions",

@@ -72,7 +72,9 @@ def with_context(events: DataFrame) -> DataFrame:
     rows = events.select(*REPORTED_EVENT_COLUMNS)
     for key, measures in totals.items():
         per_key = events.groupBy(key).agg(*measures)
-        rows = lookup(rows, per_key, [key], nulls_match=True, spread_by=["event_id"], traffic=events)
+        rows = lookup(
+            rows, per_key, [key], nulls_match=True, spread_by=["event_id"], traffic=events
+        )
     return rows
 
 

@@ -56,7 +56,9 @@ class History:
         table.replace_days(versions.withColumns(self.validity()), {None}, run)
         return table.read()
 
-    def replay(self, warehouse: Warehouse, polls: DataFrame, run_dates: Sequence[date]) -> DataFrame:
+    def replay(
+        self, warehouse: Warehouse, polls: DataFrame, run_dates: Sequence[date]
+    ) -> DataFrame:
         for run_date, staged in as_seen_by_runs(staged_podcasts(polls), run_dates):
             stored = self.merge_run(warehouse, staged, run_date)
         return stored

@@ -16,6 +16,7 @@ from earshot.sources.warehouse import Warehouse
 # The richness score of a description that is longer than so many characters.
 RICHNESS_BY_LENGTH = {100: 3, 50: 2, 0: 1}
 
+CONTENT_COLUMNS = ("podcast_title", "podcast_description", "category", "author")
 AUDIT_COLUMNS = ("processed_at", "processed_by")
 
 STAGED_EVENT_COLUMNS = (
@@ -73,7 +74,7 @@ def staged_podcasts(
         first_match(richness, 0).alias("content_richness_score"),
     ).withColumns(
         {
-            "content_hash": fingerprint("podcast_title", "podcast_description", "category", "author"),
+            "content_hash": fingerprint(*CONTENT_COLUMNS),
             "processed_at": instant(as_of),
             "processed_by": F.lit("stage_podcasts"),
         }

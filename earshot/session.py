@@ -29,7 +29,9 @@ SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """A session with the recommended settings. Jobs give the same results on any other."""
     builder = SparkSession.builder.appName("earshot").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

@@ -39,7 +39,9 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for left, right in zip(sorted(actual, key=_order), sorted(expected, key=_order), strict=True):
         assert list(left) == list(right)
-        wrong = {name: (left[name], right[name]) for name in left if differ(left[name], right[name])}
+        wrong = {
+            name: (left[name], right[name]) for name in left if differ(left[name], right[name])
+        }
         assert not wrong, f"{wrong} in {left}"
 
 

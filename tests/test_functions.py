@@ -88,7 +88,9 @@ def test_halves_go_away_from_zero_despite_float_noise(spark):
 def test_clipping_and_banding_of_nulls(spark):
     assert_cases(spark, "x double", clipped(F.col("x"), 0, 1), [(-1.0, 0), (7.0, 1), (None, None)])
     sizes = band("x", {"large": 10, "medium": 5}, "small")
-    assert_cases(spark, "x int", sizes, [(10, "large"), (5, "medium"), (4, "small"), (None, "small")])
+    assert_cases(
+        spark, "x int", sizes, [(10, "large"), (5, "medium"), (4, "small"), (None, "small")]
+    )
 
 
 def test_fingerprints_tell_all_different_values_apart(spark):
@@ -110,12 +112,17 @@ def test_calendar_ignores_the_session_time_zone(spark):
 
 
 def test_words_are_split_at_any_unicode_space(spark):
-    cases = [("", 0), ("  ", 0), ("a b\tc\nd　e", 5), (" 🎧 x.y ", 2)]
+    cases = [("", 0), ("  ", 0), ("a\u00a0b\tc\nd\u3000e", 5), (" 🎧 x.y ", 2)]
     assert_cases(spark, "t string", word_count(F.col("t")), cases)
 
 
 def test_listed_words_count_once_even_inside_others(spark):
-    cases = [("plain", 0.5), ("bestow best", 1.0), ("badge", 0.0), ("great great awful worst", 1 / 3)]
+    cases = [
+        ("plain", 0.5),
+        ("bestow best", 1.0),
+        ("badge", 0.0),
+        ("great great awful worst", 1 / 3),
+    ]
     assert_cases(spark, "t string", word_list_sentiment(F.col("t")), cases)
 
 

@@ -24,7 +24,7 @@ def feed(content: str) -> str:
 AWKWARD_FEEDS = [
     feed(""),
     feed("<title/><title>second</title><language> </language><author>desk</author>"),
-    feed("<title>\n a <![CDATA[<b> </rss>]]> &amp; c </title><itunes:author/>"),
+    feed("<title>\n a <![CDATA[<b> </rss>]]> &amp; c\u00a0</title><itunes:author/>"),
     feed("<category/>" + "".join(f"<category> {name}</category>" for name in "abcd")),
     feed('<itunes:image href=" cover "/><image><title>logo</title><link>x</link></image>'),
     feed("<image><url>first</url></image><image><url>second</url></image>"),
@@ -38,7 +38,7 @@ AWKWARD_FEEDS = [
         '<enclosure url="a" type="AUDIO/mpeg" length="3100000000"/>'
         '<enclosure url="b" type="audio/ogg"/><itunes:summary>s</itunes:summary></item>'
     ),
-    "﻿" + feed("<title>marked</title>") + "\n<!-- cached -->\n",
+    "\ufeff" + feed("<title>marked</title>") + "\n<!-- cached -->\n",
     "<!DOCTYPE rss><rss><channel><title>one</title></channel><channel/></rss >",
 ]
 BROKEN_FETCHES = [
@@ -98,7 +98,10 @@ def test_each_rejected_fetch_is_reported_with_its_reason(spark, warehouse_dir):
 
 
 @pytest.mark.parametrize(
-    ("job", "spec"), [(jobs.ingest_feed_podcasts, FEEDS), (jobs.ingest_feed_episodes, FEED_EPISODES)]
+    ("job", "spec"), [
+        (jobs.ingest_feed_podcasts, FEEDS),
+        (jobs.ingest_feed_episodes, FEED_EPISODES),
+    ]
 )
 def test_overlapping_deliveries_load_each_fetch_once(spark, warehouse_dir, job, spec):
     for size in (2, 3):
@@ -110,7 +113,11 @@ def test_overlapping_deliveries_load_each_fetch_once(spark, warehouse_dir, job,
 def test_mention_layouts_end_up_in_one_table(spark, tmp_path, warehouse_dir):
     # Made-up posts.
     basic = {"mention_id": "m1", "mention_text": 'a "b"\n', "follower_count": 2**40}
-    extended = {"mention_id": "m2", "mention_timestamp": "2025-06-01T02:00:00.000001+02:00", "url": ""}
+    extended = {
+        "mention_id": "m2",
+        "mention_timestamp": "2025-06-01T02:00:00.000001+02:00",
+        "url": "",
+    }
     for layout, lines in {"basic": [basic, basic], "extended": [extended]}.items():
         (tmp_path / layout).mkdir()
         (tmp_path / layout / "posts.json").write_text("\n".join(map(json.dumps, lines)))
@@ -154,10 +161,16 @@ def test_a_restart_loads_what_failed_and_nothing_twice(spark, tiny, warehouse_di
         return dict(tuples(jobs.ingest_all_sources(spark, tiny, warehouse_dir).drop("layer")))
 
     feeds, mentions, events = (
-        read_table(spark, tiny, name) for name in ("rss_feeds", "social_mentions", "listening_events")
+        read_table(spark, tiny, name) for name in (
+            "rss_feeds",
+            "social_mentions",
+            "listening_events",
+        )
     )
     accepted = usable(read_table(spark, tiny, "feed_fetches"))
-    urls = {fetch["feed_url"] for fetch, _ in accepted} | {row["feed_url"] for row in records(feeds)}
+    urls = {fetch["feed_url"] for fetch, _ in accepted} | {
+        row["feed_url"] for row in records(feeds)
+    }
     expected = {
         "rss_feeds": feeds.count() + len(accepted),
         "episodes": sum(len(brute_force.episodes_of(*pair)) for pair in accepted),
@@ -181,7 +194,9 @@ def test_nothing_is_loaded_if_an_input_is_missing(spark, tmp_path, warehouse_dir
 def test_retention_drops_old_days_once_and_touches_nothing_else(spark, warehouse_dir):
     today, warehouse = date(2025, 7, 1), Warehouse(spark, warehouse_dir)
     days = [(today - timedelta(days=age), age) for age in (61, 61, 60, 31, 30, -2)]
-    tables = [warehouse.table(TableSpec(layer, "t", "day")) for layer in ("bronze", "silver", "gold")]
+    tables = [
+        warehouse.table(TableSpec(layer, "t", "day")) for layer in ("bronze", "silver", "gold")
+    ]
     for table in tables:
         table.replace(local_rows(spark, [*days, (None, 0)], "day date, age int"))
     before = {folder for table in tables for folder in table.folders()}

@@ -30,7 +30,9 @@ def test_rows_are_numbered_across_ranges_without_gaps(spark, settings):
     assert tuples(positions, "position", "id") == list(enumerate(expected, 1))
 
 
-@pytest.mark.parametrize(("percent", "interpolate"), [(95, True), (95, False), (0, True), (100, False)])
+@pytest.mark.parametrize(
+    ("percent", "interpolate"), [(95, True), (95, False), (0, True), (100, False)]
+)
 def test_percentiles_are_exact_for_groups_that_span_ranges(spark, settings, percent, interpolate):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     draw = random.Random(1)
@@ -71,7 +73,9 @@ def skewed_facts(spark):
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salting_does_not_change_a_join(spark, no_broadcasts, how):
     facts = skewed_facts(spark)
-    dimension = local_rows(spark, [(key, str(key)) for key in [*range(500), None]], "key long, v string")
+    dimension = local_rows(
+        spark, [(key, str(key)) for key in [*range(500), None]], "key long, v string"
+    )
     plain = facts.join(dimension, "key", how)
     assert tuples(lookup(facts, dimension, ["key"], how), *plain.columns) == tuples(plain)
 
@@ -105,7 +109,9 @@ def mixed_traffic():
     draw = random.Random(3)
     times = [("crawler", draw.randrange(-50, 300)) for _ in range(1500)]
     times += [("steady", time) for time in range(0, 600, 20)]
-    times += [("bursts", start + draw.randrange(3)) for start in (90, 150, 191, 900) for _ in range(40)]
+    times += [
+        ("bursts", start + draw.randrange(3)) for start in (90, 150, 191, 900) for _ in range(40)
+    ]
     times += [(f"light {n}", draw.randrange(500)) for n in range(30) for _ in range(n % 7)]
     draw.shuffle(times)
     requests = [(client, time, number) for number, (client, time) in enumerate(times)]
@@ -130,7 +136,14 @@ def test_a_replay_in_legs_equals_one_pass(spark, rows_per_leg, monkeypatch):
 
 
 def test_each_kind_of_check_finds_its_violations(spark):
-    rows = [(1, "a", 0), (1, "A", 10), (1, None, None), (None, "a", 11), (None, "", -1), (2, "a", 5)]
+    rows = [
+        (1, "a", 0),
+        (1, "A", 10),
+        (1, None, None),
+        (None, "a", 11),
+        (None, "", -1),
+        (2, "a", 5),
+    ]
     tables = {
         "child": local_rows(spark, rows, "id int, kind string, size int"),
         "parent": local_rows(spark, [(2,), (None,)], "id int"),

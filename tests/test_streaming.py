@@ -84,7 +84,9 @@ def test_kafka_records_take_the_layout_of_stored_messages(spark):
     options = kafka_options("kafka://one.example:9092,two.example:9092/listening")
     assert options["kafka.bootstrap.servers"] == "one.example:9092,two.example:9092"
     assert options["subscribe"] == "listening"
-    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    schema = """
+        key binary, value binary, topic string, partition int, offset long, timestamp timestamp
+    """
     messages = from_kafka(local_rows(spark, [(b"u", b"{}", "t", 1, 7, NOON)], schema))
     assert messages.dtypes == raw_rows(spark, "event_messages", []).dtypes
     assert tuples(messages) == [(7, 1, "t", "u", "{}", NOON)]
@@ -157,7 +159,11 @@ def test_attempts_and_blocks_are_remembered_across_restarts(spark, inbox, delive
     def run(attempts):
         # Made-up sign-ins. Those with the same address and minute are copies of one entry.
         rows = [
-            {"audit_id": ord(address) * 1000 + n, "ip_address": address, "event_timestamp": minute(n)}
+            {
+                "audit_id": ord(address) * 1000 + n,
+                "ip_address": address,
+                "event_timestamp": minute(n),
+            }
             for address, minutes in attempts.items()
             for n in minutes
         ]
@@ -200,7 +206,9 @@ def test_latency_alerts_need_two_slow_windows_in_a_row(spark, inbox, deliver, wa
 
 def test_latency_percentiles_lie_within_one_rank_percent(spark, rough):
     latencies = defaultdict(dict)
-    for request in records(read_table(spark, rough, "api_requests").dropna(subset="latency_seconds")):
+    for request in records(
+        read_table(spark, rough, "api_requests").dropna(subset="latency_seconds")
+    ):
         start = request["requested_at"] - (request["requested_at"] - NOON) % timedelta(minutes=5)
         latencies[start][request["request_id"]] = request["latency_seconds"]
     windows = by_key(jobs.stream_latency_alerts(spark, rough), "window_start")
