@@ -20,7 +20,9 @@ from earshot.ml.recommendations import (
     hybrid_recommendations,
     popular_fallback_recommendations,
     recommendation_evaluation,
+    served_recommendations,
 )
+from earshot.ml.scorecard import model_scorecard
 from earshot.ml.segments import (
     segment_count_selection,
     segment_feature_importance,
@@ -46,6 +48,7 @@ from earshot.plans.analytics.audience import (
     top_episodes_by_listens,
     top_platform_user_types,
     user_type_segments,
+    user_type_sessions,
 )
 from earshot.plans.analytics.catalog import (
     catalog_top_podcasts,
@@ -54,6 +57,7 @@ from earshot.plans.analytics.catalog import (
     episode_title_search,
     podcast_directory,
     podcast_monthly_rollup,
+    recent_publishing,
 )
 from earshot.plans.analytics.engagement import (
     daily_podcast_metrics,
@@ -203,6 +207,7 @@ __all__ = [
     "content_diversity_leaders",
     "skip_behavior_bands",
     "user_type_segments",
+    "user_type_sessions",
     "top_platform_user_types",
     "last_hour_activity",
     "engagement_dashboard",
@@ -227,6 +232,7 @@ __all__ = [
     "podcast_monthly_rollup",
     "episode_title_search",
     "podcast_directory",
+    "recent_publishing",
     "download_estimates",
     "episode_text_features",
     "episode_history_features",
@@ -253,8 +259,10 @@ __all__ = [
     "hybrid_recommendations",
     "blended_recommendations",
     "popular_fallback_recommendations",
+    "served_recommendations",
     "collaborative_rating_validation",
     "recommendation_evaluation",
+    "model_scorecard",
     "rate_limit_replay",
     "service_level_report",
     "endpoint_health_summary",

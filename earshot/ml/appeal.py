@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from earshot.functions.keys import in_holdout
 from earshot.functions.numeric import or_else
 from earshot.functions.text import tokens, with_neighbour_pairs
+from earshot.ml.preparation import in_training_order
 from earshot.ml.ratings import LIKED_ABOVE, read_listens
 from earshot.ml.registry import ModelRegistry
 from earshot.ml.term_weights import PODCAST_TERMS, STOP_WORDS, Corpus, podcast_documents
 from earshot.plans.current import latest_episodes
 from earshot.plans.warehouse.dimensions import read_podcasts
-from earshot.session import materialize
+from earshot.session import materialize, persisted
 from earshot.sources.raw import Source, read_table
 from earshot.sources.warehouse import Warehouse
 
@@ -105,7 +106,9 @@ def _train(podcasts: DataFrame, examples: DataFrame, evidence: float, path: str)
             tol=1e-5,
         ),
     ]
-    Pipeline(stages=stages).fit(_with_model_inputs(examples)).save(path)
+    ordered = in_training_order(examples, examples.count(), "podcast_id", "label")
+    with persisted(_with_model_inputs(ordered)) as prepared:
+        Pipeline(stages=stages).fit(prepared).save(path)
     return {"stop_words": STOP_WORDS}
 
 

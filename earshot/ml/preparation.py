@@ -38,3 +38,8 @@ def training_partitions(rows: int) -> int:
     cluster, is what makes a model come out the same wherever it is trained.
     """
     return max(1, math.ceil(math.sqrt(rows / 10_000)))
+
+
+def in_training_order(rows: DataFrame, size: int, *keys: str) -> DataFrame:
+    """The ``size`` rows, split and ordered by their unique ``keys`` alone."""
+    return rows.repartition(training_partitions(size), *keys).sortWithinPartitions(*keys)

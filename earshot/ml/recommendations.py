@@ -12,10 +12,10 @@ from earshot.ml.content import recommend_by_content
 from earshot.ml.ratings import listener_ratings, read_listens, split_ratings
 from earshot.ml.term_weights import read_podcast_corpus
 from earshot.operators.joins import lookup
-from earshot.operators.ranking import top_per_key
+from earshot.operators.ranking import first_per_key, top_per_key
 from earshot.operators.reshape import stacked
 from earshot.session import concurrently, materialize
-from earshot.sources.raw import Source
+from earshot.sources.raw import Source, read_table
 from earshot.sources.tables import TableSpec
 from earshot.sources.warehouse import Warehouse
 
@@ -23,6 +23,7 @@ logger = logging.getLogger(__name__)
 
 CONTENT_LISTS = TableSpec("gold", "content_recommendations")
 HYBRID_LISTS = TableSpec("gold", "hybrid_recommendations")
+SERVED_LISTS = TableSpec("gold", "served_recommendations")
 MODEL_QUALITY = TableSpec("artifacts", "recommendation_quality")
 
 LIST_SIZE = 10
@@ -32,6 +33,7 @@ QUALITY_GOAL = 0.5
 REASONS = {
     "collaborative": "Users with similar preferences also liked this",
     "content_based": "Based on content you previously enjoyed",
+    "fallback": "Popular podcast",
 }
 
 # The confidence in a tenant's most popular podcasts, in order.
@@ -85,13 +87,18 @@ def hybrid_lists(collaborative: DataFrame, content: DataFrame, size: int) -> Dat
     first_half = collaborative.where(F.col("rank") <= size // 2)
     others = content.join(first_half, ["user_id", "podcast_id"], "left_anti")
     offers = stacked(
-        rows.withColumns({"recommendation_type": F.lit(kind), "turn": F.lit(turn)})
-        for turn, (kind, rows) in enumerate(zip(REASONS, (first_half, others), strict=True))
+        rows.withColumn("recommendation_type", F.lit(kind))
+        for kind, rows in {"collaborative": first_half, "content_based": others}.items()
     )
-    chosen = top_per_key(offers, ["user_id"], ["turn", "rank"], size)
-    reason = first_match((F.col("recommendation_type") == kind, REASONS[kind]) for kind in REASONS)
+    is_filler = F.col("recommendation_type") == "content_based"
+    chosen = top_per_key(offers, ["user_id"], [is_filler, "rank"], size)
     ranked = top_per_key(chosen, ["user_id"], [F.desc("confidence_score"), "podcast_id"], size)
-    return ranked.select(*collaborative.columns, "recommendation_type", reason.alias("reason"))
+    return ranked.select(*collaborative.columns, "recommendation_type")
+
+
+def _with_reason(lists: DataFrame) -> DataFrame:
+    kind = F.col("recommendation_type")
+    return lists.withColumn("reason", first_match((kind == key, REASONS[key]) for key in REASONS))
 
 
 def hybrid_recommendations(
@@ -108,7 +115,7 @@ def hybrid_recommendations(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     lists = hybrid_lists(*_both_lists(warehouse, source, size, retrain), size)
-    return warehouse.publish(HYBRID_LISTS, lists).drop("reason")
+    return warehouse.publish(HYBRID_LISTS, _with_reason(lists)).drop("reason")
 
 
 def blended_lists(
@@ -159,6 +166,34 @@ def popular_fallback_recommendations(
     )
 
 
+def served_recommendations(
+    spark: SparkSession,
+    source: Source,
+    warehouse_dir: str | None = None,
+    *,
+    size: int = LIST_SIZE,
+    retrain: bool = False,
+) -> DataFrame:
+    """The list that each listener is shown: their hybrid one, or else what is popular.
+
+    A listener whom neither model can serve gets the popular podcasts of the tenant they use most.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    personal = hybrid_recommendations(spark, source, warehouse.root, size=size, retrain=retrain)
+    visits = read_table(spark, source, "listening_events").groupBy("user_id", "tenant_id").count()
+    unserved = visits.join(personal, "user_id", "left_anti")
+    homes = first_per_key(unserved, ["user_id"], [F.desc("count"), "tenant_id"])
+    offers = (
+        popular_fallback_recommendations(spark, source)
+        .groupBy("tenant_id")
+        .agg(F.collect_list(F.struct("rank", "podcast_id", "confidence_score")).alias("offers"))
+    )
+    popular = lookup(homes, offers, ["tenant_id"], "inner").select(
+        "user_id", F.inline("offers"), F.lit("fallback").alias("recommendation_type")
+    )
+    return warehouse.publish(SERVED_LISTS, _with_reason(personal.unionByName(popular)))
+
+
 def collaborative_rating_validation(spark: SparkSession, source: Source) -> DataFrame:
     """Predict a held-out fifth of the ratings with a model trained on the rest."""
     training, held_out = split_ratings(_stored_ratings(spark, source))

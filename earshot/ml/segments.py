@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from earshot.defaults import AS_OF
 from earshot.functions.numeric import dot
 from earshot.ml.personas import persona_of
-from earshot.ml.preparation import SEED, standardised, training_partitions
+from earshot.ml.preparation import SEED, in_training_order, standardised
 from earshot.ml.user_features import (
     PREFERENCES,
     USER_FEATURES,
@@ -78,9 +78,7 @@ def read_audience(spark: SparkSession, source: Source, as_of: datetime) -> Itera
     features = materialize(read_user_features(spark, source, as_of), "user-features")
     size, different = features.agg(F.count("*"), F.count_distinct(*USER_FEATURES)).first()
     point = array_to_vector(F.array(*standardised(features, USER_FEATURES).values()))
-    ordered = features.repartition(training_partitions(size), "user_id").sortWithinPartitions(
-        "user_id"
-    )
+    ordered = in_training_order(features, size, "user_id")
     with persisted(ordered.withColumn("point", point)) as users:
         yield Audience(users, size, different)
 
@@ -141,7 +139,9 @@ def learn_segments(everyone: Audience, count: int | None = None) -> tuple[DataFr
     segments = _describe(everyone, clusters)
     offset = F.zip_with(vector_to_array(F.col("point")), "center", lambda x, center: x - center)
     distance = F.sqrt(dot(offset, offset))
-    return segments, assigned.join(segments, "cluster").withColumn("distance_to_center", distance)
+    # One row for each cluster, however many users there are.
+    members = assigned.join(F.broadcast(segments), "cluster")
+    return segments, members.withColumn("distance_to_center", distance)
 
 
 def user_segmentation(

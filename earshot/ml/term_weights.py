@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.measures import row_count
 from earshot.functions.text import tokens, with_neighbour_pairs
+from earshot.operators.joins import lookup
 from earshot.operators.ranking import top_rows
 from earshot.plans.current import latest_episodes
 from earshot.plans.warehouse.dimensions import read_podcasts
@@ -63,12 +64,11 @@ class Corpus:
     def weights(self, vocabulary: DataFrame) -> DataFrame:
         """One row for each document and vocabulary term in it; a document's vector has length 1.
 
-        A stored vocabulary has a known, small size, so Spark broadcasts it. A document has at
-        most one row for each of its terms, which bounds the window.
+        The window holds one document's terms, so the vocabulary's size bounds it.
         """
         raw = F.col("term_count") * F.col("idf")
         length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(self.key)))
-        return self.counts.join(vocabulary, "term").select(
+        return lookup(self.counts, vocabulary, ["term"], "inner").select(
             self.key,
             "term",
             "term_index",

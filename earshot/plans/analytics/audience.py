@@ -183,6 +183,22 @@ def user_type_segments(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def user_type_sessions(spark: SparkSession, source: Source) -> DataFrame:
+    """Compare account types by their number of sessions and how much happens in one."""
+    return (
+        read_table(spark, source, "listening_events")
+        .groupBy("user_type")
+        .agg(
+            F.count("*").alias("events"),
+            F.count_distinct("session_id").alias("sessions"),
+            F.avg("completion_percentage").alias("avg_completion"),
+            F.try_divide(F.count("session_id"), F.count_distinct("session_id")).alias(
+                "events_per_session"
+            ),
+        )
+    )
+
+
 def top_platform_user_types(spark: SparkSession, source: Source, *, size: int = 5) -> DataFrame:
     """Find the busiest pairs of platform and account type."""
     pairs = (

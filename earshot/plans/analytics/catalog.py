@@ -149,7 +149,7 @@ def podcast_monthly_rollup(
     if not warehouse.table(MONTHLY_ROLLUP).exists():
         refresh_monthly_rollup(warehouse, loaded_before(sightings, first_build), performance)
     refresh_monthly_rollup(warehouse, sightings, performance, rebuild)
-    return warehouse.table(MONTHLY_ROLLUP).read()
+    return warehouse.register(MONTHLY_ROLLUP)
 
 
 def episode_title_search(
@@ -205,6 +205,32 @@ def podcast_directory(
     return directory if page is None else directory.where(F.col("page_number") == page)
 
 
+def recent_publishing(
+    spark: SparkSession,
+    source: Source,
+    *,
+    days: int = 30,
+    run_date: date = RUN_DATE,
+    feed_url: str | None = None,
+) -> DataFrame:
+    """Show what each podcast, or just one, has published lately and how it is doing."""
+    episodes = read_episode_figures(spark, source).where(_published_in_last(days, run_date))
+    if feed_url is not None:
+        episodes = episodes.where(F.col("feed_url") == feed_url)
+    return (
+        episodes.where(F.col("feed_url").isNotNull())
+        .groupBy("feed_url")
+        .agg(
+            F.count("*").alias("episode_count"),
+            F.avg(F.length("description")).alias("avg_description_length"),
+            F.min("published_date").alias("first_episode"),
+            F.max("published_date").alias("latest_episode"),
+            F.sum("downloads").alias("total_downloads"),
+            F.avg("rating").alias("avg_rating"),
+        )
+    )
+
+
 def download_estimates(
     spark: SparkSession, source: Source, *, host_popularity: float = 0.5
 ) -> DataFrame:

@@ -108,7 +108,7 @@ def daily_podcast_metrics(
     if not warehouse.table(DAILY_PODCASTS).exists():
         refresh_daily_podcasts(warehouse, loaded_before(events, first_build), episodes)
     refresh_daily_podcasts(warehouse, events, episodes)
-    return warehouse.table(DAILY_PODCASTS).read()
+    return warehouse.register(DAILY_PODCASTS)
 
 
 def daily_user_engagement(

@@ -4,11 +4,12 @@ import logging
 import time
 import uuid
 from collections.abc import Callable, Iterable
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from earshot.functions.utc import instant
 from earshot.session import local_rows
 from earshot.sources.tables import TableSpec
 from earshot.sources.warehouse import Warehouse
@@ -32,6 +33,11 @@ class StepResult(NamedTuple):
     error: str | None = None
 
 
+def with_load_time(model: DataFrame, run_date: date) -> DataFrame:
+    """A gold model as it is stored: with ``loaded_at``, the run that wrote each row."""
+    return model.withColumn("loaded_at", instant(run_date))
+
+
 def run_step(name: str, action: Callable[[], DataFrame]) -> StepResult:
     """Run a step and count the rows it published. A failure is reported instead of raised."""
     started = time.monotonic()

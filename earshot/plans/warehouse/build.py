@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from earshot.defaults import RUN_DATE, START_DATE
 from earshot.functions.utc import instant
 from earshot.plans.quality.checks import MODEL_CHECKS, SOURCE_CHECKS, run_checks
-from earshot.plans.runs import SKIPPED, SUCCESS, StepResult, record_run, run_step
+from earshot.plans.runs import SKIPPED, SUCCESS, StepResult, record_run, run_step, with_load_time
 from earshot.plans.warehouse.dimensions import (
     DIM_EPISODES,
     DIM_PODCAST,
@@ -59,14 +59,13 @@ def _models(warehouse: Warehouse, start_date: date, run_date: date) -> list[Mode
 
     def table(spec: TableSpec, parents: tuple[str, ...], build: Callable[..., DataFrame]) -> Model:
         def publish(*inputs: DataFrame) -> DataFrame:
-            return warehouse.publish(spec, build(*inputs))
+            return warehouse.publish(spec, with_load_time(build(*inputs), run_date))
 
         return Model(spec.name, spec.layer, "table", parents, publish)
 
     def load_fact(events: DataFrame, episodes: DataFrame) -> DataFrame:
-        fact = warehouse.table(FACT)
-        load_new_events(fact, events, episodes, run_date)
-        return fact.read()
+        load_new_events(warehouse.table(FACT), events, episodes, run_date)
+        return warehouse.register(FACT)
 
     fact_parents = ("stage_listening_events", "dim_episodes")
     return [

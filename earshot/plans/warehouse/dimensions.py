@@ -10,6 +10,7 @@ from earshot.functions.keys import fingerprint
 from earshot.functions.numeric import band
 from earshot.operators.joins import lookup
 from earshot.plans.current import latest_episodes, latest_polls
+from earshot.plans.runs import with_load_time
 from earshot.plans.warehouse.staging import staged_episodes, staged_podcasts
 from earshot.sources.raw import Source, read_table
 from earshot.sources.tables import TableSpec
@@ -92,12 +93,17 @@ def dim_podcast(
     run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Rebuild the podcast dimension from the best record of each podcast."""
-    podcasts = read_podcasts(spark, source, run_date)
-    return Warehouse(spark, warehouse_dir).publish(DIM_PODCAST, podcasts)
+    podcasts = with_load_time(read_podcasts(spark, source, run_date), run_date)
+    return Warehouse(spark, warehouse_dir).publish(DIM_PODCAST, podcasts).drop("loaded_at")
 
 
 def dim_episodes(
-    spark: SparkSession, source: Source, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    warehouse_dir: str | None = None,
+    *,
+    run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Rebuild the episode dimension from the latest valid sighting of each episode."""
-    return Warehouse(spark, warehouse_dir).publish(DIM_EPISODES, read_episodes(spark, source))
+    episodes = with_load_time(read_episodes(spark, source), run_date)
+    return Warehouse(spark, warehouse_dir).publish(DIM_EPISODES, episodes).drop("loaded_at")

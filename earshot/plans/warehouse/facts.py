@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from earshot.defaults import BACKFILL_DATES, RUN_DATE
 from earshot.functions.engagement import engagement_score, platform_weight, register_sql_functions
 from earshot.functions.numeric import or_else
-from earshot.functions.utc import instant, utc_date
+from earshot.functions.utc import utc_date
 from earshot.operators.joins import lookup
 from earshot.operators.merge import above_mark, high_water_mark, upsert
 from earshot.plans.current import latest_episodes, latest_events
+from earshot.plans.runs import with_load_time
 from earshot.plans.warehouse.backfill import as_seen_by_runs
 from earshot.plans.warehouse.staging import staged_episodes, staged_events
 from earshot.session import materialize
@@ -83,12 +84,9 @@ def read_fact(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _as_stored(fact: DataFrame, run_date: date) -> DataFrame:
-    return fact.select(
-        *FACT_COLUMNS,
-        *(name for name, since in ADDED_COLUMNS.items() if since <= run_date),
-        instant(run_date).alias("loaded_at"),
-        utc_date("event_timestamp").alias("event_date"),
-    )
+    added = (name for name, since in ADDED_COLUMNS.items() if since <= run_date)
+    rows = fact.select(*FACT_COLUMNS, *added, utc_date("event_timestamp").alias("event_date"))
+    return with_load_time(rows, run_date)
 
 
 def load_new_events(fact: Table, staged: DataFrame, episodes: DataFrame, run_date: date) -> None:

@@ -1,10 +1,14 @@
 """Podcast performance: episodes, audience, completion and engagement for each podcast."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.defaults import RUN_DATE
 from earshot.functions.numeric import rounded
 from earshot.plans.current import latest_episodes
+from earshot.plans.runs import with_load_time
 from earshot.plans.warehouse.dimensions import read_podcasts
 from earshot.plans.warehouse.facts import listening_fact
 from earshot.plans.warehouse.staging import staged_episodes, staged_events
@@ -43,10 +47,15 @@ def podcast_performance(podcasts: DataFrame, episodes: DataFrame, fact: DataFram
 
 
 def podcast_performance_metrics(
-    spark: SparkSession, source: Source, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    warehouse_dir: str | None = None,
+    *,
+    run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Roll episodes, listeners, sessions, completion and engagement up to each podcast."""
     episodes = latest_episodes(staged_episodes(read_table(spark, source, "rss_episodes")))
     fact = listening_fact(staged_events(read_table(spark, source, "listening_events")), episodes)
     metrics = podcast_performance(read_podcasts(spark, source), episodes, fact)
-    return Warehouse(spark, warehouse_dir).publish(PERFORMANCE, metrics)
+    stored = Warehouse(spark, warehouse_dir).publish(PERFORMANCE, with_load_time(metrics, run_date))
+    return stored.drop("loaded_at")

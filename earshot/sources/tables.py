@@ -3,7 +3,7 @@
 Overwriting a Parquet folder deletes it first, and appending to one shows half-finished loads.
 So every write goes to a new folder and only then records, in one small file, which folders make
 up the table. A stopped job leaves the table as it was, a job may read the table it is about to
-replace, and no file is ever changed or deleted. A table takes one writer at a time.
+replace, and no file is ever changed or deleted.
 
     <table>/data/write=<id>/[<day column>=<day>/]part-*.parquet
     <table>/versions/<number>.json
@@ -18,7 +18,7 @@ from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from earshot.sizing import input_bytes, on_all_cores
 from earshot.sources.files import VersionLog, matching_names
@@ -26,6 +26,8 @@ from earshot.sources.files import VersionLog, matching_names
 NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 SMALL_LOAD_BYTES = 16 << 20
 
+Days = Collection[date | None]
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -48,19 +50,24 @@ class Load(NamedTuple):
 class _Version:
     number: int = 0
     schema: dict | None = None
-    folders: list[str] = field(default_factory=list)
+    folders: Sequence[str] = ()
     positions: dict[str, int] = field(default_factory=dict)
     partition_by: str | None = None
     cluster_by: Sequence[str] = ()
 
+    def folders_of(self, days: Days) -> list[str]:
+        return [folder for folder in self.folders if _day_of(folder) in days] if days else []
+
 
-def on_days(day: Column, days: Collection[date | None]) -> Column:
+def on_days(day: Column, days: Days) -> Column:
     """True if ``day`` is one of ``days``, which may include null; never null itself."""
     listed = day.isin([value for value in days if value is not None])
     return day.isNull() | listed if None in days else day.isNotNull() & listed
 
 
 class Table:
+    """One job owns a table. Retention and compaction may run beside a stream that appends to it."""
+
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spark = spark
         self.path = path
@@ -70,6 +77,13 @@ class Table:
     def exists(self) -> bool:
         return self._current().number > 0
 
+    def read(self) -> DataFrame:
+        """The table as it is now. Later writes do not change the returned rows."""
+        version = self._current()
+        if version.schema is None:
+            raise FileNotFoundError(f"no table at {self.path}")
+        return self._read(version.schema, version.folders)
+
     def stored_spec(self) -> TableSpec:
         """The table's spec with the layout that it was last written in."""
         version = self._current()
@@ -77,25 +91,8 @@ class Table:
             self.spec, partition_by=version.partition_by, cluster_by=tuple(version.cluster_by)
         )
 
-    def ensure(self, schema: StructType) -> Self:
-        """Make sure that the table exists and has these columns, even before any rows arrive."""
-        version = self._current()
-        widened = _widened(version.schema, schema)
-        if widened != version.schema:
-            self._record(version, widened, [], None)
-        return self
-
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned rows."""
-        version = self._current()
-        if version.schema is None:
-            raise FileNotFoundError(f"no table at {self.path}")
-        schema = StructType.fromJson(version.schema)
-        if not version.folders:
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-            return self.spark.range(0).select(*nulls)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*map(self._location, version.folders)).select(*schema.names)
+    def days(self) -> set[date | None]:
+        return set(map(_day_of, self._current().folders))
 
     def folders(self) -> list[str]:
         """The folders that hold the table's rows now."""
@@ -104,17 +101,13 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Folders that were replaced, expired or never committed, for the storage to clean up.
 
-        They are safe to remove once no job that started before now is still running.
+        Ask while no job is writing, since a write in progress is not committed either.
         """
         found = matching_names(self.spark, self._location("write=*"))
         if self.spec.partition_by:
             found = [folder for write in found for folder in self._day_folders(write) or [write]]
         return [self._location(name) for name in sorted(set(found) - set(self._current().folders))]
 
-    def days(self) -> Counter[date | None]:
-        """The days that hold rows, each with the number of writes that it is spread over."""
-        return Counter(map(_day_of, self._current().folders))
-
     def position(self, writer: str) -> int | None:
         """How far ``writer`` had got in its last write."""
         return self._current().positions.get(writer)
@@ -123,33 +116,46 @@ class Table:
         position = self.position(load.writer)
         return position is not None and position >= load.position
 
+    def ensure(self, schema: StructType) -> Self:
+        """Make sure that the table exists and has these columns, even before any rows arrive."""
+        self._commit(self._current(), schema)
+        return self
+
     def replace(self, rows: DataFrame, load: Load | None = None) -> None:
         """Start afresh with ``rows``, forgetting the earlier schema and loads."""
-        self._commit(_Version(self._current().number), rows, load)
+        written = self._write(rows)
+        self._commit(_Version(self._current().number), rows.schema, written, load=load)
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add ``rows`` unless ``load`` was applied before. New columns are null in older rows."""
         self.replace_days(rows, (), load)
 
-    def replace_days(
-        self, rows: DataFrame, days: Collection[date | None], load: Load | None = None
-    ) -> None:
+    def replace_days(self, rows: DataFrame, days: Days, load: Load | None = None) -> None:
         """Take out ``days`` and add ``rows`` in one step. Files of other days stay as they are."""
         if load is None or not self.has_applied(load):
-            self._commit(_without(self._current(), days), rows, load)
+            stale = self._current().folders_of(days)
+            written = self._write(rows)
+            self._commit(self._current(), rows.schema, written, stale, load)
 
     def overwrite_days(self, rows: DataFrame) -> None:
         """Replace just the days that ``rows`` turn out to cover."""
-        version = self._current()
-        schema = _widened(version.schema, rows.schema)
         written = self._write(rows)
-        self._record(_without(version, set(map(_day_of, written))), schema, written, None)
+        version = self._current()
+        self._commit(version, rows.schema, written, version.folders_of(set(map(_day_of, written))))
+
+    def drop_days(self, days: Days) -> None:
+        version = self._current()
+        self._commit(version, StructType(), removed=version.folders_of(days))
 
-    def drop_days(self, days: Collection[date | None]) -> None:
+    def compact(self, max_writes_per_day: int = 1) -> Days:
+        """Rewrite the days that are scattered over too many writes, and return them."""
         version = self._current()
-        kept = _without(version, days)
-        if kept != version:
-            self._record(kept, version.schema, [], None)
+        writes = Counter(map(_day_of, version.folders))
+        days = {day for day in writes if writes[day] > max_writes_per_day}
+        if scattered := version.folders_of(days):
+            written = self._write(self._read(version.schema, scattered))
+            self._commit(self._current(), StructType(), written, scattered)
+        return days
 
     def _current(self) -> _Version:
         return _Version(**(self._log.latest() or {}))
@@ -157,15 +163,13 @@ class Table:
     def _location(self, folder: str) -> str:
         return f"{self.path}/data/{folder}"
 
-    def _commit(self, base: _Version, rows: DataFrame, load: Load | None) -> None:
-        schema = _widened(base.schema, rows.schema)
-        self._record(base, schema, self._write(rows), load)
-
-    def _record(self, base: _Version, schema: dict, written: list[str], load: Load | None) -> None:
-        positions = base.positions | ({load.writer: load.position} if load else {})
-        layout = (self.spec.partition_by, self.spec.cluster_by)
-        version = _Version(base.number + 1, schema, base.folders + written, positions, *layout)
-        self._log.add(version.number, asdict(version))
+    def _read(self, schema: dict, folders: Sequence[str]) -> DataFrame:
+        columns = StructType.fromJson(schema)
+        if not folders:
+            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in columns)
+            return self.spark.range(0).select(*nulls)
+        reader = self.spark.read.schema(columns).option("basePath", f"{self.path}/data")
+        return reader.parquet(*map(self._location, folders)).select(*columns.names)
 
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"write=w{uuid.uuid4().hex}"
@@ -186,23 +190,39 @@ class Table:
         names = matching_names(self.spark, self._location(f"{write}/{self.spec.partition_by}=*"))
         return [f"{write}/{name}" for name in names]
 
+    def _commit(
+        self,
+        base: _Version,
+        columns: StructType,
+        added: Sequence[str] = (),
+        removed: Sequence[str] = (),
+        load: Load | None = None,
+    ) -> None:
+        schema, gone = _widened(base.schema, columns), set(removed)
+        if not gone <= set(base.folders):
+            raise RuntimeError(f"another writer changed the same days of {self.path}")
+        if added or gone or load or schema != base.schema:
+            version = _Version(
+                base.number + 1,
+                schema,
+                [folder for folder in (*base.folders, *added) if folder not in gone],
+                base.positions | ({load.writer: load.position} if load else {}),
+                self.spec.partition_by,
+                self.spec.cluster_by,
+            )
+            self._log.add(version.number, asdict(version))
+
 
 def _day_of(folder: str) -> date | None:
     value = folder.rpartition("=")[2]
     return None if value == NULL_DAY else date.fromisoformat(value)
 
 
-def _without(version: _Version, days: Collection[date | None]) -> _Version:
-    if not days:
-        return version
-    return replace(version, folders=[name for name in version.folders if _day_of(name) not in days])
-
-
 def _widened(stored: dict | None, incoming: StructType) -> dict:
     """The stored schema plus the new columns of ``incoming``. A changed type is refused."""
     columns = {column.name: column for column in StructType.fromJson(stored)} if stored else {}
     for column in incoming.toNullable():
-        known = columns.setdefault(column.name, column)
+        known = columns.setdefault(column.name, StructField(column.name, column.dataType))
         if known.dataType != column.dataType:
             raise TypeError(f"cannot write {column.simpleString()} into {known.simpleString()}")
     return StructType(list(columns.values())).jsonValue()

@@ -17,11 +17,15 @@ _VIEW_LOCK = threading.Lock()
 
 
 class Warehouse:
-    """Tables at ``<root>/<layer>/<name>``. Without a root, a new one in the shared folder."""
+    """Tables at ``<root>/<layer>/<name>``. Without a root, a new one in the shared folder.
+
+    Any ``target`` other than production works under ``<root>/<target>`` and so cannot touch it.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None, target: str = PRODUCTION):
         self.spark = spark
-        self.root = str(root).rstrip("/") if root else scratch_path(spark, "warehouse")
+        root = str(root).rstrip("/") if root else scratch_path(spark, "warehouse")
+        self.root = root if target == PRODUCTION else f"{root}/{target}"
         self.target = target
 
     def layer_name(self, layer: str) -> str:
@@ -42,17 +46,19 @@ class Warehouse:
     def read(self, layer: str, name: str) -> DataFrame:
         return self.table(TableSpec(layer, name)).read()
 
+    def register(self, spec: TableSpec) -> DataFrame:
+        """Offer a stored table, as it is now, to this session's SQL and return it."""
+        return self.publish_view(spec.layer, spec.name, self.table(spec).read())
+
     def register_tables(self, layers: Iterable[str] = STANDARD_LAYERS) -> None:
-        """Offer every stored table, as it is now, to this session's SQL."""
         for layer in layers:
             for table in self.tables(layer):
-                self.publish_view(layer, table.spec.name, table.read())
+                self.register(table.spec)
 
     def publish(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Replace a table as a whole and return it as stored."""
-        table = self.table(spec)
-        table.replace(rows)
-        return table.read()
+        self.table(spec).replace(rows)
+        return self.register(spec)
 
     def publish_view(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
         """Offer ``rows`` to this session's SQL as ``<layer>_<name>`` and return that view."""

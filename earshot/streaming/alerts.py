@@ -88,8 +88,9 @@ def _monitor(
 ) -> DataFrame:
     """Keep ``<name>_windows`` current and raise each alerting window once in ``<name>_alerts``.
 
-    Windows are judged as they fill, so that an alert need not wait for stragglers. Both tables
-    hold at most one row per five minutes, whatever the traffic.
+    An alert does not wait for stragglers, but a live job holds back the window that is still
+    running, where one early failure would look like an outage. Both tables hold at most one row
+    per five minutes, whatever the traffic.
     """
     windows = warehouse.table(TableSpec("streaming", f"{name}_windows")).ensure(updates.schema)
     alerts = warehouse.table(TableSpec("gold", f"{name}_alerts"))
@@ -100,7 +101,10 @@ def _monitor(
                 return
             unchanged = windows.read().join(changed, "window_start", "left_anti")
             windows.replace(changed.unionByName(unchanged).hint("rebalance"))
-        insert_missing(alerts, judge(windows.read()).where("is_alert"), ["window_start"])
+        alerting = judge(windows.read()).where("is_alert")
+        if live:
+            alerting = alerting.where(F.col("window_end") <= F.current_timestamp())
+        insert_missing(alerts, alerting, ["window_start"])
 
     output = Output(name, updates, write_batch, CHECK_EVERY, mode="update")
     run_outputs(warehouse, [output], checkpoint_dir, live)

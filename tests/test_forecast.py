@@ -143,3 +143,14 @@ def test_explanations_name_the_most_unusual_features(spark, rough):
         for episode, row in shares.to_dict("index").items()
         for rank, name in enumerate(sorted(row, key=lambda name: (-row[name], name))[:10], 1)
     ]
+
+
+def test_the_scorecard_judges_each_metric_in_its_direction(spark, tiny, warehouse_dir):
+    card = by_key(jobs.model_scorecard(spark, tiny, warehouse_dir), "metric")
+    errors = by_key(jobs.forecast_evaluation(spark, tiny, warehouse_dir), "target")
+    quality = Warehouse(spark, warehouse_dir).read("artifacts", "recommendation_quality").first()
+    assert len(card) == 10 and 0 < card["silhouette"]["value"] < 1
+    assert card["recall_at_10"]["value"] == pytest.approx(quality.recall_at_10)
+    assert card["rating_mae"]["value"] == pytest.approx(errors["rating"]["mae"])
+    assert card["rating_mae"]["meets_goal"] == (errors["rating"]["mae"] <= 0.3)
+    assert all(card[f"{name}_r2"]["meets_goal"] == errors[name]["meets_r2_goal"] for name in LABELS)

@@ -311,3 +311,27 @@ def test_term_weights_take_stop_words_and_a_vocabulary_size(spark, tiny, warehou
     jobs.podcast_term_weights(spark, tiny, warehouse_dir, stop_words=[], vocabulary_size=3)
     vocabulary = by_key(Warehouse(spark, warehouse_dir).read("gold", "podcast_vocabulary"), "term")
     assert len(vocabulary) == 3 and vocabulary["the"]["document_count"] > 1
+
+
+def test_listeners_no_model_can_serve_get_what_is_popular(spark):
+    listens = [
+        ("mine", "a", "p", 60.0),
+        ("mine", "b", "q", 60.0),
+        ("mine", "c", "q", 60.0),
+        *[("mine", "newcomer", None, None)] * 2,
+        ("another", "newcomer", None, None),
+    ]
+    columns = ("tenant_id", "user_id", "podcast_id", "completion_percentage")
+    events = [dict(zip(columns, listen, strict=True)) for listen in listens]
+    source = {
+        "listening_events": raw_rows(spark, "listening_events", events),
+        "rss_feeds": raw_rows(spark, "rss_feeds", []),
+    }
+    served = jobs.served_recommendations(spark, source)
+    assert tuples(served, "user_id", "rank", "podcast_id", "recommendation_type") == [
+        ("a", 1, "q", "collaborative"),
+        ("b", 1, "p", "collaborative"),
+        ("c", 1, "p", "collaborative"),
+        ("newcomer", 1, "q", "fallback"),
+        ("newcomer", 2, "p", "fallback"),
+    ]

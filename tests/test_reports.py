@@ -212,7 +212,7 @@ def test_the_analyses_save_every_report(spark, rough, warehouse_dir, monkeypatch
     summary = by_key(jobs.run_analysis_reports(spark, rough, warehouse_dir, target="dev"), "report")
     assert summary.pop("broken")["status"] == "error" and len(summary) == 20
     for name, row in summary.items():
-        saved = Warehouse(spark, warehouse_dir).read("dev_reports", name)
+        saved = Warehouse(spark, f"{warehouse_dir}/dev").read("dev_reports", name)
         assert (row["status"], row["row_count"]) == ("success", saved.count())
         if has_twin(name):
             assert_matches_sql(saved, sql_twin(name), rough)

@@ -112,6 +112,26 @@ def test_only_custom_layers_get_a_prefix_outside_production(spark):
     assert prod.layer_name("reports") == "reports"
 
 
+def test_another_target_leaves_production_alone(spark, warehouse, warehouse_dir):
+    warehouse.publish(BY_DAY, rows(spark, (MONDAY, 1)))
+    Warehouse(spark, warehouse_dir, "dev").publish(BY_DAY, rows(spark, (MONDAY, 2)))
+    assert tuples(warehouse.read("gold", "things")) == [(MONDAY, 1)]
+
+
+def test_rows_appended_during_a_compaction_survive_it(spark, warehouse, table, monkeypatch):
+    write = table._write
+
+    def write_slowly(compacted):
+        warehouse.table(BY_DAY).append(rows(spark, (MONDAY, 3)))
+        return write(compacted)
+
+    table.append(rows(spark, (MONDAY, 1)))
+    table.append(rows(spark, (MONDAY, 2)))
+    monkeypatch.setattr(table, "_write", write_slowly)
+    table.compact()
+    assert (tuples(table.read(), "n"), len(table.folders())) == ([(1,), (2,), (3,)], 2)
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
