@@ -46,6 +46,11 @@ def dot(left: Column | str, right: Column | str) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
+def norm(vector: Column | str) -> Column:
+    """The Euclidean length of an array of doubles."""
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value))
+
+
 def first_match(cases: Iterable[tuple[Column, object]], otherwise: object = None) -> Column:
     """The value of the first case whose condition is true."""
     first, *rest = cases

@@ -16,11 +16,11 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.functions.numeric import clipped, dot
-from earshot.ml.preparation import SEED, training_partitions
+from earshot.functions.numeric import clipped, dot, norm, or_else
+from earshot.ml.preparation import SEED, training_blocks
 from earshot.ml.registry import ModelRegistry, SavedModel
 from earshot.ml.scoring import best_by_factors
-from earshot.ml.search import best_unrated
+from earshot.ml.search import Shard, best_unrated
 from earshot.operators.joins import lookup
 from earshot.operators.ordered import numbered
 from earshot.session import concurrently, materialize
@@ -52,7 +52,7 @@ class RatingModel:
 
     @classmethod
     def train(cls, ratings: DataFrame, training: Training = Training()) -> Self:
-        size, mean = ratings.agg(F.count("*"), F.coalesce(F.avg("rating"), F.lit(0.0))).first()
+        size, mean = ratings.agg(F.count("*"), or_else(F.avg("rating"), 0.0)).first()
         residuals = ratings.withColumn("residual", F.col("rating") - mean)
         sides = {}
         for side in ("podcast", "user"):
@@ -84,20 +84,11 @@ class RatingModel:
         return known.select(*pairs.columns, self._rating(appeal).alias("predicted_rating"))
 
     def recommend(self, ratings: DataFrame, n: int, first_shard: int = FIRST_SHARD) -> DataFrame:
-        """For each known user in ``ratings``, exactly the ``n`` best podcasts not rated there.
-
-        No podcast can score above its bias plus the lengths of the two factor vectors multiplied,
-        which tells when the rest of the catalogue cannot change a list.
-        """
+        """For each known user in ``ratings``, exactly the ``n`` best podcasts not rated there."""
         users = self.users.join(ratings.select("user_id").distinct(), "user_id", "left_semi")
-        shards, ceilings = _shards(self.podcasts, first_shard)
-
-        def score_to_beat(shard: int) -> Column:
-            bias, length = (max(values) for values in zip(*ceilings[shard:], strict=True))
-            return bias + length * F.sqrt(dot("factors", "factors")) + 1e-9
-
         tastes = users.select("user_id", F.col("user_factors").alias("factors"))
-        best = best_unrated(tastes, shards, ratings, n, _as_arrays, best_by_factors, score_to_beat)
+        shards = _shards(self.podcasts, tastes, first_shard)
+        best = best_unrated(tastes, shards, ratings, n, _as_arrays, best_by_factors)
         return best.join(self.users, "user_id").select(
             "user_id", "rank", "podcast_id", self._rating(F.col("score")).alias("confidence_score")
         )
@@ -146,8 +137,8 @@ def _factorise(residuals: DataFrame, size: int, training: Training) -> dict[str,
         rank=training.factors,
         maxIter=training.iterations,
         regParam=training.regularisation,
-        numUserBlocks=training_partitions(size),
-        numItemBlocks=training_partitions(size),
+        numUserBlocks=training_blocks(size),
+        numItemBlocks=training_blocks(size),
         seed=SEED,
     ).fit(residuals)
     return {
@@ -156,24 +147,36 @@ def _factorise(residuals: DataFrame, size: int, training: Training) -> dict[str,
     }
 
 
-def _shards(podcasts: DataFrame, first: int) -> tuple[list[DataFrame], list[tuple[float, float]]]:
-    """The catalogue in shards by promise, and each shard's greatest bias and factor length."""
+def _shards(podcasts: DataFrame, tastes: DataFrame, first: int) -> list[Shard]:
+    """The catalogue in shards, by the score that a podcast could reach with a typical listener.
+
+    No podcast scores above its bias plus the lengths of the two factor vectors multiplied. That
+    gives each shard a ceiling for each listener, which also holds for all later shards.
+    """
     size = podcasts.count()
     if size <= first:
-        return [podcasts] if size else [], []
-    edges = [0]
-    while edges[-1] < size:
-        edges.append(edges[-1] + min(edges[-1] + first, LARGEST_SHARD))
-
-    measured = podcasts.withColumn("length", F.sqrt(dot("podcast_factors", "podcast_factors")))
-    promise = [(F.col("podcast_bias") + F.col("length")).desc(), "podcast_id"]
-    shard = F.array_size(F.filter(F.lit(edges[1:]), lambda edge: edge < F.col("position")))
-    catalogue = materialize(
-        numbered(measured, promise, "position").withColumn("shard", shard), "catalogue"
+        return [Shard(podcasts)] if size else []
+    ends = [first]
+    while ends[-1] < size:
+        ends.append(ends[-1] + min(ends[-1] + first, LARGEST_SHARD))
+
+    typical = tastes.agg(or_else(F.avg(norm("factors")), 0.0)).first()[0]
+    measured = podcasts.withColumn("length", norm("podcast_factors")).withColumn(
+        "promise", F.col("podcast_bias") + typical * F.col("length")
     )
-    ceilings = catalogue.groupBy("shard").agg(F.max("podcast_bias"), F.max("length")).collect()
-    shards = [catalogue.where(F.col("shard") == number) for number in range(len(ceilings))]
-    return shards, [(bias, length) for _, bias, length in sorted(ceilings)]
+    number = F.array_size(F.filter(F.lit(ends), lambda end: end < F.col("position")))
+    in_order = numbered(measured, [F.desc("promise"), "podcast_id"], "position")
+    catalogue = materialize(in_order.withColumn("shard", number), "catalogue")
+    maxima = sorted(catalogue.groupBy("shard").agg(F.max("promise"), F.max("length")).collect())
+
+    above_typical = F.greatest(norm("factors") - typical, F.lit(0.0))
+    return [
+        Shard(
+            catalogue.where(F.col("shard") == number),
+            promise + above_typical * max(length for _, _, length in maxima[number:]),
+        )
+        for number, promise, _ in maxima
+    ]
 
 
 def _as_arrays(podcasts: pa.Table) -> dict:

@@ -14,13 +14,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.numeric import clipped, dot, or_else, quotient
+from earshot.functions.numeric import clipped, norm, or_else, quotient
 from earshot.ml.ratings import LIKED_ABOVE
 from earshot.ml.scoring import best_by_terms
-from earshot.ml.search import best_unrated
+from earshot.ml.search import Shard, best_unrated
 from earshot.ml.term_weights import PODCAST_TERMS, Corpus
 from earshot.operators.joins import lookup
 from earshot.operators.ordered import running_totals
@@ -59,12 +59,11 @@ def recommend_by_content(
     depth, best_possible = search.depth, None
     while True:
         if weights <= search.shard_weights:
-            shards, with_leaders = [vectors] if weights else [], 1
+            shards = [Shard(vectors)] if weights else []
         else:
-            shards, with_leaders = _shards(vectors, depth, search.shard_weights)
+            shards = _shards(vectors, depth, search.shard_weights)
         as_arrays = partial(_as_arrays, vocabulary_size=size, depth=depth)
-        to_beat = partial(_score_to_beat, with_leaders)
-        best = best_unrated(profiles, shards, ratings, n, as_arrays, best_by_terms, to_beat)
+        best = best_unrated(profiles, shards, ratings, n, as_arrays, best_by_terms)
         if depth >= widest:
             break
         best_possible = best_possible or _exhaustive_totals(profiles, vectors, ratings, n, search)
@@ -100,8 +99,11 @@ def _profiles(ratings: DataFrame, vectors: DataFrame) -> DataFrame:
     return _packed(summed.toDF("user_id", "term_index", "weight"), "user_id")
 
 
-def _shards(vectors: DataFrame, depth: int, shard_weights: int) -> tuple[list[DataFrame], int]:
-    """The catalogue in shards, podcasts that lead a term first, and how many shards those fill."""
+def _shards(vectors: DataFrame, depth: int, shard_weights: int) -> list[Shard]:
+    """The catalogue in shards, podcasts that lead a term first.
+
+    Everyone sees the leaders. The other shards only fill up lists that are still short.
+    """
     by_weight = [F.desc("weight"), "podcast_id"]
     leaders = (
         top_per_key(_unpacked(vectors, "podcast_id"), ["term_index"], by_weight, depth)
@@ -117,13 +119,10 @@ def _shards(vectors: DataFrame, depth: int, shard_weights: int) -> tuple[list[Da
     shard = quotient(F.col("running_total"), shard_weights)
     catalogue = materialize(placed.withColumn("shard", shard), "catalogue")
     contents = sorted(catalogue.groupBy("shard").agg(F.count("leads") > 0).collect())
-    shards = [catalogue.where(F.col("shard") == number) for number, _ in contents]
-    return shards, sum(has_leaders for _, has_leaders in contents)
-
-
-def _score_to_beat(with_leaders: int, shard: int) -> Column:
-    """Everyone sees the shards with leaders; later ones only fill up lists that are short."""
-    return F.lit(float("inf") if shard < with_leaders else float("-inf"))
+    return [
+        Shard(catalogue.where(F.col("shard") == number), np.inf if has_leaders else -np.inf)
+        for number, has_leaders in contents
+    ]
 
 
 def _as_arrays(podcasts: pa.Table, vocabulary_size: int, depth: int) -> dict:
@@ -155,7 +154,7 @@ def _exhaustive_totals(
     entries = F.inline(F.arrays_zip("terms", "weights")).alias("term_index", "liking")
     tastes = (
         profiles.where(on_panel)
-        .withColumn("length", F.sqrt(dot("weights", "weights")))
+        .withColumn("length", norm("weights"))
         .select("user_id", "length", entries)
     )
     cosines = (

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 SEED = 42
 
+ROWS_IN_ONE_BLOCK = 10_000
+MAX_ROWS_PER_PARTITION = 250_000
+
 # A spread this small next to the mean is noise from summing equal values.
 CONSTANT_BELOW = 1e-12
 
@@ -31,15 +34,16 @@ def standardised(rows: DataFrame, names: Sequence[str]) -> dict[str, Column]:
     return dict(zip(names, columns, strict=True))
 
 
-def training_partitions(rows: int) -> int:
-    """How many partitions to train on.
-
-    Seeded algorithms draw per partition. Letting the number depend on the data alone, not on the
-    cluster, is what makes a model come out the same wherever it is trained.
-    """
-    return max(1, math.ceil(math.sqrt(rows / 10_000)))
+def training_blocks(size: int) -> int:
+    """Into how many blocks to cut ``size`` rows; blocks get both more and larger with the data."""
+    return max(1, math.ceil(math.sqrt(size / ROWS_IN_ONE_BLOCK)))
 
 
 def in_training_order(rows: DataFrame, size: int, *keys: str) -> DataFrame:
-    """The ``size`` rows, split and ordered by their unique ``keys`` alone."""
-    return rows.repartition(training_partitions(size), *keys).sortWithinPartitions(*keys)
+    """The ``size`` rows, split and ordered by their unique ``keys``.
+
+    Seeded algorithms draw per partition. Letting the partitions depend on the data alone, not on
+    the cluster, is what makes a model come out the same wherever it is trained.
+    """
+    partitions = max(training_blocks(size), math.ceil(size / MAX_ROWS_PER_PARTITION))
+    return rows.repartition(partitions, *keys).sortWithinPartitions(*keys)

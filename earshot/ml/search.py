@@ -5,7 +5,10 @@ a time is broadcast and ranked inside the tasks that hold the listeners, and a l
 as soon as the remaining shards have nothing to add. For most, that is after the first.
 """
 
+import logging
 from collections.abc import Callable, Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -14,54 +17,60 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earshot.functions.numeric import or_else
 from earshot.ml import scoring
 from earshot.operators.ranking import top_per_key
 from earshot.operators.reshape import stacked
-from earshot.session import materialize
+from earshot.session import local_rows, materialize
 
 # The scoring code travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(scoring)
 
-MATCH_SCHEMA = "user_id string, podcast_id string, score double"
+logger = logging.getLogger(__name__)
+
+MATCH_SCHEMA = "user_id string, podcast_id string, score double, rank int"
+SCORE_NOISE = 1e-9
 
 Ranker = Callable[[dict, tuple, int], tuple[np.ndarray, np.ndarray]]
 
 
+class Shard(NamedTuple):
+    """A user whose list is full, and scores above ``ceiling``, skips this shard and all later."""
+
+    podcasts: DataFrame
+    ceiling: Column | float = float("inf")
+
+
 def best_unrated(
     users: DataFrame,
-    shards: list[DataFrame],
+    shards: list[Shard],
     ratings: DataFrame,
     n: int,
     as_arrays: Callable[[pa.Table], dict],
     ranker: Ranker,
-    score_to_beat: Callable[[int], Column],
 ) -> DataFrame:
     """Up to ``n`` podcasts for each user that are not in ``ratings``, with ``score`` and ``rank``.
 
-    ``as_arrays`` lays a shard out for the ``ranker``. ``score_to_beat(i)`` is, for a row of
-    ``users``, the score above which a full list need not look at shard ``i`` or any later one.
+    ``as_arrays`` lays a shard out for the ``ranker``, which gets it with one row of ``users``.
     """
-    finished, leading = [], []
-    for number, shard in enumerate(shards, 1):
-        found = _rank_shard(users, shard, ratings, n, as_arrays, ranker)
-        best = top_per_key(stacked([found, *leading]), ["user_id"], _best_first(), n)
-        best = materialize(best, "matches")
-        if number == len(shards):
-            return stacked([*finished, best])
-
+    if not shards:
+        return local_rows(users.sparkSession, [], MATCH_SCHEMA)
+    search = partial(_rank_shard, ratings=ratings, n=n, as_arrays=as_arrays, ranker=ranker)
+    finished, best = [], materialize(search(users, shards[0].podcasts), "matches")
+    for number, shard in enumerate(shards[1:], 2):
         weakest = best.where(F.col("rank") == n).select("user_id", F.col("score").alias("weakest"))
-        can_improve = F.col("weakest").isNull() | (F.col("weakest") <= score_to_beat(number))
+        can_improve = or_else(F.col("weakest") - SCORE_NOISE <= shard.ceiling, True)
         users = users.join(weakest, "user_id", "left").where(can_improve).drop("weakest")
         users = materialize(users, "searching")
-        if users.isEmpty():
-            return stacked([*finished, best])
+        searching = users.count()
+        logger.info("%d listeners go on to shard %d of %d", searching, number, len(shards))
+        if not searching:
+            break
         finished.append(best.join(users, "user_id", "left_anti"))
-        leading = [best.join(users, "user_id", "left_semi")]
-    return users.sparkSession.createDataFrame([], f"{MATCH_SCHEMA}, rank int")
-
-
-def _best_first() -> list[Column]:
-    return [F.desc("score"), F.asc("podcast_id")]
+        both = stacked([best.join(users, "user_id", "left_semi"), search(users, shard.podcasts)])
+        best = top_per_key(both, ["user_id"], [F.desc("score"), "podcast_id"], n)
+        best = materialize(best, "matches")
+    return stacked([*finished, best])
 
 
 def _rank_shard(
@@ -94,6 +103,7 @@ def _rank_shard(
                     "user_id": batch["user_id"].to_numpy().repeat(list(map(len, chosen))),
                     "podcast_id": podcast_ids[np.concatenate(chosen)],
                     "score": np.concatenate(scores),
+                    "rank": np.concatenate([np.arange(len(slots)) for slots in chosen]) + 1,
                 }
             )
 

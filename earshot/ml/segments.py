@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.defaults import AS_OF
-from earshot.functions.numeric import dot
+from earshot.functions.numeric import norm
 from earshot.ml.personas import persona_of
 from earshot.ml.preparation import SEED, in_training_order, standardised
 from earshot.ml.user_features import (
@@ -138,10 +138,9 @@ def learn_segments(everyone: Audience, count: int | None = None) -> tuple[DataFr
         clusters, assigned = chosen.clusters, chosen.model.transform(everyone.users)
     segments = _describe(everyone, clusters)
     offset = F.zip_with(vector_to_array(F.col("point")), "center", lambda x, center: x - center)
-    distance = F.sqrt(dot(offset, offset))
     # One row for each cluster, however many users there are.
     members = assigned.join(F.broadcast(segments), "cluster")
-    return segments, members.withColumn("distance_to_center", distance)
+    return segments, members.withColumn("distance_to_center", norm(offset))
 
 
 def user_segmentation(

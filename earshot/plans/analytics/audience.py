@@ -68,7 +68,7 @@ def top_active_users(spark: SparkSession, source: Source, *, size: int = 10) ->
     events = read_table(spark, source, "listening_events")
     # A plain count picks the leaders; the costly distinct counts are worked out for them alone.
     leaders = events.groupBy("user_id").count().orderBy(F.desc("count"), "user_id").limit(size)
-    activity = user_activity(events.join(leaders, "user_id", "left_semi"))
+    activity = user_activity(events.join(F.broadcast(leaders), "user_id", "left_semi"))
     return top_rows(activity, [F.desc("total_events"), "user_id"], size).select(
         "rank",
         "user_id",

@@ -105,6 +105,15 @@ def test_searching_in_shards_finds_exactly_the_best(two_camps):
     assert "u0" not in lists and len(lists["u1"]) <= 3
 
 
+def test_most_listeners_need_only_the_first_shards(spark, medium, caplog):
+    ratings = materialize(jobs.listener_ratings(spark, medium), "ratings")
+    model = RatingModel.train(ratings)
+    with caplog.at_level(logging.INFO, "earshot.ml.search"):
+        in_shards = model.recommend(ratings, 10, first_shard=100)
+    assert caplog.records[0].args[0] < model.users.count() / 10
+    assert_same_rows(records(in_shards), records(model.recommend(ratings, 10)))
+
+
 def test_collaborative_lists_hold_unrated_podcasts_above_average(collaborative_lists, rough):
     ratings = table("listener_ratings", rough)
     means = ratings.groupby("podcast_id").rating.mean()
@@ -217,7 +226,7 @@ def test_a_shallow_search_deepens_until_it_is_good_enough(spark, medium, caplog)
         found = recommend_by_content(
             read_podcast_corpus(spark, medium), ratings, 10, Search(depth=1)
         )
-    assert len(caplog.records) > 1
+    assert sum(record.name == "earshot.ml.content" for record in caplog.records) > 1
     assert_best_ten(lists_of(found), cosines(medium, ratings.toPandas()), quality=0.95)
 
 
