@@ -69,15 +69,17 @@ def top_episodes_by_engagement(spark: SparkSession, source: Source, *, size: int
     return top_rows(episodes, order, size)
 
 
-def refresh_daily_podcasts(warehouse: Warehouse, events: DataFrame, episodes: DataFrame) -> None:
+def refresh_daily_podcasts(
+    warehouse: Warehouse, events: DataFrame, episodes: DataFrame, rebuild: bool = False
+) -> None:
     """Recompute the days that events loaded since the last refresh add to, or move away from."""
-    metric_date = utc_date("event_timestamp")
+    day = utc_date("event_timestamp")
 
     def summarise(versions: DataFrame) -> DataFrame:
         return (
             listening_fact(versions, episodes)
             .where(F.col("podcast_id").isNotNull())
-            .groupBy(metric_date.alias("metric_date"), "podcast_id")
+            .groupBy(day.alias("metric_date"), "podcast_id")
             .agg(
                 F.count("*").alias("total_events"),
                 F.count_distinct("user_id").alias("unique_listeners"),
@@ -88,7 +90,7 @@ def refresh_daily_podcasts(warehouse: Warehouse, events: DataFrame, episodes: Da
         )
 
     table, staged = warehouse.table(DAILY_PODCASTS), staged_events(events)
-    refresh_rollup(table, staged, "event_id", metric_date, "ingestion_timestamp", summarise)
+    refresh_rollup(table, staged, "event_id", day, "ingestion_timestamp", summarise, rebuild)
 
 
 def daily_podcast_metrics(
@@ -97,17 +99,19 @@ def daily_podcast_metrics(
     warehouse_dir: str | None = None,
     *,
     first_build: datetime = DAILY_METRICS_FIRST_BUILD,
+    rebuild: bool = False,
 ) -> DataFrame:
     """Maintain daily metrics per podcast, repairing past days for late or corrected events.
 
-    A missing table is first built from the events loaded before ``first_build``.
+    A missing table is first built from the events loaded before ``first_build``. Changes to the
+    episode catalogue reach untouched days only through a ``rebuild``.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     events = read_table(spark, source, "listening_events")
     episodes = materialize(read_episode_keys(spark, source), "episodes")
     if not warehouse.table(DAILY_PODCASTS).exists():
         refresh_daily_podcasts(warehouse, loaded_before(events, first_build), episodes)
-    refresh_daily_podcasts(warehouse, events, episodes)
+    refresh_daily_podcasts(warehouse, events, episodes, rebuild)
     return warehouse.register(DAILY_PODCASTS)
 
 

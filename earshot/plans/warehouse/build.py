@@ -19,7 +19,7 @@ from earshot.plans.warehouse.dimensions import (
     episode_dimension,
     podcast_dimension,
 )
-from earshot.plans.warehouse.facts import FACT, load_new_events
+from earshot.plans.warehouse.facts import FACT, load_all_events, load_new_events
 from earshot.plans.warehouse.performance import PERFORMANCE, podcast_performance
 from earshot.plans.warehouse.staging import staged_episodes, staged_events, staged_podcasts
 from earshot.session import concurrently, local_rows
@@ -48,7 +48,7 @@ class Model(NamedTuple):
     publish: Callable[..., DataFrame]
 
 
-def _models(warehouse: Warehouse, start_date: date, run_date: date) -> list[Model]:
+def _models(warehouse: Warehouse, start_date: date, run_date: date, rebuild: bool) -> list[Model]:
     """The models, each after its parents."""
 
     def view(name: str, parent: str, build: Callable[..., DataFrame]) -> Model:
@@ -64,7 +64,8 @@ def _models(warehouse: Warehouse, start_date: date, run_date: date) -> list[Mode
         return Model(spec.name, spec.layer, "table", parents, publish)
 
     def load_fact(events: DataFrame, episodes: DataFrame) -> DataFrame:
-        load_new_events(warehouse.table(FACT), events, episodes, run_date)
+        load = load_all_events if rebuild else load_new_events
+        load(warehouse.table(FACT), events, episodes, run_date)
         return warehouse.register(FACT)
 
     fact_parents = ("stage_listening_events", "dim_episodes")
@@ -114,16 +115,18 @@ def build_warehouse(
     target: str = PRODUCTION,
     start_date: date = START_DATE,
     run_date: date = RUN_DATE,
+    rebuild: bool = False,
 ) -> DataFrame:
     """Build the silver and gold models from bronze, test them and record the run.
 
     Returns one row for each model. A model that fails is reported and its descendants are
     skipped; a failed data test stops nothing. Test results, failing rows, run results and lineage
-    go to the ``artifacts`` layer. A stopped build can simply be run again.
+    go to the ``artifacts`` layer. A stopped build can simply be run again. The fact takes only
+    new events, unless a ``rebuild`` is asked for.
     """
     require_tables(spark, source, BRONZE_TABLES)
     warehouse = Warehouse(spark, warehouse_dir, target)
-    models = _models(warehouse, start_date, run_date)
+    models = _models(warehouse, start_date, run_date, rebuild)
     published = {name: read_table(spark, source, name) for name in BRONZE_TABLES}
     results = [_build(model, published) for model in models]
 

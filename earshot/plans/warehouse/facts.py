@@ -89,6 +89,11 @@ def _as_stored(fact: DataFrame, run_date: date) -> DataFrame:
     return with_load_time(rows, run_date)
 
 
+def load_all_events(fact: Table, staged: DataFrame, episodes: DataFrame, run_date: date) -> None:
+    """A full run, which also ties earlier events to episodes that have become known since."""
+    fact.replace(_as_stored(listening_fact(staged, episodes), run_date))
+
+
 def load_new_events(fact: Table, staged: DataFrame, episodes: DataFrame, run_date: date) -> None:
     """One incremental run: upsert the events ingested after the newest one in the stored fact."""
     mark = high_water_mark(fact.read(), "ingestion_timestamp") if fact.exists() else None
@@ -105,8 +110,10 @@ def fct_listening_events(
     run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Rebuild the listening fact in full, partitioned by event day and with its load time."""
-    rows = _as_stored(read_fact(spark, source), run_date)
-    return Warehouse(spark, warehouse_dir).publish(FACT, rows).select(*FACT_COLUMNS)
+    warehouse = Warehouse(spark, warehouse_dir)
+    staged = staged_events(read_table(spark, source, "listening_events"))
+    load_all_events(warehouse.table(FACT), staged, read_episode_keys(spark, source), run_date)
+    return warehouse.register(FACT).select(*FACT_COLUMNS)
 
 
 def fct_events_incremental(

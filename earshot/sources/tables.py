@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from earshot.sizing import input_bytes, on_all_cores
-from earshot.sources.files import VersionLog, matching_names
+from earshot.sources.files import VersionLog, folder_bytes, matching_names
 
 NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 SMALL_LOAD_BYTES = 16 << 20
+FULL_FILE_BYTES = 128 << 20
 
 Days = Collection[date | None]
 
@@ -148,12 +149,21 @@ class Table:
         self._commit(version, StructType(), removed=version.folders_of(days))
 
     def compact(self, max_writes_per_day: int = 1) -> Days:
-        """Rewrite the days that are scattered over too many writes, and return them."""
+        """Merge the small writes of each day that has too many, and return those days.
+
+        A table without partitions counts as a single day.
+        """
         version = self._current()
-        writes = Counter(map(_day_of, version.folders))
+        small = [
+            folder
+            for folder in version.folders
+            if folder_bytes(self.spark, self._location(folder)) < FULL_FILE_BYTES
+        ]
+        writes = Counter(map(_day_of, small))
         days = {day for day in writes if writes[day] > max_writes_per_day}
-        if scattered := version.folders_of(days):
-            written = self._write(self._read(version.schema, scattered))
+        if scattered := [folder for folder in small if _day_of(folder) in days]:
+            rows = self._read(version.schema, scattered)
+            written = self._write(rows if self.spec.partition_by else rows.hint("rebalance"))
             self._commit(self._current(), StructType(), written, scattered)
         return days
 
@@ -214,8 +224,8 @@ class Table:
 
 
 def _day_of(folder: str) -> date | None:
-    value = folder.rpartition("=")[2]
-    return None if value == NULL_DAY else date.fromisoformat(value)
+    value = folder.partition("/")[2].partition("=")[2]
+    return None if value in ("", NULL_DAY) else date.fromisoformat(value)
 
 
 def _widened(stored: dict | None, incoming: StructType) -> dict:

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 
 from earshot.functions.numeric import or_else
 from earshot.operators.joins import lookup
-from earshot.operators.merge import insert_missing
 from earshot.plans.operations.security import ATTEMPT_WINDOW, blocked_addresses, failed_attempts
 from earshot.plans.operations.service import SERVER_ERROR
 from earshot.session import persisted
 from earshot.sources.raw import Source, stream_table
-from earshot.sources.tables import TableSpec
+from earshot.sources.tables import Table, TableSpec
 from earshot.sources.warehouse import Warehouse
 from earshot.streaming.events import WINDOW, interval, with_window_bounds
 from earshot.streaming.outputs import Output, run_outputs
@@ -30,6 +29,13 @@ MAX_ERROR_RATE = 0.05
 MAX_P95_SECONDS = 1.0
 
 
+def _append_any(table: Table, rows: DataFrame) -> None:
+    """Most batches raise nothing, and should not leave an empty file behind."""
+    with persisted(rows):
+        if rows.count():
+            table.append(rows.hint("rebalance"))
+
+
 def stream_failed_auth_blocks(
     spark: SparkSession,
     source: Source,
@@ -55,7 +61,7 @@ def stream_failed_auth_blocks(
     def write_batch(batch: DataFrame, _: int) -> None:
         # Blocks are stored first. If the job stops in between, the batch is safe to run again.
         with persisted(batch.unionByName(recent.read()).distinct()) as known:
-            blocks.append(blocked_addresses(not_blocked(known)))
+            _append_any(blocks, blocked_addresses(not_blocked(known)))
             newest = known.agg(F.max("event_timestamp")).scalar()
             can_still_count = F.col("event_timestamp") > newest - (ATTEMPT_WINDOW + SHIPPING_DELAY)
             recent.replace(not_blocked(known.where(can_still_count)))
@@ -94,6 +100,7 @@ def _monitor(
     """
     windows = warehouse.table(TableSpec("streaming", f"{name}_windows")).ensure(updates.schema)
     alerts = warehouse.table(TableSpec("gold", f"{name}_alerts"))
+    alerts.ensure(judge(windows.read()).schema)
 
     def write_batch(batch: DataFrame, _: int) -> None:
         with persisted(batch) as changed:
@@ -104,7 +111,7 @@ def _monitor(
         alerting = judge(windows.read()).where("is_alert")
         if live:
             alerting = alerting.where(F.col("window_end") <= F.current_timestamp())
-        insert_missing(alerts, alerting, ["window_start"])
+        _append_any(alerts, alerting.join(alerts.read(), "window_start", "left_anti"))
 
     output = Output(name, updates, write_batch, CHECK_EVERY, mode="update")
     run_outputs(warehouse, [output], checkpoint_dir, live)

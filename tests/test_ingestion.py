@@ -110,6 +110,28 @@ def test_overlapping_deliveries_load_each_fetch_once(spark, warehouse_dir, job,
     assert Warehouse(spark, warehouse_dir).table(spec).read().count() == 3
 
 
+def test_loaded_feeds_can_be_the_source_of_the_warehouse(spark, warehouse_dir):
+    items = [
+        ("a", "01:02:03", "Sun, 29 Jun 2025 23:00:00 -0500"),
+        ("b", "105:33", "1 Jan 2025 00:00:00 GMT"),
+        ("c", "900", "31 Feb 2025 00:00:00 GMT"),
+        ("d", "an hour", ""),
+    ]
+    template = "<title>{}</title><itunes:duration>{}</itunes:duration><pubDate>{}</pubDate>"
+    body = feed("".join(f"<item>{template.format(*item)}</item>" for item in items))
+    delivery = {"feed_fetches": fetches_of(spark, [(200, body)])}
+    jobs.ingest_feed_podcasts(spark, delivery, warehouse_dir)
+    jobs.ingest_feed_episodes(spark, delivery, warehouse_dir)
+    episodes = jobs.dim_episodes(spark, bronze_source(spark, warehouse_dir))
+    assert tuples(episodes, "episode_title", "duration_seconds", "published_date") == [
+        ("a", 3723, date(2025, 6, 30)),
+        ("b", 6333, date(2025, 1, 1)),
+        ("c", 900, None),
+        ("d", None, None),
+    ]
+    assert set(tuples(episodes, "podcast_title")) == {("Unknown Podcast",)}
+
+
 def test_mention_layouts_end_up_in_one_table(spark, tmp_path, warehouse_dir):
     # Made-up posts.
     basic = {"mention_id": "m1", "mention_text": 'a "b"\n', "follower_count": 2**40}

@@ -20,7 +20,7 @@ from earshot.sources.warehouse import Warehouse
 from earshot.sql_twins import sql_twin
 from tests.brute_force import is_held_out, md5
 from tests.comparing import assert_same_rows, by_key, records, run_sql, tuples
-from tests.datasets import raw_rows
+from tests.datasets import at, raw_rows
 
 RATINGS = "user_id string, podcast_id string, rating double"
 
@@ -128,11 +128,8 @@ def test_collaborative_lists_hold_unrated_podcasts_above_average(collaborative_l
 def test_a_tenants_model_is_reused_for_a_day(spark, warehouse_dir, monkeypatch):
     listens = [("mine", "a", "p"), ("mine", "b", "q"), ("theirs", "a", "r")]
     rows = [dict(zip(("tenant_id", "user_id", "podcast_id"), row, strict=True)) for row in listens]
-    source = {
-        "listening_events": raw_rows(
-            spark, "listening_events", rows, completion_percentage=60.0
-        )
-    }
+    events = raw_rows(spark, "listening_events", rows, completion_percentage=60.0)
+    source = {"listening_events": events}
     registry = ModelRegistry(Warehouse(spark, warehouse_dir), "collaborative/tenant-mine")
 
     def version(**options):
@@ -190,17 +187,15 @@ def test_ranking_metrics_follow_from_the_lists(spark, rough, warehouse_dir):
     catalogue = set(ratings[~held_out].podcast_id)
     rows = by_key(jobs.recommendation_evaluation(spark, rough, warehouse_dir), "user_id")
     assert set(rows) == set(wanted.index) & set(known.index)
-    coverage = len(
-        {podcast for row in rows.values() for podcast in row["recommended"]}
-    ) / len(catalogue)
+    reached = {podcast for row in rows.values() for podcast in row["recommended"]}
+    coverage = len(reached) / len(catalogue)
     for user, row in rows.items():
         candidates = catalogue - known[user]
-        assert len(row["recommended"]) == len(
-            candidates & set(row["recommended"])
-        ) == min(10, len(candidates))
-        hits = [at for at, podcast in enumerate(row["recommended"]) if podcast in wanted[user]]
+        assert len(row["recommended"]) == min(10, len(candidates))
+        assert len(candidates & set(row["recommended"])) == len(row["recommended"])
+        hits = [n for n, podcast in enumerate(row["recommended"]) if podcast in wanted[user]]
         gain, ideal = (
-            sum(1 / math.log2(at + 2) for at in each)
+            sum(1 / math.log2(n + 2) for n in each)
             for each in (hits, range(min(10, len(wanted[user]))))
         )
         assert row["relevant"] == sorted(wanted[user])
@@ -233,11 +228,8 @@ def test_a_shallow_search_deepens_until_it_is_good_enough(spark, medium, caplog)
 def test_short_lists_are_filled_from_podcasts_that_lead_no_term(spark):
     texts = {f"f{n:02}": "talk " + "news " * n for n in range(30)}
     feeds = [{"feed_url": url, "title": text} for url, text in texts.items()]
-    source = {
-        "rss_feeds": raw_rows(
-            spark, "rss_feeds", feeds, ingestion_timestamp=pd.Timestamp("2025-03-01", tz="UTC")
-        )
-    }
+    polls = raw_rows(spark, "rss_feeds", feeds, ingestion_timestamp=at("2025-03-01"))
+    source = {"rss_feeds": polls}
     unheard = {md5("f11"), md5("f17")}
     rows = [("fan", md5(url), 1.0) for url in texts if md5(url) not in unheard]
     ratings = local_rows(

@@ -132,6 +132,14 @@ def test_rows_appended_during_a_compaction_survive_it(spark, warehouse, table, m
     assert (tuples(table.read(), "n"), len(table.folders())) == ([(1,), (2,), (3,)], 2)
 
 
+def test_a_table_without_partitions_can_be_compacted(spark, warehouse):
+    log = warehouse.table(TableSpec("artifacts", "log"))
+    for n in range(3):
+        log.append(rows(spark, (MONDAY, n)))
+    log.compact()
+    assert (tuples(log.read(), "n"), len(log.read().inputFiles())) == ([(0,), (1,), (2,)], 1)
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
