@@ -56,7 +56,8 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(parameter.name, **parsing)
             else:
                 flag = f"--{parameter.name.replace('_', '-')}"
-                command.add_argument(flag, default=parameter.default, **parsing)
+                shown = "default: %(default)s" if parameter.default else None
+                command.add_argument(flag, default=parameter.default, help=shown, **parsing)
         command.add_argument("--output", help="write the result to this new Parquet folder")
         command.add_argument("--show", type=int, default=20, help="rows to print otherwise")
     return parser

@@ -175,6 +175,8 @@ def read_user_features(spark: SparkSession, source: Source, as_of: datetime = AS
         engagement_features(listens)
         .join(content_features(listens, read_podcasts(spark, source)), "user_id")
         .join(platform_features(listens), "user_id")
+        # Both are the mean of the same minutes; summed apart they could differ in the last bit.
+        .withColumn("avg_episode_duration", F.col("avg_session_duration"))
     )
 
 

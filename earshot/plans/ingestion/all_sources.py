@@ -68,7 +68,7 @@ def ingest_all_sources(
     loads = [run_step(FEEDS.name, feeds), run_step(FEED_EPISODES.name, episodes)]
     activity = {MENTIONS.name: mentions, EVENTS.name: events}
     loads += concurrently(spark, lambda name: run_step(name, activity[name]), activity)
-    marts = publish_marts(warehouse, bronze_source(spark, warehouse.root))
+    marts = publish_marts(warehouse, bronze_source(warehouse))
     record_run(warehouse, "ingest_all_sources", loads + marts)
 
     volumes = [("bronze", load.name, load.row_count) for load in loads]

@@ -1,12 +1,20 @@
 """How large the input of a DataFrame is, for choices that depend on it. No job is run."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
+# Files and literal rows. A stream's batch is not among them: it may flush any amount of state.
+MEASURABLE_INPUTS = {"LogicalRelation", "LocalRelation", "Range"}
+
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of all files that ``rows`` are computed from; huge if Spark cannot tell."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(at).stats().sizeInBytes()) for at in range(leaves.size()))
+def input_bytes(rows: DataFrame) -> float:
+    """The size of all that ``rows`` are computed from; infinite if it is not known."""
+    found = rows._jdf.queryExecution().analyzed().collectLeaves()
+    inputs = [found.apply(at) for at in range(found.size())]
+    if any(each.nodeName() not in MEASURABLE_INPUTS for each in inputs):
+        return math.inf
+    return sum(int(each.stats().sizeInBytes()) for each in inputs)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -74,6 +74,7 @@ class Table:
         self.path = path
         self.spec = spec
         self._log = VersionLog(spark, f"{path}/versions")
+        self._listed: tuple[int, DataFrame] | None = None
 
     def exists(self) -> bool:
         return self._current().number > 0
@@ -83,7 +84,9 @@ class Table:
         version = self._current()
         if version.schema is None:
             raise FileNotFoundError(f"no table at {self.path}")
-        return self._read(version.schema, version.folders)
+        if self._listed is None or self._listed[0] != version.number:
+            self._listed = version.number, self._read(version.schema, version.folders)
+        return self._listed[1]
 
     def stored_spec(self) -> TableSpec:
         """The table's spec with the layout that it was last written in."""

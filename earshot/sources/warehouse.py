@@ -27,6 +27,7 @@ class Warehouse:
         root = str(root).rstrip("/") if root else scratch_path(spark, "warehouse")
         self.root = root if target == PRODUCTION else f"{root}/{target}"
         self.target = target
+        self._tables: dict[TableSpec, Table] = {}
 
     def layer_name(self, layer: str) -> str:
         """Standard layers keep their name; outside production others get the target's prefix."""
@@ -35,7 +36,8 @@ class Warehouse:
         return f"{self.target}_{layer}"
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, f"{self.root}/{self.layer_name(spec.layer)}/{spec.name}", spec)
+        path = f"{self.root}/{self.layer_name(spec.layer)}/{spec.name}"
+        return self._tables.setdefault(spec, Table(self.spark, path, spec))
 
     def tables(self, layer: str) -> list[Table]:
         """All tables stored in a layer."""

@@ -122,7 +122,7 @@ def test_loaded_feeds_can_be_the_source_of_the_warehouse(spark, warehouse_dir):
     delivery = {"feed_fetches": fetches_of(spark, [(200, body)])}
     jobs.ingest_feed_podcasts(spark, delivery, warehouse_dir)
     jobs.ingest_feed_episodes(spark, delivery, warehouse_dir)
-    episodes = jobs.dim_episodes(spark, bronze_source(spark, warehouse_dir))
+    episodes = jobs.dim_episodes(spark, bronze_source(Warehouse(spark, warehouse_dir)))
     assert tuples(episodes, "episode_title", "duration_seconds", "published_date") == [
         ("a", 3723, date(2025, 6, 30)),
         ("b", 6333, date(2025, 1, 1)),
@@ -205,7 +205,8 @@ def test_a_restart_loads_what_failed_and_nothing_twice(spark, tiny, warehouse_di
         broken.setattr(all_sources, "load_events", None)
         assert volumes() == expected | {"listening_events": None}
     assert volumes() == expected
-    assert tuples(bronze_source(spark, warehouse_dir)["listening_events"]) == tuples(events)
+    loaded = bronze_source(Warehouse(spark, warehouse_dir))
+    assert tuples(loaded["listening_events"]) == tuples(events)
 
 
 def test_nothing_is_loaded_if_an_input_is_missing(spark, tmp_path, warehouse_dir):

@@ -76,6 +76,7 @@ def test_profiles_summarise_the_members(spark, rough, assignments, features, war
         stated = dict(profile["characteristics"])
         assert stated == pytest.approx(means.to_dict())
         assert profile["top_characteristics"] == sorted(stated, key=lambda n: (-stated[n], n))[:3]
+        assert stated["avg_episode_duration"] == stated["avg_session_duration"]
         assert profile["percentage"] == pytest.approx(100 * len(members) / len(features))
         assert set(members.segment_name) == {profile["segment_name"], persona_of(means).name}
         assert set(members.predicted_ltv) == {profile["ltv_estimate"]}

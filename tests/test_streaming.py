@@ -1,7 +1,8 @@
 import json
 import math
 from collections import defaultdict
-from datetime import date, timedelta
+from concurrent.futures import ThreadPoolExecutor, wait
+from datetime import UTC, date, datetime, timedelta
 from itertools import count
 from pathlib import Path
 
@@ -9,10 +10,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from earshot import jobs
-from earshot.session import local_rows
+from earshot.session import STATE_ON_DISK, STATE_STORE, local_rows
 from earshot.sources.messages import decode_messages, from_kafka, kafka_options
 from earshot.sources.raw import read_table, table_path
-from earshot.sources.tables import Table
+from earshot.sources.tables import Table, TableSpec
 from earshot.sources.warehouse import Warehouse
 from earshot.sql_twins import sql_twin
 from tests.comparing import assert_same_rows, by_key, records, run_sql, tuples
@@ -195,6 +196,25 @@ def test_an_error_rate_alert_is_raised_once(spark, inbox, deliver, warehouse_dir
     assert second == ([(2, True), (21, True)], [(minute(0),), (minute(5),)])
 
 
+def test_a_live_job_runs_until_stopped_and_spares_the_running_window(
+    spark, inbox, deliver, warehouse_dir, settings
+):
+    settings({STATE_STORE: STATE_ON_DISK})
+    times = [NOON, datetime.now(UTC) + timedelta(minutes=30)]
+    requests = [{"request_id": n, "requested_at": time} for n, time in enumerate(times)]
+    deliver("api_requests", requests, response_code=500)
+    alerts = Warehouse(spark, warehouse_dir).table(TableSpec("gold", "error_rate_alerts"))
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(jobs.stream_error_rate_alerts, spark, inbox, warehouse_dir, live=True)
+        while not job.done() and not any(query.lastProgress for query in spark.streams.active):
+            wait([job], timeout=0.2)
+        was_running = job.running()
+        for query in spark.streams.active:
+            query.stop()
+    assert job.result().count() == 2 and was_running
+    assert tuples(alerts.read(), "window_start") == [(NOON,)]
+
+
 def test_latency_alerts_need_two_slow_windows_in_a_row(spark, inbox, deliver, warehouse_dir):
     for minutes in ([0, 20], [5, 30], [6]):
         rows = [{"request_id": n, "requested_at": minute(n)} for n in minutes]
