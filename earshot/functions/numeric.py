@@ -51,6 +51,11 @@ def norm(vector: Column | str) -> Column:
     return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value))
 
 
+def distance(left: Column | str, right: Column | str) -> Column:
+    """The Euclidean distance between two arrays of doubles."""
+    return norm(F.zip_with(left, right, lambda a, b: a - b))
+
+
 def first_match(cases: Iterable[tuple[Column, object]], otherwise: object = None) -> Column:
     """The value of the first case whose condition is true."""
     first, *rest = cases

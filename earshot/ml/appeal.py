@@ -33,6 +33,9 @@ MODEL_NAME = "podcast_appeal"
 # The penalty on the coefficients, relative to the evidence of one well-heard podcast.
 RIDGE = 1.0
 
+# Further passes only fit the rarest terms, and do no better in cross-validation.
+SOLVER_PASSES = 30
+
 # Listens to one podcast are not independent, so their total weight levels off: it is half of
 # what any podcast can have at this many. Otherwise a single hit would decide the whole model.
 LISTENS_FOR_HALF_WEIGHT = 10
@@ -103,7 +106,7 @@ def _train(podcasts: DataFrame, examples: DataFrame, evidence: float, path: str)
             weightCol="weight",
             regParam=RIDGE / evidence,
             standardization=False,
-            tol=1e-5,
+            maxIter=SOLVER_PASSES,
         ),
     ]
     ordered = in_training_order(examples, examples.count(), "podcast_id", "label")

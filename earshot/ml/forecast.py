@@ -22,7 +22,7 @@ from earshot.ml.episode_features import (
     LABELS,
     read_training_set,
 )
-from earshot.ml.preparation import standardised
+from earshot.ml.preparation import measure_scales, standardised
 from earshot.ml.registry import ModelRegistry, SavedModel
 from earshot.session import concurrently, materialize, persisted
 from earshot.sources.raw import Source
@@ -199,7 +199,7 @@ def forecast_explanations(
     episodes = materialize(read_training_set(spark, source, run_date), "episodes")
     deviations = (
         F.struct((-F.abs(value)).alias("negated"), F.lit(name).alias("name"))
-        for name, value in standardised(episodes, EPISODE_FEATURES).items()
+        for name, value in standardised(measure_scales(episodes, EPISODE_FEATURES)).items()
     )
     total = F.aggregate("ranked.negated", F.lit(0.0), lambda so_far, value: so_far + value)
     return (

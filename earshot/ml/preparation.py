@@ -16,22 +16,30 @@ MAX_ROWS_PER_PARTITION = 250_000
 # A spread this small next to the mean is noise from summing equal values.
 CONSTANT_BELOW = 1e-12
 
+# Each column's mean and population standard deviation.
+Scales = dict[str, tuple[float, float]]
 
-def standardised(rows: DataFrame, names: Sequence[str]) -> dict[str, Column]:
-    """Each column less its mean, over its population standard deviation; 0 if it is constant."""
+
+def measure_scales(rows: DataFrame, names: Sequence[str]) -> Scales:
     if rows.isEmpty():
-        return dict.fromkeys(names, F.lit(0.0))
+        return dict.fromkeys(names, (0.0, 0.0))
     vector = array_to_vector(F.array(*names).cast("array<double>"))
     summary = Summarizer.metrics("count", "mean", "variance").summary(vector)
     size, means, sample_variances = rows.agg(summary).first()[0]
 
-    def scaled(name: str, mean: float, sample_variance: float) -> Column:
+    def scale(mean: float, sample_variance: float) -> tuple[float, float]:
         deviation = math.sqrt(sample_variance * (size - 1) / size)
-        is_constant = deviation <= CONSTANT_BELOW * abs(mean)
-        return F.lit(0.0) if is_constant else (F.col(name) - mean) / deviation
+        return mean, 0.0 if deviation <= CONSTANT_BELOW * abs(mean) else deviation
+
+    return dict(zip(names, map(scale, means.tolist(), sample_variances.tolist()), strict=True))
+
 
-    columns = map(scaled, names, means.tolist(), sample_variances.tolist())
-    return dict(zip(names, columns, strict=True))
+def standardised(scales: Scales) -> dict[str, Column]:
+    """Each column less its mean, over its standard deviation; 0 if it is constant."""
+    return {
+        name: (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+        for name, (mean, deviation) in scales.items()
+    }
 
 
 def training_blocks(size: int) -> int:

@@ -1,32 +1,36 @@
-"""Listener segments learned by k-means, and what sets them apart."""
+"""Listener segments, and what sets them apart.
+
+The jobs that take a warehouse share the segment model saved there, so they agree on what each
+segment id means from run to run. It is trained when there is none or ``retrain`` is set.
+"""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import datetime
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.defaults import AS_OF
-from earshot.functions.numeric import norm
+from earshot.functions.numeric import distance
+from earshot.ml.clustering import (
+    SegmentModel,
+    audience_of,
+    best_clustering,
+    candidate_clusterings,
+    current_segment_model,
+)
 from earshot.ml.personas import persona_of
-from earshot.ml.preparation import SEED, in_training_order, standardised
+from earshot.ml.preparation import SEED, in_training_order
 from earshot.ml.user_features import (
     PREFERENCES,
     USER_FEATURES,
     read_user_features,
     with_risk_and_preferences,
 )
-from earshot.operators.ranking import top_rows
-from earshot.session import concurrently, local_rows, materialize, persisted
+from earshot.session import local_rows, materialize
 from earshot.sources.raw import Source
 from earshot.sources.tables import TableSpec
 from earshot.sources.warehouse import Warehouse
@@ -37,110 +41,67 @@ SEGMENTS = TableSpec("gold", "segments")
 USER_COORDINATES = TableSpec("gold", "user_coordinates")
 
 MIN_USERS = 10
-SEGMENT_COUNTS = range(2, 11)
 COMPONENTS = 10
 FOREST_TREES = 100
 TOP_CHARACTERISTICS = 3
 
 SEGMENT_SCHEMA = """
-    cluster int, center array<double>, segment_id int, user_count bigint, percentage double,
+    center array<double>, segment_id int, user_count bigint, percentage double,
     characteristics map<string, double>, top_characteristics array<string>, segment_name string,
     ltv_estimate double, description string, suggested_actions array<string>
 """
 
 
-class Audience(NamedTuple):
-    """All users, with their features and the standardised vector ``point``."""
+class Segmentation(NamedTuple):
+    """One row for each segment, and the ``size`` users with their features and their segment."""
 
-    users: DataFrame
+    segments: DataFrame
+    members: DataFrame
     size: int
-    different_points: int
 
 
-class Cluster(NamedTuple):
-    label: int
-    size: int
-    center: list[float]
-    feature_means: dict[str, float]
-    inertia: float
-
-
-class Clustering(NamedTuple):
-    k: int
-    model: KMeansModel
-    clusters: list[Cluster]
-    silhouette: float
-
-
-@contextmanager
-def read_audience(spark: SparkSession, source: Source, as_of: datetime) -> Iterator[Audience]:
-    """The audience, cached in a fixed order so that every job learns the same segments."""
-    features = materialize(read_user_features(spark, source, as_of), "user-features")
-    size, different = features.agg(F.count("*"), F.count_distinct(*USER_FEATURES)).first()
-    point = array_to_vector(F.array(*standardised(features, USER_FEATURES).values()))
-    ordered = in_training_order(features, size, "user_id")
-    with persisted(ordered.withColumn("point", point)) as users:
-        yield Audience(users, size, different)
-
-
-def _cluster(users: DataFrame, k: int) -> Clustering:
-    k_means = KMeans(k=k, seed=SEED, solver="row", featuresCol="point", predictionCol="cluster")
-    model = k_means.fit(users)
-    assigned = model.transform(users)
-    summaries = assigned.groupBy("cluster").agg(
-        Summarizer.metrics("count", "mean", "variance").summary(F.col("point")),
-        Summarizer.mean(array_to_vector(F.array(*USER_FEATURES))),
-    )
-    clusters = [
-        Cluster(
-            label,
-            size,
-            center.tolist(),
-            dict(zip(USER_FEATURES, means.tolist(), strict=True)),
-            float(variance.sum()) * (size - 1),
-        )
-        for label, (size, center, variance), means in summaries.collect()
-    ]
-    evaluator = ClusteringEvaluator(featuresCol="point", predictionCol="cluster")
-    silhouette = evaluator.evaluate(assigned) if len(clusters) > 1 else 0.0
-    return Clustering(k, model, clusters, silhouette)
-
-
-def _candidates(everyone: Audience) -> list[Clustering]:
-    users = everyone.users
-    counts = [k for k in SEGMENT_COUNTS if k < everyone.different_points]
-    return concurrently(users.sparkSession, partial(_cluster, users), counts, len(SEGMENT_COUNTS))
+def _stored_features(spark: SparkSession, source: Source, as_of: datetime) -> DataFrame:
+    return materialize(read_user_features(spark, source, as_of), "user-features")
 
 
-def _best(clusterings: list[Clustering]) -> Clustering:
-    return max(clusterings, key=lambda clustering: (clustering.silhouette, -clustering.k))
+def _highest_first(values: dict[str, float]) -> list[str]:
+    return sorted(values, key=lambda name: (-values[name], name))
 
 
-def _describe(everyone: Audience, clusters: list[Cluster]) -> DataFrame:
-    """One row for each cluster, numbered from the largest."""
+def _describe(model: SegmentModel, assigned: DataFrame, size: int) -> list[tuple]:
+    """One row of ``SEGMENT_SCHEMA`` for each segment that has members."""
+    totals = assigned.groupBy("segment_id").agg(F.count("*"), *map(F.avg, USER_FEATURES))
     rows = []
-    for segment_id, cluster in enumerate(sorted(clusters, key=lambda c: (-c.size, c.label))):
-        means = cluster.feature_means
-        highest = sorted(means, key=lambda name: (-means[name], name))[:TOP_CHARACTERISTICS]
-        share = 100 * cluster.size / everyone.size
-        identity = (cluster.label, cluster.center, segment_id)
-        rows.append((*identity, cluster.size, share, means, highest, *persona_of(means)))
-    return local_rows(everyone.users.sparkSession, rows, SEGMENT_SCHEMA)
-
-
-def learn_segments(everyone: Audience, count: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """The segments, and every user with their segment. Too small an audience gets neither."""
-    if everyone.size < MIN_USERS:
-        clusters, assigned = [], everyone.users.withColumn("cluster", F.lit(0))
+    for segment_id, members, *averages in sorted(totals.collect()):
+        means = dict(zip(USER_FEATURES, averages, strict=True))
+        extent = (model.locate(means), segment_id, members, 100 * members / size)
+        highest = _highest_first(means)[:TOP_CHARACTERISTICS]
+        rows.append((*extent, means, highest, *persona_of(means)))
+    return rows
+
+
+def segment_listeners(
+    warehouse: Warehouse, source: Source, as_of: datetime, count: int | None, retrain: bool
+) -> Segmentation:
+    """Place every listener in a segment. Too small an audience gets no segments and no members."""
+    features = _stored_features(warehouse.spark, source, as_of)
+    size = features.count()
+    if size < MIN_USERS:
+        unplaced = {"coordinates": F.array(F.lit(0.0)), "segment_id": F.lit(0)}
+        assigned, described, size = features.withColumns(unplaced), [], 0
     else:
-        candidates = _candidates(everyone) if count is None else []
-        chosen = _best(candidates or [_cluster(everyone.users, count or SEGMENT_COUNTS[0])])
-        clusters, assigned = chosen.clusters, chosen.model.transform(everyone.users)
-    segments = _describe(everyone, clusters)
-    offset = F.zip_with(vector_to_array(F.col("point")), "center", lambda x, center: x - center)
-    # One row for each cluster, however many users there are.
-    members = assigned.join(F.broadcast(segments), "cluster")
-    return segments, members.withColumn("distance_to_center", norm(offset))
+        model = current_segment_model(warehouse, features, count, retrain)
+        assigned = model.assign(features)
+        described = _describe(model, assigned, size)
+    segments = local_rows(warehouse.spark, described, SEGMENT_SCHEMA)
+    # One row for each segment, however many users there are.
+    members = assigned.join(F.broadcast(segments), "segment_id").withColumns(
+        {
+            "predicted_ltv": F.col("ltv_estimate"),
+            "distance_to_center": distance("coordinates", "center"),
+        }
+    )
+    return Segmentation(segments.drop("center"), members, size)
 
 
 def user_segmentation(
@@ -150,21 +111,17 @@ def user_segmentation(
     *,
     as_of: datetime = AS_OF,
     segments: int | None = None,
+    retrain: bool = False,
 ) -> DataFrame:
     """Cluster all listeners by behaviour and give each a named segment and a lifetime value.
 
     Unless a number of ``segments`` is given, the one with the best silhouette is used.
     """
-    with read_audience(spark, source, as_of) as everyone:
-        _, members = learn_segments(everyone, segments)
-        assignments = members.select(
-            "user_id",
-            "segment_id",
-            "segment_name",
-            F.col("ltv_estimate").alias("predicted_ltv"),
-            "distance_to_center",
-        )
-        return Warehouse(spark, warehouse_dir).publish(USER_SEGMENTS, assignments)
+    warehouse = Warehouse(spark, warehouse_dir)
+    assignments = segment_listeners(warehouse, source, as_of, segments, retrain).members.select(
+        "user_id", "segment_id", "segment_name", "predicted_ltv", "distance_to_center"
+    )
+    return warehouse.publish(USER_SEGMENTS, assignments)
 
 
 def user_profiles(
@@ -174,20 +131,21 @@ def user_profiles(
     *,
     as_of: datetime = AS_OF,
     segments: int | None = None,
+    retrain: bool = False,
 ) -> DataFrame:
     """Put all that is known of each listener in one row: segment, value, risk, tastes, features."""
-    with read_audience(spark, source, as_of) as everyone:
-        _, members = learn_segments(everyone, segments)
-        profiles = with_risk_and_preferences(members).select(
-            "user_id",
-            "segment_id",
-            "segment_name",
-            F.col("ltv_estimate").alias("predicted_ltv"),
-            "risk_score",
-            *PREFERENCES,
-            *USER_FEATURES,
-        )
-        return Warehouse(spark, warehouse_dir).publish(USER_PROFILES, profiles)
+    warehouse = Warehouse(spark, warehouse_dir)
+    members = segment_listeners(warehouse, source, as_of, segments, retrain).members
+    profiles = with_risk_and_preferences(members).select(
+        "user_id",
+        "segment_id",
+        "segment_name",
+        "predicted_ltv",
+        "risk_score",
+        *PREFERENCES,
+        *USER_FEATURES,
+    )
+    return warehouse.publish(USER_PROFILES, profiles)
 
 
 def segment_count_selection(
@@ -197,17 +155,11 @@ def segment_count_selection(
 
     The silhouette uses squared distances, which lets it cover all users in linear time.
     """
-    with read_audience(spark, source, as_of) as everyone:
-        candidates = _candidates(everyone)
+    with audience_of(_stored_features(spark, source, as_of)) as everyone:
+        candidates = candidate_clusterings(everyone)
     rows = [
-        (
-            clustering.k,
-            everyone.size,
-            sum(cluster.inertia for cluster in clustering.clusters),
-            clustering.silhouette,
-            clustering is _best(candidates),
-        )
-        for clustering in candidates
+        (each.k, everyone.size, each.inertia, each.silhouette, each is best_clustering(candidates))
+        for each in candidates
     ]
     schema = "k int, user_count bigint, inertia double, silhouette double, is_chosen boolean"
     return local_rows(spark, rows, schema)
@@ -220,42 +172,45 @@ def segment_profiles(
     *,
     as_of: datetime = AS_OF,
     segments: int | None = None,
+    retrain: bool = False,
 ) -> DataFrame:
     """Describe, name and value each segment. The stored table adds what to do for each."""
-    with read_audience(spark, source, as_of) as everyone:
-        described, _ = learn_segments(everyone, segments)
-    table = described.drop("cluster", "center").coalesce(1)
-    return (
-        Warehouse(spark, warehouse_dir)
-        .publish(SEGMENTS, table)
-        .select(
-            "segment_id",
-            "segment_name",
-            "user_count",
-            "percentage",
-            "ltv_estimate",
-            "characteristics",
-            "top_characteristics",
-        )
+    warehouse = Warehouse(spark, warehouse_dir)
+    described = segment_listeners(warehouse, source, as_of, segments, retrain).segments
+    return warehouse.publish(SEGMENTS, described.coalesce(1)).select(
+        "segment_id",
+        "segment_name",
+        "user_count",
+        "percentage",
+        "ltv_estimate",
+        "characteristics",
+        "top_characteristics",
     )
 
 
 def segment_feature_importance(
-    spark: SparkSession, source: Source, *, as_of: datetime = AS_OF, segments: int | None = None
+    spark: SparkSession,
+    source: Source,
+    warehouse_dir: str | None = None,
+    *,
+    as_of: datetime = AS_OF,
+    segments: int | None = None,
+    retrain: bool = False,
 ) -> DataFrame:
     """Rank the features by how much a random forest needs them to tell the segments apart."""
-    importances = []
-    with read_audience(spark, source, as_of) as everyone:
-        if everyone.size >= MIN_USERS:
-            _, members = learn_segments(everyone, segments)
-            forest = RandomForestClassifier(
-                featuresCol="point", labelCol="segment_id", numTrees=FOREST_TREES, seed=SEED
-            )
-            shares = forest.fit(members).featureImportances.toArray().tolist()
-            importances = zip(USER_FEATURES, shares, strict=True)
-    rows = local_rows(spark, importances, "feature_name string, importance double")
-    ranked = top_rows(rows, [F.desc("importance"), "feature_name"], len(USER_FEATURES))
-    return ranked.select(*rows.columns, "rank")
+    warehouse = Warehouse(spark, warehouse_dir)
+    _, members, size = segment_listeners(warehouse, source, as_of, segments, retrain)
+    shares = {}
+    if size:
+        examples = in_training_order(
+            members.select("user_id", "segment_id", "coordinates"), size, "user_id"
+        ).withColumn("point", array_to_vector(F.col("coordinates")))
+        forest = RandomForestClassifier(
+            featuresCol="point", labelCol="segment_id", numTrees=FOREST_TREES, seed=SEED
+        ).fit(examples)
+        shares = dict(zip(USER_FEATURES, forest.featureImportances.toArray().tolist(), strict=True))
+    rows = [(name, shares[name], rank) for rank, name in enumerate(_highest_first(shares), 1)]
+    return local_rows(spark, rows, "feature_name string, importance double, rank int")
 
 
 def user_feature_components(
@@ -267,7 +222,7 @@ def user_feature_components(
 ) -> DataFrame:
     """Find the ten principal components of listener behaviour; store each user's coordinates."""
     schema = "component int, explained_variance_ratio double, loadings map<string, double>"
-    with read_audience(spark, source, as_of) as everyone:
+    with audience_of(_stored_features(spark, source, as_of)) as everyone:
         if everyone.size < MIN_USERS or everyone.different_points < 2:
             return local_rows(spark, [], schema)
         model = PCA(k=COMPONENTS, inputCol="point", outputCol="projected").fit(everyone.users)
