@@ -11,11 +11,13 @@ from datetime import UTC, date, datetime
 from types import NoneType, UnionType
 from typing import Literal, get_args, get_origin
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from earshot import jobs
 from earshot.functions.utc import as_utc
-from earshot.session import build_session
+from earshot.plans.warehouse.built import with_built_models
+from earshot.session import build_session, discarding_intermediates
+from earshot.sources.warehouse import Warehouse
 
 JOBS: dict[str, Callable[..., DataFrame]] = {name: getattr(jobs, name) for name in jobs.__all__}
 
@@ -42,6 +44,11 @@ def _parsing(annotation: object) -> dict:
     return {"type": {datetime: _moment, date: _day}.get(annotation, annotation)}
 
 
+def _reads_tables(parameters: Sequence[inspect.Parameter]) -> bool:
+    names = {parameter.name for parameter in parameters}
+    return "source" in names and "live" not in names
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="earshot", description="Podcast listening analytics.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
@@ -58,6 +65,12 @@ def build_parser() -> argparse.ArgumentParser:
                 flag = f"--{parameter.name.replace('_', '-')}"
                 shown = "default: %(default)s" if parameter.default else None
                 command.add_argument(flag, default=parameter.default, help=shown, **parsing)
+        if _reads_tables(parameters):
+            command.add_argument(
+                "--models-from",
+                metavar="WAREHOUSE_DIR",
+                help="use the dimensions and the fact built there instead of deriving them",
+            )
         command.add_argument("--output", help="write the result to this new Parquet folder")
         command.add_argument("--show", type=int, default=20, help="rows to print otherwise")
     return parser
@@ -72,20 +85,34 @@ class _ErrorCount(logging.Handler):
         self.errors += 1
 
 
+def _run(
+    spark: SparkSession,
+    job: str,
+    output: str | None,
+    show: int,
+    models_from: str | None = None,
+    **arguments: object,
+) -> None:
+    if models_from:
+        arguments["source"] = with_built_models(arguments["source"], Warehouse(spark, models_from))
+    result = JOBS[job](spark, **arguments)
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(show, truncate=40)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job. The exit status is 1 if it went on past a step that failed."""
     arguments = vars(build_parser().parse_args(argv))
-    job, output, show = (arguments.pop(name) for name in ("job", "output", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger, failures = logging.getLogger("earshot"), _ErrorCount()
     logger.setLevel(logging.INFO)
     logger.addHandler(failures)
+    spark = build_session()
     try:
-        result = JOBS[job](build_session(), **arguments)
+        with discarding_intermediates(spark):
+            _run(spark, **arguments)
     finally:
         logger.removeHandler(failures)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(show, truncate=40)
     return 1 if failures.errors else 0

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from earshot.defaults import AS_OF
 from earshot.functions.numeric import clipped, or_else, total_of
 from earshot.functions.utc import during, is_weekend, utc_date, utc_hour
-from earshot.operators.joins import lookup
+from earshot.operators.joins import lookup, sized
 from earshot.plans.warehouse.dimensions import read_podcasts
 from earshot.sources.raw import Source, read_table
 
@@ -100,7 +100,7 @@ def content_features(listens: DataFrame, podcasts: DataFrame) -> DataFrame:
         "short_episode_preference": F.try_divide(F.count_if(minutes < SHORT_MINUTES), size),
         "long_episode_preference": F.try_divide(F.count_if(minutes > LONG_MINUTES), size),
     }
-    categories = podcasts.select("podcast_id", "category")
+    categories = sized(podcasts.select("podcast_id", "category"))
     narrow = listens.select("user_id", "podcast_id", "day", "minutes")
     return _per_user(lookup(narrow, categories, ["podcast_id"]), features)
 

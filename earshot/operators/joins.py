@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earshot.session import materialize
 from earshot.sizing import fits_broadcast, shuffle_partitions
 
 # A key that holds this share of a sample of the rows is hot. At most 1 / HOT_SHARE keys are.
@@ -22,6 +23,15 @@ def join_with_nulls(
     return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def sized(dimension: DataFrame) -> DataFrame:
+    """A dimension whose true size Spark knows when it plans a join.
+
+    A few rows boiled down from a large table look large until they are computed, and by then the
+    shuffle of the other side is under way. Stored first, they are broadcast if they fit.
+    """
+    return dimension if fits_broadcast(dimension) else materialize(dimension, "dimension")
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,

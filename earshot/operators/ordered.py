@@ -6,18 +6,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.numeric import quotient
-from earshot.operators.joins import join_with_nulls
+from earshot.operators.joins import join_with_nulls, sized
 from earshot.operators.ranking import Order
 from earshot.session import materialize
 
 
-def running_totals(rows: DataFrame, keys: Sequence[str], order: Order, weight: Column) -> DataFrame:
+def running_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    weight: Column,
+    covering: tuple[Column, Column] | None = None,
+) -> DataFrame:
     """Add ``running_total``, the key's weight up to and including each row, and ``key_total``.
 
     The rows are cut into ranges of similar size, so that a large group spans many. Each range
     adds up its own rows, starting from the totals of the ranges before it. ``order`` must not
     have ties within a key.
+
+    ``covering`` asks only for the rows that hold a span of units of weight, given as its first
+    and last position from 1 in terms of ``key_total``. The other ranges are then never sorted.
     """
+
+    def is_wanted(before: Column, through: Column) -> Column:
+        return (through >= covering[0]) & (before < covering[1]) if covering else F.lit(True)
+
     # Range bounds come from a sample, so the cut is stored before it is read twice.
     cut = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
     ranged = materialize(cut, "ranges")
@@ -27,9 +40,10 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Order, weight: C
     offsets = range_totals.select(
         *keys,
         "_range",
+        "_total",
         (F.sum("_total").over(ranges_of_key.orderBy("_range")) - F.col("_total")).alias("_offset"),
         F.sum("_total").over(ranges_of_key).alias("key_total"),
-    )
+    ).where(is_wanted(F.col("_offset"), F.col("_offset") + F.col("_total")))
 
     so_far = (
         Window.partitionBy(*keys, "_range")
@@ -37,9 +51,10 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Order, weight: C
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        join_with_nulls(ranged, offsets, [*keys, "_range"])
+        join_with_nulls(ranged, sized(offsets), [*keys, "_range"], "inner")
         .withColumn("running_total", F.col("_offset") + F.sum(weight).over(so_far))
-        .drop("_range", "_offset")
+        .where(is_wanted(F.col("running_total") - weight, F.col("running_total")))
+        .drop("_range", "_offset", "_total")
     )
 
 
@@ -64,15 +79,12 @@ def exact_percentile(
     Spark's own ``percentile`` gathers a key's values in one buffer; here equal values are counted
     first and then placed by their running total.
     """
-    counts = rows.where(F.col(column).isNotNull()).groupBy(*keys, column).count()
-    placed = running_totals(counts, keys, [column], F.col("count"))
-
     last = F.col("key_total") - 1
     hundredths = percent * (last if interpolate else F.col("key_total"))
     lower = F.least(quotient(hundredths, 100), last)
     fraction = hundredths % 100 / 100 if interpolate else F.lit(0.0)
 
-    end = F.col("running_total")
-    neighbours = placed.where((end > lower) & (end - F.col("count") <= lower + 1))
+    counts = rows.where(F.col(column).isNotNull()).groupBy(*keys, column).count()
+    neighbours = running_totals(counts, keys, [column], F.col("count"), (lower + 1, lower + 2))
     value = F.min(column) + (F.max(column) - F.min(column)) * F.max(fraction)
     return neighbours.groupBy(*keys).agg(value.alias(name))

@@ -15,7 +15,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from earshot.functions.numeric import or_else, quotient
 from earshot.operators.joins import lookup
 from earshot.operators.ranking import top_per_key
-from earshot.session import materialize, scratch_path
+from earshot.session import intermediate_path, materialize
 
 # The most requests of one client that a task replays.
 ROWS_PER_LEG = 1_000_000
@@ -65,19 +65,29 @@ def replay_limit(
     client were accepted less than a window before. It is accepted if that is below ``limit``.
 
     Rejected requests do not count, so each verdict depends on the earlier ones and no window
-    function can give it. A client's history is therefore cut into legs of bounded size. The first
-    legs of all clients are replayed together, which finishes all but the heaviest; their later
-    legs follow one after another, each taking over the acceptances of the one before.
+    function can give it. A client's history is therefore cut into legs of bounded size. Nearly
+    all clients have just one, and are replayed together in a single shuffle.
     """
     width = _micros(window)
+    requests = requests.select("client", "micros", "id")
+    traffic = requests.groupBy("client").count()
+    heavy = materialize(traffic.where(F.col("count") >= rows_per_leg), "heavy-clients")
+    if heavy.isEmpty():
+        return _replayed(requests, limit, width)
+    of_light, of_heavy = (lookup(requests, heavy, ["client"], how) for how in ("anti", "semi"))
+    return _replayed(of_light, limit, width).unionByName(
+        _replayed_in_legs(of_heavy, limit, width, rows_per_leg)
+    )
+
+
+def _replayed_in_legs(requests: DataFrame, limit: int, width: int, rows_per_leg: int) -> DataFrame:
+    """Replay heavy clients leg by leg, each leg taking over the acceptances of the one before."""
     later_periods = materialize(_later_periods(requests, width, rows_per_leg), "legs")
     last_leg = later_periods.agg(F.max("leg")).first()[0]
-    requests = requests.select("client", "micros", "id").distinct()
-    if last_leg is None:
-        return _replayed(requests, limit, width)
+    requests = requests.distinct()
 
     spark = requests.sparkSession
-    folder = scratch_path(spark, "replay")
+    folder = intermediate_path(spark, "replay")
     in_periods = requests.withColumn("period", _period(width))
     by_leg = lookup(in_periods, later_periods, ["client", "period"]).fillna({"leg": 0})
     by_leg.hint("rebalance", "leg").write.partitionBy("leg").parquet(f"{folder}/requests")
@@ -87,7 +97,7 @@ def replay_limit(
     first_verdicts = materialize(_replayed(first_legs, limit, width), "verdicts")
     is_accepted = F.col("accepted_in_window") < limit
     reader = spark.read.schema(first_verdicts.schema)
-    accepted = first_verdicts.where(is_accepted).join(later_periods, "client", "left_semi")
+    accepted = first_verdicts.where(is_accepted)
     for leg in range(1, last_leg + 1):
         verdicts = _next_leg(by_leg.where(F.col("leg") == leg), accepted, limit, width)
         verdicts.where(is_accepted).write.parquet(f"{folder}/accepted/{leg}")
@@ -143,7 +153,7 @@ def _next_leg(requests: DataFrame, accepted_before: DataFrame, limit: int, width
 
 
 def _replayed(requests: DataFrame, limit: int, width: int) -> DataFrame:
-    """Walk each client's requests in order, remembering at most ``limit`` times."""
+    """Walk each client's distinct requests in order, remembering at most ``limit`` times."""
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, accepted = None, deque()
@@ -162,5 +172,5 @@ def _replayed(requests: DataFrame, limit: int, width: int) -> DataFrame:
             yield batch.append_column("accepted_in_window", pa.array(counts, pa.int32()))
 
     schema = StructType([*requests.schema, StructField("accepted_in_window", IntegerType())])
-    in_order = requests.repartition("client").sortWithinPartitions("client", "micros", "id")
-    return in_order.mapInArrow(walk, schema)
+    by_client = requests.repartition("client").distinct()
+    return by_client.sortWithinPartitions("client", "micros", "id").mapInArrow(walk, schema)

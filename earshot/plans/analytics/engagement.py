@@ -161,7 +161,7 @@ def daily_tenant_podcast_report(
     heard = listens.select(*keys, "episode_id").distinct()
     figures = read_table(spark, source, "episode_performance").select("episode_id", "rating")
     ratings = (
-        lookup(heard, figures, ["episode_id"], "inner")
+        lookup(heard, figures, ["episode_id"], "inner", traffic=listens)
         .groupBy(*keys)
         .agg(F.avg("rating").alias("avg_rating"))
     )

@@ -9,7 +9,7 @@ from earshot.defaults import AS_OF
 from earshot.functions.measures import mean_and_range
 from earshot.functions.numeric import or_else
 from earshot.functions.utc import instant
-from earshot.operators.joins import lookup
+from earshot.operators.joins import lookup, sized
 from earshot.operators.merge import insert_missing
 from earshot.operators.ordered import exact_percentile
 from earshot.operators.reshape import side_by_side
@@ -94,7 +94,7 @@ def query_regressions(
         )
     )
     recent = runs.where(is_recent).select("job_id", "query_hash", "logged_at", "execution_time")
-    flagged = lookup(recent, baselines, ["query_hash"], "inner").where(
+    flagged = lookup(recent, sized(baselines), ["query_hash"], "inner").where(
         F.col("execution_time") - F.col("threshold") > TIMING_NOISE
     )
     insert_missing(Warehouse(spark, warehouse_dir).table(REGRESSION_ALERTS), flagged, ["job_id"])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions.numeric import first_match, or_else
-from earshot.operators.joins import lookup
+from earshot.operators.joins import lookup, sized
 from earshot.operators.merge import insert_missing
 from earshot.operators.sliding import first_bursts
 from earshot.sources.raw import Source, read_table
@@ -51,7 +51,7 @@ def audit_severity_alerts(
     audit = read_table(spark, source, "audit_events")
     entries = audit.select("audit_id", "event_timestamp", "event_type", "tenant_id", "ip_address")
     cases = ((F.col("event_type").isin(*types), level) for level, types in SEVERITIES.items())
-    blocks = blocked_addresses(failed_attempts(audit))
+    blocks = sized(blocked_addresses(failed_attempts(audit)))
     graded = lookup(entries.distinct(), blocks, ["ip_address"], traffic=entries).select(
         *entries.columns,
         first_match(cases, "medium").alias("severity"),

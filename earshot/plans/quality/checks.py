@@ -18,9 +18,9 @@ from earshot.operators.expectations import (
     primary_key,
     violations,
 )
-from earshot.operators.joins import lookup
+from earshot.operators.joins import lookup, sized
 from earshot.operators.reshape import stacked
-from earshot.plans.warehouse.dimensions import episode_dimension, read_podcasts
+from earshot.plans.warehouse.dimensions import derive_podcasts, episode_dimension
 from earshot.plans.warehouse.facts import FACT_COLUMNS, listening_fact
 from earshot.plans.warehouse.performance import podcast_performance
 from earshot.plans.warehouse.staging import staged_episodes, staged_events
@@ -167,7 +167,7 @@ def model_quality_checks(
     """
     episodes = staged_episodes(read_table(spark, source, "rss_episodes"))
     events = staged_events(read_table(spark, source, "listening_events"))
-    dim_podcast = materialize(read_podcasts(spark, source), "podcasts")
+    dim_podcast = materialize(derive_podcasts(spark, source), "podcasts")
     dim_episodes = materialize(episode_dimension(episodes, dim_podcast), "episodes")
     fact = materialize(listening_fact(events, dim_episodes).select(*FACT_COLUMNS), "fact")
     models = {
@@ -187,8 +187,7 @@ def quarantine_failed_events(
     """Store the raw events that fail a data test, whole and with the names of those tests."""
     events = read_table(spark, source, "listening_events")
     unique, row_checks = Unique("event_id"), (KNOWN_EVENT_TYPE, COMPLETION_IN_RANGE)
-    # Once stored, the repeated ids have a known size; if they are few, the events are not shuffled.
-    repeated = materialize(unique.repeated(events), "repeated-events")
+    repeated = sized(unique.repeated(events))
     is_repeated = F.col("occurrences").isNotNull()
     names = [F.when(check.failed(), check.name) for check in row_checks]
     failed_checks = F.array_sort(F.array_compact(F.array(*names, F.when(is_repeated, unique.name))))

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from earshot.functions.keys import title_slug
 from earshot.functions.measures import row_count, spread
 from earshot.functions.numeric import band, first_match, or_else
-from earshot.operators.joins import lookup
+from earshot.operators.joins import lookup, sized
 from earshot.plans.analytics.audience import high_completion_events, user_activity
 from earshot.plans.analytics.social import SENTIMENT_CATEGORIES, sentiment_category
 from earshot.plans.current import latest_polls
+from earshot.session import concurrently
 from earshot.sources.raw import Source, read_table
 from earshot.sources.tables import TableSpec
 from earshot.sources.warehouse import Warehouse
@@ -60,8 +61,7 @@ def social_profiles(polls: DataFrame, mentions: DataFrame) -> DataFrame:
 def with_context(events: DataFrame) -> DataFrame:
     """Totals are aggregated and joined back; a window would put a whole platform in one task."""
     size, completion = F.count("*"), F.avg("completion_percentage")
-    # Largest first: while that join runs, Spark learns whether the others need a shuffle at all.
-    totals = {
+    measures = {
         "user_id": [size.alias("user_total_events"), completion.alias("user_avg_completion")],
         "episode_id": [
             size.alias("episode_total_listens"),
@@ -69,9 +69,11 @@ def with_context(events: DataFrame) -> DataFrame:
         ],
         "platform": [size.alias("platform_total_events")],
     }
+    totals = concurrently(
+        events.sparkSession, lambda key: sized(events.groupBy(key).agg(*measures[key])), measures
+    )
     rows = events.select(*REPORTED_EVENT_COLUMNS)
-    for key, measures in totals.items():
-        per_key = events.groupBy(key).agg(*measures)
+    for key, per_key in zip(measures, totals, strict=True):
         rows = lookup(
             rows, per_key, [key], nulls_match=True, spread_by=["event_id"], traffic=events
         )

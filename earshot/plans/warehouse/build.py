@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable
 from datetime import date
 from functools import partial
+from operator import call
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from earshot.defaults import RUN_DATE, START_DATE
 from earshot.functions.utc import instant
-from earshot.plans.quality.checks import MODEL_CHECKS, SOURCE_CHECKS, run_checks
+from earshot.plans.quality.checks import MODEL_CHECKS, SOURCE_CHECKS, Suite, run_checks
 from earshot.plans.runs import SKIPPED, SUCCESS, StepResult, record_run, run_step, with_load_time
 from earshot.plans.warehouse.dimensions import (
     DIM_EPISODES,
@@ -127,15 +128,19 @@ def build_warehouse(
     require_tables(spark, source, BRONZE_TABLES)
     warehouse = Warehouse(spark, warehouse_dir, target)
     models = _models(warehouse, start_date, run_date, rebuild)
-    published = {name: read_table(spark, source, name) for name in BRONZE_TABLES}
-    results = [_build(model, published) for model in models]
+    bronze = {name: read_table(spark, source, name) for name in BRONZE_TABLES}
 
-    tests = concurrently(
-        spark,
-        lambda suite: run_step(suite.name, partial(run_checks, warehouse, suite, published)),
-        (SOURCE_CHECKS, MODEL_CHECKS),
+    def test(suite: Suite, tables: dict[str, DataFrame]) -> StepResult:
+        return run_step(suite.name, partial(run_checks, warehouse, suite, tables))
+
+    def build_and_test() -> list[StepResult]:
+        published = dict(bronze)
+        return [*(_build(model, published) for model in models), test(MODEL_CHECKS, published)]
+
+    (*results, model_tests), source_tests = concurrently(
+        spark, call, [build_and_test, partial(test, SOURCE_CHECKS, bronze)]
     )
-    record_run(warehouse, "build_warehouse", results + tests)
+    record_run(warehouse, "build_warehouse", [*results, source_tests, model_tests])
 
     rows = [
         (name, layer, materialization, sorted(parents), result.row_count, result.status)

@@ -12,7 +12,7 @@ from earshot.operators.joins import lookup
 from earshot.plans.current import latest_episodes, latest_polls
 from earshot.plans.runs import with_load_time
 from earshot.plans.warehouse.staging import staged_episodes, staged_podcasts
-from earshot.sources.raw import Source, read_table
+from earshot.sources.raw import Source, offers, read_table
 from earshot.sources.tables import TableSpec
 from earshot.sources.warehouse import Warehouse
 
@@ -74,17 +74,36 @@ def episode_dimension(staged: DataFrame, podcasts: DataFrame) -> DataFrame:
     )
 
 
-def read_podcasts(spark: SparkSession, source: Source, run_date: date = RUN_DATE) -> DataFrame:
-    """The podcast dimension straight from the raw polls, without storing it."""
+def derive_podcasts(spark: SparkSession, source: Source, run_date: date = RUN_DATE) -> DataFrame:
     return podcast_dimension(staged_podcasts(read_table(spark, source, "rss_feeds")), run_date)
 
 
-def read_episodes(spark: SparkSession, source: Source) -> DataFrame:
-    """The episode dimension straight from the raw tables, without storing it."""
+def derive_episodes(spark: SparkSession, source: Source) -> DataFrame:
     staged = staged_episodes(read_table(spark, source, "rss_episodes"))
     return episode_dimension(staged, read_podcasts(spark, source))
 
 
+def read_podcasts(spark: SparkSession, source: Source) -> DataFrame:
+    """The podcast dimension: as built, if the source offers it, and else from the raw polls."""
+    if offers(source, DIM_PODCAST.name):
+        return source[DIM_PODCAST.name]
+    return derive_podcasts(spark, source)
+
+
+def read_episodes(spark: SparkSession, source: Source) -> DataFrame:
+    """The episode dimension: as built, if the source offers it, and else from the raw tables."""
+    if offers(source, DIM_EPISODES.name):
+        return source[DIM_EPISODES.name]
+    return derive_episodes(spark, source)
+
+
+def read_bare_episodes(spark: SparkSession, source: Source) -> DataFrame:
+    """The episode dimension for jobs that need no podcast attributes, and so no feed polls."""
+    if offers(source, DIM_EPISODES.name):
+        return source[DIM_EPISODES.name]
+    return latest_episodes(staged_episodes(read_table(spark, source, "rss_episodes")))
+
+
 def dim_podcast(
     spark: SparkSession,
     source: Source,
@@ -93,7 +112,7 @@ def dim_podcast(
     run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Rebuild the podcast dimension from the best record of each podcast."""
-    podcasts = with_load_time(read_podcasts(spark, source, run_date), run_date)
+    podcasts = with_load_time(derive_podcasts(spark, source, run_date), run_date)
     return Warehouse(spark, warehouse_dir).publish(DIM_PODCAST, podcasts).drop("loaded_at")
 
 
@@ -105,5 +124,5 @@ def dim_episodes(
     run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Rebuild the episode dimension from the latest valid sighting of each episode."""
-    episodes = with_load_time(read_episodes(spark, source), run_date)
+    episodes = with_load_time(derive_episodes(spark, source), run_date)
     return Warehouse(spark, warehouse_dir).publish(DIM_EPISODES, episodes).drop("loaded_at")

@@ -12,12 +12,13 @@ from earshot.functions.numeric import or_else
 from earshot.functions.utc import utc_date
 from earshot.operators.joins import lookup
 from earshot.operators.merge import above_mark, high_water_mark, upsert
-from earshot.plans.current import latest_episodes, latest_events
+from earshot.plans.current import latest_events
 from earshot.plans.runs import with_load_time
 from earshot.plans.warehouse.backfill import as_seen_by_runs
-from earshot.plans.warehouse.staging import staged_episodes, staged_events
+from earshot.plans.warehouse.dimensions import read_bare_episodes
+from earshot.plans.warehouse.staging import staged_events
 from earshot.session import materialize
-from earshot.sources.raw import Source, read_table
+from earshot.sources.raw import Source, offers, read_table
 from earshot.sources.tables import Table, TableSpec
 from earshot.sources.warehouse import Warehouse
 
@@ -44,6 +45,9 @@ FACT_COLUMNS = (
     "ingestion_timestamp",
 )
 
+# The stored fact also keeps these, so that tenant reports need not go back to the raw events.
+REPORTING_COLUMNS = ("tenant_id", "listening_duration_minutes")
+
 # Columns that the stored fact gained later, with the date of the first run that writes them.
 ADDED_COLUMNS = {"skip_count": date(2025, 6, 1)}
 
@@ -72,21 +76,24 @@ def listening_fact(staged: DataFrame, episodes: DataFrame) -> DataFrame:
 
 
 def read_episode_keys(spark: SparkSession, source: Source) -> DataFrame:
-    """What the fact needs of the episode dimension. None of it depends on the feed polls."""
-    staged = staged_episodes(read_table(spark, source, "rss_episodes"))
-    return latest_episodes(staged).select(*EPISODE_COLUMNS)
+    """What the fact needs of the episode dimension."""
+    return read_bare_episodes(spark, source).select(*EPISODE_COLUMNS)
 
 
-def read_fact(spark: SparkSession, source: Source) -> DataFrame:
-    """The fact straight from the raw tables, without storing it."""
+def derive_fact(spark: SparkSession, source: Source) -> DataFrame:
     staged = staged_events(read_table(spark, source, "listening_events"))
     return listening_fact(staged, read_episode_keys(spark, source))
 
 
+def read_fact(spark: SparkSession, source: Source) -> DataFrame:
+    """The fact: as built, if the source offers it, and else from the raw tables."""
+    return source[FACT.name] if offers(source, FACT.name) else derive_fact(spark, source)
+
+
 def _as_stored(fact: DataFrame, run_date: date) -> DataFrame:
     added = (name for name, since in ADDED_COLUMNS.items() if since <= run_date)
-    rows = fact.select(*FACT_COLUMNS, *added, utc_date("event_timestamp").alias("event_date"))
-    return with_load_time(rows, run_date)
+    day = utc_date("event_timestamp").alias("event_date")
+    return with_load_time(fact.select(*FACT_COLUMNS, *REPORTING_COLUMNS, *added, day), run_date)
 
 
 def load_all_events(fact: Table, staged: DataFrame, episodes: DataFrame, run_date: date) -> None:
@@ -161,6 +168,6 @@ def engagement_score_with_actions(spark: SparkSession, source: Source) -> DataFr
         skips="skip_count",
         rewinds="rewind_count",
     )
-    return read_fact(spark, source).select(
+    return derive_fact(spark, source).select(
         "event_id", "episode_duration_seconds", "platform_weight", score.alias("engagement_score")
     )

@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from earshot.defaults import RUN_DATE
 from earshot.functions.numeric import rounded
-from earshot.plans.current import latest_episodes
 from earshot.plans.runs import with_load_time
-from earshot.plans.warehouse.dimensions import read_podcasts
-from earshot.plans.warehouse.facts import listening_fact
-from earshot.plans.warehouse.staging import staged_episodes, staged_events
-from earshot.sources.raw import Source, read_table
+from earshot.plans.warehouse.dimensions import read_bare_episodes, read_podcasts
+from earshot.plans.warehouse.facts import read_fact
+from earshot.sources.raw import Source
 from earshot.sources.tables import TableSpec
 from earshot.sources.warehouse import Warehouse
 
@@ -54,8 +52,8 @@ def podcast_performance_metrics(
     run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Roll episodes, listeners, sessions, completion and engagement up to each podcast."""
-    episodes = latest_episodes(staged_episodes(read_table(spark, source, "rss_episodes")))
-    fact = listening_fact(staged_events(read_table(spark, source, "listening_events")), episodes)
-    metrics = podcast_performance(read_podcasts(spark, source), episodes, fact)
+    metrics = podcast_performance(
+        read_podcasts(spark, source), read_bare_episodes(spark, source), read_fact(spark, source)
+    )
     stored = Warehouse(spark, warehouse_dir).publish(PERFORMANCE, with_load_time(metrics, run_date))
     return stored.drop("loaded_at")

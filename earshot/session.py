@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from earshot.sources.files import resolve
+
 T = TypeVar("T")
 R = TypeVar("R")
 
@@ -36,6 +38,8 @@ SETTINGS = {
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_intermediates: list[str] = []
+
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
@@ -73,6 +77,28 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/earshot-{application}/{label}-{uuid.uuid4().hex}"
 
 
+def intermediate_path(spark: SparkSession, label: str) -> str:
+    """A scratch path for rows that nothing needs once the job's result has been stored."""
+    path = scratch_path(spark, label)
+    _intermediates.append(path)
+    return path
+
+
+@contextmanager
+def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the intermediate results that this process wrote in the meantime.
+
+    A DataFrame that a job returns may still read them, so store or show it before leaving.
+    """
+    earlier = len(_intermediates)
+    try:
+        yield
+    finally:
+        while len(_intermediates) > earlier:
+            file_system, folder = resolve(spark, _intermediates.pop())
+            file_system.delete(folder, True)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return them as read from there.
 
@@ -80,7 +106,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     true size of the rows for its choice of join.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, label)
+    path = intermediate_path(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -2,56 +2,65 @@
 
 import json
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+def _path_class(spark: SparkSession):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+
+def resolve(spark: SparkSession, path: str):
+    location = _path_class(spark)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def folder_bytes(spark: SparkSession, path: str) -> int:
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The last path component of everything that a glob matches."""
-    file_system, location = _resolve(spark, pattern)
+    file_system, location = resolve(spark, pattern)
     return [status.getPath().getName() for status in file_system.globStatus(location) or []]
 
 
 class VersionLog:
-    """Numbered JSON records in one folder. A record appears whole or not at all."""
+    """JSON records in one folder, numbered from 1 without gaps. Each appears whole or not at all."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._folder = folder
+        self._file_system, self._folder = resolve(spark, folder)
+        self._path = _path_class(spark)
+        self._newest: tuple[int, dict | None] = (0, None)
 
     def latest(self) -> dict | None:
-        file_system, pattern = _resolve(self._spark, f"{self._folder}/*.json")
-        in_name_order = file_system.globStatus(pattern)
-        if not in_name_order:
-            return None
-        stream = file_system.open(in_name_order[-1].getPath())
-        try:
-            return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
+        """The last record. A stream adds thousands a day, so it is probed for, not listed."""
+        seen, record = self._newest
+        number, step = seen, 1
+        while step:
+            if self._file_system.exists(self._record(number + step)):
+                number, step = number + step, 2 * step
+            else:
+                step //= 2
+        if number > seen:
+            with closing(self._file_system.open(self._record(number))) as stream:
+                record = json.loads(stream.readAllBytes())
+            self._newest = number, record
+        return record
 
     def add(self, number: int, record: dict) -> None:
-        file_system, final = _resolve(self._spark, f"{self._folder}/{number:010d}.json")
-        _, draft = _resolve(self._spark, f"{self._folder}/{uuid.uuid4().hex}.draft")
-        stream = file_system.create(draft, False)
-        try:
+        final, draft = self._record(number), self._path(self._folder, f"{uuid.uuid4().hex}.draft")
+        with closing(self._file_system.create(draft, False)) as stream:
             stream.write(json.dumps(record).encode())
-        finally:
-            stream.close()
-        if file_system.exists(final) or not file_system.rename(draft, final):
-            raise RuntimeError(f"another writer committed version {number} of {self._folder}")
+        if self._file_system.exists(final) or not self._file_system.rename(draft, final):
+            raise RuntimeError(f"another writer committed {final}")
+
+    def _record(self, number: int):
+        return self._path(self._folder, f"{number:010d}.json")

@@ -1,6 +1,6 @@
 """The live topic of listening events: connecting to it and decoding its JSON messages."""
 
-from urllib.parse import urlsplit
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,13 +28,17 @@ def message_stream(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def kafka_options(address: str) -> dict[str, str]:
-    """A new job starts at the end of the topic and carries on past offsets that have expired."""
+    """A new job starts at the end of the topic and carries on past offsets that have expired.
+
+    The address's query adds to or overrides the options: ``?maxOffsetsPerTrigger=5000000``.
+    """
     parts = urlsplit(address)
     return {
         "kafka.bootstrap.servers": parts.netloc,
         "subscribe": parts.path.lstrip("/"),
         "startingOffsets": "latest",
         "failOnDataLoss": "false",
+        **dict(parse_qsl(parts.query)),
     }
 
 

@@ -22,6 +22,19 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(source, name))
 
 
+def offers(source: Source, name: str) -> bool:
+    """True if the source brings a ready-made table along, which then need not be derived."""
+    return isinstance(source, Mapping) and name in source
+
+
+def all_tables(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
+    """Every table that the source has, by name."""
+    if isinstance(source, Mapping):
+        return dict(source)
+    present = (name for name in RAW_SCHEMAS if path_exists(spark, table_path(source, name)))
+    return {name: read_table(spark, source, name) for name in present}
+
+
 def stream_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """A raw table as a stream that picks up each new file once."""
     if isinstance(source, Mapping):

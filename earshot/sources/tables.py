@@ -159,11 +159,10 @@ class Table:
         version = self._current()
         small = [
             folder
-            for folder in version.folders
+            for folder in version.folders_of(_days_with_more(version.folders, max_writes_per_day))
             if folder_bytes(self.spark, self._location(folder)) < FULL_FILE_BYTES
         ]
-        writes = Counter(map(_day_of, small))
-        days = {day for day in writes if writes[day] > max_writes_per_day}
+        days = _days_with_more(small, max_writes_per_day)
         if scattered := [folder for folder in small if _day_of(folder) in days]:
             rows = self._read(version.schema, scattered)
             written = self._write(rows if self.spec.partition_by else rows.hint("rebalance"))
@@ -231,6 +230,10 @@ def _day_of(folder: str) -> date | None:
     return None if value in ("", NULL_DAY) else date.fromisoformat(value)
 
 
+def _days_with_more(folders: Sequence[str], limit: int) -> Days:
+    return {day for day, count in Counter(map(_day_of, folders)).items() if count > limit}
+
+
 def _widened(stored: dict | None, incoming: StructType) -> dict:
     """The stored schema plus the new columns of ``incoming``. A changed type is refused."""
     columns = {column.name: column for column in StructType.fromJson(stored)} if stored else {}

@@ -1,10 +1,12 @@
 """The live listening job, and each of its outputs by itself."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions.utc import utc_date
-from earshot.operators.merge import distinct_days
+from earshot.operators.merge import distinct_days, not_among
 from earshot.operators.ranking import first_per_key
 from earshot.operators.reshape import stacked
 from earshot.session import persisted
@@ -13,7 +15,7 @@ from earshot.sources.raw import Source
 from earshot.sources.tables import Table, TableSpec, on_days
 from earshot.sources.warehouse import Warehouse
 from earshot.streaming.events import enriched_events, valid_events, window_metrics
-from earshot.streaming.outputs import Output, appending_to, run_outputs
+from earshot.streaming.outputs import Output, appending_to, compact_when_due, run_outputs
 
 LIVE_EVENTS = TableSpec("bronze", "live_events", "event_date")
 UNIQUE_EVENTS = TableSpec("bronze", "unique_live_events", "event_date", ("event_id",))
@@ -138,13 +140,14 @@ def stream_window_metrics(
     return warehouse.table(WINDOW_METRICS).read().drop("window_date")
 
 
-def _append_unseen_events(table: Table, batch: DataFrame) -> None:
+def _append_unseen_events(table: Table, batch: DataFrame, batch_id: int) -> None:
     """A retry repeats its event's time, so only the batch's own days can hold an earlier copy."""
     arrival = ["broker_timestamp", "message_partition", "message_offset"]
     with persisted(first_per_key(batch, ["event_id"], arrival)) as events:
         days = distinct_days(events, "event_date")
         seen = table.read().where(on_days(F.col("event_date"), days))
-        table.append(events.join(seen, "event_id", "left_anti"))
+        table.append(not_among(events, seen, ["event_id"]))
+    compact_when_due(table, batch_id)
 
 
 def stream_dedup_events(
@@ -163,8 +166,6 @@ def stream_dedup_events(
     warehouse = Warehouse(spark, warehouse_dir)
     events = valid_events(message_stream(spark, source))
     table = warehouse.table(UNIQUE_EVENTS).ensure(events.schema)
-    output = Output(
-        table.spec.name, events, lambda batch, _: _append_unseen_events(table, batch), EVENTS_EVERY
-    )
+    output = Output(table.spec.name, events, partial(_append_unseen_events, table), EVENTS_EVERY)
     run_outputs(warehouse, [output], checkpoint_dir, live)
     return table.read().select(*UNIQUE_EVENT_COLUMNS)

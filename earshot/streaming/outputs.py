@@ -11,6 +11,9 @@ from earshot.sources.warehouse import Warehouse
 
 POLL_SECONDS = 1
 
+# A stream merges the small files of its table after every so many batches.
+BATCHES_PER_COMPACTION = 60
+
 
 class Output(NamedTuple):
     """A stream and what to do with each batch. ``name`` also names its checkpoint."""
@@ -22,6 +25,11 @@ class Output(NamedTuple):
     mode: str = "append"
 
 
+def compact_when_due(table: Table, batch_id: int) -> None:
+    if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+        table.compact()
+
+
 def appending_to(table: Table, rows: DataFrame, every: str) -> Output:
     """An output that appends each batch once, even if a restart runs the batch again."""
 
@@ -34,6 +42,7 @@ def appending_to(table: Table, rows: DataFrame, every: str) -> Output:
             batch.write.format("noop").mode("overwrite").save()
         else:
             table.append(batch, load)
+        compact_when_due(table, batch_id)
 
     table.ensure(rows.schema)
     return Output(table.spec.name, rows, write_batch, every)

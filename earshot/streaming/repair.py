@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.utc import seconds_between
-from earshot.operators.joins import lookup
+from earshot.operators.joins import lookup, sized
 from earshot.session import materialize
 from earshot.sources.raw import Source, read_table
 from earshot.sources.warehouse import Warehouse
@@ -62,7 +62,7 @@ def late_event_audit(spark: SparkSession, source: Source) -> DataFrame:
         .select("delivery", (F.max("newest").over(earlier) - ALLOWED_LATENESS).alias("watermark"))
     )
     return (
-        lookup(events, watermarks, ["delivery"], "inner")
+        lookup(events, sized(watermarks), ["delivery"], "inner")
         .where(F.col("window_end") <= F.col("watermark"))
         .select(
             "message_partition",

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from earshot import jobs
 from earshot.operators.joins import join_with_nulls
+from earshot.operators.merge import not_among
 from earshot.plans.reporting.marts import with_context
 from earshot.plans.warehouse.facts import FACT, read_fact
+from earshot.sizing import input_bytes
 from earshot.sources.raw import read_table
 from earshot.sources.warehouse import Warehouse
 from earshot.streaming.events import valid_events, window_metrics
@@ -68,6 +70,17 @@ def test_context_comes_from_joins_and_not_from_windows(spark, tiny):
     assert "Window" not in plan_of(with_context(read_table(spark, tiny, "listening_events")))
 
 
+def test_events_are_not_shuffled_to_meet_totals_that_turn_out_small(spark, medium, settings):
+    events = read_table(spark, medium, "listening_events")
+    settings({"spark.sql.autoBroadcastJoinThreshold": str(input_bytes(events) // 10)})
+    assert "Exchange hashpartitioning" not in plan_of(with_context(events))
+
+
+def test_stored_keys_are_not_shuffled_to_vet_a_small_batch(spark):
+    stored, batch = spark.range(10**12), spark.range(10)
+    assert re.search(r"BroadcastHashJoin.*LeftSemi", plan_of(not_among(batch, stored, ["id"])))
+
+
 def test_each_message_is_parsed_once(spark, tiny):
     metrics = window_metrics(valid_events(read_table(spark, tiny, "event_messages")))
     assert plan_of(metrics).count("from_json") == 1

@@ -16,6 +16,7 @@ from earshot.sources.raw import read_table, table_path
 from earshot.sources.tables import Table, TableSpec
 from earshot.sources.warehouse import Warehouse
 from earshot.sql_twins import sql_twin
+from earshot.streaming import outputs
 from tests.comparing import assert_same_rows, by_key, records, run_sql, tuples
 from tests.datasets import at, raw_rows
 
@@ -85,6 +86,8 @@ def test_kafka_records_take_the_layout_of_stored_messages(spark):
     options = kafka_options("kafka://one.example:9092,two.example:9092/listening")
     assert options["kafka.bootstrap.servers"] == "one.example:9092,two.example:9092"
     assert options["subscribe"] == "listening"
+    tuned = kafka_options("kafka://one.example/t?startingOffsets=earliest&maxOffsetsPerTrigger=9")
+    assert (tuned["startingOffsets"], tuned["maxOffsetsPerTrigger"]) == ("earliest", "9")
     schema = """
         key binary, value binary, topic string, partition int, offset long, timestamp timestamp
     """
@@ -156,6 +159,18 @@ def test_retries_are_recognised_across_restarts(spark, inbox, send, warehouse_di
     assert tuples(stored, "event_id", "platform") == expected
 
 
+@pytest.mark.parametrize("job", [jobs.stream_events_to_bronze, jobs.stream_dedup_events])
+def test_a_stream_merges_its_small_files(spark, inbox, send, warehouse_dir, monkeypatch, job):
+    monkeypatch.setattr(outputs, "BATCHES_PER_COMPACTION", 3)
+    files = []
+    for event_id in "abcd":
+        send((event_id, 0))
+        stored = job(spark, inbox, warehouse_dir)
+        files.append(len(stored.inputFiles()))
+    assert files == [1, 2, 1, 2]
+    assert tuples(stored, "event_id") == [("a",), ("b",), ("c",), ("d",)]
+
+
 def test_attempts_and_blocks_are_remembered_across_restarts(spark, inbox, deliver, warehouse_dir):
     def run(attempts):
         # Made-up sign-ins. Those with the same address and minute are copies of one entry.

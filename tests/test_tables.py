@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from earshot.session import local_rows, materialize, shared_folder
+from earshot.session import discarding_intermediates, local_rows, materialize, shared_folder
 from earshot.sources.files import VersionLog
 from earshot.sources.tables import Load, TableSpec
 from earshot.sources.warehouse import Warehouse
@@ -99,6 +99,16 @@ def test_a_version_number_is_taken_once(spark, tmp_path):
     assert log.latest() == {"by": "first"}
 
 
+def test_the_last_version_is_found_by_new_and_lagging_readers(spark, tmp_path):
+    writer, lagging = (VersionLog(spark, str(tmp_path)) for _ in range(2))
+    assert lagging.latest() is None
+    for number in range(1, 40):
+        writer.add(number, {"n": number})
+        assert VersionLog(spark, str(tmp_path)).latest() == {"n": number}
+        if number % 13 == 0:
+            assert lagging.latest() == {"n": number}
+
+
 def test_stored_tables_are_found_again_and_offered_to_sql(spark, warehouse, table):
     table.replace(rows(spark, (MONDAY, 1), (TUESDAY, 2)))
     assert [found.spec for found in warehouse.tables("gold")] == [BY_DAY]
@@ -122,7 +132,8 @@ def test_rows_appended_during_a_compaction_survive_it(spark, warehouse, table, m
     write = table._write
 
     def write_slowly(compacted):
-        warehouse.table(BY_DAY).append(rows(spark, (MONDAY, 3)))
+        another_job = Warehouse(spark, warehouse.root)
+        another_job.table(BY_DAY).append(rows(spark, (MONDAY, 3)))
         return write(compacted)
 
     table.append(rows(spark, (MONDAY, 1)))
@@ -143,3 +154,14 @@ def test_a_table_without_partitions_can_be_compacted(spark, warehouse):
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
+
+
+def test_only_a_runs_own_intermediate_results_are_discarded(spark):
+    earlier = materialize(rows(spark, (MONDAY, 1)), "earlier")
+    with discarding_intermediates(spark):
+        passing = materialize(earlier, "passing")
+        stored = Warehouse(spark).publish(BY_DAY, passing)
+        (file,) = (Path(uri.removeprefix("file:")) for uri in passing.inputFiles())
+        assert file.exists()
+    assert not file.parent.exists()
+    assert tuples(earlier) == tuples(stored) == [(MONDAY, 1)]
