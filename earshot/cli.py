@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earshot import jobs
 from earshot.functions.utc import as_utc
+from earshot.plans.tenancy import tenant_folder, tenant_source
 from earshot.plans.warehouse.built import with_built_models
 from earshot.session import build_session, discarding_intermediates
 from earshot.sources.warehouse import Warehouse
@@ -49,6 +50,18 @@ def _reads_tables(parameters: Sequence[inspect.Parameter]) -> bool:
     return "source" in names and "live" not in names
 
 
+def _add_source_options(command: argparse.ArgumentParser) -> None:
+    options = command.add_mutually_exclusive_group()
+    options.add_argument(
+        "--models-from",
+        metavar="WAREHOUSE_DIR",
+        help="use the dimensions and the fact built there instead of deriving them",
+    )
+    options.add_argument(
+        "--only-tenant", metavar="TENANT", help="hide the rows of all other tenants from the job"
+    )
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="earshot", description="Podcast listening analytics.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
@@ -66,11 +79,7 @@ def build_parser() -> argparse.ArgumentParser:
                 shown = "default: %(default)s" if parameter.default else None
                 command.add_argument(flag, default=parameter.default, help=shown, **parsing)
         if _reads_tables(parameters):
-            command.add_argument(
-                "--models-from",
-                metavar="WAREHOUSE_DIR",
-                help="use the dimensions and the fact built there instead of deriving them",
-            )
+            _add_source_options(command)
         command.add_argument("--output", help="write the result to this new Parquet folder")
         command.add_argument("--show", type=int, default=20, help="rows to print otherwise")
     return parser
@@ -91,10 +100,15 @@ def _run(
     output: str | None,
     show: int,
     models_from: str | None = None,
+    only_tenant: str | None = None,
     **arguments: object,
 ) -> None:
     if models_from:
         arguments["source"] = with_built_models(arguments["source"], Warehouse(spark, models_from))
+    if only_tenant is not None:
+        arguments["source"] = tenant_source(spark, arguments["source"], only_tenant)
+        if arguments.get("warehouse_dir"):
+            arguments["warehouse_dir"] = tenant_folder(arguments["warehouse_dir"], only_tenant)
     result = JOBS[job](spark, **arguments)
     if output:
         result.write.parquet(output)

@@ -22,6 +22,7 @@ from earshot.ml.recommendations import (
     recommendation_evaluation,
     served_recommendations,
 )
+from earshot.ml.refresh import refresh_models
 from earshot.ml.scorecard import model_scorecard
 from earshot.ml.segments import (
     segment_count_selection,
@@ -96,7 +97,12 @@ from earshot.plans.ingestion.feeds import (
     ingest_feed_podcasts,
     recent_feed_loads,
 )
-from earshot.plans.ingestion.maintenance import compact_tables, expire_old_days, unused_folders
+from earshot.plans.ingestion.maintenance import (
+    compact_tables,
+    expire_old_days,
+    unused_folders,
+    warehouse_inventory,
+)
 from earshot.plans.ingestion.mentions import load_mention_files
 from earshot.plans.operations.query_log import (
     query_cost_report,
@@ -159,6 +165,7 @@ __all__ = [
     "load_event_delivery",
     "ingest_listening_events",
     "ingest_all_sources",
+    "warehouse_inventory",
     "expire_old_days",
     "compact_tables",
     "unused_folders",
@@ -263,6 +270,7 @@ __all__ = [
     "collaborative_rating_validation",
     "recommendation_evaluation",
     "model_scorecard",
+    "refresh_models",
     "rate_limit_replay",
     "service_level_report",
     "endpoint_health_summary",

@@ -20,6 +20,7 @@ from earshot.ml.user_features import USER_FEATURES
 from earshot.session import concurrently, persisted
 from earshot.sources.warehouse import Warehouse
 
+MODEL_NAME = "segments/best"
 SEGMENT_COUNTS = range(2, 11)
 
 
@@ -120,6 +121,6 @@ def current_segment_model(
     warehouse: Warehouse, features: DataFrame, count: int | None = None, retrain: bool = False
 ) -> SegmentModel:
     """The saved model, trained first if there is none. Keeping it keeps segment ids stable."""
-    registry = ModelRegistry(warehouse, f"segments/{count or 'best'}")
+    registry = ModelRegistry(warehouse, MODEL_NAME if count is None else f"segments/{count}")
     saved = registry.reuse_or_train(lambda _: asdict(SegmentModel.train(features, count)), retrain)
     return SegmentModel(**saved.details)

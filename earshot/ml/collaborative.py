@@ -8,7 +8,6 @@ learns the factors from what the biases leave unexplained.
 from dataclasses import asdict, dataclass
 from datetime import timedelta
 from typing import Self
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +22,11 @@ from earshot.ml.scoring import best_by_factors
 from earshot.ml.search import Shard, best_unrated
 from earshot.operators.joins import lookup
 from earshot.operators.ordered import numbered
+from earshot.plans.tenancy import tenant_folder
 from earshot.session import concurrently, materialize
 from earshot.sources.warehouse import Warehouse
 
+MODEL_NAME = "collaborative/all-tenants"
 MAX_MODEL_AGE = timedelta(days=1)
 
 # Shards double in size from the first to the largest, whose broadcast stays below 100 MB.
@@ -108,8 +109,8 @@ def current_model(
 
     Each tenant has a model of its own, apart from the one over all tenants.
     """
-    scope = "all-tenants" if tenant is None else f"tenant-{quote(tenant, safe='')}"
-    saved = ModelRegistry(warehouse, f"collaborative/{scope}").reuse_or_train(
+    name = MODEL_NAME if tenant is None else tenant_folder("collaborative", tenant)
+    saved = ModelRegistry(warehouse, name).reuse_or_train(
         lambda path: RatingModel.train(ratings, training).save(path) | asdict(training),
         retrain,
         MAX_MODEL_AGE,

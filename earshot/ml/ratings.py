@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions.keys import in_holdout
-from earshot.plans.analytics.tenants import for_tenant
+from earshot.plans.tenancy import for_tenant
 from earshot.sources.raw import Source, read_table
 
 LIKED_ABOVE = 0.5

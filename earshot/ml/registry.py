@@ -19,7 +19,7 @@ class SavedModel(NamedTuple):
 class ModelRegistry:
     def __init__(self, warehouse: Warehouse, name: str):
         self._folder = f"{warehouse.root}/{warehouse.layer_name('models')}/{name}"
-        self._log = VersionLog(warehouse.spark, f"{self._folder}/versions")
+        self._log = VersionLog(warehouse.spark, f"{self._folder}/registry")
 
     def latest(self) -> SavedModel | None:
         record = self._log.latest()

@@ -11,6 +11,7 @@ from earshot.functions.utc import during, instant, utc_date
 from earshot.operators.ranking import top_per_key
 from earshot.plans.analytics.catalog import read_episode_figures
 from earshot.plans.current import latest_polls
+from earshot.plans.tenancy import for_tenant
 from earshot.plans.warehouse.dimensions import read_episodes
 from earshot.sources.raw import Source, read_table
 from earshot.sources.tables import TableSpec
@@ -19,11 +20,6 @@ from earshot.sources.warehouse import Warehouse
 DASHBOARD = TableSpec("gold", "tenant_dashboard_metrics")
 
 
-def for_tenant(rows: DataFrame, tenant: str | None) -> DataFrame:
-    """One tenant's rows, or all if none is named."""
-    return rows if tenant is None else rows.where(F.col("tenant_id") == tenant)
-
-
 def _audience_measures() -> list[Column]:
     return [
         F.count("*").alias("total_events"),

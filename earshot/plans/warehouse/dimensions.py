@@ -86,21 +86,21 @@ def derive_episodes(spark: SparkSession, source: Source) -> DataFrame:
 def read_podcasts(spark: SparkSession, source: Source) -> DataFrame:
     """The podcast dimension: as built, if the source offers it, and else from the raw polls."""
     if offers(source, DIM_PODCAST.name):
-        return source[DIM_PODCAST.name]
+        return read_table(spark, source, DIM_PODCAST.name)
     return derive_podcasts(spark, source)
 
 
 def read_episodes(spark: SparkSession, source: Source) -> DataFrame:
     """The episode dimension: as built, if the source offers it, and else from the raw tables."""
     if offers(source, DIM_EPISODES.name):
-        return source[DIM_EPISODES.name]
+        return read_table(spark, source, DIM_EPISODES.name)
     return derive_episodes(spark, source)
 
 
 def read_bare_episodes(spark: SparkSession, source: Source) -> DataFrame:
     """The episode dimension for jobs that need no podcast attributes, and so no feed polls."""
     if offers(source, DIM_EPISODES.name):
-        return source[DIM_EPISODES.name]
+        return read_table(spark, source, DIM_EPISODES.name)
     return latest_episodes(staged_episodes(read_table(spark, source, "rss_episodes")))
 
 

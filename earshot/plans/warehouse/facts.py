@@ -87,7 +87,9 @@ def derive_fact(spark: SparkSession, source: Source) -> DataFrame:
 
 def read_fact(spark: SparkSession, source: Source) -> DataFrame:
     """The fact: as built, if the source offers it, and else from the raw tables."""
-    return source[FACT.name] if offers(source, FACT.name) else derive_fact(spark, source)
+    if offers(source, FACT.name):
+        return read_table(spark, source, FACT.name)
+    return derive_fact(spark, source)
 
 
 def _as_stored(fact: DataFrame, run_date: date) -> DataFrame:

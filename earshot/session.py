@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from earshot.sizing import SIZE_SHUFFLES
 from earshot.sources.files import resolve
 
 T = TypeVar("T")
@@ -24,6 +25,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # This limit applies to sizes measured at run time, so it can be well above that for estimates.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
+    SIZE_SHUFFLES: "true",
     # The legacy INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Listing a year of day folders directly is quicker than launching a job to do it.

@@ -7,6 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 # Files and literal rows. A stream's batch is not among them: it may flush any amount of state.
 MEASURABLE_INPUTS = {"LogicalRelation", "LocalRelation", "Range"}
 
+SIZE_SHUFFLES = "spark.earshot.sizeShuffles"
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+# Parquet grows about sixfold when decoded, so a task then sorts well under a gigabyte.
+INPUT_BYTES_PER_PARTITION = 128 << 20
+MAX_SHUFFLE_PARTITIONS = 200_000
+
 
 def input_bytes(rows: DataFrame) -> float:
     """The size of all that ``rows`` are computed from; infinite if it is not known."""
@@ -26,6 +33,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return _settings(spark).numShufflePartitions()
 
 
+def make_room_for(rows: DataFrame) -> DataFrame:
+    """Start shuffles with enough partitions for ``rows``, if the session leaves that to the jobs.
+
+    Adaptive execution merges small partitions, but never spreads an aggregation over more than it
+    began with. The number only ever grows, so it suits the largest table that is read.
+    """
+    spark = rows.sparkSession
+    if spark.conf.get(SIZE_SHUFFLES, "false") == "true":
+        size = input_bytes(rows)
+        if shuffle_partitions(spark) * INPUT_BYTES_PER_PARTITION < size < math.inf:
+            needed = min(math.ceil(size / INPUT_BYTES_PER_PARTITION), MAX_SHUFFLE_PARTITIONS)
+            spark.conf.set(INITIAL_PARTITIONS, max(needed, shuffle_partitions(spark)))
+    return rows
+
+
 def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread a small input before costly work on each row. A large one already has many splits."""
     spark = rows.sparkSession

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from earshot.sizing import make_room_for
 from earshot.sources.files import path_exists
 from earshot.sources.schemas import RAW_SCHEMAS
 
@@ -18,8 +19,8 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """A raw table. Files are read with the declared schema."""
     if isinstance(source, Mapping):
-        return source[name]
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(source, name))
+        return make_room_for(source[name])
+    return make_room_for(spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(source, name)))
 
 
 def offers(source: Source, name: str) -> bool:

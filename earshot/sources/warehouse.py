@@ -39,6 +39,10 @@ class Warehouse:
         path = f"{self.root}/{self.layer_name(spec.layer)}/{spec.name}"
         return self._tables.setdefault(spec, Table(self.spark, path, spec))
 
+    def layers(self) -> list[str]:
+        """The folders under the root. Those that hold something else have no ``tables``."""
+        return matching_names(self.spark, f"{self.root}/*")
+
     def tables(self, layer: str) -> list[Table]:
         """All tables stored in a layer."""
         names = matching_names(self.spark, f"{self.root}/{self.layer_name(layer)}/*")

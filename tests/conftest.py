@@ -85,4 +85,9 @@ def settings(spark):
 @pytest.fixture
 def no_broadcasts(settings):
     """Makes every table behave as if it were too large to broadcast."""
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        }
+    )

@@ -126,6 +126,20 @@ def test_only_features_that_vary_matter(spark):
     assert sum(share for _, _, share in ranked[:2]) == pytest.approx(1)
 
 
+def test_a_saved_model_keeps_segment_ids_and_places_newcomers(spark, warehouse_dir):
+    def segment_ids(minutes, **options):
+        source = listeners(spark, minutes)
+        found = jobs.user_segmentation(spark, source, warehouse_dir, segments=2, **options)
+        users = by_key(found, "user_id")
+        return [users[f"u{n}"]["segment_id"] for n in range(len(minutes))]
+
+    before = [20.0] * 8 + [50.0] * 4
+    after = before + [48.0] * 9
+    assert segment_ids(before) == [0] * 8 + [1] * 4
+    assert segment_ids(after) == [0] * 8 + [1] * 13
+    assert segment_ids(after, retrain=True) == [1] * 8 + [0] * 13
+
+
 def test_tiny_and_uniform_audiences(spark):
     assert jobs.user_segmentation(spark, listeners(spark, map(float, range(9)))).count() == 0
     alike = listeners(spark, [0.1] * 12)

@@ -5,11 +5,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from earshot import jobs
 from earshot.session import discarding_intermediates, local_rows, materialize, shared_folder
 from earshot.sources.files import VersionLog
 from earshot.sources.tables import Load, TableSpec
 from earshot.sources.warehouse import Warehouse
-from tests.comparing import tuples
+from tests.comparing import by_key, tuples
 
 MONDAY, TUESDAY = date(2025, 6, 2), date(2025, 6, 3)
 BY_DAY = TableSpec("gold", "things", "day", ("n",))
@@ -116,6 +117,18 @@ def test_stored_tables_are_found_again_and_offered_to_sql(spark, warehouse, tabl
     assert spark.sql("SELECT sum(n) FROM gold_things").first()[0] == 3
 
 
+def test_the_inventory_lists_the_tables_of_all_layers(spark, warehouse, table):
+    table.replace(rows(spark, (MONDAY, 1), (TUESDAY, 2), (None, 3)))
+    warehouse.publish(TableSpec("reports", "blank"), rows(spark))
+    inventory = jobs.warehouse_inventory(spark, warehouse.root)
+    assert tuples(inventory.drop("stored_bytes")) == [
+        ("gold.things", 3, MONDAY, TUESDAY, ["day", "n"]),
+        ("reports.blank", 0, None, None, ["day", "n"]),
+    ]
+    size = sum(file.stat().st_size for file in Path(table.path).rglob("*.parquet"))
+    assert by_key(inventory, "table_name")["gold.things"]["stored_bytes"] == size
+
+
 def test_only_custom_layers_get_a_prefix_outside_production(spark):
     dev, prod = Warehouse(spark, target="dev"), Warehouse(spark)
     assert [dev.layer_name("gold"), dev.layer_name("reports")] == ["gold", "dev_reports"]
