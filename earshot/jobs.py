@@ -123,6 +123,7 @@ from earshot.plans.quality.checks import (
     source_quality_checks,
 )
 from earshot.plans.quality.profiles import column_null_profile, source_freshness
+from earshot.plans.reporting.ad_hoc import run_query
 from earshot.plans.reporting.analyses import run_analysis_reports
 from earshot.plans.reporting.build import build_reporting_marts
 from earshot.plans.reporting.marts import (
@@ -193,6 +194,7 @@ __all__ = [
     "platform_performance",
     "social_sentiment_by_platform",
     "run_analysis_reports",
+    "run_query",
     "run_listening_stream",
     "stream_events_to_bronze",
     "stream_engagement_scores",

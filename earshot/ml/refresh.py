@@ -34,7 +34,7 @@ class Scores(NamedTuple):
     publish: Callable[[], DataFrame]
 
 
-def _all_scores(warehouse: Warehouse, source: Source, as_of: datetime, retrain: bool) -> list[Scores]:
+def _outputs(warehouse: Warehouse, source: Source, as_of: datetime, retrain: bool) -> list[Scores]:
     def run(job: Callable[..., DataFrame], **options: object) -> DataFrame:
         return job(warehouse.spark, source, warehouse.root, retrain=retrain, **options)
 
@@ -75,7 +75,7 @@ def refresh_models(
     """
     require_tables(spark, source, INPUTS)
     warehouse = Warehouse(spark, warehouse_dir)
-    outputs = _all_scores(warehouse, source, as_of, retrain)
+    outputs = _outputs(warehouse, source, as_of, retrain)
     results = concurrently(spark, lambda each: run_step(each.table.name, each.publish), outputs)
     record_run(warehouse, "refresh_models", results)
 

@@ -20,7 +20,7 @@ def for_tenant(rows: DataFrame, tenant: str | None) -> DataFrame:
 
 
 def tenant_folder(parent: str, tenant: str) -> str:
-    """A tenant's own folder, where its results cannot replace those of others or the shared ones."""
+    """A tenant's own folder, where its results cannot replace anyone else's."""
     return f"{parent.rstrip('/')}/tenant-{quote(tenant, safe='')}"
 
 
@@ -45,7 +45,8 @@ def tenant_source(spark: SparkSession, source: Source, tenant: str) -> dict[str,
         follow(urls, "rss_feeds")
         follow(feeds.select(title_slug("title").alias("podcast_id")).distinct(), "social_mentions")
         if "rss_episodes" in tables:
-            episodes = latest_episodes(tables["rss_episodes"]).select("episode_id", "feed_url")
-            owned = lookup(episodes, urls, ["feed_url"], "left_semi", traffic=tables["rss_episodes"])
+            sightings = tables["rss_episodes"]
+            episodes = latest_episodes(sightings).select("episode_id", "feed_url")
+            owned = lookup(episodes, urls, ["feed_url"], "left_semi", traffic=sightings)
             follow(owned.select("episode_id"), "rss_episodes", "episode_performance")
     return own

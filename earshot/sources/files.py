@@ -33,7 +33,7 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
 
 
 class VersionLog:
-    """JSON records in one folder, numbered from 1 without gaps. Each appears whole or not at all."""
+    """Consecutively numbered JSON records in one folder. Each appears whole or not at all."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._file_system, self._folder = resolve(spark, folder)
@@ -41,14 +41,11 @@ class VersionLog:
         self._newest: tuple[int, dict | None] = (0, None)
 
     def latest(self) -> dict | None:
-        """The last record. A stream adds thousands a day, so it is probed for, not listed."""
+        """The last record. A stream adds thousands a day, so they are listed only once."""
         seen, record = self._newest
-        number, step = seen, 1
-        while step:
-            if self._file_system.exists(self._record(number + step)):
-                number, step = number + step, 2 * step
-            else:
-                step //= 2
+        number = seen or self._last_listed()
+        while self._file_system.exists(self._record(number + 1)):
+            number += 1
         if number > seen:
             with closing(self._file_system.open(self._record(number))) as stream:
                 record = json.loads(stream.readAllBytes())
@@ -62,5 +59,10 @@ class VersionLog:
         if self._file_system.exists(final) or not self._file_system.rename(draft, final):
             raise RuntimeError(f"another writer committed {final}")
 
+    def _last_listed(self) -> int:
+        in_name_order = self._file_system.globStatus(self._path(self._folder, "*.json"))
+        last = in_name_order[-1].getPath().getName() if in_name_order else "0"
+        return int(last.removesuffix(".json"))
+
     def _record(self, number: int):
         return self._path(self._folder, f"{number:010d}.json")

@@ -20,11 +20,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from earshot.sizing import input_bytes, on_all_cores
 from earshot.sources.files import VersionLog, folder_bytes, matching_names
+from earshot.sources.layout import laid_out_by_day
 
 NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
-SMALL_LOAD_BYTES = 16 << 20
 FULL_FILE_BYTES = 128 << 20
 
 Days = Collection[date | None]
@@ -190,12 +189,7 @@ class Table:
             ordered = rows.sortWithinPartitions(*cluster) if cluster else rows
             ordered.write.parquet(self._location(folder))
             return [folder]
-        # Rebalancing gives a quiet day one file and spreads a busy day over many tasks. It would
-        # leave all the days of a small load to a single task, though.
-        is_small = input_bytes(rows) <= SMALL_LOAD_BYTES
-        by_day = on_all_cores(rows, day) if is_small else rows.hint("rebalance", day)
-        ordered = by_day.sortWithinPartitions(day, *cluster)
-        ordered.write.partitionBy(day).parquet(self._location(folder))
+        laid_out_by_day(rows, day, cluster).write.partitionBy(day).parquet(self._location(folder))
         return self._day_folders(folder)
 
     def _day_folders(self, write: str) -> list[str]:

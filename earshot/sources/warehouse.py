@@ -1,7 +1,6 @@
 """The layered folder in which jobs publish tables, views, models and stream checkpoints."""
 
 import threading
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,7 +40,8 @@ class Warehouse:
 
     def layers(self) -> list[str]:
         """The folders under the root. Those that hold something else have no ``tables``."""
-        return matching_names(self.spark, f"{self.root}/*")
+        names = matching_names(self.spark, f"{self.root}/*")
+        return [name.removeprefix(f"{self.target}_") for name in names]
 
     def tables(self, layer: str) -> list[Table]:
         """All tables stored in a layer."""
@@ -56,8 +56,8 @@ class Warehouse:
         """Offer a stored table, as it is now, to this session's SQL and return it."""
         return self.publish_view(spec.layer, spec.name, self.table(spec).read())
 
-    def register_tables(self, layers: Iterable[str] = STANDARD_LAYERS) -> None:
-        for layer in layers:
+    def register_tables(self) -> None:
+        for layer in self.layers():
             for table in self.tables(layer):
                 self.register(table.spec)
 

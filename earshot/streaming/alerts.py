@@ -7,12 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions.numeric import or_else
+from earshot.functions.utc import utc_date
 from earshot.operators.joins import lookup
+from earshot.operators.merge import distinct_days
 from earshot.plans.operations.security import ATTEMPT_WINDOW, blocked_addresses, failed_attempts
 from earshot.plans.operations.service import SERVER_ERROR
 from earshot.session import persisted
 from earshot.sources.raw import Source, stream_table
-from earshot.sources.tables import Table, TableSpec
+from earshot.sources.tables import Table, TableSpec, on_days
 from earshot.sources.warehouse import Warehouse
 from earshot.streaming.events import WINDOW, interval, with_window_bounds
 from earshot.streaming.outputs import Output, run_outputs
@@ -98,24 +100,30 @@ def _monitor(
     running, where one early failure would look like an outage. Both tables hold at most one row
     per five minutes, whatever the traffic.
     """
-    windows = warehouse.table(TableSpec("streaming", f"{name}_windows")).ensure(updates.schema)
-    alerts = warehouse.table(TableSpec("gold", f"{name}_alerts"))
-    alerts.ensure(judge(windows.read()).schema)
+    updates = updates.withColumn("month", F.trunc(utc_date("window_start"), "month"))
+    windows = warehouse.table(TableSpec("streaming", f"{name}_windows", "month", ("window_start",)))
+    windows.ensure(updates.schema)
+
+    def judged() -> DataFrame:
+        return judge(windows.read().drop("month"))
+
+    alerts = warehouse.table(TableSpec("gold", f"{name}_alerts")).ensure(judged().schema)
 
     def write_batch(batch: DataFrame, _: int) -> None:
         with persisted(batch) as changed:
-            if changed.count() == 0:
-                return
-            unchanged = windows.read().join(changed, "window_start", "left_anti")
-            windows.replace(changed.unionByName(unchanged).hint("rebalance"))
-        alerting = judge(windows.read()).where("is_alert")
-        if live:
-            alerting = alerting.where(F.col("window_end") <= F.current_timestamp())
-        _append_any(alerts, alerting.join(alerts.read(), "window_start", "left_anti"))
+            if months := distinct_days(changed, "month"):
+                stored = windows.read().where(on_days(F.col("month"), months))
+                unchanged = stored.join(changed, "window_start", "left_anti")
+                windows.replace_days(changed.unionByName(unchanged), months)
+        if months or live:
+            alerting = judged().where("is_alert")
+            if live:
+                alerting = alerting.where(F.col("window_end") <= F.current_timestamp())
+            _append_any(alerts, alerting.join(alerts.read(), "window_start", "left_anti"))
 
     output = Output(name, updates, write_batch, CHECK_EVERY, mode="update")
     run_outputs(warehouse, [output], checkpoint_dir, live)
-    return judge(windows.read())
+    return judged()
 
 
 def _judge_error_rate(windows: DataFrame) -> DataFrame:

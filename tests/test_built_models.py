@@ -54,3 +54,17 @@ def test_the_command_line_takes_built_models(spark, rough, empty, warehouse, tmp
     output = str(tmp_path / "result")
     cli.main(["engagement_dashboard", empty, "--models-from", warehouse.root, "--output", output])
     assert_matches_sql(spark.read.parquet(output), sql_twin("engagement_dashboard"), rough)
+
+
+def test_a_later_session_can_query_all_layers_in_sql(spark, rough, warehouse):
+    statement = """
+        SELECT
+            (SELECT count(*) FROM listening_events)
+                - (SELECT count(*) FROM silver_stg_listening_events),
+            (SELECT count(DISTINCT event_id) FROM silver_stage_listening_events)
+                - (SELECT count(*) FROM gold_fct_listening_events),
+            (SELECT count(*) FROM gold_fct_listening_events WHERE engagement_score IS DISTINCT FROM
+                engagement_score(completion_percentage, episode_duration_seconds, platform_weight))
+    """
+    differences = jobs.run_query(spark.newSession(), rough, statement, warehouse.root)
+    assert tuple(differences.first()) == (0, 0, 0)

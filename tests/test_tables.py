@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from earshot import jobs
 from earshot.session import discarding_intermediates, local_rows, materialize, shared_folder
+from earshot.sources import layout
 from earshot.sources.files import VersionLog
 from earshot.sources.tables import Load, TableSpec
 from earshot.sources.warehouse import Warehouse
@@ -92,6 +93,20 @@ def test_files_are_sorted_by_the_cluster_columns(spark, table):
     assert pq.read_table(file, partitioning=None)["n"].to_pylist() == list(range(20))
 
 
+def test_a_large_load_gives_each_file_its_own_range_of_keys(spark, table, settings, monkeypatch):
+    monkeypatch.setattr(layout, "SMALL_LOAD_BYTES", 0)
+    monkeypatch.setattr(layout, "LARGE_LOAD_BYTES", 0)
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    key = F.expr("if(id % 3 = 0, 500, id % 1000)")
+    table.replace(spark.range(24_000).select("id", F.lit(MONDAY).alias("day"), key.alias("n")))
+
+    paths = Path(table.folders()[0]).glob("*.parquet")
+    files = sorted(pq.read_table(path, partitioning=None)["n"].to_pylist() for path in paths)
+    keys = [key for file in files for key in file]
+    assert len(keys) == 24_000 and keys == sorted(keys)
+    assert max(map(len, files)) < 24_000 / 4
+
+
 def test_a_version_number_is_taken_once(spark, tmp_path):
     log = VersionLog(spark, str(tmp_path))
     log.add(1, {"by": "first"})
@@ -110,6 +125,11 @@ def test_the_last_version_is_found_by_new_and_lagging_readers(spark, tmp_path):
             assert lagging.latest() == {"n": number}
 
 
+def test_the_last_version_is_found_without_the_earlier_ones(spark, tmp_path):
+    VersionLog(spark, str(tmp_path)).add(700, {"n": 700})
+    assert VersionLog(spark, str(tmp_path)).latest() == {"n": 700}
+
+
 def test_stored_tables_are_found_again_and_offered_to_sql(spark, warehouse, table):
     table.replace(rows(spark, (MONDAY, 1), (TUESDAY, 2)))
     assert [found.spec for found in warehouse.tables("gold")] == [BY_DAY]

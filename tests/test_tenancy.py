@@ -27,7 +27,7 @@ def test_a_catalogue_follows_the_present_owner_of_its_feed(spark, no_broadcasts)
             {"episode_id": "stray", **LATE},
         ],
         "episode_performance": [{"episode_id": name} for name in ("came", "left", "stray")],
-        "social_mentions": [{"podcast_id": slug} for slug in ("new_name", "new_name", "sold", None)],
+        "social_mentions": [{"podcast_id": slug} for slug in ("new_name", "sold", None) * 2],
         "query_log": [{"job_id": "anyone's"}],
     }
     source = {name: raw_rows(spark, name, rows) for name, rows in tables.items()}
