@@ -40,6 +40,7 @@ from earshot.ml.user_features import (
     user_platform_features,
 )
 from earshot.plans.analytics.audience import (
+    busiest_markets,
     content_diversity_leaders,
     engagement_segments,
     event_breakdowns,
@@ -218,6 +219,7 @@ __all__ = [
     "user_type_segments",
     "user_type_sessions",
     "top_platform_user_types",
+    "busiest_markets",
     "last_hour_activity",
     "engagement_dashboard",
     "top_episodes_by_engagement",

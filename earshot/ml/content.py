@@ -35,8 +35,8 @@ class Search:
     """How hard to look.
 
     ``depth`` podcasts lead each term at first. The lists of ``panel_size`` listeners must reach
-    ``min_quality`` of their best possible total score. A shard holds about ``shard_weights`` term
-    weights, which keeps its broadcast near 100 MB.
+    ``min_quality`` of their best possible total score; asking for 1 makes every list exact. A
+    shard holds about ``shard_weights`` term weights, which keeps its broadcast near 100 MB.
     """
 
     depth: int = 500
@@ -56,7 +56,8 @@ def recommend_by_content(
     vectors = materialize(_packed(corpus.weights(vocabulary), "podcast_id"), "vectors")
     profiles = materialize(_profiles(ratings, vectors), "profiles")
 
-    depth, best_possible = search.depth, None
+    depth = widest if search.min_quality >= 1 else search.depth
+    best_possible = None
     while True:
         if weights <= search.shard_weights:
             shards = [Shard(vectors)] if weights else []

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.numeric import first_match, or_else
 from earshot.ml.collaborative import RatingModel, current_model
-from earshot.ml.content import recommend_by_content
+from earshot.ml.content import Search, recommend_by_content
 from earshot.ml.ratings import listener_ratings, read_listens, split_ratings
 from earshot.ml.term_weights import read_podcast_corpus
 from earshot.operators.joins import lookup
@@ -74,11 +74,20 @@ def collaborative_recommendations(
 
 
 def content_recommendations(
-    spark: SparkSession, source: Source, warehouse_dir: str | None = None, *, size: int = LIST_SIZE
+    spark: SparkSession,
+    source: Source,
+    warehouse_dir: str | None = None,
+    *,
+    size: int = LIST_SIZE,
+    min_quality: float = Search.min_quality,
 ) -> DataFrame:
-    """Recommend unheard podcasts whose text resembles that of podcasts the listener liked."""
+    """Recommend unheard podcasts whose text resembles that of podcasts the listener liked.
+
+    In a large catalogue the search stops once the lists reach ``min_quality`` of the best possible
+    scores. At 1 it is exact for every listener, and its cost grows with the catalogue.
+    """
     corpus, ratings = read_podcast_corpus(spark, source), _stored_ratings(spark, source)
-    lists = recommend_by_content(corpus, ratings, size)
+    lists = recommend_by_content(corpus, ratings, size, Search(min_quality=min_quality))
     return Warehouse(spark, warehouse_dir).publish(CONTENT_LISTS, lists)
 
 

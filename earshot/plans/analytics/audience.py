@@ -210,6 +210,25 @@ def top_platform_user_types(spark: SparkSession, source: Source, *, size: int =
     return top_rows(pairs, order, size)
 
 
+def busiest_markets(
+    spark: SparkSession, source: Source, *, more_than: int = 1000, size: int = 100
+) -> DataFrame:
+    """Rank the pairs of country and platform with ``more_than`` so many events."""
+    events = read_table(spark, source, "listening_events")
+    market = ["location_country", "platform"]
+    markets = (
+        events.groupBy(*market)
+        .agg(
+            F.count("*").alias("events"),
+            F.count_distinct("user_id").alias("unique_users"),
+            F.avg("completion_percentage").alias("avg_completion"),
+        )
+        .where(F.col("events") > more_than)
+        .withColumn("market_share", 100.0 * F.col("events") / row_count(events))
+    )
+    return top_rows(markets, [F.desc("events"), *map(F.asc_nulls_last, market)], size)
+
+
 def last_hour_activity(
     spark: SparkSession, source: Source, *, as_of: datetime = AS_OF, hours: int = 1
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from earshot.defaults import BACKFILL_DATES
 from earshot.functions.keys import fingerprint
 from earshot.functions.numeric import or_else
-from earshot.functions.utc import utc_midnight
+from earshot.functions.utc import instant, utc_midnight
 from earshot.operators.merge import next_versions
 from earshot.plans.current import latest_polls
 from earshot.plans.warehouse.backfill import as_seen_by_runs
@@ -59,8 +59,11 @@ class History:
     def replay(
         self, warehouse: Warehouse, polls: DataFrame, run_dates: Sequence[date]
     ) -> DataFrame:
+        """Merge the runs in order. Polls that one run has seen cannot matter to the next."""
+        is_unseen = F.lit(True)
         for run_date, staged in as_seen_by_runs(staged_podcasts(polls), run_dates):
-            stored = self.merge_run(warehouse, staged, run_date)
+            stored = self.merge_run(warehouse, staged.where(is_unseen), run_date)
+            is_unseen = F.col("ingestion_timestamp") >= instant(run_date)
         return stored
 
 

@@ -225,6 +225,13 @@ def test_a_shallow_search_deepens_until_it_is_good_enough(spark, medium, caplog)
     assert_best_ten(lists_of(found), cosines(medium, ratings.toPandas()), quality=0.95)
 
 
+def test_full_quality_is_exact_across_shards_whatever_the_depth(spark, rough):
+    ratings = materialize(jobs.listener_ratings(spark, rough), "ratings")
+    search = Search(depth=1, min_quality=1, shard_weights=2000)
+    found = recommend_by_content(read_podcast_corpus(spark, rough), ratings, 10, search)
+    assert_best_ten(lists_of(found), cosines(rough, ratings.toPandas()))
+
+
 def test_short_lists_are_filled_from_podcasts_that_lead_no_term(spark):
     texts = {f"f{n:02}": "talk " + "news " * n for n in range(30)}
     feeds = [{"feed_url": url, "title": text} for url, text in texts.items()]
