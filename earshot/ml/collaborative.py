@@ -40,7 +40,7 @@ class Training:
     factors: int = 16
     iterations: int = 5
     regularisation: float = 0.08
-    damping: float = 2.0
+    damping: float = 1.0
 
 
 @dataclass(frozen=True)
@@ -56,7 +56,8 @@ class RatingModel:
         size, mean = ratings.agg(F.count("*"), or_else(F.avg("rating"), 0.0)).first()
         residuals = ratings.withColumn("residual", F.col("rating") - mean)
         sides = {}
-        for side in ("podcast", "user"):
+        # Listeners differ more than podcasts do, so their share is taken out first.
+        for side in ("user", "podcast"):
             sides[side] = _biases(residuals, side, training.damping)
             residuals = lookup(residuals, sides[side], [f"{side}_id"], "inner").withColumn(
                 "residual", F.col("residual") - F.col(f"{side}_bias")

@@ -2,9 +2,9 @@
 
 Comparing every listener with every podcast does not scale, and common terms tie nearly all of
 them together. So candidates come from the podcasts that weigh each of a listener's terms most,
-and only the best of those get their exact cosine. The lists are then checked against an
-exhaustive search for a panel of listeners; if they fall short, the search goes deeper, at the
-limit through every podcast of every term, which is exact.
+and only the best of those get their exact cosine. How deep to look is first tried out on a panel
+of listeners against an exhaustive search. While their lists fall short the search goes deeper, at
+the limit through every podcast of every term, which is exact. Then everyone is searched once.
 """
 
 import logging
@@ -29,6 +29,8 @@ from earshot.session import materialize
 
 logger = logging.getLogger(__name__)
 
+DEEPENING = 4
+
 
 @dataclass(frozen=True)
 class Search:
@@ -39,7 +41,7 @@ class Search:
     shard holds about ``shard_weights`` term weights, which keeps its broadcast near 100 MB.
     """
 
-    depth: int = 500
+    depth: int = 125
     panel_size: int = 100
     min_quality: float = 0.97
     shard_weights: int = 4_000_000
@@ -56,23 +58,28 @@ def recommend_by_content(
     vectors = materialize(_packed(corpus.weights(vocabulary), "podcast_id"), "vectors")
     profiles = materialize(_profiles(ratings, vectors), "profiles")
 
-    depth = widest if search.min_quality >= 1 else search.depth
-    best_possible = None
-    while True:
+    def best_at(depth: int, users: DataFrame, their_ratings: DataFrame) -> DataFrame:
         if weights <= search.shard_weights:
             shards = [Shard(vectors)] if weights else []
         else:
             shards = _shards(vectors, depth, search.shard_weights)
         as_arrays = partial(_as_arrays, vocabulary_size=size, depth=depth)
-        best = best_unrated(profiles, shards, ratings, n, as_arrays, best_by_terms)
-        if depth >= widest:
-            break
-        best_possible = best_possible or _exhaustive_totals(profiles, vectors, ratings, n, search)
-        quality = _quality(best, best_possible)
-        logger.info("at depth %d the lists reach %.3f of the best possible", depth, quality)
-        if quality >= search.min_quality:
-            break
-        depth *= 4
+        return best_unrated(users, shards, their_ratings, n, as_arrays, best_by_terms)
+
+    def sufficient_depth() -> int:
+        if search.min_quality >= 1 or widest <= DEEPENING * search.depth:
+            return widest
+        panel = _panel(profiles, ratings, search.panel_size)
+        depth, possible = search.depth, _total_score(_exhaustive(*panel, vectors, n))
+        while depth < widest:
+            reached = _total_score(best_at(depth, *panel))
+            logger.info("at depth %d the panel scores %.2f of %.2f", depth, reached, possible)
+            if reached >= search.min_quality * possible:
+                break
+            depth *= DEEPENING
+        return depth
+
+    best = best_at(sufficient_depth(), profiles, ratings)
     score = clipped(F.col("score"), 0.0, 1.0)
     return best.select("user_id", "rank", "podcast_id", score.alias("confidence_score"))
 
@@ -144,32 +151,27 @@ def _as_arrays(podcasts: pa.Table, vocabulary_size: int, depth: int) -> dict:
     }
 
 
-def _exhaustive_totals(
-    profiles: DataFrame, vectors: DataFrame, ratings: DataFrame, n: int, search: Search
-) -> dict[str, float]:
-    """For a panel of users, the total score of their truly best ``n`` podcasts."""
-    drawn = profiles.select("user_id").orderBy(F.xxhash64("user_id")).limit(search.panel_size)
-    totals = {user_id: 0.0 for (user_id,) in drawn.collect()}
-    on_panel = F.col("user_id").isin(list(totals))
-    # The panel's terms number at most its size times the vocabulary's.
+def _panel(profiles: DataFrame, ratings: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """The profiles and the ratings of ``size`` arbitrary users."""
+    drawn = profiles.select("user_id").orderBy(F.xxhash64("user_id")).take(size)
+    on_panel = F.col("user_id").isin([row.user_id for row in drawn])
+    return materialize(profiles.where(on_panel), "panel"), ratings.where(on_panel)
+
+
+def _exhaustive(panel: DataFrame, ratings: DataFrame, vectors: DataFrame, n: int) -> DataFrame:
+    """The truly best ``n`` podcasts of each user on the panel."""
     entries = F.inline(F.arrays_zip("terms", "weights")).alias("term_index", "liking")
-    tastes = (
-        profiles.where(on_panel)
-        .withColumn("length", norm("weights"))
-        .select("user_id", "length", entries)
-    )
+    tastes = panel.withColumn("length", norm("weights")).select("user_id", "length", entries)
+    # The panel's terms number at most its size times the vocabulary's.
     cosines = (
         _unpacked(vectors, "podcast_id")
         .join(F.broadcast(tastes), "term_index")
         .groupBy("user_id", "podcast_id")
         .agg(F.sum(F.col("weight") * F.col("liking") / F.col("length")).alias("score"))
-        .join(ratings.where(on_panel), ["user_id", "podcast_id"], "left_anti")
+        .join(ratings, ["user_id", "podcast_id"], "left_anti")
     )
-    best = top_per_key(cosines, ["user_id"], [F.desc("score"), "podcast_id"], n)
-    return totals | dict(best.groupBy("user_id").sum("score").collect())
+    return top_per_key(cosines, ["user_id"], [F.desc("score"), "podcast_id"], n)
 
 
-def _quality(found: DataFrame, best_possible: dict[str, float]) -> float:
-    reached = found.where(F.col("user_id").isin(list(best_possible))).agg(F.sum("score")).first()[0]
-    possible = sum(best_possible.values())
-    return reached / possible if possible else 1.0
+def _total_score(lists: DataFrame) -> float:
+    return lists.agg(or_else(F.sum("score"), 0.0)).first()[0]

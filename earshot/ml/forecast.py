@@ -38,6 +38,9 @@ LONG_TAILED = (
     *(name for name in HISTORY_FEATURES if name.startswith(("episodes_", "avg_downloads_"))),
 )
 
+# The effect of length may bend at these minutes, and absurd lengths count as the last of them.
+LENGTH_BENDS = (30, 60, 120)
+
 # Zero downloads stands for "not reported", which says next to nothing about the true figure.
 UNREPORTED_WEIGHT = 0.001
 
@@ -56,6 +59,14 @@ def _model_inputs() -> dict[str, str]:
     }
     past_means = [name for name in HISTORY_FEATURES if name.startswith("avg_")]
     inputs |= {f"has_{name}": f"{name} > 0" for name in past_means}
+    inputs |= {
+        f"minutes_to_{bend}": f"least(greatest(duration_minutes, 0), {bend})"
+        for bend in LENGTH_BENDS
+    }
+    # A mean over many episodes says more than a mean over one.
+    trust = inputs["trust"] = "episodes_last_90d / (episodes_last_90d + 1)"
+    long_term = (name for name in past_means if name.endswith("_90d"))
+    inputs |= {f"trusted_{name}": f"{inputs[name]} * {trust}" for name in long_term}
     return {f"input_{name}": sql for name, sql in inputs.items()}
 
 
