@@ -10,7 +10,7 @@ from earshot.functions.numeric import or_else
 from earshot.functions.text import word_count, word_list_sentiment
 from earshot.functions.utc import is_weekend, utc_hour
 from earshot.operators.joins import lookup
-from earshot.plans.analytics.catalog import read_episode_figures
+from earshot.plans.analytics.catalog import episode_figures, read_episode_figures
 from earshot.plans.current import latest_episodes
 from earshot.sources.raw import Source, read_table
 from earshot.sources.tables import TableSpec
@@ -96,6 +96,11 @@ def _text_features() -> dict[str, Column]:
     }
 
 
+def _measured_sightings(spark: SparkSession, source: Source) -> DataFrame:
+    """Texts are measured as they are read, so that only the numbers enter a shuffle."""
+    return read_table(spark, source, "rss_episodes").withColumns(_text_features())
+
+
 def with_history(episodes: DataFrame) -> DataFrame:
     """Add how each episode's podcast did in the days before its release; 0 without a record.
 
@@ -127,8 +132,9 @@ def with_history(episodes: DataFrame) -> DataFrame:
 
 def read_training_set(spark: SparkSession, source: Source, run_date: date = RUN_DATE) -> DataFrame:
     """The last year's episodes with all features and labels. Older ones only serve as history."""
+    performance = read_table(spark, source, "episode_performance")
     return (
-        with_history(read_episode_figures(spark, source).withColumns(_text_features()))
+        with_history(episode_figures(_measured_sightings(spark, source), performance))
         .where(F.col("published_date") >= run_date - timedelta(days=TRAINING_DAYS))
         .withColumns(_release_features())
         .fillna(LABELS)
@@ -138,8 +144,7 @@ def read_training_set(spark: SparkSession, source: Source, run_date: date = RUN_
 
 def episode_text_features(spark: SparkSession, source: Source) -> DataFrame:
     """Derive length, punctuation and word-list sentiment from each episode's title and notes."""
-    episodes = latest_episodes(read_table(spark, source, "rss_episodes"))
-    return episodes.withColumns(_text_features()).select("episode_id", *TEXT_FEATURES)
+    return latest_episodes(_measured_sightings(spark, source)).select("episode_id", *TEXT_FEATURES)
 
 
 def episode_history_features(spark: SparkSession, source: Source) -> DataFrame:

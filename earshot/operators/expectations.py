@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.operators.joins import lookup
+from earshot.operators.joins import lookup, sized
 from earshot.operators.reshape import stacked
 
 
@@ -43,8 +43,10 @@ class ForeignKey:
     name = "relationships"
 
     def orphans(self, rows: DataFrame, parent: DataFrame) -> DataFrame:
-        children = rows.where(F.col(self.column).isNotNull())
-        return lookup(children, parent.select(self.column), [self.column], "left_anti")
+        """The unknown values are found first. If they are few, the rows are never shuffled."""
+        values = rows.select(self.column).dropna().distinct()
+        unknown = sized(values.join(parent.select(self.column), self.column, "left_anti"))
+        return lookup(rows, unknown, [self.column], "left_semi")
 
 
 Check = RowCheck | Unique | ForeignKey

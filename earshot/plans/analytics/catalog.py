@@ -42,10 +42,15 @@ def episode_figures(sightings: DataFrame, performance: DataFrame) -> DataFrame:
     return latest_episodes(sightings).join(figures, "episode_id", "left")
 
 
+def _read_sightings(spark: SparkSession, source: Source) -> DataFrame:
+    """With their lengths at hand, the long descriptions themselves stay out of shuffles."""
+    sightings = read_table(spark, source, "rss_episodes")
+    return sightings.withColumn("description_length", F.length("description"))
+
+
 def read_episode_figures(spark: SparkSession, source: Source) -> DataFrame:
-    return episode_figures(
-        read_table(spark, source, "rss_episodes"), read_table(spark, source, "episode_performance")
-    )
+    performance = read_table(spark, source, "episode_performance")
+    return episode_figures(_read_sightings(spark, source), performance)
 
 
 def _published_in_last(days: int, today: date) -> Column:
@@ -182,11 +187,11 @@ def podcast_directory(
     """List podcasts by catalogue size in numbered pages, with their recent publishing activity."""
     recent_date = F.when(_published_in_last(recent_days, run_date), F.col("published_date"))
     activity = (
-        latest_episodes(read_table(spark, source, "rss_episodes"))
+        latest_episodes(_read_sightings(spark, source))
         .groupBy("feed_url")
         .agg(
             F.count("*").alias("episode_count"),
-            F.avg(F.length("description")).alias("avg_description_length"),
+            F.avg("description_length").alias("avg_description_length"),
             F.count(recent_date).alias("recent_episodes"),
             F.min(recent_date).alias("first_recent_date"),
             F.max(recent_date).alias("latest_recent_date"),
@@ -222,7 +227,7 @@ def recent_publishing(
         .groupBy("feed_url")
         .agg(
             F.count("*").alias("episode_count"),
-            F.avg(F.length("description")).alias("avg_description_length"),
+            F.avg("description_length").alias("avg_description_length"),
             F.min("published_date").alias("first_episode"),
             F.max("published_date").alias("latest_episode"),
             F.sum("downloads").alias("total_downloads"),
@@ -240,7 +245,7 @@ def download_estimates(
     """
     sizes = {
         "title": or_else(F.length("title"), 0),
-        "description": or_else(F.length("description"), 0),
+        "description": or_else("description_length", 0),
         "minutes": quotient(F.greatest("duration_seconds", F.lit(0)), 60),
     }
     scale = BASE_DOWNLOADS * Fraction(host_popularity).limit_denominator(1_000_000)
@@ -250,7 +255,7 @@ def download_estimates(
         volume *= F.least(sizes[name], F.lit(cap))
     downloads = quotient(volume * scale.numerator, scale.denominator)
     advice = (F.when(sizes[name] < limit, text) for name, (limit, text) in ADVICE.items())
-    return latest_episodes(read_table(spark, source, "rss_episodes")).select(
+    return latest_episodes(_read_sightings(spark, source)).select(
         "episode_id",
         downloads.alias("predicted_downloads"),
         quotient(downloads * 7, 10).alias("downloads_lower"),

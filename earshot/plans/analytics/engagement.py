@@ -14,10 +14,10 @@ from earshot.operators.reshape import by_dimension, stacked
 from earshot.plans.current import latest_events
 from earshot.plans.warehouse.backfill import loaded_before
 from earshot.plans.warehouse.dimensions import read_episodes
-from earshot.plans.warehouse.facts import listening_fact, read_episode_keys, read_fact
+from earshot.plans.warehouse.facts import FACT, listening_fact, read_episode_keys, read_fact
 from earshot.plans.warehouse.staging import staged_events
 from earshot.session import materialize
-from earshot.sources.raw import Source, read_table
+from earshot.sources.raw import Source, offers, read_table
 from earshot.sources.tables import TableSpec
 from earshot.sources.warehouse import Warehouse
 
@@ -137,7 +137,7 @@ def daily_tenant_podcast_report(
 ) -> DataFrame:
     """Give each tenant its daily downloads, audience, hours, rating and engagement per podcast."""
     keys = ["podcast_id", "tenant_id", "report_date"]
-    listens = materialize(
+    listens = (
         read_fact(spark, source)
         .where(F.col("podcast_id").isNotNull())
         .withColumn("report_date", utc_date("event_timestamp"))
@@ -148,9 +148,10 @@ def daily_tenant_podcast_report(
             "listening_duration_minutes",
             "engagement_score",
             (F.col("event_type") == "download").alias("is_download"),
-        ),
-        "listens",
+        )
     )
+    if not offers(source, FACT.name):
+        listens = materialize(listens, "listens")
     audience = listens.groupBy(*keys).agg(
         F.count_if("is_download").alias("total_downloads"),
         F.count_distinct("user_id").alias("unique_listeners"),

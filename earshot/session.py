@@ -19,8 +19,15 @@ from earshot.sources.files import resolve
 T = TypeVar("T")
 R = TypeVar("R")
 
-SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Streams and backfills run the same plans again and again; let them keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -32,10 +39,6 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Listing a year of day folders directly is quicker than launching a job to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
-    # Streams and backfills run the same plans again and again; let them keep their compiled code.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # State on disk is checkpointed as each batch's changes, not as whole files.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
@@ -50,11 +53,17 @@ _intermediates: list[str] = []
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
-    """A session with the recommended settings. Jobs give the same results on any other."""
-    builder = SparkSession.builder.appName("earshot").config(map=SETTINGS | (settings or {}))
+    """A session with the recommended settings. Jobs give the same results on any other.
+
+    The SQL defaults give way to ``settings`` and to whatever was passed to ``spark-submit``.
+    """
+    builder = SparkSession.builder.appName("earshot").config(map=STARTUP_SETTINGS)
+    builder = builder.config(map=settings or {})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if not _is_local(spark) and spark.conf.get(STATE_STORE, None) is None:
-        spark.conf.set(STATE_STORE, STATE_ON_DISK)
+    given = dict(spark.sparkContext.getConf().getAll()) | (settings or {})
+    defaults = SQL_DEFAULTS if _is_local(spark) else SQL_DEFAULTS | {STATE_STORE: STATE_ON_DISK}
+    for name in defaults.keys() - given.keys():
+        spark.conf.set(name, defaults[name])
     return spark
 
 

@@ -7,6 +7,10 @@ from contextlib import closing
 from pyspark.sql import SparkSession
 
 
+class WriteConflictError(RuntimeError):
+    """Another writer got there first. Nothing was changed, and the write can be tried again."""
+
+
 def _path_class(spark: SparkSession):
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
 
@@ -57,7 +61,7 @@ class VersionLog:
         with closing(self._file_system.create(draft, False)) as stream:
             stream.write(json.dumps(record).encode())
         if self._file_system.exists(final) or not self._file_system.rename(draft, final):
-            raise RuntimeError(f"another writer committed {final}")
+            raise WriteConflictError(f"another writer committed {final}")
 
     def _last_listed(self) -> int:
         in_name_order = self._file_system.globStatus(self._path(self._folder, "*.json"))

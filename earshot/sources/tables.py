@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from earshot.sources.files import VersionLog, folder_bytes, matching_names
+from earshot.sources.files import VersionLog, WriteConflictError, folder_bytes, matching_names
 from earshot.sources.layout import laid_out_by_day
 
 NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
@@ -206,7 +206,7 @@ class Table:
     ) -> None:
         schema, gone = _widened(base.schema, columns), set(removed)
         if not gone <= set(base.folders):
-            raise RuntimeError(f"another writer changed the same days of {self.path}")
+            raise WriteConflictError(f"another writer changed the same days of {self.path}")
         if added or gone or load or schema != base.schema:
             version = _Version(
                 base.number + 1,

@@ -1,11 +1,13 @@
 """Running a job's streaming outputs and writing their batches exactly once."""
 
 from collections.abc import Callable
+from contextlib import suppress
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from earshot.sources.files import WriteConflictError
 from earshot.sources.tables import Load, Table
 from earshot.sources.warehouse import Warehouse
 
@@ -27,7 +29,9 @@ class Output(NamedTuple):
 
 def compact_when_due(table: Table, batch_id: int) -> None:
     if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
-        table.compact()
+        # Losing a race with an upkeep job is no reason to stop the stream.
+        with suppress(WriteConflictError):
+            table.compact()
 
 
 def appending_to(table: Table, rows: DataFrame, every: str) -> Output:

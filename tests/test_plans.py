@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from earshot import jobs
+from earshot.operators.expectations import ForeignKey
 from earshot.operators.joins import join_with_nulls
 from earshot.operators.merge import not_among
 from earshot.plans.reporting.marts import with_context
@@ -93,6 +94,20 @@ def test_shuffles_grow_with_the_largest_table_read(spark, settings):
     assert list(map(partitions_after_reading, sizes)) == [8, 8192, 8192, 200_000]
 
 
+def test_events_are_not_shuffled_to_find_a_few_orphans(spark, medium, settings):
+    events, episodes = (read_table(spark, medium, n) for n in ("listening_events", "rss_episodes"))
+    settings({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    orphans = ForeignKey("episode_id", "rss_episodes").orphans(events, episodes)
+    assert "Exchange hashpartitioning" not in plan_of(orphans)
+    assert orphans.count() == events.join(episodes, "episode_id", "left_anti").count() > 0
+
+
+@pytest.mark.parametrize("job", [jobs.episode_text_features, jobs.download_estimates])
+def test_descriptions_are_measured_before_the_shuffle(spark, tiny, job):
+    after_shuffle, _, before = plan_of(job(spark, tiny)).partition("Exchange")
+    assert "description#" in before and "description#" not in after_shuffle
+
+
 def test_each_message_is_parsed_once(spark, tiny):
     metrics = window_metrics(valid_events(read_table(spark, tiny, "event_messages")))
     assert plan_of(metrics).count("from_json") == 1
