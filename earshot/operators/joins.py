@@ -1,5 +1,6 @@
 """Many-to-one joins that tolerate a hot key."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -8,8 +9,10 @@ from pyspark.sql import functions as F
 from earshot.session import materialize
 from earshot.sizing import fits_broadcast, shuffle_partitions
 
-# A key that holds this share of a sample of the rows is hot. At most 1 / HOT_SHARE keys are.
+# A key is hot if it holds this share of a sample of the rows, and is seen too often for that to
+# be chance. At most 1 / HOT_SHARE keys are.
 HOT_SHARE = 0.02
+MIN_SIGHTINGS = 10
 SAMPLED_SHARE = 0.01
 SALTS_PER_PARTITION = 8
 
@@ -46,7 +49,7 @@ def lookup(
 
     No broadcast is forced, since dimensions grow with the data: Spark broadcasts one whose size
     allows it. Otherwise the rows of hot keys are salted by a hash of ``spread_by`` (by default
-    the whole row) and meet copies of their dimension row in all partitions. Hot keys are looked
+    the whole row), each key in as many ways as its share of the rows calls for. Hot keys are looked
     for in ``traffic``, if there is something cheaper than ``facts`` with much the same keys.
 
     Whatever skew is left, adaptive execution splits. It can only do so when both sides come
@@ -56,17 +59,21 @@ def lookup(
     if not nulls_match:
         dimension = dimension.dropna(subset=list(keys))
     traffic = facts if traffic is None else traffic
-    hot = [] if fits_broadcast(dimension) else _hot_hashes(traffic, keys)
+    hot = {} if fits_broadcast(dimension) else hot_shares(traffic, keys)
     if hot:
         salts = SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
-        ways = F.when(F.xxhash64(*keys).isin(hot), salts).otherwise(1)
+        ways_of = [n for key, share in hot.items() for n in (key, math.ceil(share * salts))]
+        ways = F.coalesce(F.create_map(*map(F.lit, ways_of))[F.xxhash64(*keys)], F.lit(1))
         facts = facts.withColumn("_salt", F.pmod(F.hash(*(spread_by or facts.columns)), ways))
         dimension = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
         keys = [*keys, "_salt"]
     return join_with_nulls(facts, dimension, keys, how).drop("_salt")
 
 
-def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the frequent keys. A wrong guess costs time but never changes a result."""
+def hot_shares(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """The share of each hot key, by its hash. A wrong guess costs time but changes no result."""
     sample = rows.select(F.xxhash64(*keys).alias("key")).sample(SAMPLED_SHARE, seed=0)
-    return sample.freqItems(["key"], HOT_SHARE).first()[0]
+    commonest = sample.rollup("key").count().orderBy(F.desc("count"), "key")
+    counts = dict(commonest.limit(1 + int(1 / HOT_SHARE)).collect())
+    total = counts.pop(None, 0)
+    return {key: n / total for key, n in counts.items() if n >= max(HOT_SHARE * total, MIN_SIGHTINGS)}
