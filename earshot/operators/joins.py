@@ -16,6 +16,9 @@ MIN_SIGHTINGS = 10
 SAMPLED_SHARE = 0.01
 SALTS_PER_PARTITION = 8
 
+# The 64-bit words of a sieve. It holds some twenty million keys well, and is never above 100 MB.
+SIEVE_WORDS = 1 << 21
+
 
 def join_with_nulls(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left"
@@ -26,6 +29,27 @@ def join_with_nulls(
     return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def sieved(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All ``rows`` whose key is in ``keys``, and a few others, without shuffling any of them.
+
+    The keys are broadcast as a Bloom filter of bounded size. Ever more keys let ever more other
+    rows through, but none is lost. Key columns must have the same names and types on both sides.
+    """
+    hashed = F.xxhash64(*keys.columns)
+    word = F.shiftrightunsigned(hashed, 12) % SIEVE_WORDS
+    places = (F.shiftright(hashed, skipped).bitwiseAND(63).cast("int") for skipped in (0, 6))
+    low, high = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = low.bitwiseOR(high)
+    sieve = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
+
+
+def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Exactly the ``rows`` whose key is in ``keys``. Hardly any of the others are shuffled."""
+    return sieved(rows, keys).join(keys, keys.columns, "left_semi")
+
+
 def sized(dimension: DataFrame) -> DataFrame:
     """A dimension whose true size Spark knows when it plans a join.
 
