@@ -18,6 +18,7 @@ from earshot.functions.utc import as_utc
 from earshot.plans.tenancy import tenant_folder, tenant_source
 from earshot.plans.warehouse.built import with_built_models
 from earshot.session import build_session, discarding_intermediates
+from earshot.sizing import sizing_shuffles
 from earshot.sources.warehouse import Warehouse
 
 JOBS: dict[str, Callable[..., DataFrame]] = {name: getattr(jobs, name) for name in jobs.__all__}
@@ -125,7 +126,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logger.addHandler(failures)
     spark = build_session()
     try:
-        with discarding_intermediates(spark):
+        with sizing_shuffles(spark), discarding_intermediates(spark):
             _run(spark, **arguments)
     finally:
         logger.removeHandler(failures)

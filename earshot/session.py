@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -13,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from earshot.sizing import SIZE_SHUFFLES
 from earshot.sources.files import resolve
 
 T = TypeVar("T")
@@ -34,7 +34,6 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # This limit applies to sizes measured at run time, so it can be well above that for estimates.
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
-    SIZE_SHUFFLES: "true",
     # The legacy INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Listing a year of day folders directly is quicker than launching a job to do it.
@@ -47,7 +46,8 @@ SQL_DEFAULTS = {
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-_intermediates: list[str] = []
+# The intermediate results that the innermost ``discarding_intermediates`` will remove.
+_intermediates: ContextVar[list[str]] = ContextVar("intermediates")
 
 
 def build_session(
@@ -95,22 +95,24 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def intermediate_path(spark: SparkSession, label: str) -> str:
     """A scratch path for rows that nothing needs once the job's result has been stored."""
     path = scratch_path(spark, label)
-    _intermediates.append(path)
+    _intermediates.get([]).append(path)
     return path
 
 
 @contextmanager
 def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
-    """On leaving, remove the intermediate results that this process wrote in the meantime.
+    """On leaving, remove the intermediate results that the enclosed work wrote.
 
     A DataFrame that a job returns may still read them, so store or show it before leaving.
     """
-    earlier = len(_intermediates)
+    written: list[str] = []
+    outer = _intermediates.set(written)
     try:
         yield
     finally:
-        while len(_intermediates) > earlier:
-            file_system, folder = resolve(spark, _intermediates.pop())
+        _intermediates.reset(outer)
+        for path in written:
+            file_system, folder = resolve(spark, path)
             file_system.delete(folder, True)
 
 
@@ -148,5 +150,6 @@ def concurrently(
 ) -> list[R]:
     """Submit the Spark jobs of ``action(item)`` side by side; results keep the items' order."""
     with ThreadPoolExecutor(threads) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        tasks = ((inheritable_thread_target(spark)(action), item) for item in items)
+        futures = [pool.submit(copy_context().run, *task) for task in tasks]
         return [future.result() for future in futures]

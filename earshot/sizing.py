@@ -1,19 +1,25 @@
 """How large the input of a DataFrame is, for choices that depend on it. No job is run."""
 
 import math
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 # Files and literal rows. A stream's batch is not among them: it may flush any amount of state.
 MEASURABLE_INPUTS = {"LogicalRelation", "LocalRelation", "Range"}
 
-SIZE_SHUFFLES = "spark.earshot.sizeShuffles"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 # Parquet grows about sixfold when decoded, so a task then sorts well under a gigabyte.
 INPUT_BYTES_PER_PARTITION = 128 << 20
 MAX_SHUFFLE_PARTITIONS = 200_000
 
+_is_sizing: ContextVar[bool] = ContextVar("is_sizing", default=False)
+
 
 def input_bytes(rows: DataFrame) -> float:
     """The size of all that ``rows`` are computed from; infinite if it is not known."""
@@ -26,21 +32,34 @@ def input_bytes(rows: DataFrame) -> float:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """True if even the input of ``rows`` is within the session's limit for broadcast joins."""
-    return input_bytes(rows) <= _settings(rows.sparkSession).autoBroadcastJoinThreshold()
+    return input_bytes(rows) <= _bytes(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return _settings(spark).numShufflePartitions()
+    return int(spark.conf.get(INITIAL_PARTITIONS, None) or spark.conf.get(SHUFFLE_PARTITIONS))
 
 
-def make_room_for(rows: DataFrame) -> DataFrame:
-    """Start shuffles with enough partitions for ``rows``, if the session leaves that to the jobs.
+@contextmanager
+def sizing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """While a job runs in here, its shuffles start with enough partitions for its largest table.
 
     Adaptive execution merges small partitions, but never spreads an aggregation over more than it
-    began with. The number only ever grows, so it suits the largest table that is read.
+    began with. On leaving, the session has its own number again.
     """
+    before, outer = spark.conf.get(INITIAL_PARTITIONS, None), _is_sizing.set(True)
+    try:
+        yield
+    finally:
+        _is_sizing.reset(outer)
+        spark.conf.unset(INITIAL_PARTITIONS)
+        if before:
+            spark.conf.set(INITIAL_PARTITIONS, before)
+
+
+def make_room_for(rows: DataFrame) -> DataFrame:
+    """Tell ``sizing_shuffles`` that ``rows`` are read. Outside it, nothing happens."""
     spark = rows.sparkSession
-    if spark.conf.get(SIZE_SHUFFLES, "false") == "true":
+    if _is_sizing.get():
         size = input_bytes(rows)
         if shuffle_partitions(spark) * INPUT_BYTES_PER_PARTITION < size < math.inf:
             needed = min(math.ceil(size / INPUT_BYTES_PER_PARTITION), MAX_SHUFFLE_PARTITIONS)
@@ -51,10 +70,11 @@ def make_room_for(rows: DataFrame) -> DataFrame:
 def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread a small input before costly work on each row. A large one already has many splits."""
     spark = rows.sparkSession
-    if input_bytes(rows) > _settings(spark).filesMaxPartitionBytes():
+    if input_bytes(rows) > _bytes(spark, "spark.sql.files.maxPartitionBytes"):
         return rows
     return rows.repartition(spark.sparkContext.defaultParallelism, *keys)
 
 
-def _settings(spark: SparkSession):
-    return spark._jsparkSession.sessionState().conf()
+def _bytes(spark: SparkSession, setting: str) -> int:
+    number, unit = re.match(r"\s*(-?\d+)\s*([kmgtp]?)", spark.conf.get(setting).lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit)

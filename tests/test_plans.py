@@ -11,7 +11,7 @@ from earshot.operators.joins import join_with_nulls
 from earshot.operators.merge import not_among
 from earshot.plans.reporting.marts import with_context
 from earshot.plans.warehouse.facts import FACT, read_fact
-from earshot.sizing import INITIAL_PARTITIONS, SIZE_SHUFFLES, input_bytes, shuffle_partitions
+from earshot.sizing import input_bytes, shuffle_partitions, sizing_shuffles
 from earshot.sources.raw import read_table
 from earshot.sources.warehouse import Warehouse
 from earshot.streaming.events import valid_events, window_metrics
@@ -82,16 +82,16 @@ def test_stored_keys_are_not_shuffled_to_vet_a_small_batch(spark):
     assert re.search(r"BroadcastHashJoin.*LeftSemi", plan_of(not_among(batch, stored, ["id"])))
 
 
-def test_shuffles_grow_with_the_largest_table_read(spark, settings):
+def test_shuffles_grow_with_the_largest_table_of_a_job_and_for_that_job_only(spark):
     def partitions_after_reading(size):
         read_table(spark, {"numbers": spark.range(size // 8)}, "numbers")
         return shuffle_partitions(spark)
 
-    settings({INITIAL_PARTITIONS: "8", SIZE_SHUFFLES: "false"})
     assert partitions_after_reading(2**40) == 8
-    settings({SIZE_SHUFFLES: "true"})
-    sizes = [2**20, 2**40, 2**35, 2**50]
-    assert list(map(partitions_after_reading, sizes)) == [8, 8192, 8192, 200_000]
+    with sizing_shuffles(spark):
+        sizes = [2**20, 2**40, 2**35, 2**50]
+        assert list(map(partitions_after_reading, sizes)) == [8, 8192, 8192, 200_000]
+    assert shuffle_partitions(spark) == 8
 
 
 def test_events_are_not_shuffled_to_find_a_few_orphans(spark, medium, settings):
