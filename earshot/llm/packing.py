@@ -9,6 +9,7 @@ from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
 from collections.abc import Mapping
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,25 @@ SEQUENCE_COSTS = {length: 128 + length + length**2 / 32768 for length in (512, 1
 COPIES_AT_ONCE = 1 << 16
 
 
-def best_fit(sizes: list[int], costs: Mapping[int, float]) -> tuple[list, list, list]:
-    """Pack ``sizes``, given in descending order: each item's bin and offset, and each bin's size.
+class Packing(NamedTuple):
+    """The bin and the offset of each item, and the size of each bin."""
+
+    bins: list[int]
+    offsets: list[int]
+    capacities: list[int]
+
+
+def cheapest_packing(sizes: list[int], costs: Mapping[int, float]) -> Packing:
+    """Best fit with each size in turn as the smallest that may be opened; the least cost wins.
+
+    The size that is cheapest when full is a poor choice if these items cannot fill it.
+    """
+    attempts = (best_fit(sizes, costs, smallest) for smallest in sorted(costs))
+    return min(attempts, key=lambda packing: sum(map(costs.get, packing.capacities)))
+
+
+def best_fit(sizes: list[int], costs: Mapping[int, float], smallest: int = 0) -> Packing:
+    """Pack ``sizes``, given in descending order, opening no bin below ``smallest``.
 
     An item goes into the bin that it leaves the least room in. If it fits none, the size is opened
     that costs least per token, counting the item and what the items to come could add to it.
@@ -49,7 +67,7 @@ def best_fit(sizes: list[int], costs: Mapping[int, float]) -> tuple[list, list,
             if not bins_with_room[room]:
                 del rooms[tightest]
         else:
-            large_enough = capacities[bisect_left(capacities, size) :]
+            large_enough = capacities[bisect_left(capacities, max(size, smallest)) :]
             room = min(large_enough, key=lambda each: cost_per_token(each, size, len(sizes) - done))
             chosen = len(loads)
             loads.append(0)
@@ -61,7 +79,7 @@ def best_fit(sizes: list[int], costs: Mapping[int, float]) -> tuple[list, list,
         bins_with_room[room - size].append(chosen)
 
     shrunk = [min(capacities[bisect_left(capacities, load) :], key=costs.get) for load in loads]
-    return bins, offsets, shrunk
+    return Packing(bins, offsets, shrunk)
 
 
 def pack_sequences(
@@ -105,7 +123,7 @@ def pack_sequences(
         ties = [(name, "ascending") for name in ("doc_id", "copy", "start")]
         group = group.sort_by([("n_tokens", "descending"), *ties])
         sizes = group["n_tokens"].to_numpy()
-        packed = best_fit(sizes[sizes > 0].tolist(), costs)
+        packed = cheapest_packing(sizes[sizes > 0].tolist(), costs)
         bins, offsets, capacities = (np.array(each, np.int64) for each in packed)
         places = {
             "sequence_id": bins * groups + group["group"][0].as_py(),
