@@ -10,7 +10,7 @@ EXPECTED_TRUE_SHARE = 0.2
 
 # The expectations weigh as much as this share of the candidates, plus a few. They settle which
 # class is the true one, and what the votes cannot tell, in the same way at every size of corpus.
-PRIOR_SHARE = 0.05
+PRIOR_SHARE = 0.01
 PRIOR_CANDIDATES = 20
 
 
