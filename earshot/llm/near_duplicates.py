@@ -18,7 +18,7 @@ from earshot.llm.batches import map_texts, slices
 from earshot.llm.components import connected_components
 from earshot.llm.corpus import each_below, spread, stored
 from earshot.llm.probminhash import Bags
-from earshot.operators.joins import lookup
+from earshot.operators.joins import among, lookup
 
 SKETCH = pa.struct({"size": pa.int64(), "buckets": pa.list_(pa.int64())})
 
@@ -96,7 +96,7 @@ def near_duplicate_classes(docs: DataFrame, resemblance: Resemblance = Resemblan
     )
 
     members = _neighbourhoods(originals)
-    involved = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    involved = among(texts, members.select("doc_id")).dropDuplicates(["doc_id"])
     roots = _verified_roots(members, stored(involved, "candidates"), resemblance)
 
     classes = _with_class(originals, roots).select("digest", "class_id")
@@ -167,8 +167,7 @@ def _unmatchable(crowds: DataFrame, texts: DataFrame, resemblance: Resemblance)
                 doc_ids = doc_ids[len(part) :]
 
     return (
-        texts.join(crowds.select("doc_id"), "doc_id", "left_semi")
-        .dropDuplicates(["doc_id"])
+        among(texts, crowds.select("doc_id"))
         .mapInArrow(holders, "shingle long, n long, doc_id long, share double")
         .groupBy("shingle")
         .agg(F.sum("n").alias("n"), F.max("doc_id").alias("doc_id"), F.max("share").alias("share"))
@@ -205,7 +204,7 @@ def _across_tiles(crowds: DataFrame, resemblance: Resemblance) -> DataFrame:
 
 def _links(seated: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
     return (
-        seated.join(texts.dropDuplicates(["doc_id"]), "doc_id")
+        seated.join(texts, "doc_id")
         .select("leader", "tile", "class_id", "text")
         .groupBy("leader", "tile")
         .applyInArrow(lambda tile: resemblance.link(tile), "node long, root long")
