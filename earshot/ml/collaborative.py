@@ -9,17 +9,14 @@ from dataclasses import asdict, dataclass
 from datetime import timedelta
 from typing import Self
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.functions.numeric import clipped, dot, norm, or_else
+from earshot.functions.numeric import clipped, dot, or_else
 from earshot.ml.preparation import SEED, training_blocks
 from earshot.ml.registry import ModelRegistry, SavedModel
-from earshot.ml.scoring import best_by_factors
-from earshot.ml.search import Shard, best_unrated
+from earshot.ml.search import TILE_WEIGHTS, best_unrated
 from earshot.operators.joins import lookup
 from earshot.operators.ordered import numbered
 from earshot.plans.tenancy import tenant_folder
@@ -29,9 +26,6 @@ from earshot.sources.warehouse import Warehouse
 MODEL_NAME = "collaborative/all-tenants"
 MAX_MODEL_AGE = timedelta(days=1)
 
-# Shards double in size from the first to the largest, whose broadcast stays below 100 MB.
-FIRST_SHARD, LARGEST_SHARD = 2_000, 250_000
-
 
 @dataclass(frozen=True)
 class Training:
@@ -85,12 +79,10 @@ class RatingModel:
         appeal = F.col("podcast_bias") + dot("user_factors", "podcast_factors")
         return known.select(*pairs.columns, self._rating(appeal).alias("predicted_rating"))
 
-    def recommend(self, ratings: DataFrame, n: int, first_shard: int = FIRST_SHARD) -> DataFrame:
+    def recommend(self, ratings: DataFrame, n: int, tile_weights: int = TILE_WEIGHTS) -> DataFrame:
         """For each known user in ``ratings``, exactly the ``n`` best podcasts not rated there."""
         users = self.users.join(ratings.select("user_id").distinct(), "user_id", "left_semi")
-        tastes = users.select("user_id", F.col("user_factors").alias("factors"))
-        shards = _shards(self.podcasts, tastes, first_shard)
-        best = best_unrated(tastes, shards, ratings, n, _as_arrays, best_by_factors)
+        best = best_unrated(_tastes(users), _offers(self.podcasts), ratings, n, tile_weights)
         return best.join(self.users, "user_id").select(
             "user_id", "rank", "podcast_id", self._rating(F.col("score")).alias("confidence_score")
         )
@@ -149,40 +141,19 @@ def _factorise(residuals: DataFrame, size: int, training: Training) -> dict[str,
     }
 
 
-def _shards(podcasts: DataFrame, tastes: DataFrame, first: int) -> list[Shard]:
-    """The catalogue in shards, by the score that a podcast could reach with a typical listener.
+def _tastes(users: DataFrame) -> DataFrame:
+    """The search wants no negative weights, so each factor is split into liking and disliking."""
+    sides = (F.transform("user_factors", lambda x: F.greatest(s * x, F.lit(0.0))) for s in (1, -1))
+    return _as_vector(users, "user_id", F.concat(F.array(F.lit(1.0)), *sides))
 
-    No podcast scores above its bias plus the lengths of the two factor vectors multiplied. That
-    gives each shard a ceiling for each listener, which also holds for all later shards.
-    """
-    size = podcasts.count()
-    if size <= first:
-        return [Shard(podcasts)] if size else []
-    ends = [first]
-    while ends[-1] < size:
-        ends.append(ends[-1] + min(ends[-1] + first, LARGEST_SHARD))
-
-    typical = tastes.agg(or_else(F.avg(norm("factors")), 0.0)).first()[0]
-    measured = podcasts.withColumn("length", norm("podcast_factors")).withColumn(
-        "promise", F.col("podcast_bias") + typical * F.col("length")
-    )
-    number = F.array_size(F.filter(F.lit(ends), lambda end: end < F.col("position")))
-    in_order = numbered(measured, [F.desc("promise"), "podcast_id"], "position")
-    catalogue = materialize(in_order.withColumn("shard", number), "catalogue")
-    maxima = sorted(catalogue.groupBy("shard").agg(F.max("promise"), F.max("length")).collect())
-
-    above_typical = F.greatest(norm("factors") - typical, F.lit(0.0))
-    return [
-        Shard(
-            catalogue.where(F.col("shard") == number),
-            promise + above_typical * max(length for _, _, length in maxima[number:]),
-        )
-        for number, promise, _ in maxima
-    ]
 
+def _offers(podcasts: DataFrame) -> DataFrame:
+    """Vectors whose product with a taste is the podcast's bias plus the product of the factors."""
+    opposite = F.transform("podcast_factors", lambda x: -x)
+    weights = F.concat(F.array("podcast_bias"), "podcast_factors", opposite)
+    return _as_vector(podcasts, "podcast_id", weights)
 
-def _as_arrays(podcasts: pa.Table) -> dict:
-    return {
-        "bias": podcasts["podcast_bias"].to_numpy(),
-        "factors": np.stack(podcasts["podcast_factors"].to_numpy()),
-    }
+
+def _as_vector(rows: DataFrame, key: str, weights: Column) -> DataFrame:
+    dense = rows.select(key, weights.alias("weights"))
+    return dense.withColumn("terms", F.sequence(F.lit(1), F.array_size("weights")))

@@ -1,177 +1,40 @@
-"""Recommending podcasts whose text resembles that of podcasts a listener liked.
+"""Recommending podcasts whose text resembles that of podcasts a listener liked."""
 
-Comparing every listener with every podcast does not scale, and common terms tie nearly all of
-them together. So candidates come from the podcasts that weigh each of a listener's terms most,
-and only the best of those get their exact cosine. How deep to look is first tried out on a panel
-of listeners against an exhaustive search. While their lists fall short the search goes deeper, at
-the limit through every podcast of every term, which is exact. Then everyone is searched once.
-"""
-
-import logging
-from dataclasses import dataclass
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.numeric import clipped, norm, or_else, quotient
+from earshot.functions.numeric import clipped
 from earshot.ml.ratings import LIKED_ABOVE
-from earshot.ml.scoring import best_by_terms
-from earshot.ml.search import Shard, best_unrated
+from earshot.ml.search import TILE_WEIGHTS, best_unrated
 from earshot.ml.term_weights import PODCAST_TERMS, Corpus
 from earshot.operators.joins import lookup
-from earshot.operators.ordered import running_totals
-from earshot.operators.ranking import top_per_key
 from earshot.session import materialize
 
-logger = logging.getLogger(__name__)
-
-DEEPENING = 4
-
-
-@dataclass(frozen=True)
-class Search:
-    """How hard to look.
-
-    ``depth`` podcasts lead each term at first. The lists of ``panel_size`` listeners must reach
-    ``min_quality`` of their best possible total score; asking for 1 makes every list exact. A
-    shard holds about ``shard_weights`` term weights, which keeps its broadcast near 100 MB.
-    """
-
-    depth: int = 125
-    panel_size: int = 100
-    min_quality: float = 0.97
-    shard_weights: int = 4_000_000
-
 
 def recommend_by_content(
-    corpus: Corpus, ratings: DataFrame, n: int, search: Search = Search()
+    corpus: Corpus, ratings: DataFrame, n: int, tile_weights: int = TILE_WEIGHTS
 ) -> DataFrame:
-    """Up to ``n`` unrated podcasts for each user who liked one, scored by cosine."""
+    """For each user who liked a podcast, the ``n`` unrated ones of highest cosine."""
     vocabulary = materialize(corpus.vocabulary(PODCAST_TERMS), "vocabulary")
-    size, widest, weights = vocabulary.agg(
-        F.count("*"), or_else(F.max("document_count"), 0), or_else(F.sum("document_count"), 0)
-    ).first()
-    vectors = materialize(_packed(corpus.weights(vocabulary), "podcast_id"), "vectors")
-    profiles = materialize(_profiles(ratings, vectors), "profiles")
-
-    def best_at(depth: int, users: DataFrame, their_ratings: DataFrame) -> DataFrame:
-        if weights <= search.shard_weights:
-            shards = [Shard(vectors)] if weights else []
-        else:
-            shards = _shards(vectors, depth, search.shard_weights)
-        as_arrays = partial(_as_arrays, vocabulary_size=size, depth=depth)
-        return best_unrated(users, shards, their_ratings, n, as_arrays, best_by_terms)
-
-    def sufficient_depth() -> int:
-        if search.min_quality >= 1 or widest <= DEEPENING * search.depth:
-            return widest
-        panel = _panel(profiles, ratings, search.panel_size)
-        depth, possible = search.depth, _total_score(_exhaustive(*panel, vectors, n))
-        while depth < widest:
-            reached = _total_score(best_at(depth, *panel))
-            logger.info("at depth %d the panel scores %.2f of %.2f", depth, reached, possible)
-            if reached >= search.min_quality * possible:
-                break
-            depth *= DEEPENING
-        return depth
-
-    best = best_at(sufficient_depth(), profiles, ratings)
+    vectors = materialize(_unit_vectors(corpus.weights(vocabulary), "podcast_id"), "vectors")
+    best = best_unrated(_profiles(ratings, vectors), vectors, ratings, n, tile_weights)
     score = clipped(F.col("score"), 0.0, 1.0)
     return best.select("user_id", "rank", "podcast_id", score.alias("confidence_score"))
 
 
-def _packed(weights: DataFrame, key: str) -> DataFrame:
-    """One sparse vector for each key. None is longer than the vocabulary."""
-    entries = F.sort_array(F.collect_list(F.struct("term_index", "weight")))
-    return (
-        weights.groupBy(key)
-        .agg(entries.alias("entries"))
-        .select(key, F.col("entries.term_index"), F.col("entries.weight"))
-        .toDF(key, "terms", "weights")
+def _unit_vectors(weights: DataFrame, key: str) -> DataFrame:
+    """One sparse vector of length 1 for each key. None has more entries than the vocabulary."""
+    packed = weights.groupBy(key).agg(
+        F.sort_array(F.collect_list(F.struct("term_index", "weight"))).alias("entries"),
+        F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"),
     )
-
-
-def _unpacked(vectors: DataFrame, key: str) -> DataFrame:
-    entries = vectors.select(key, F.inline(F.arrays_zip("terms", "weights")))
-    return entries.toDF(key, "term_index", "weight")
+    scaled = F.transform("entries.weight", lambda weight: weight / F.col("length"))
+    return packed.select(key, F.col("entries.term_index").alias("terms"), scaled.alias("weights"))
 
 
 def _profiles(ratings: DataFrame, vectors: DataFrame) -> DataFrame:
-    """The sum of the vectors that each user likes, which points the same way as their mean."""
+    """The direction of the mean of the vectors that each user likes."""
     liked = lookup(ratings.where(F.col("rating") > LIKED_ABOVE), vectors, ["podcast_id"], "inner")
-    summed = _unpacked(liked, "user_id").groupBy("user_id", "term_index").sum("weight")
-    return _packed(summed.toDF("user_id", "term_index", "weight"), "user_id")
-
-
-def _shards(vectors: DataFrame, depth: int, shard_weights: int) -> list[Shard]:
-    """The catalogue in shards, podcasts that lead a term first.
-
-    Everyone sees the leaders. The other shards only fill up lists that are still short.
-    """
-    by_weight = [F.desc("weight"), "podcast_id"]
-    leaders = (
-        top_per_key(_unpacked(vectors, "podcast_id"), ["term_index"], by_weight, depth)
-        .select("podcast_id", F.lit(True).alias("leads"))
-        .distinct()
-    )
-    placed = running_totals(
-        vectors.join(leaders, "podcast_id", "left"),
-        [],
-        [F.desc("leads"), "podcast_id"],
-        F.array_size("terms"),
-    )
-    shard = quotient(F.col("running_total"), shard_weights)
-    catalogue = materialize(placed.withColumn("shard", shard), "catalogue")
-    contents = sorted(catalogue.groupBy("shard").agg(F.count("leads") > 0).collect())
-    return [
-        Shard(catalogue.where(F.col("shard") == number), np.inf if has_leaders else -np.inf)
-        for number, has_leaders in contents
-    ]
-
-
-def _as_arrays(podcasts: pa.Table, vocabulary_size: int, depth: int) -> dict:
-    """A shard's vectors end to end, and for each term the podcasts that weigh it most."""
-    lengths = pc.list_value_length(podcasts["terms"]).to_numpy()
-    terms, weights = (pc.list_flatten(podcasts[c]).to_numpy() for c in ("terms", "weights"))
-    by_term = np.lexsort((-weights, terms))
-    place_in_term = np.arange(len(terms)) - np.searchsorted(terms[by_term], terms[by_term])
-    leading = by_term[place_in_term < depth]
-    return {
-        "size": len(podcasts),
-        "podcast_starts": np.concatenate([[0], np.cumsum(lengths)]),
-        "terms": terms,
-        "weights": weights,
-        "term_starts": np.searchsorted(terms[leading], np.arange(vocabulary_size + 1)),
-        "leaders": np.repeat(np.arange(len(podcasts)), lengths)[leading],
-        "leader_weights": weights[leading],
-    }
-
-
-def _panel(profiles: DataFrame, ratings: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
-    """The profiles and the ratings of ``size`` arbitrary users."""
-    drawn = profiles.select("user_id").orderBy(F.xxhash64("user_id")).take(size)
-    on_panel = F.col("user_id").isin([row.user_id for row in drawn])
-    return materialize(profiles.where(on_panel), "panel"), ratings.where(on_panel)
-
-
-def _exhaustive(panel: DataFrame, ratings: DataFrame, vectors: DataFrame, n: int) -> DataFrame:
-    """The truly best ``n`` podcasts of each user on the panel."""
-    entries = F.inline(F.arrays_zip("terms", "weights")).alias("term_index", "liking")
-    tastes = panel.withColumn("length", norm("weights")).select("user_id", "length", entries)
-    # The panel's terms number at most its size times the vocabulary's.
-    cosines = (
-        _unpacked(vectors, "podcast_id")
-        .join(F.broadcast(tastes), "term_index")
-        .groupBy("user_id", "podcast_id")
-        .agg(F.sum(F.col("weight") * F.col("liking") / F.col("length")).alias("score"))
-        .join(ratings, ["user_id", "podcast_id"], "left_anti")
-    )
-    return top_per_key(cosines, ["user_id"], [F.desc("score"), "podcast_id"], n)
-
-
-def _total_score(lists: DataFrame) -> float:
-    return lists.agg(or_else(F.sum("score"), 0.0)).first()[0]
+    entries = liked.select("user_id", F.inline(F.arrays_zip("terms", "weights")))
+    summed = entries.groupBy("user_id", "terms").sum("weights")
+    return _unit_vectors(summed.toDF("user_id", "term_index", "weight"), "user_id")

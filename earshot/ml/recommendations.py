@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.numeric import first_match, or_else
 from earshot.ml.collaborative import RatingModel, current_model
-from earshot.ml.content import Search, recommend_by_content
+from earshot.ml.content import recommend_by_content
 from earshot.ml.ratings import listener_ratings, read_listens, split_ratings
 from earshot.ml.term_weights import read_podcast_corpus
 from earshot.operators.joins import lookup
@@ -31,9 +31,9 @@ QUALITY_GOAL = 0.5
 
 # What a listener is told about each kind of recommendation.
 REASONS = {
-    "collaborative": "Users with similar preferences also liked this",
-    "content_based": "Based on content you previously enjoyed",
-    "fallback": "Popular podcast",
+    "collaborative": "Going by what you and others hear to the end, you will probably finish this",
+    "content_based": "Its topics overlap with shows that you got more than halfway through",
+    "fallback": "One of the three shows with the largest audience at your publisher",
 }
 
 # The confidence in a tenant's most popular podcasts, in order.
@@ -79,15 +79,10 @@ def content_recommendations(
     warehouse_dir: str | None = None,
     *,
     size: int = LIST_SIZE,
-    min_quality: float = Search.min_quality,
 ) -> DataFrame:
-    """Recommend unheard podcasts whose text resembles that of podcasts the listener liked.
-
-    In a large catalogue the search stops once the lists reach ``min_quality`` of the best possible
-    scores. At 1 it is exact for every listener, and its cost grows with the catalogue.
-    """
+    """Recommend unheard podcasts whose text resembles that of podcasts the listener liked."""
     corpus, ratings = read_podcast_corpus(spark, source), _stored_ratings(spark, source)
-    lists = recommend_by_content(corpus, ratings, size, Search(min_quality=min_quality))
+    lists = recommend_by_content(corpus, ratings, size)
     return Warehouse(spark, warehouse_dir).publish(CONTENT_LISTS, lists)
 
 

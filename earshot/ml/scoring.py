@@ -1,52 +1,56 @@
-"""Array arithmetic that ranks one shard of podcasts for one listener, inside a Spark task.
-
-A podcast is known here by its slot: its position in the shard, in order of id.
-"""
+"""Scoring a block of listeners against a cell of items, as matrix products inside a Spark task."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Scores that agree to this many decimals are ties, whichever way they were summed.
 SCORE_DECIMALS = 12
 
-# How many candidates per wanted podcast get their exact score.
-SHORTLIST_FACTOR = 10
+ROWS_PER_PRODUCT = 512
+
+
+def best_items(listeners: pa.Table, items: pa.Table, n: int | None) -> pa.Table:
+    """Each listener's ``n`` best items, or all, that reach their ``floor``.
 
+    Those ``excluded`` for a listener are passed over. Ties go to the smaller ``item``.
+    """
+    items = items.sort_by("item")
+    terms = np.unique(pc.list_flatten(items["terms"]).to_numpy())
+    found = []
+    for block in _parts(listeners):
+        tastes = _dense(block, terms)
+        scores = np.hstack([tastes @ _dense(part, terms).T for part in _parts(items)])
+        scores = scores.round(SCORE_DECIMALS)
 
-def highest(scores: np.ndarray, n: int) -> np.ndarray:
-    """The positions of the ``n`` highest finite scores; earlier positions win ties."""
-    cut = np.partition(scores, -n)[-n] if n < len(scores) else -np.inf
-    contenders = np.flatnonzero(scores >= cut if np.isfinite(cut) else scores > cut)
-    return contenders[np.argsort(-scores[contenders], kind="stable")[:n]]
+        excluded = pc.index_in(pc.list_flatten(block["excluded"]), items["item"])
+        rows = pc.list_parent_indices(block["excluded"]).filter(excluded.is_valid())
+        scores[rows.to_numpy(), excluded.drop_null().to_numpy()] = -np.inf
+        scores[scores < block["floor"].to_numpy()[:, None]] = -np.inf
 
+        rows, columns = _highest(scores, n or len(items))
+        pairs = {"user_id": block["user_id"].take(rows), "item": items["item"].take(columns)}
+        found.append(pa.table(pairs | {"score": scores[rows, columns]}))
+    return pa.concat_tables(found)
 
-def best_by_factors(shard: dict, user, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Slots and scores by podcast bias plus the product of user and podcast factors."""
-    scores = (shard["bias"] + shard["factors"] @ user.factors).round(SCORE_DECIMALS)
-    scores[user.rated_slots] = -np.inf
-    slots = highest(scores, n)
-    return slots, scores[slots]
 
+def _parts(rows: pa.Table) -> list[pa.Table]:
+    return [rows.slice(at, ROWS_PER_PRODUCT) for at in range(0, len(rows) or 1, ROWS_PER_PRODUCT)]
 
-def best_by_terms(shard: dict, user, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Slots and exact cosines. Each term's leading podcasts make the shortlist."""
-    weights = user.weights / np.linalg.norm(user.weights)
-    entries, owner = _entries(shard["term_starts"], user.terms)
-    products = shard["leader_weights"][entries] * weights[owner]
-    estimates = np.bincount(shard["leaders"][entries], products, shard["size"]).astype(float)
-    estimates[user.rated_slots] = -np.inf
-    shortlist = np.sort(highest(estimates, SHORTLIST_FACTOR * n))
 
-    profile = np.zeros(len(shard["term_starts"]))
-    profile[user.terms] = weights
-    entries, owner = _entries(shard["podcast_starts"], shortlist)
-    products = shard["weights"][entries] * profile[shard["terms"][entries]]
-    cosines = np.bincount(owner, products, len(shortlist)).round(SCORE_DECIMALS)
-    chosen = highest(cosines, n)
-    return shortlist[chosen], cosines[chosen]
+def _dense(vectors: pa.Table, terms: np.ndarray) -> np.ndarray:
+    """Sparse vectors as a matrix with one column for each of ``terms``."""
+    own, weights = (pc.list_flatten(vectors[name]).to_numpy() for name in ("terms", "weights"))
+    rows, known = pc.list_parent_indices(vectors["terms"]).to_numpy(), np.isin(own, terms)
+    matrix = np.zeros((len(vectors), len(terms)))
+    matrix[rows[known], np.searchsorted(terms, own[known])] = weights[known]
+    return matrix
 
 
-def _entries(starts: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All positions in these rows of a ragged array, and which of the rows each belongs to."""
-    lengths = starts[rows + 1] - starts[rows]
-    owner = np.repeat(np.arange(len(rows)), lengths)
-    return np.arange(len(owner)) + (starts[rows + 1] - np.cumsum(lengths))[owner], owner
+def _highest(scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of the ``n`` highest finite scores of each row; earlier columns win ties."""
+    cut = np.partition(scores, -n)[:, [-n]] if n < scores.shape[1] else -np.inf
+    rows, columns = np.nonzero((scores >= cut) & np.isfinite(scores))
+    columns = columns[np.lexsort((-scores[rows, columns], rows))]
+    leading = np.arange(len(rows)) - np.searchsorted(rows, rows) < n
+    return rows[leading], columns[leading]

@@ -1,114 +1,140 @@
-"""Finding each listener's best unrated podcasts without pairing everyone with everything.
+"""Finding exactly each listener's best unrated podcasts, without pairing everyone with everything.
 
-The catalogue is cut into shards of bounded size, the most promising podcasts first. One shard at
-a time is broadcast and ranked inside the tasks that hold the listeners, and a listener drops out
-as soon as the remaining shards have nothing to add. For most, that is after the first.
+The catalogue is cut into cells of similar podcasts. The greatest weight of each term in a cell
+bounds what any of its podcasts can score. A listener first searches the cell with the highest
+bound, and then only those whose bound reaches the last score on their list, which loses nothing.
+Podcasts and listeners meet by shuffle, in tiles of bounded size; nothing is broadcast or collected.
 """
 
-import logging
-from collections.abc import Callable, Iterator
-from functools import partial
-from typing import NamedTuple
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.numeric import or_else
+from earshot.functions.numeric import or_else, quotient
 from earshot.ml import scoring
-from earshot.operators.ranking import top_per_key
-from earshot.operators.reshape import stacked
-from earshot.session import local_rows, materialize
+from earshot.operators.joins import join_with_nulls, lookup
+from earshot.operators.ordered import running_totals
+from earshot.operators.ranking import first_per_key, top_per_key
+from earshot.session import materialize
 
 # The scoring code travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(scoring)
 
-logger = logging.getLogger(__name__)
+# How many weights a cell of podcasts or a block of listeners holds. A row counts as a few more
+# than it has, which bounds the number of rows too.
+TILE_WEIGHTS = 1 << 18
+ROW_OVERHEAD = 32
 
-MATCH_SCHEMA = "user_id string, podcast_id string, score double, rank int"
 SCORE_NOISE = 1e-9
-
-Ranker = Callable[[dict, tuple, int], tuple[np.ndarray, np.ndarray]]
-
-
-class Shard(NamedTuple):
-    """A user whose list is full, and scores above ``ceiling``, skips this shard and all later."""
-
-    podcasts: DataFrame
-    ceiling: Column | float = float("inf")
+NO_FLOOR = float("-inf")
 
 
 def best_unrated(
     users: DataFrame,
-    shards: list[Shard],
+    podcasts: DataFrame,
     ratings: DataFrame,
     n: int,
-    as_arrays: Callable[[pa.Table], dict],
-    ranker: Ranker,
+    tile_weights: int = TILE_WEIGHTS,
 ) -> DataFrame:
     """Up to ``n`` podcasts for each user that are not in ``ratings``, with ``score`` and ``rank``.
 
-    ``as_arrays`` lays a shard out for the ``ranker``, which gets it with one row of ``users``.
+    Users and podcasts are sparse vectors (``terms``, ``weights``), and a score is their product.
+    A user's weights must not be negative, and a podcast's only for terms that all podcasts have.
+    Ties go to the smaller podcast_id. ``tile_weights`` does not change the result.
     """
-    if not shards:
-        return local_rows(users.sparkSession, [], MATCH_SCHEMA)
-    search = partial(_rank_shard, ratings=ratings, n=n, as_arrays=as_arrays, ranker=ranker)
-    finished, best = [], materialize(search(users, shards[0].podcasts), "matches")
-    for number, shard in enumerate(shards[1:], 2):
-        weakest = best.where(F.col("rank") == n).select("user_id", F.col("score").alias("weakest"))
-        can_improve = or_else(F.col("weakest") - SCORE_NOISE <= shard.ceiling, True)
-        users = users.join(weakest, "user_id", "left").where(can_improve).drop("weakest")
-        users = materialize(users, "searching")
-        searching = users.count()
-        logger.info("%d listeners go on to shard %d of %d", searching, number, len(shards))
-        if not searching:
-            break
-        finished.append(best.join(users, "user_id", "left_anti"))
-        both = stacked([best.join(users, "user_id", "left_semi"), search(users, shard.podcasts)])
-        best = top_per_key(both, ["user_id"], [F.desc("score"), "podcast_id"], n)
-        best = materialize(best, "matches")
-    return stacked([*finished, best])
-
-
-def _rank_shard(
-    users: DataFrame,
-    shard: DataFrame,
-    ratings: DataFrame,
-    n: int,
-    as_arrays: Callable[[pa.Table], dict],
-    ranker: Ranker,
-) -> DataFrame:
-    spark = users.sparkSession
-    podcasts = shard.toArrow().sort_by("podcast_id").combine_chunks()
-    ids = podcasts["podcast_id"]
-    shared = spark.sparkContext.broadcast((ids.to_numpy(), as_arrays(podcasts)))
-
-    # Even a listener who rated everything has no more slots than the shard has podcasts.
-    slots = spark.createDataFrame(pa.table({"podcast_id": ids, "slot": np.arange(len(ids))}))
+    users = materialize(users.select("user_id", "terms", "weights"), "tastes")
+    cells = materialize(_in_cells(podcasts, tile_weights), "cells")
+    placed = cells.select(F.col("item").alias("podcast_id"), "cell")
+    # Even a listener who rated everything has no more entries in a cell than it has podcasts.
     rated = (
-        ratings.join(F.broadcast(slots), "podcast_id")
-        .groupBy("user_id")
-        .agg(F.collect_list("slot").alias("rated_slots"))
+        lookup(ratings.select("user_id", "podcast_id"), placed, ["podcast_id"], "inner")
+        .groupBy("user_id", "cell")
+        .agg(F.collect_list("podcast_id").alias("excluded"))
     )
 
-    def rank(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        podcast_ids, arrays = shared.value
-        for batch in filter(len, batches):
-            chosen, scores = zip(*(ranker(arrays, user, n) for user in batch.itertuples()))
-            yield pd.DataFrame(
-                {
-                    "user_id": batch["user_id"].to_numpy().repeat(list(map(len, chosen))),
-                    "podcast_id": podcast_ids[np.concatenate(chosen)],
-                    "score": np.concatenate(scores),
-                    "rank": np.concatenate([np.arange(len(slots)) for slots in chosen]) + 1,
-                }
-            )
+    def search(visitors: DataFrame) -> DataFrame:
+        return _scored(visitors.join(rated, ["user_id", "cell"], "left"), cells, n, tile_weights)
+
+    if cells.select("cell").distinct().count() <= 1:
+        matches = search(users.withColumns({"cell": F.lit(0), "floor": F.lit(NO_FLOOR)}))
+    else:
+        bounds = materialize(_bounds(cells), "bounds")
+        everyone = users.withColumn("floor", F.lit(NO_FLOOR))
+        likeliest = _cells_in_reach(everyone, bounds, 1, tile_weights)
+        likeliest = first_per_key(likeliest, ["user_id"], [F.desc("score"), "cell"])
+        likeliest = materialize(likeliest.drop("score"), "first-cells")
+        first = materialize(search(everyone.join(likeliest, "user_id")), "matches")
+
+        last_score = F.when(F.count("*") == n, F.min("score") - SCORE_NOISE)
+        floors = first.groupBy("user_id").agg(last_score.alias("floor"))
+        choosy = users.join(floors, "user_id", "left").fillna(NO_FLOOR, "floor")
+        others = _cells_in_reach(choosy, bounds, None, tile_weights).drop("score")
+        others = others.join(likeliest, ["user_id", "cell"], "left_anti")
+        matches = first.unionByName(search(choosy.join(others, "user_id")))
+    matches = matches.withColumnRenamed("item", "podcast_id")
+    return top_per_key(matches, ["user_id"], [F.desc("score"), "podcast_id"], n)
+
+
+def _load() -> Column:
+    return F.array_size("terms") + ROW_OVERHEAD
+
+
+def _in_cells(podcasts: DataFrame, tile_weights: int) -> DataFrame:
+    """Podcasts with the same heaviest term lie together, which keeps the bounds of cells tight."""
+    heaviest = F.array_max(F.arrays_zip("weights", "terms"))
+    keyed = podcasts.withColumns({"topic": heaviest["terms"], "emphasis": heaviest["weights"]})
+    placed = running_totals(keyed, [], ["topic", "emphasis", "podcast_id"], _load())
+    cell = quotient(F.col("running_total") - _load(), tile_weights)
+    return placed.select(cell.alias("cell"), F.col("podcast_id").alias("item"), "terms", "weights")
+
+
+def _bounds(cells: DataFrame) -> DataFrame:
+    """For each cell, the vector of its greatest weights, which outscores all its podcasts."""
+    greatest = (
+        cells.select("cell", F.inline(F.arrays_zip("terms", "weights")))
+        .groupBy("cell", "terms")
+        .agg(F.max("weights").alias("weights"))
+    )
+    return (
+        greatest.groupBy(F.col("cell").cast("string").alias("item"))
+        .agg(F.collect_list(F.struct("terms", "weights")).alias("entries"))
+        .select("item", "entries.terms", "entries.weights")
+    )
+
+
+def _cells_in_reach(
+    users: DataFrame, bounds: DataFrame, n: int | None, tile_weights: int
+) -> DataFrame:
+    """The cells whose bound, their ``score``, reaches a user's floor. Bounds are read in pages."""
+    pages = bounds.agg(F.ceil(F.sum(_load()) / tile_weights)).first()[0]
+    paged = bounds.withColumn("cell", F.col("item").cast("long") % pages)
+    readers = users.withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(pages - 1))))
+    found = _scored(readers.withColumn("excluded", F.lit(None)), paged, n, tile_weights)
+    return found.select("user_id", F.col("item").cast("long").alias("cell"), "score")
 
+
+def _scored(visitors: DataFrame, items: DataFrame, n: int | None, tile_weights: int) -> DataFrame:
+    """Score visitors against the items of their ``cell``.
+
+    A cell that many visit is copied for each block of them, so no task gets more than one tile.
+    """
+    visitors = visitors.withColumn("cell", F.col("cell").cast("long"))
+    blocks = visitors.groupBy("cell").agg(F.ceil(F.sum(_load()) / tile_weights).alias("blocks"))
+    blocks = materialize(blocks, "blocks")
+    listeners = join_with_nulls(visitors, blocks, ["cell"], "inner").withColumns(
+        {
+            "block": F.pmod(F.xxhash64("user_id"), "blocks"),
+            "excluded": or_else("excluded", F.array()).cast("array<string>"),
+        }
+    )
+    copies = items.join(blocks, "cell").select(
+        *items.columns, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    )
     return (
-        users.join(rated, "user_id", "left")
-        .withColumn("rated_slots", F.coalesce("rated_slots", F.array()))
-        .mapInPandas(rank, MATCH_SCHEMA)
+        listeners.groupBy("cell", "block")
+        .cogroup(copies.groupBy("cell", "block"))
+        .applyInArrow(
+            lambda block, cell: scoring.best_items(block, cell, n),
+            "user_id string, item string, score double",
+        )
     )

@@ -100,4 +100,5 @@ def hot_shares(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     commonest = sample.rollup("key").count().orderBy(F.desc("count"), "key")
     counts = dict(commonest.limit(1 + int(1 / HOT_SHARE)).collect())
     total = counts.pop(None, 0)
-    return {key: n / total for key, n in counts.items() if n >= max(HOT_SHARE * total, MIN_SIGHTINGS)}
+    enough = max(HOT_SHARE * total, MIN_SIGHTINGS)
+    return {key: count / total for key, count in counts.items() if count >= enough}

@@ -1,4 +1,3 @@
-import logging
 import math
 from datetime import timedelta
 
@@ -9,10 +8,11 @@ from pyspark.sql import functions as F
 
 from earshot import jobs
 from earshot.functions.keys import in_holdout
-from earshot.ml import collaborative
+from earshot.ml import collaborative, search
 from earshot.ml.collaborative import RatingModel, Training
-from earshot.ml.content import Search, recommend_by_content
+from earshot.ml.content import recommend_by_content
 from earshot.ml.registry import ModelRegistry
+from earshot.ml.search import TILE_WEIGHTS
 from earshot.ml.term_weights import read_podcast_corpus
 from earshot.session import local_rows, materialize
 from earshot.sources.raw import read_table
@@ -38,7 +38,7 @@ def lists_of(frame, score="confidence_score"):
     return lists
 
 
-def assert_best_ten(lists, scores: pd.DataFrame, quality=1.0):
+def assert_best_ten(lists, scores: pd.DataFrame):
     """``scores`` has a row for each user, with no value where a podcast is ruled out."""
     scores = scores.dropna(how="all")
     assert set(lists) == set(scores.index)
@@ -48,8 +48,7 @@ def assert_best_ten(lists, scores: pd.DataFrame, quality=1.0):
         assert len(set(podcasts)) == len(podcasts) == min(10, row.count())
         assert stated == pytest.approx(list(row[podcasts])) and stated == sorted(stated)[::-1]
         reached, possible = reached + sum(stated), possible + row.nlargest(10).sum()
-    assert reached >= quality * possible - 1e-6
-    return reached / possible
+    assert reached >= possible - 1e-6
 
 
 def cosines(source, ratings: pd.DataFrame):
@@ -93,25 +92,56 @@ def test_the_model_learns_shared_taste(two_camps):
     assert np.mean(same_camp) > 0.95
 
 
-def test_searching_in_shards_finds_exactly_the_best(two_camps):
-    ratings, model = two_camps
+def predictions(model, ratings):
     users, podcasts = model.users.toPandas(), model.podcasts.toPandas()
     scores = np.stack(users.user_factors) @ np.stack(podcasts.podcast_factors).T + model.mean
     scores += np.add.outer(users.user_bias.to_numpy(), podcasts.podcast_bias.to_numpy())
     scores = pd.DataFrame(scores.clip(0, 1), users.user_id, podcasts.podcast_id)
     rated = ratings.toPandas().pivot(index="user_id", columns="podcast_id", values="rating")
-    lists = lists_of(model.recommend(ratings, 10, first_shard=8))
-    assert_best_ten(lists, scores.where(rated.isna()))
+    return scores.where(rated.reindex_like(scores).isna())
+
+
+def made_up_model(spark, users: int, podcasts: int, length: float):
+    """Random biases, factors of the given length, and five ratings for each user."""
+    draw = np.random.default_rng(6)
+
+    def side(name: str, size: int):
+        factors = draw.normal(size=(size, 16))
+        factors *= length / np.linalg.norm(factors, axis=1, keepdims=True)
+        rows = [(f"{name}{n}", draw.normal(0, 0.05), list(each)) for n, each in enumerate(factors)]
+        schema = f"{name}_id string, {name}_bias double, {name}_factors array<double>"
+        return local_rows(spark, rows, schema)
+
+    rated = ((user, draw.choice(podcasts, 5, replace=False)) for user in range(users))
+    ratings = [(f"user{user}", f"podcast{n}", 0.5) for user, heard in rated for n in heard]
+    model = RatingModel(0.3, side("user", users), side("podcast", podcasts))
+    return local_rows(spark, ratings, RATINGS), model
+
+
+def test_searching_in_small_cells_finds_exactly_the_best(two_camps):
+    ratings, model = two_camps
+    lists = lists_of(model.recommend(ratings, 10, tile_weights=250))
+    assert_best_ten(lists, predictions(model, ratings))
     assert "u0" not in lists and len(lists["u1"]) <= 3
 
 
-def test_most_listeners_need_only_the_first_shards(spark, medium, caplog):
-    ratings = materialize(jobs.listener_ratings(spark, medium), "ratings")
-    model = RatingModel.train(ratings)
-    with caplog.at_level(logging.INFO, "earshot.ml.search"):
-        in_shards = model.recommend(ratings, 10, first_shard=100)
-    assert caplog.records[0].args[0] < model.users.count() / 10
-    assert_same_rows(records(in_shards), records(model.recommend(ratings, 10)))
+def test_the_default_search_is_exact_for_a_large_catalogue_and_strong_tastes(spark):
+    ratings, model = made_up_model(spark, users=300, podcasts=12_000, length=0.6)
+    assert_best_ten(lists_of(model.recommend(ratings, 10)), predictions(model, ratings))
+
+
+def test_listeners_skip_the_cells_that_cannot_improve_their_list(spark, monkeypatch):
+    ratings, model = made_up_model(spark, users=100, podcasts=2000, length=0.06)
+    in_reach, visits = search._cells_in_reach, []
+
+    def counted(*arguments):
+        visits.append(in_reach(*arguments))
+        return visits[-1]
+
+    monkeypatch.setattr(search, "_cells_in_reach", counted)
+    in_forty_cells = model.recommend(ratings, 10, tile_weights=3250)
+    assert_best_ten(lists_of(in_forty_cells), predictions(model, ratings))
+    assert visits[-1].count() <= 3 * 100
 
 
 def test_collaborative_lists_hold_unrated_podcasts_above_average(collaborative_lists, rough):
@@ -215,24 +245,14 @@ def test_content_lists_are_exact_for_a_small_catalogue(content_lists, rough):
     assert_best_ten(content_lists, cosines(rough, table("listener_ratings", rough)))
 
 
-def test_a_shallow_search_deepens_until_it_is_good_enough(spark, medium, caplog):
-    ratings = materialize(jobs.listener_ratings(spark, medium), "ratings")
-    with caplog.at_level(logging.INFO, "earshot.ml.content"):
-        found = recommend_by_content(
-            read_podcast_corpus(spark, medium), ratings, 10, Search(depth=1)
-        )
-    assert sum(record.name == "earshot.ml.content" for record in caplog.records) > 1
-    assert_best_ten(lists_of(found), cosines(medium, ratings.toPandas()), quality=0.95)
-
-
-def test_full_quality_is_exact_across_shards_whatever_the_depth(spark, rough):
+def test_content_lists_are_just_as_exact_in_many_cells(spark, rough, content_lists):
     ratings = materialize(jobs.listener_ratings(spark, rough), "ratings")
-    search = Search(depth=1, min_quality=1, shard_weights=2000)
-    found = recommend_by_content(read_podcast_corpus(spark, rough), ratings, 10, search)
-    assert_best_ten(lists_of(found), cosines(rough, ratings.toPandas()))
+    lists = lists_of(recommend_by_content(read_podcast_corpus(spark, rough), ratings, 10, 1000))
+    assert lists == {user: best_first(dict(pairs)) for user, pairs in content_lists.items()}
 
 
-def test_short_lists_are_filled_from_podcasts_that_lead_no_term(spark):
+@pytest.mark.parametrize("tile_weights", [TILE_WEIGHTS, 150])
+def test_lists_are_short_only_if_the_podcasts_run_out(spark, tile_weights):
     texts = {f"f{n:02}": "talk " + "news " * n for n in range(30)}
     feeds = [{"feed_url": url, "title": text} for url, text in texts.items()]
     polls = raw_rows(spark, "rss_feeds", feeds, ingestion_timestamp=at("2025-03-01"))
@@ -242,8 +262,8 @@ def test_short_lists_are_filled_from_podcasts_that_lead_no_term(spark):
     ratings = local_rows(
         spark, [*rows, ("new", md5("f00"), 1.0), ("bored", md5("f00"), 0.5)], RATINGS
     )
-    search = Search(depth=1, min_quality=0, shard_weights=70)
-    lists = lists_of(recommend_by_content(read_podcast_corpus(spark, source), ratings, 10, search))
+    corpus = read_podcast_corpus(spark, source)
+    lists = lists_of(recommend_by_content(corpus, ratings, 10, tile_weights))
     assert {user: len(pairs) for user, pairs in lists.items()} == {"fan": 2, "new": 10}
     assert {podcast for podcast, _ in lists["fan"]} == unheard
 
