@@ -33,27 +33,21 @@ MODEL_NAME = "podcast_appeal"
 # The penalty on the coefficients, relative to the evidence of one well-heard podcast.
 RIDGE = 1.0
 
-# Further passes only fit the rarest terms, and do no better in cross-validation.
 SOLVER_PASSES = 30
-
-# Listens to one podcast are not independent, so their total weight levels off: it is half of
-# what any podcast can have at this many. Otherwise a single hit would decide the whole model.
 LISTENS_FOR_HALF_WEIGHT = 10
 
-# Lengths outside this range, in seconds, are errors in the feed.
-PLAUSIBLE_SECONDS = (1, 36000)
+# Stands in for the mean length of a podcast without any known length.
 TYPICAL_SECONDS = 1800
 
 
 def _read_podcast_inputs(spark: SparkSession, source: Source) -> DataFrame:
     """Each podcast's text, catalogue figures and counts of examples."""
-    seconds = F.col("duration_seconds")
     catalogue = (
         latest_episodes(read_table(spark, source, "rss_episodes"))
         .groupBy(F.md5("feed_url").alias("podcast_id"))
         .agg(
             F.count("*").alias("episodes"),
-            F.avg(F.when(seconds.between(*PLAUSIBLE_SECONDS), seconds)).alias("mean_seconds"),
+            F.avg("duration_seconds").alias("mean_seconds"),
         )
     )
     examples = (
@@ -74,7 +68,8 @@ def _read_podcast_inputs(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _with_model_inputs(podcasts: DataFrame) -> DataFrame:
-    figures = F.array(F.log1p("episodes"), F.log(or_else("mean_seconds", TYPICAL_SECONDS)))
+    # Like a logarithm for real lengths, but defined for the zero and negative ones in feeds too.
+    figures = F.array(F.log1p("episodes"), F.asinh(or_else("mean_seconds", TYPICAL_SECONDS)))
     return podcasts.withColumn("words", tokens(F.col("text"), STOP_WORDS)).withColumns(
         {"terms": with_neighbour_pairs(F.col("words")), "figures": array_to_vector(figures)}
     )
@@ -94,7 +89,9 @@ def term_weight_stages(documents: DataFrame) -> list[Transformer]:
     ]
 
 
-def _train(podcasts: DataFrame, examples: DataFrame, evidence: float, path: str) -> dict:
+def _train(
+    podcasts: DataFrame, examples: DataFrame, evidence: float, passes: int, path: str
+) -> dict:
     text = term_weight_stages(podcasts.select("podcast_id", "text"))
     inputs = ["scaled_figures", *(stage.getOutputCol() for stage in text[-1:])]
     stages = [
@@ -106,7 +103,7 @@ def _train(podcasts: DataFrame, examples: DataFrame, evidence: float, path: str)
             weightCol="weight",
             regParam=RIDGE / evidence,
             standardization=False,
-            maxIter=SOLVER_PASSES,
+            maxIter=passes,
         ),
     ]
     ordered = in_training_order(examples, examples.count(), "podcast_id", "label")
@@ -115,35 +112,45 @@ def _train(podcasts: DataFrame, examples: DataFrame, evidence: float, path: str)
     return {"stop_words": STOP_WORDS}
 
 
-def _weighted_examples(podcasts: DataFrame) -> DataFrame:
+def _weighted_examples(podcasts: DataFrame, listens_for_half_weight: int) -> DataFrame:
     """All listens of a podcast share its inputs, so two weighted rows stand for them."""
     listens, liked = F.col("example_count"), F.col("liked_count")
+    per_listen = 1 / (listens + listens_for_half_weight) if listens_for_half_weight else 1.0
     outcomes = (
-        F.struct(
-            F.lit(label).alias("label"),
-            (count / (listens + LISTENS_FOR_HALF_WEIGHT)).alias("weight"),
-        )
+        F.struct(F.lit(label).alias("label"), (count * per_listen).alias("weight"))
         for label, count in ((1.0, liked), (0.0, listens - liked))
     )
     return podcasts.where(listens > 0).select("*", F.inline(F.array(*outcomes)))
 
 
 def podcast_appeal_model(
-    spark: SparkSession, source: Source, warehouse_dir: str | None = None, *, retrain: bool = False
+    spark: SparkSession,
+    source: Source,
+    warehouse_dir: str | None = None,
+    *,
+    retrain: bool = False,
+    listens_for_half_weight: int = LISTENS_FOR_HALF_WEIGHT,
+    solver_passes: int = SOLVER_PASSES,
 ) -> DataFrame:
     """Score every podcast, new ones too, by the chance that a listen to it passes halfway.
 
     A logistic regression learns this from text and catalogue figures; a fifth of the podcasts is
     held out. The model saved in the warehouse is used unless there is none or ``retrain`` is set.
+
+    Listens to one podcast are not independent, and one hit should not decide the whole model. So a
+    podcast's weight levels off, reaching half at ``listens_for_half_weight``; 0 gives every listen
+    the same weight instead. The solver stops after ``solver_passes``, beyond which it mostly fits
+    the rarest terms.
     """
     podcasts = materialize(_read_podcast_inputs(spark, source), "podcasts")
-    examples = _weighted_examples(podcasts.where("NOT is_holdout"))
+    examples = _weighted_examples(podcasts.where("NOT is_holdout"), listens_for_half_weight)
     evidence, liked = examples.agg(
         or_else(F.sum("weight"), 0.0), or_else(F.sum(F.col("weight") * F.col("label")), 0.0)
     ).first()
     if 0 < liked < evidence:
         registry = ModelRegistry(Warehouse(spark, warehouse_dir), MODEL_NAME)
-        saved = registry.reuse_or_train(partial(_train, podcasts, examples, evidence), retrain)
+        train = partial(_train, podcasts, examples, evidence, solver_passes)
+        saved = registry.reuse_or_train(train, retrain)
         scored = PipelineModel.load(saved.path).transform(_with_model_inputs(podcasts))
         score = vector_to_array(F.col("probability"))[1]
     else:
