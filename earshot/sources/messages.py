@@ -5,19 +5,34 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.functions.numeric import or_else
+from earshot.functions.text import empty_as_null
 from earshot.sources.raw import Source, stream_table
 
 BROKER_COLUMNS = ("message_key", "topic", "message_partition", "message_offset", "broker_timestamp")
 
-EVENT_SCHEMA = """struct<
-    event_id: string, user_id: string, episode_id: string, session_id: string, timestamp: string,
-    event_type: string, position_seconds: int, completion_percentage: double, platform: string,
-    device_type: string, app_version: string, location_country: string, skip_count: int,
-    rewind_count: int, fast_forward_count: int, pause_count: int
->"""
+# The fields of a message, in order, with their types.
+EVENT_FIELDS = {
+    "event_id": "string",
+    "user_id": "string",
+    "episode_id": "string",
+    "session_id": "string",
+    "timestamp": "string",
+    "event_type": "string",
+    "position_seconds": "int",
+    "completion_percentage": "double",
+    "platform": "string",
+    "device_type": "string",
+    "app_version": "string",
+    "location_country": "string",
+    "skip_count": "int",
+    "rewind_count": "int",
+    "fast_forward_count": "int",
+    "pause_count": "int",
+}
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_DATE_AND_TIME = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?"
+_ISO_TIME = r"\A(\d{4}-\d\d-\d\d[T ]\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?\z"
 
 
 def message_stream(spark: SparkSession, source: Source) -> DataFrame:
@@ -60,23 +75,32 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     A field that cannot be read as its type is null. So are all of them, unless the message is
     exactly one complete JSON object.
     """
-    # Read as an array, anything that trails the object is an error instead of being ignored.
-    bracketed = F.concat(F.lit("["), "message_value", F.lit("]"))
-    objects = F.from_json(bracketed, f"array<{EVENT_SCHEMA}>", _STRICT_JSON)
-    # Unpacking through a generator keeps later filters from parsing the text once more each.
-    fields = F.inline_outer(F.when(F.array_size("objects") == 1, F.col("objects")))
+    # Spark's parser stops where the first value ends. So the message is read as the first element
+    # of an array, and counts only if the second is a seal that was put after it.
+    seal = F.xxhash64("message_value")
+    sealed = F.concat(F.lit("["), "message_value", F.lit(',{"seal":'), seal, F.lit("}]"))
+    # It would also turn any value into text, so text fields are read as variants, which have types.
+    kinds = (f"{name}: {kind.replace('string', 'variant')}" for name, kind in EVENT_FIELDS.items())
+    objects = F.from_json(sealed, f"array<struct<{', '.join(kinds)}, seal: long>>", _STRICT_JSON)
+    is_whole = F.get("objects", 1).seal == F.col("expected")
+
+    def typed(name: str, kind: str) -> Column:
+        text = F.when(F.schema_of_variant(name) == "STRING", F.col(name).cast("string"))
+        return (text if kind == "string" else F.col(name)).alias(name)
+
+    # Unpacking through generators keeps later filters from doing the work once more each.
+    fields = F.struct(*(typed(name, kind) for name, kind in EVENT_FIELDS.items()))
     return (
-        messages.select(*BROKER_COLUMNS, objects.alias("objects"))
-        .select(*BROKER_COLUMNS, fields)
+        messages.select(*BROKER_COLUMNS, objects.alias("objects"), seal.alias("expected"))
+        .select(*BROKER_COLUMNS, F.inline_outer(F.when(is_whole, F.slice("objects", 1, 1))))
+        .select(*BROKER_COLUMNS, F.inline(F.array(fields)))
         .withColumn("timestamp", _iso_instant(F.col("timestamp")))
         .withColumnRenamed("timestamp", "event_timestamp")
     )
 
 
 def _iso_instant(text: Column) -> Column:
-    """An ISO 8601 time; without an offset it is in UTC."""
-    zoned = (
-        F.when(text.rlike(_DATE_AND_TIME + r"(Z|[+-]\d\d(:?\d\d)?)\z"), text)
-        .when(text.rlike(_DATE_AND_TIME + r"\z"), F.concat(text, F.lit("Z")))
-    )
-    return zoned.try_cast("timestamp")
+    """An ISO 8601 time. Seconds may be left out, and without an offset it is in UTC."""
+    minute, seconds, zone = (F.regexp_extract(text, _ISO_TIME, group) for group in (1, 2, 3))
+    seconds, zone = or_else(empty_as_null(seconds), ":00"), or_else(empty_as_null(zone), "Z")
+    return F.concat(minute, seconds, zone).try_cast("timestamp")
