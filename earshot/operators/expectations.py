@@ -87,6 +87,26 @@ def violations(tables: Mapping[str, DataFrame], name: str, checks: Sequence[Chec
     return stacked(parts)
 
 
+def failure_counts(
+    tables: Mapping[str, DataFrame], name: str, checks: Sequence[Check]
+) -> DataFrame:
+    """The number of ``failures`` of each check, from nothing but the columns that are checked."""
+    rows = tables[name]
+
+    def tally(counted: DataFrame, counts: dict[Check, Column]) -> DataFrame:
+        results = (_label(check).withField("failures", count) for check, count in counts.items())
+        return counted.agg(F.array(*results).alias("results")).select(F.inline("results"))
+
+    by_row = {check: F.count_if(check.failed()) for check in checks if isinstance(check, RowCheck)}
+    parts = [tally(rows, by_row)] if by_row else []
+    for check in checks:
+        if isinstance(check, Unique):
+            parts.append(tally(check.repeated(rows), {check: F.count("*")}))
+        elif isinstance(check, ForeignKey):
+            parts.append(tally(check.orphans(rows, tables[check.parent]), {check: F.count("*")}))
+    return stacked(parts)
+
+
 def any_failed(checks: Sequence[RowCheck]) -> Column:
     """A plain disjunction, which Parquet statistics can answer for whole row groups."""
     first, *rest = checks

@@ -7,18 +7,18 @@ from collections import deque
 from collections.abc import Iterator
 from datetime import timedelta
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
-from earshot.functions.numeric import or_else, quotient
+from earshot.functions.numeric import or_else
 from earshot.operators.joins import lookup
 from earshot.operators.ranking import top_per_key
-from earshot.session import intermediate_path, materialize
+from earshot.session import materialize
 
-# The most requests of one client that a task replays.
-ROWS_PER_LEG = 1_000_000
+REQUEST = ("client", "micros", "id")
 
 
 def _micros(window: timedelta) -> int:
@@ -56,121 +56,104 @@ def first_bursts(
     )
 
 
-def replay_limit(
-    requests: DataFrame, limit: int, window: timedelta, rows_per_leg: int = ROWS_PER_LEG
-) -> DataFrame:
+def replay_limit(requests: DataFrame, limit: int, window: timedelta) -> DataFrame:
     """Replay requests (``client``, ``micros``, ``id``) through a sliding rate limit.
 
     Returns each distinct request with ``accepted_in_window``: how many earlier requests of its
     client were accepted less than a window before. It is accepted if that is below ``limit``.
 
-    Rejected requests do not count, so each verdict depends on the earlier ones and no window
-    function can give it. A client's history is therefore cut into legs of bounded size. Nearly
-    all clients have just one, and are replayed together in a single shuffle.
+    Rejected requests do not count, so a verdict can depend on earlier ones, but only in stretches
+    where a client is dense enough to reach the limit. Those are walked, each by itself and from
+    one acceptance to the next; all other requests are accepted. A window function then counts the
+    acceptances, of which no client has more than ``limit`` per window.
     """
     width = _micros(window)
-    requests = requests.select("client", "micros", "id")
-    traffic = requests.groupBy("client").count()
-    heavy = materialize(traffic.where(F.col("count") >= rows_per_leg), "heavy-clients")
-    if heavy.isEmpty():
-        return _replayed(requests, limit, width)
-    of_light, of_heavy = (lookup(requests, heavy, ["client"], how) for how in ("anti", "semi"))
-    return _replayed(of_light, limit, width).unionByName(
-        _replayed_in_legs(of_heavy, limit, width, rows_per_leg)
-    )
-
-
-def _replayed_in_legs(requests: DataFrame, limit: int, width: int, rows_per_leg: int) -> DataFrame:
-    """Replay heavy clients leg by leg, each leg taking over the acceptances of the one before."""
-    later_periods = materialize(_later_periods(requests, width, rows_per_leg), "legs")
-    last_leg = later_periods.agg(F.max("leg")).first()[0]
-    requests = requests.distinct()
-
-    spark = requests.sparkSession
-    folder = intermediate_path(spark, "replay")
-    in_periods = requests.withColumn("period", _period(width))
-    by_leg = lookup(in_periods, later_periods, ["client", "period"]).fillna({"leg": 0})
-    by_leg.hint("rebalance", "leg").write.partitionBy("leg").parquet(f"{folder}/requests")
-    by_leg = spark.read.schema(by_leg.schema).parquet(f"{folder}/requests")
-
-    first_legs = by_leg.where(F.col("leg") == 0).select(*requests.columns)
-    first_verdicts = materialize(_replayed(first_legs, limit, width), "verdicts")
-    is_accepted = F.col("accepted_in_window") < limit
-    reader = spark.read.schema(first_verdicts.schema)
-    accepted = first_verdicts.where(is_accepted)
-    for leg in range(1, last_leg + 1):
-        verdicts = _next_leg(by_leg.where(F.col("leg") == leg), accepted, limit, width)
-        verdicts.where(is_accepted).write.parquet(f"{folder}/accepted/{leg}")
-        accepted = reader.parquet(f"{folder}/accepted/{leg}")
-
-    # A request is rejected just when the window is full, so those need no record of their own.
-    later_verdicts = (
-        by_leg.where(F.col("leg") > 0)
-        .join(reader.parquet(f"{folder}/accepted/*"), requests.columns, "left")
-        .select(*requests.columns, or_else("accepted_in_window", limit).alias("accepted_in_window"))
-    )
-    return first_verdicts.unionByName(later_verdicts)
-
-
-def _later_periods(requests: DataFrame, width: int, rows_per_leg: int) -> DataFrame:
-    """The periods beyond each client's first leg, with their ``leg`` and whether they open it.
-
-    A period weighs at most one whole leg. One that is larger than that therefore always opens a
-    leg, where it can be thinned out, and leg numbers have no gaps.
+    requests = requests.select(*REQUEST, _period(width).alias("period"))
+    stretches = materialize(saturated_stretches(requests, limit, width), "stretches")
+    contested = lookup(requests, stretches, ["client", "period"], "inner")
+    calm = lookup(requests, stretches, ["client", "period"], "left_anti").select(*REQUEST)
+    winners = materialize(_walked(_packed(contested), limit, width), "acceptances")
+
+    by_client = Window.partitionBy("client")
+    since_expiry = F.count("*").over(by_client.orderBy("micros").rangeBetween(1 - width, -1))
+    same_instant = F.row_number().over(Window.partitionBy("client", "micros").orderBy("id")) - 1
+    accepted = calm.unionByName(winners).repartition("client").distinct()
+    rejected = contested.select(*REQUEST).distinct().join(winners, list(REQUEST), "left_anti")
+    counted = accepted.withColumn("accepted_in_window", (since_expiry + same_instant).cast("int"))
+    return counted.unionByName(rejected.withColumn("accepted_in_window", F.lit(limit)))
+
+
+def saturated_stretches(requests: DataFrame, limit: int, width: int) -> DataFrame:
+    """The periods in which a request might be rejected, each with the number of its ``stretch``.
+
+    A period is calm if it and the one before hold no more than ``limit`` requests, which are then
+    all accepted. What came earlier no longer matters, so a stretch starts at each calm period and
+    after each empty one.
     """
     in_time_order = Window.partitionBy("client").orderBy("period")
-    weight = F.least("count", F.lit(rows_per_leg))
+    just_before = F.sum("count").over(in_time_order.rangeBetween(-width, -1))
+    starts_afresh = F.col("is_calm") | F.col("before").isNull()
     return (
-        requests.groupBy("client", _period(width).alias("period"))
+        requests.groupBy("client", "period")
         .count()
-        .withColumn("leg", quotient(F.sum(weight).over(in_time_order), rows_per_leg))
-        .withColumn("opens_leg", F.col("leg") > F.lag("leg", default=0).over(in_time_order))
-        .where(F.col("leg") > 0)
-        .drop("count")
+        .withColumn("before", just_before)
+        .withColumn("is_calm", or_else("before", 0) + F.col("count") <= limit)
+        .withColumn("stretch", F.count_if(starts_afresh).over(in_time_order))
+        .withColumn("is_calm", F.min("is_calm").over(Window.partitionBy("client", "stretch")))
+        .where("NOT is_calm")
+        .select("client", "period", "stretch")
     )
 
 
-def _next_leg(requests: DataFrame, accepted_before: DataFrame, limit: int, width: int) -> DataFrame:
-    """Verdicts for those requests of a leg that have any chance.
-
-    In the opening period, room appears only when an acceptance of the previous leg expires.
-    Between two such expiries nothing but the first ``limit`` requests can be accepted.
-    """
-    columns = ["client", "micros", "id"]
-    carried = top_per_key(accepted_before, ["client"], [F.desc("micros"), "id"], limit)
-    expiries = carried.groupBy("client").agg(F.collect_list(F.col("micros") + width).alias("ends"))
-    expired = F.array_size(F.filter("ends", lambda end: end <= F.col("micros")))
-    opening = lookup(requests.where("opens_leg"), expiries, ["client"]).select(
-        *columns, expired.alias("expired")
+def _packed(contested: DataFrame) -> DataFrame:
+    """The requests of each stretch as sorted arrays. All tasks share the work of sorting."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            keys = batch.select(["client", "stretch"])
+            changes = pc.or_(*(pc.not_equal(key[1:], key[:-1]) for key in keys.columns))
+            bounds = np.flatnonzero(np.r_[True, changes.to_numpy(zero_copy_only=False), True])
+            firsts = batch.take(bounds[:-1])
+            for name in ("micros", "id"):
+                packed = pa.ListArray.from_arrays(bounds, batch[name])
+                firsts = firsts.append_column(f"all_{name}", packed)
+            yield firsts
+
+    order = ["client", "stretch", "micros", "id"]
+    ordered = contested.select(*order).repartitionByRange(*order).distinct()
+    return ordered.sortWithinPartitions(*order).mapInArrow(
+        pack,
+        "client string, stretch long, micros long, id long, "
+        "all_micros array<long>, all_id array<long>",
     )
-    hopeful = top_per_key(opening, ["client", "expired"], ["micros", "id"], limit)
 
-    fresh = hopeful.select(*columns).union(requests.where("NOT opens_leg").select(*columns))
-    queue = carried.select(*columns, F.lit(True).alias("is_carried")).union(
-        fresh.select(*columns, F.lit(False))
-    )
-    return _replayed(queue, limit, width).where("NOT is_carried").drop("is_carried")
 
+def _walked(packs: DataFrame, limit: int, width: int) -> DataFrame:
+    """The accepted requests. When the window is full, a binary search skips to the next free place.
 
-def _replayed(requests: DataFrame, limit: int, width: int) -> DataFrame:
-    """Walk each client's distinct requests in order, remembering at most ``limit`` times."""
+    A stretch passes by one pack at a time, and nothing is kept but the last ``limit`` acceptances.
+    """
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, accepted = None, deque()
+        current, accepted = None, deque(maxlen=limit)
         for batch in batches:
-            counts = []
-            clients = batch["client"].to_numpy(zero_copy_only=False)
-            for client, micros in zip(clients, batch["micros"].to_numpy().tolist(), strict=True):
-                if client != current:
-                    current = client
+            micros, ids = (batch[name].flatten() for name in ("all_micros", "all_id"))
+            times, chosen, at = micros.to_numpy(), [], 0
+            ends = np.cumsum(pc.list_value_length(batch["all_id"]).to_numpy()).tolist()
+            for stretch, end in zip(batch.select(["client", "stretch"]).to_pylist(), ends):
+                if stretch != current:
+                    current = stretch
                     accepted.clear()
-                while accepted and accepted[0] <= micros - width:
-                    accepted.popleft()
-                counts.append(len(accepted))
-                if len(accepted) < limit:
-                    accepted.append(micros)
-            yield batch.append_column("accepted_in_window", pa.array(counts, pa.int32()))
-
-    schema = StructType([*requests.schema, StructField("accepted_in_window", IntegerType())])
-    by_client = requests.repartition("client").distinct()
-    return by_client.sortWithinPartitions("client", "micros", "id").mapInArrow(walk, schema)
+                while limit and at < end:
+                    if len(accepted) == limit and times[at] < accepted[0] + width:
+                        at += int(times[at:end].searchsorted(accepted[0] + width))
+                    else:
+                        accepted.append(times[at])
+                        chosen.append(at)
+                        at += 1
+            chosen = np.array(chosen, np.int64)
+            clients = batch["client"].take(np.searchsorted(ends, chosen, "right"))
+            yield pa.record_batch([clients, micros.take(chosen), ids.take(chosen)], list(REQUEST))
+
+    in_order = packs.repartition("client", "stretch").sortWithinPartitions(packs.columns[:4])
+    return in_order.mapInArrow(walk, "client string, micros long, id long")

@@ -5,18 +5,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from earshot.operators import sliding
 from earshot.operators.expectations import (
     ForeignKey,
     accepted_values,
     between,
+    failure_counts,
     primary_key,
     violations,
 )
-from earshot.operators.joins import lookup
+from earshot.operators.joins import among, hot_shares, lookup, sieved
 from earshot.operators.ordered import exact_percentile, numbered
 from earshot.operators.ranking import top_per_key
-from earshot.operators.sliding import first_bursts, replay_limit
+from earshot.operators.sliding import first_bursts, replay_limit, saturated_stretches
 from earshot.session import local_rows
 from tests import brute_force
 from tests.comparing import tuples
@@ -89,6 +89,18 @@ def test_a_hot_key_is_spread_over_the_tasks_of_a_join(spark, no_broadcasts, sett
     assert max(size for _, size in sizes) < 60_000 / 5
 
 
+def test_only_keys_that_are_really_hot_get_salted(spark):
+    assert hot_shares(spark.range(1_000_000), ["id"]) == {}
+    shares = sorted(hot_shares(skewed_facts(spark), ["key"]).values())
+    assert shares == pytest.approx([1 / 15, 1 / 3], abs=0.05)
+
+
+def test_a_sieve_keeps_all_wanted_rows_and_hardly_any_others(spark):
+    rows, keys = spark.range(1_000_000), spark.range(0, 2_000_000, 100)
+    assert tuples(among(rows, keys)) == tuples(keys.where("id < 1000000"))
+    assert sieved(rows, keys).count() < 10_100
+
+
 def test_first_bursts_match_a_count_at_every_row(spark):
     draw = random.Random(2)
     rows = [(key, draw.randrange(-300, 3000)) for key in range(60) for _ in range(2 * key)]
@@ -118,21 +130,22 @@ def mixed_traffic():
     return requests + requests[:50]
 
 
-@pytest.mark.parametrize("rows_per_leg", [1_000_000, 700, 30])
-def test_a_replay_in_legs_equals_one_pass(spark, rows_per_leg, monkeypatch):
-    requests, limit, seen = mixed_traffic(), 4, []
-    replayed = sliding._replayed
+@pytest.mark.parametrize(("limit", "pack_size"), [(4, 10_000), (4, 7), (1, 50), (40, 50), (0, 50)])
+def test_a_replay_equals_the_plain_loop(spark, settings, limit, pack_size):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": str(pack_size)})
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    frame = local_rows(spark, mixed_traffic(), "client string, micros long, id long")
+    verdicts = replay_limit(frame, limit, timedelta(microseconds=100))
+    expected = brute_force.accepted_in_window(mixed_traffic(), limit, 100)
+    assert tuples(verdicts, "id", "accepted_in_window") == sorted(expected.items())
 
-    def watched(rows, *arguments):
-        seen.append(rows.groupBy("client").count().agg(F.max("count")).first()[0])
-        return replayed(rows, *arguments)
 
-    monkeypatch.setattr(sliding, "_replayed", watched)
-    frame = local_rows(spark, requests, "client string, micros long, id long")
-    verdicts = replay_limit(frame, limit, timedelta(microseconds=100), rows_per_leg)
-    expected = brute_force.accepted_in_window(requests, limit, 100)
-    assert tuples(verdicts, "id", "accepted_in_window") == sorted(expected.items())
-    assert max(seen) <= rows_per_leg + limit * (limit + 2)
+def test_only_dense_stretches_are_walked_and_each_by_itself(spark):
+    per_period = {0: 1, 100: 2, 200: 3, 300: 2, 400: 2, 500: 1, 700: 5, 900: 9}
+    rows = [("a", period) for period, count in per_period.items() for _ in range(count)]
+    found = saturated_stretches(local_rows(spark, rows, "client string, period long"), 4, 100)
+    stretches = found.groupBy("stretch").agg(F.sort_array(F.collect_list("period")))
+    assert tuples(stretches.drop("stretch")) == [([100, 200, 300],), ([700],), ([900],)]
 
 
 def test_each_kind_of_check_finds_its_violations(spark):
@@ -162,4 +175,6 @@ def test_each_kind_of_check_finds_its_violations(spark):
         "accepted_values": 2,
         "between": 2,
     }
+    counted = found.groupBy("column_name", "check_name").count()
+    assert tuples(failure_counts(tables, "child", checks)) == tuples(counted)
     assert ("id", "unique", '{"id":1,"occurrences":3}') in tuples(found)
