@@ -34,7 +34,7 @@ def podcast_documents(podcasts: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Corpus:
-    """Documents (``key``, ``text``) and how often each term occurs in each."""
+    """The ``key`` of each document, and how often each term occurs in each."""
 
     key: str
     documents: DataFrame
@@ -42,14 +42,16 @@ class Corpus:
 
     @classmethod
     def of(cls, documents: DataFrame, key: str, stop_words: Sequence[str] = STOP_WORDS) -> Self:
-        terms = F.explode(with_neighbour_pairs(F.col("words")))
+        # One null term for each document lets them be counted without being derived again.
+        terms = F.explode(F.array_append(with_neighbour_pairs(F.col("words")), None))
         counts = (
             documents.select(key, tokens(F.col("text"), stop_words).alias("words"))
             .select(key, terms.alias("term"))
             .groupBy(key, "term")
             .agg(F.count("*").alias("term_count"))
         )
-        return cls(key, documents, materialize(counts, "terms"))
+        stored, is_mark = materialize(counts, "terms"), F.col("term").isNull()
+        return cls(key, stored.where(is_mark).select(key), stored.where(~is_mark))
 
     def vocabulary(self, size: int) -> DataFrame:
         """The ``size`` most frequent terms, with ``term_index``, ``document_count`` and ``idf``."""

@@ -1,16 +1,18 @@
 """Seventeen features of how each listener behaved in the last 90 days.
 
-Every user who ever listened has a row. Events outside the period are blanked rather than
-filtered, so a lapsed user gets zeros without a second scan for the list of users.
+Every user who ever listened has a row, a lapsed one of zeros. Of the events before the period,
+nothing but the user is read.
 """
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.defaults import AS_OF
-from earshot.functions.numeric import clipped, or_else, total_of
+from earshot.functions.numeric import clipped, total_of
 from earshot.functions.utc import during, is_weekend, utc_date, utc_hour
 from earshot.operators.joins import lookup, sized
 from earshot.plans.warehouse.dimensions import read_podcasts
@@ -55,7 +57,6 @@ PREFERENCES = {
 
 
 def recent_listens(events: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
-    """One row for each event; all but ``user_id`` is null outside the period."""
     in_period = during("event_timestamp", as_of - timedelta(days=PERIOD_DAYS), as_of)
     columns = {
         "day": utc_date("event_timestamp"),
@@ -66,13 +67,22 @@ def recent_listens(events: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
         "episode_id": F.col("episode_id"),
         "platform": F.col("platform"),
     }
-    blanked = (F.when(in_period, value).alias(name) for name, value in columns.items())
-    return events.select("user_id", *blanked)
+    return events.where(in_period).withColumns(columns).select("user_id", *columns)
+
+
+def _for_all_users(
+    spark: SparkSession, source: Source, as_of: datetime, *families: Callable[..., DataFrame]
+) -> DataFrame:
+    """The features of these families. They end up partitioned alike and join in place."""
+    events = read_table(spark, source, "listening_events")
+    users, listens = events.select("user_id").distinct(), recent_listens(events, as_of)
+    for family in families:
+        users = users.join(family(listens), "user_id", "left")
+    return users.fillna(0.0)
 
 
 def _per_user(rows: DataFrame, features: dict[str, Column]) -> DataFrame:
-    measures = (or_else(value, 0.0).alias(name) for name, value in features.items())
-    return rows.groupBy("user_id").agg(*measures)
+    return rows.groupBy("user_id").agg(*(value.alias(name) for name, value in features.items()))
 
 
 def engagement_features(listens: DataFrame) -> DataFrame:
@@ -150,34 +160,30 @@ def user_engagement_features(
     spark: SparkSession, source: Source, *, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Compute how often, how long and how completely each user listened."""
-    return engagement_features(recent_listens(read_table(spark, source, "listening_events"), as_of))
+    return _for_all_users(spark, source, as_of, engagement_features)
 
 
 def user_content_features(
     spark: SparkSession, source: Source, *, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Compute each user's breadth of genres and taste in listening length."""
-    listens = recent_listens(read_table(spark, source, "listening_events"), as_of)
-    return content_features(listens, read_podcasts(spark, source))
+    content = partial(content_features, podcasts=read_podcasts(spark, source))
+    return _for_all_users(spark, source, as_of, content)
 
 
 def user_platform_features(
     spark: SparkSession, source: Source, *, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Compute each user's loyalty to a platform and their times of listening."""
-    return platform_features(recent_listens(read_table(spark, source, "listening_events"), as_of))
+    return _for_all_users(spark, source, as_of, platform_features)
 
 
 def read_user_features(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
-    """All seventeen features. The three families end up partitioned alike and join in place."""
-    listens = recent_listens(read_table(spark, source, "listening_events"), as_of)
-    return (
-        engagement_features(listens)
-        .join(content_features(listens, read_podcasts(spark, source)), "user_id")
-        .join(platform_features(listens), "user_id")
-        # Both are the mean of the same minutes; summed apart they could differ in the last bit.
-        .withColumn("avg_episode_duration", F.col("avg_session_duration"))
-    )
+    """All seventeen features."""
+    content = partial(content_features, podcasts=read_podcasts(spark, source))
+    users = _for_all_users(spark, source, as_of, engagement_features, content, platform_features)
+    # Both are the mean of the same minutes; summed apart they could differ in the last bit.
+    return users.withColumn("avg_episode_duration", F.col("avg_session_duration"))
 
 
 def user_churn_preferences(

@@ -132,3 +132,10 @@ def test_adaptive_execution_can_split_a_join_with_an_aggregate(spark, no_broadca
     joined = join_with_nulls(facts, facts.groupBy("key").count(), ["key"])
     joined.collect()
     assert "skew=true" in plan_of(joined)
+
+
+def test_only_user_ids_are_read_from_before_the_feature_period(spark, tiny):
+    plan = plan_of(jobs.user_churn_preferences(spark, tiny))
+    scans = re.findall("FileScan.*listening_events.*", plan)
+    (unfiltered,) = (scan for scan in scans if "GreaterThanOrEqual(event_timestamp" not in scan)
+    assert unfiltered.endswith("ReadSchema: struct<user_id:string>")
