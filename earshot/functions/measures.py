@@ -1,5 +1,7 @@
 """Groups of aggregates that many reports share."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,3 +23,10 @@ def spread(column: str, noun: str) -> list[Column]:
 def row_count(rows: DataFrame) -> Column:
     """The number of ``rows`` as a scalar subquery, for shares of a total."""
     return rows.agg(F.count("*")).scalar()
+
+
+def checksums(rows: DataFrame, day: Column) -> dict[date | None, tuple]:
+    """For each day, figures that agree only for the same rows, repeats counted, in any order."""
+    content = F.to_json(F.struct("*"), {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"})
+    total = F.sum(F.xxhash64(content).cast("decimal(38, 0)"))
+    return {row[0]: row[1:] for row in rows.groupBy(day).agg(F.count("*"), total).collect()}

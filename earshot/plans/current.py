@@ -14,12 +14,12 @@ from earshot.operators.ranking import first_per_key
 SOURCE_PRIORITY = ("rss", "spotify", "apple")
 
 
-def latest_polls(polls: DataFrame) -> DataFrame:
-    """The newest poll of each feed; at equal times, that of the most trusted source."""
+def latest_polls(polls: DataFrame, *within: str) -> DataFrame:
+    """The newest poll of each feed and group; at equal times, that of the most trusted source."""
     cases = ((F.col("source_type") == name, rank) for rank, name in enumerate(SOURCE_PRIORITY))
     priority = first_match(cases, len(SOURCE_PRIORITY))
     order = [F.desc("ingestion_timestamp"), priority, F.asc_nulls_last("source_type")]
-    return first_per_key(polls, ["feed_url"], order)
+    return first_per_key(polls, ["feed_url", *within], order)
 
 
 def latest_episodes(sightings: DataFrame) -> DataFrame:

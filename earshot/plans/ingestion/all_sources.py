@@ -9,9 +9,10 @@ from earshot.plans.ingestion.bronze import (
     FEED_EPISODES,
     FEEDS,
     MENTIONS,
+    append_delivery,
     bronze_source,
-    delivery,
     with_ingestion_date,
+    with_mention_date,
 )
 from earshot.plans.ingestion.events import load_events, read_event_delivery
 from earshot.plans.ingestion.feeds import load_episodes, load_podcasts, read_parsed_fetches
@@ -48,7 +49,7 @@ def ingest_all_sources(
 
     def feeds() -> DataFrame:
         polls = read_table(spark, source, "rss_feeds")
-        warehouse.table(FEEDS).append(with_ingestion_date(polls), delivery(polls, load_id))
+        append_delivery(warehouse.table(FEEDS), with_ingestion_date(polls), load_id)
         load_podcasts(warehouse, parsed_fetches())
         return warehouse.table(FEEDS).read()
 
@@ -58,7 +59,7 @@ def ingest_all_sources(
 
     def mentions() -> DataFrame:
         rows = read_table(spark, source, "social_mentions")
-        warehouse.table(MENTIONS).append(rows, delivery(rows, load_id))
+        append_delivery(warehouse.table(MENTIONS), with_mention_date(rows), load_id)
         return warehouse.table(MENTIONS).read()
 
     def events() -> DataFrame:

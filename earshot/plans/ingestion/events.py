@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions.utc import instant
-from earshot.plans.ingestion.bronze import EVENTS, delivery, with_event_date
+from earshot.plans.ingestion.bronze import EVENTS, append_delivery, with_event_date
 from earshot.sources.raw import Source, read_table, require_columns
 from earshot.sources.tables import Load
 from earshot.sources.warehouse import Warehouse
@@ -40,13 +40,13 @@ def load_events(
 ) -> None:
     """Store events unchanged under the day they happened, however late they arrive.
 
-    A load is stored whole or not at all, and appending the same delivery again adds nothing.
+    A load is stored whole or not at all, and appending a delivery again adds only what is new.
     """
     table, rows = warehouse.table(EVENTS), with_event_date(events)
     if mode == "replace":
         table.replace(rows, Load(load_id) if load_id else None)
     elif mode == "append":
-        table.append(rows, delivery(events, load_id))
+        append_delivery(table, rows, load_id)
     else:
         raise ValueError(f"mode must be 'append' or 'replace', not {mode!r}")
 
@@ -81,7 +81,7 @@ def ingest_listening_events(
     events = read_event_delivery(spark, source)
     is_appended = F.col("ingestion_timestamp") >= instant(initial_load_end)
     load_events(warehouse, events.where(~is_appended), "replace")
-    load_events(warehouse, events.where(is_appended), "append")
+    load_events(warehouse, events.where(is_appended), "append", f"from {initial_load_end}")
     return (
         warehouse.table(EVENTS)
         .read()

@@ -14,12 +14,14 @@ from earshot.operators.expectations import (
     accepted_values,
     any_failed,
     between,
+    failure_counts,
     not_null,
     primary_key,
     violations,
 )
 from earshot.operators.joins import lookup, sized
 from earshot.operators.reshape import stacked
+from earshot.plans.ingestion.bronze import with_ingestion_date
 from earshot.plans.warehouse.dimensions import derive_podcasts, episode_dimension
 from earshot.plans.warehouse.facts import FACT_COLUMNS, listening_fact
 from earshot.plans.warehouse.performance import podcast_performance
@@ -30,7 +32,7 @@ from earshot.sources.schemas import EVENT_TYPES
 from earshot.sources.tables import TableSpec
 from earshot.sources.warehouse import Warehouse
 
-QUARANTINE = TableSpec("artifacts", "quarantined_events")
+QUARANTINE = TableSpec("artifacts", "quarantined_events", "ingestion_date")
 
 
 class Suite(NamedTuple):
@@ -142,20 +144,29 @@ def run_checks(warehouse: Warehouse, suite: Suite, tables: Mapping[str, DataFram
         f"{suite.subject} string, column_name string, check_name string",
     )
     counts = failing_rows.groupBy(*declared.columns).count()
-    results = declared.join(counts, declared.columns, "left").select(
-        *declared.columns,
-        or_else("count", 0).alias("failures"),
-        F.when(F.col("count").isNull(), "pass").otherwise("fail").alias("status"),
-    )
-    return warehouse.publish(suite.results, results)
+    results = declared.join(counts, declared.columns, "left")
+    results = results.select(*declared.columns, or_else("count", 0).alias("failures"))
+    return warehouse.publish(suite.results, _with_status(results))
+
+
+def _with_status(counts: DataFrame) -> DataFrame:
+    return counts.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 
 
 def source_quality_checks(
     spark: SparkSession, source: Source, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Run the declared data tests on the raw feed, episode and event tables."""
+    """Count the failures of the declared data tests on the raw feed, episode and event tables.
+
+    A warehouse build runs the same tests and also stores the failing rows.
+    """
     tables = {name: read_table(spark, source, name) for name in SOURCE_CHECKS.checks}
-    return run_checks(Warehouse(spark, warehouse_dir), SOURCE_CHECKS, tables)
+    counts = stacked(
+        failure_counts(tables, name, checks).select(F.lit(name).alias(SOURCE_CHECKS.subject), "*")
+        for name, checks in SOURCE_CHECKS.checks.items()
+    )
+    results = _with_status(counts).coalesce(1)
+    return Warehouse(spark, warehouse_dir).publish(SOURCE_CHECKS.results, results)
 
 
 def model_quality_checks(
@@ -198,7 +209,7 @@ def quarantine_failed_events(
     )
     return (
         Warehouse(spark, warehouse_dir)
-        .publish(QUARANTINE, failing)
+        .publish(QUARANTINE, with_ingestion_date(failing))
         .select(
             "event_id",
             "user_id",

@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.utc import instant
@@ -20,3 +20,10 @@ def as_seen_by_runs(rows: DataFrame, run_dates: Sequence[date]) -> Iterator[tupl
     for run_date in past:
         yield run_date, loaded_before(rows, run_date)
     yield present, rows
+
+
+def first_run_to_see(run_dates: Sequence[date]) -> Column:
+    """The date of the first run that sees a row."""
+    *past, present = sorted(run_dates)
+    seeing = (F.when(F.col("ingestion_timestamp") < instant(day), day) for day in past)
+    return F.coalesce(*seeing, F.lit(present))

@@ -19,7 +19,7 @@ from earshot.plans.warehouse.dimensions import read_bare_episodes
 from earshot.plans.warehouse.staging import staged_events
 from earshot.session import materialize
 from earshot.sources.raw import Source, offers, read_table
-from earshot.sources.tables import Table, TableSpec
+from earshot.sources.tables import Load, Table, TableSpec
 from earshot.sources.warehouse import Warehouse
 
 FACT = TableSpec("gold", "fct_listening_events", "event_date", ("podcast_id", "episode_id"))
@@ -51,6 +51,12 @@ REPORTING_COLUMNS = ("tenant_id", "listening_duration_minutes")
 # Columns that the stored fact gained later, with the date of the first run that writes them.
 ADDED_COLUMNS = {"skip_count": date(2025, 6, 1)}
 
+# True in the rows of events that have come by the live stream.
+IS_LIVE = "is_live"
+
+# The name under which the stored fact keeps the newest load time that it has taken in.
+HIGH_WATER_MARK = "ingestion_timestamp"
+
 EPISODE_COLUMNS = ("episode_id", "episode_key", "podcast_id", "duration_seconds")
 
 
@@ -80,19 +86,21 @@ def read_episode_keys(spark: SparkSession, source: Source) -> DataFrame:
     return read_bare_episodes(spark, source).select(*EPISODE_COLUMNS)
 
 
-def derive_fact(spark: SparkSession, source: Source) -> DataFrame:
+def derive_fact(
+    spark: SparkSession, source: Source, episodes: DataFrame | None = None
+) -> DataFrame:
     staged = staged_events(read_table(spark, source, "listening_events"))
-    return listening_fact(staged, read_episode_keys(spark, source))
+    return listening_fact(staged, episodes or read_episode_keys(spark, source))
 
 
-def read_fact(spark: SparkSession, source: Source) -> DataFrame:
+def read_fact(spark: SparkSession, source: Source, episodes: DataFrame | None = None) -> DataFrame:
     """The fact: as built, if the source offers it, and else from the raw tables."""
     if offers(source, FACT.name):
         return read_table(spark, source, FACT.name)
-    return derive_fact(spark, source)
+    return derive_fact(spark, source, episodes)
 
 
-def _as_stored(fact: DataFrame, run_date: date) -> DataFrame:
+def as_stored(fact: DataFrame, run_date: date) -> DataFrame:
     added = (name for name, since in ADDED_COLUMNS.items() if since <= run_date)
     day = utc_date("event_timestamp").alias("event_date")
     return with_load_time(fact.select(*FACT_COLUMNS, *REPORTING_COLUMNS, *added, day), run_date)
@@ -100,15 +108,27 @@ def _as_stored(fact: DataFrame, run_date: date) -> DataFrame:
 
 def load_all_events(fact: Table, staged: DataFrame, episodes: DataFrame, run_date: date) -> None:
     """A full run, which also ties earlier events to episodes that have become known since."""
-    fact.replace(_as_stored(listening_fact(staged, episodes), run_date))
+    fact.replace(as_stored(listening_fact(staged, episodes), run_date))
 
 
 def load_new_events(fact: Table, staged: DataFrame, episodes: DataFrame, run_date: date) -> None:
     """One incremental run: upsert the events ingested after the newest one in the stored fact."""
-    mark = high_water_mark(fact.read(), "ingestion_timestamp") if fact.exists() else None
-    arrivals = above_mark(staged, "ingestion_timestamp", mark)
-    rows = _as_stored(listening_fact(arrivals, episodes), run_date)
-    upsert(fact, rows, arrivals.select("event_id"))
+    arrivals = above_mark(staged, "ingestion_timestamp", _loaded_through(fact))
+    rows = as_stored(listening_fact(arrivals, episodes), run_date)
+    if (mark := high_water_mark(arrivals, "ingestion_timestamp")) is None:
+        fact.ensure(rows.schema)
+    else:
+        upsert(fact, rows, arrivals.select("event_id"), Load(HIGH_WATER_MARK, mark))
+
+
+def _loaded_through(fact: Table) -> int | None:
+    """The mark is committed with the rows. Only the first run after a full build has to scan."""
+    mark = fact.position(HIGH_WATER_MARK)
+    if mark is not None or not fact.exists():
+        return mark
+    stored = fact.read()
+    loaded = stored.where(F.col(IS_LIVE).isNull()) if IS_LIVE in stored.columns else stored
+    return high_water_mark(loaded, "ingestion_timestamp")
 
 
 def fct_listening_events(

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from earshot.defaults import BACKFILL_DATES
 from earshot.functions.keys import fingerprint
 from earshot.functions.numeric import or_else
-from earshot.functions.utc import instant, utc_midnight
+from earshot.functions.utc import utc_midnight
 from earshot.operators.merge import next_versions
 from earshot.plans.current import latest_polls
-from earshot.plans.warehouse.backfill import as_seen_by_runs
+from earshot.plans.warehouse.backfill import first_run_to_see
 from earshot.plans.warehouse.dimensions import NEVER_EXPIRES
 from earshot.plans.warehouse.staging import staged_podcasts
+from earshot.session import materialize
 from earshot.sources.raw import Source, read_table
-from earshot.sources.tables import Load, TableSpec
+from earshot.sources.tables import Load, Table, TableSpec
 from earshot.sources.warehouse import Warehouse
 
 
@@ -38,33 +39,35 @@ class History:
     def spec(self) -> TableSpec:
         return TableSpec("gold", self.name, partition_by="closed_on", cluster_by=("podcast_id",))
 
-    def merge_run(self, warehouse: Warehouse, staged: DataFrame, run_date: date) -> DataFrame:
-        """Merge one run into the stored table and return it. A run is merged only once.
+    def merge_run(self, table: Table, records: DataFrame, run_date: date) -> None:
+        """Merge one record for each podcast into the stored table. A run is merged only once.
 
         The table is partitioned by the day a version closed, so a run reads and rewrites only
         the open versions, however long the history grows.
         """
-        table = warehouse.table(self.spec)
-        records = (
-            latest_polls(staged)
-            .withColumnRenamed("ingestion_timestamp", "source_updated_at")
-            .select("podcast_id", *self.tracked, *self.carried)
-        )
         still_open = table.read().where(F.col("closed_on").isNull()) if table.exists() else None
         versions = next_versions(still_open, records, "podcast_id", self.tracked, run_date)
         run = Load("run_date", run_date.toordinal())
         table.replace_days(versions.withColumns(self.validity()), {None}, run)
-        return table.read()
 
     def replay(
         self, warehouse: Warehouse, polls: DataFrame, run_dates: Sequence[date]
     ) -> DataFrame:
-        """Merge the runs in order. Polls that one run has seen cannot matter to the next."""
-        is_unseen = F.lit(True)
-        for run_date, staged in as_seen_by_runs(staged_podcasts(polls), run_dates):
-            stored = self.merge_run(warehouse, staged.where(is_unseen), run_date)
-            is_unseen = F.col("ingestion_timestamp") >= instant(run_date)
-        return stored
+        """Merge the runs in order and return the table.
+
+        Polls that one run has seen cannot matter to the next, so one pass picks the records of all.
+        """
+        staged = staged_podcasts(polls).withColumn("run_date", first_run_to_see(run_dates))
+        records = materialize(
+            latest_polls(staged, "run_date")
+            .withColumnRenamed("ingestion_timestamp", "source_updated_at")
+            .select("run_date", "podcast_id", *self.tracked, *self.carried),
+            "records",
+        )
+        table = warehouse.table(self.spec)
+        for day in sorted(run_dates):
+            self.merge_run(table, records.where(F.col("run_date") == day).drop("run_date"), day)
+        return table.read()
 
 
 def _dimension_validity() -> dict[str, Column]:

@@ -2,14 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.defaults import RUN_DATE
 from earshot.functions.numeric import rounded
 from earshot.plans.runs import with_load_time
 from earshot.plans.warehouse.dimensions import read_bare_episodes, read_podcasts
-from earshot.plans.warehouse.facts import read_fact
+from earshot.plans.warehouse.facts import EPISODE_COLUMNS, read_fact
+from earshot.session import persisted
 from earshot.sources.raw import Source
 from earshot.sources.tables import TableSpec
 from earshot.sources.warehouse import Warehouse
@@ -17,8 +18,10 @@ from earshot.sources.warehouse import Warehouse
 PERFORMANCE = TableSpec("gold", "podcast_performance_metrics")
 
 
-def podcast_performance(podcasts: DataFrame, episodes: DataFrame, fact: DataFrame) -> DataFrame:
-    """One row for each current podcast; measures without values are 0.
+def podcast_performance(
+    podcasts: DataFrame, episodes: DataFrame, fact: DataFrame, *further: Column
+) -> DataFrame:
+    """One row for each current podcast, with any ``further`` aggregates; absent numbers are 0.
 
     Episodes and events are aggregated before the joins, which therefore see one row per podcast
     however popular it is.
@@ -34,6 +37,7 @@ def podcast_performance(podcasts: DataFrame, episodes: DataFrame, fact: DataFram
         F.count_if(F.col("event_type") == "complete").alias("completions"),
         rounded(F.avg("completion_fraction"), 3).alias("avg_completion_rate"),
         rounded(F.avg("engagement_score"), 1).alias("avg_engagement_score"),
+        *further,
     )
     return (
         podcasts.where("is_current")
@@ -52,8 +56,9 @@ def podcast_performance_metrics(
     run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Roll episodes, listeners, sessions, completion and engagement up to each podcast."""
-    metrics = podcast_performance(
-        read_podcasts(spark, source), read_bare_episodes(spark, source), read_fact(spark, source)
-    )
-    stored = Warehouse(spark, warehouse_dir).publish(PERFORMANCE, with_load_time(metrics, run_date))
-    return stored.drop("loaded_at")
+    episodes = read_bare_episodes(spark, source).select(*EPISODE_COLUMNS, "duration_minutes")
+    with persisted(episodes):
+        fact = read_fact(spark, source, episodes)
+        metrics = podcast_performance(read_podcasts(spark, source), episodes, fact)
+        metrics = with_load_time(metrics, run_date)
+        return Warehouse(spark, warehouse_dir).publish(PERFORMANCE, metrics).drop("loaded_at")

@@ -25,15 +25,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def folder_bytes(spark: SparkSession, path: str) -> int:
-    file_system, location = resolve(spark, path)
-    return file_system.getContentSummary(location).getLength()
+def move_folder(spark: SparkSession, path: str, target: str) -> None:
+    file_system, location = resolve(spark, target)
+    file_system.mkdirs(location.getParent())
+    if not file_system.rename(resolve(spark, path)[1], location):
+        raise OSError(f"could not move {path} to {target}")
 
 
-def matching_names(spark: SparkSession, pattern: str) -> list[str]:
-    """The last path component of everything that a glob matches."""
+def matching_names(spark: SparkSession, pattern: str, components: int = 1) -> list[str]:
+    """The last path components of everything that a glob matches."""
     file_system, location = resolve(spark, pattern)
-    return [status.getPath().getName() for status in file_system.globStatus(location) or []]
+    paths = (status.getPath().toString() for status in file_system.globStatus(location) or [])
+    return ["/".join(path.split("/")[-components:]) for path in paths]
 
 
 class VersionLog:

@@ -12,12 +12,8 @@ SMALL_LOAD_BYTES = 16 << 20
 LARGE_LOAD_BYTES = 8 << 30
 
 
-def laid_out_by_day(rows: DataFrame, day: str, cluster: Sequence[str]) -> DataFrame:
-    """``rows`` ready to be partitioned by ``day``, with each file sorted by ``cluster``."""
-    return _distributed(rows, day, cluster).sortWithinPartitions(day, *cluster)
-
-
-def _distributed(rows: DataFrame, day: str, cluster: Sequence[str]) -> DataFrame:
+def distributed_by_day(rows: DataFrame, day: str, cluster: Sequence[str]) -> DataFrame:
+    """``rows`` ready to be sorted by ``cluster`` and written into folders by ``day``."""
     size = input_bytes(rows)
     if size <= SMALL_LOAD_BYTES:
         # Rebalancing would leave all the days to a single task.
@@ -27,7 +23,7 @@ def _distributed(rows: DataFrame, day: str, cluster: Sequence[str]) -> DataFrame
         # and the hash lets a hot key span as many files as it needs.
         return rows.repartitionByRange(day, *cluster, F.xxhash64(*rows.columns))
     if not cluster and size == math.inf:
-        # A stream's batch covers only a few days, and the stream merges its files later.
+        # A stream's batch covers only a few days, and its files are merged later.
         return rows
     # A quiet day gets one file and a busy day is spread over many tasks.
     return rows.hint("rebalance", day)

@@ -3,6 +3,8 @@
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from earshot.sizing import make_room_for
 from earshot.sources.files import path_exists
@@ -23,6 +25,14 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     return make_room_for(spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(source, name)))
 
 
+def as_raw(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` with just the columns of a raw table; those that they lack are null."""
+    fields = StructType.fromDDL(RAW_SCHEMAS[name])
+    missing = (field for field in fields if field.name not in rows.columns)
+    nulls = {field.name: F.lit(None).cast(field.dataType) for field in missing}
+    return rows.withColumns(nulls).select(*fields.names)
+
+
 def offers(source: Source, name: str) -> bool:
     """True if the source brings a ready-made table along, which then need not be derived."""
     return isinstance(source, Mapping) and name in source

@@ -1,9 +1,9 @@
 """Parquet tables that change all at once or not at all.
 
 Overwriting a Parquet folder deletes it first, and appending to one shows half-finished loads.
-So every write goes to a new folder and only then records, in one small file, which folders make
-up the table. A stopped job leaves the table as it was, a job may read the table it is about to
-replace, and no file is ever changed or deleted.
+So every batch write goes to a new folder and only then records, in one small file, which folders
+make up the table. A stopped job leaves the table as it was, a job may read the table it is about to
+replace, and no file is ever changed or deleted. Streams append through Spark's own file sink.
 
     <table>/data/write=<id>/[<day column>=<day>/]part-*.parquet
     <table>/versions/<number>.json
@@ -11,22 +11,27 @@ replace, and no file is ever changed or deleted.
 
 import uuid
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructField, StructType
 
-from earshot.sources.files import VersionLog, WriteConflictError, folder_bytes, matching_names
-from earshot.sources.layout import laid_out_by_day
+from earshot.functions.measures import checksums
+from earshot.sources.days import Days, day_of_folder
+from earshot.sources.files import VersionLog, WriteConflictError, matching_names, move_folder
+from earshot.sources.layout import distributed_by_day
+from earshot.sources.sink import Streamed, has_sink, sink_writer
 
-NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
-FULL_FILE_BYTES = 128 << 20
+# Folders that a merge wrote are named apart from those of loads.
+LOADED, MERGED = "write=w", "write=m"
 
-Days = Collection[date | None]
+# A table remembers the positions of this many writers, those that wrote last.
+REMEMBERED_WRITERS = 256
 
 
 @dataclass(frozen=True)
@@ -46,6 +51,22 @@ class Load(NamedTuple):
     position: int = 0
 
 
+@dataclass(frozen=True)
+class Holdings:
+    """Where some of a table's rows lie. A table without partitions is a single, null day."""
+
+    folders: Sequence[str] = ()
+    streamed: Streamed = Streamed()
+
+    def days(self) -> set[date | None]:
+        return {*map(_day_of, self.folders), *self.streamed.files}
+
+    def unmerged_days(self) -> set[date | None]:
+        """The days that are anything but the outcome of a single merge."""
+        loaded = (folder for folder in self.folders if folder.startswith(LOADED))
+        return {*map(_day_of, loaded), *_days_with_several(self.folders), *self.streamed.files}
+
+
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
@@ -54,15 +75,7 @@ class _Version:
     positions: dict[str, int] = field(default_factory=dict)
     partition_by: str | None = None
     cluster_by: Sequence[str] = ()
-
-    def folders_of(self, days: Days) -> list[str]:
-        return [folder for folder in self.folders if _day_of(folder) in days] if days else []
-
-
-def on_days(day: Column, days: Days) -> Column:
-    """True if ``day`` is one of ``days``, which may include null; never null itself."""
-    listed = day.isin([value for value in days if value is not None])
-    return day.isNull() | listed if None in days else day.isNotNull() & listed
+    released: dict[str, int] = field(default_factory=dict)
 
 
 class Table:
@@ -73,6 +86,7 @@ class Table:
         self.path = path
         self.spec = spec
         self._log = VersionLog(spark, f"{path}/versions")
+        self._sink = f"{path}/stream"
         self._listed: tuple[int, DataFrame] | None = None
 
     def exists(self) -> bool:
@@ -85,7 +99,7 @@ class Table:
             raise FileNotFoundError(f"no table at {self.path}")
         if self._listed is None or self._listed[0] != version.number:
             self._listed = version.number, self._read(version.schema, version.folders)
-        return self._listed[1]
+        return _together(self._listed[1], self._streamed(version))
 
     def stored_spec(self) -> TableSpec:
         """The table's spec with the layout that it was last written in."""
@@ -94,22 +108,37 @@ class Table:
             self.spec, partition_by=version.partition_by, cluster_by=tuple(version.cluster_by)
         )
 
+    def holdings(self, days: Days | None = None) -> Holdings:
+        """What holds the rows of these days, or of all, now."""
+        version = self._current()
+        if days is None:
+            return Holdings(version.folders, self._streamed(version))
+        folders = [folder for folder in version.folders if _day_of(folder) in days]
+        return Holdings(folders, self._streamed(version).on(version.partition_by, days))
+
     def days(self) -> set[date | None]:
-        return set(map(_day_of, self._current().folders))
+        return self.holdings().days()
 
     def folders(self) -> list[str]:
-        """The folders that hold the table's rows now."""
-        return [self._location(folder) for folder in self._current().folders]
+        """The folders and streamed files that hold the table's rows now."""
+        held = self.holdings()
+        streamed = (file for files in held.streamed.files.values() for file in files)
+        return [*map(self._location, held.folders), *streamed]
 
     def unused_folders(self) -> list[str]:
         """Folders that were replaced, expired or never committed, for the storage to clean up.
 
         Ask while no job is writing, since a write in progress is not committed either.
         """
-        found = matching_names(self.spark, self._location("write=*"))
+        found, held = matching_names(self.spark, self._location("write=*")), self.holdings()
         if self.spec.partition_by:
             found = [folder for write in found for folder in self._day_folders(write) or [write]]
-        return [self._location(name) for name in sorted(set(found) - set(self._current().folders))]
+        in_use = (file.split("/")[-3:-1] for each in held.streamed.files.values() for file in each)
+        batches = set(matching_names(self.spark, f"{self._sink}/*=*/*=*", 2))
+        return [
+            *map(self._location, sorted(set(found) - set(held.folders))),
+            *(f"{self._sink}/{name}" for name in sorted(batches - set(map("/".join, in_use)))),
+        ]
 
     def position(self, writer: str) -> int | None:
         """How far ``writer`` had got in its last write."""
@@ -119,15 +148,29 @@ class Table:
         position = self.position(load.writer)
         return position is not None and position >= load.position
 
+    def has_streamed(self) -> bool:
+        return has_sink(self.spark, self._sink)
+
+    def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
+        """A writer that appends a stream to this day-partitioned table, each row exactly once."""
+        self.ensure(rows.schema)
+        return sink_writer(rows, self._sink, self.spec.partition_by)
+
     def ensure(self, schema: StructType) -> Self:
         """Make sure that the table exists and has these columns, even before any rows arrive."""
-        self._commit(self._current(), schema)
+        self._commit(schema)
         return self
 
     def replace(self, rows: DataFrame, load: Load | None = None) -> None:
         """Start afresh with ``rows``, forgetting the earlier schema and loads."""
-        written = self._write(rows)
-        self._commit(_Version(self._current().number), rows.schema, written, load=load)
+        self._commit(rows.schema, self._write(rows), self.holdings(), load, afresh=True)
+
+    def replace_with_files(self, schema: StructType, folder: str | None) -> None:
+        """Start afresh with a Parquet ``folder`` that this run wrote, or with no rows at all."""
+        added = [f"{LOADED}{uuid.uuid4().hex}"] if folder else []
+        if folder:
+            move_folder(self.spark, folder, self._location(added[0]))
+        self._commit(schema, added, self.holdings(), afresh=True)
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add ``rows`` unless ``load`` was applied before. New columns are null in older rows."""
@@ -136,41 +179,47 @@ class Table:
     def replace_days(self, rows: DataFrame, days: Days, load: Load | None = None) -> None:
         """Take out ``days`` and add ``rows`` in one step. Files of other days stay as they are."""
         if load is None or not self.has_applied(load):
-            stale = self._current().folders_of(days)
-            written = self._write(rows)
-            self._commit(self._current(), rows.schema, written, stale, load)
+            stale = self.holdings(days) if days else Holdings()
+            self._commit(rows.schema, self._write(rows), stale, load)
 
     def overwrite_days(self, rows: DataFrame) -> None:
         """Replace just the days that ``rows`` turn out to cover."""
         written = self._write(rows)
-        version = self._current()
-        self._commit(version, rows.schema, written, version.folders_of(set(map(_day_of, written))))
+        self._commit(rows.schema, written, self.holdings(set(map(_day_of, written))))
 
     def drop_days(self, days: Days) -> None:
-        version = self._current()
-        self._commit(version, StructType(), removed=version.folders_of(days))
+        self._commit(StructType(), removed=self.holdings(days))
 
-    def compact(self, max_writes_per_day: int = 1) -> Days:
-        """Merge the small writes of each day that has too many, and return those days.
+    def merge(self, held: Holdings, distribute: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite these rows, one file for each partition and day that ``distribute`` leaves.
 
-        A table without partitions counts as a single day.
+        The new files take over only if they hold the very same rows.
         """
-        version = self._current()
-        small = [
-            folder
-            for folder in version.folders_of(_days_with_more(version.folders, max_writes_per_day))
-            if folder_bytes(self.spark, self._location(folder)) < FULL_FILE_BYTES
-        ]
-        days = _days_with_more(small, max_writes_per_day)
-        if scattered := [folder for folder in small if _day_of(folder) in days]:
-            rows = self._read(version.schema, scattered)
-            written = self._write(rows if self.spec.partition_by else rows.hint("rebalance"))
-            self._commit(self._current(), StructType(), written, scattered)
-        return days
+        schema = self._current().schema
+        rows = _together(self._read(schema, held.folders), held.streamed)
+        written = self._write_distributed(distribute(rows), MERGED)
+        day = F.col(self.spec.partition_by) if self.spec.partition_by else F.lit(None)
+        if checksums(rows, day) != checksums(self._read(schema, written), day):
+            raise RuntimeError(f"merging would have changed the rows of {self.path}")
+        self._commit(StructType(), written, held)
+
+    def merge_recent_loads(self) -> None:
+        """Merge what was appended to each day since its last merge. No sizes are looked up."""
+        loaded = [folder for folder in self._current().folders if folder.startswith(LOADED)]
+        if days := _days_with_several(loaded):
+            held = Holdings([folder for folder in loaded if _day_of(folder) in days])
+            keys = [self.spec.partition_by] if self.spec.partition_by else []
+            self.merge(held, lambda rows: rows.hint("rebalance", *keys))
 
     def _current(self) -> _Version:
         return _Version(**(self._log.latest() or {}))
 
+    def _streamed(self, version: _Version) -> Streamed:
+        if not version.partition_by or not self.has_streamed():
+            return Streamed()
+        columns = StructType.fromJson(version.schema)
+        return Streamed.at(self.spark, self._sink, columns, version.partition_by, version.released)
+
     def _location(self, folder: str) -> str:
         return f"{self.path}/data/{folder}"
 
@@ -183,49 +232,57 @@ class Table:
         return reader.parquet(*map(self._location, folders)).select(*columns.names)
 
     def _write(self, rows: DataFrame) -> list[str]:
-        folder = f"write=w{uuid.uuid4().hex}"
         day, cluster = self.spec.partition_by, self.spec.cluster_by
-        if day is None:
-            ordered = rows.sortWithinPartitions(*cluster) if cluster else rows
-            ordered.write.parquet(self._location(folder))
-            return [folder]
-        laid_out_by_day(rows, day, cluster).write.partitionBy(day).parquet(self._location(folder))
-        return self._day_folders(folder)
+        return self._write_distributed(distributed_by_day(rows, day, cluster) if day else rows)
+
+    def _write_distributed(self, rows: DataFrame, kind: str = LOADED) -> list[str]:
+        folder, day = f"{kind}{uuid.uuid4().hex}", self.spec.partition_by
+        if order := [day, *self.spec.cluster_by] if day else self.spec.cluster_by:
+            rows = rows.sortWithinPartitions(*order)
+        rows.write.parquet(self._location(folder), partitionBy=day)
+        return self._day_folders(folder) if day else [folder]
 
     def _day_folders(self, write: str) -> list[str]:
-        names = matching_names(self.spark, self._location(f"{write}/{self.spec.partition_by}=*"))
-        return [f"{write}/{name}" for name in names]
+        return matching_names(self.spark, self._location(f"{write}/{self.spec.partition_by}=*"), 2)
 
     def _commit(
         self,
-        base: _Version,
         columns: StructType,
         added: Sequence[str] = (),
-        removed: Sequence[str] = (),
+        removed: Holdings = Holdings(),
         load: Load | None = None,
+        afresh: bool = False,
     ) -> None:
-        schema, gone = _widened(base.schema, columns), set(removed)
-        if not gone <= set(base.folders):
+        base, gone = self._current(), set(removed.folders)
+        if not gone <= set(base.folders) or removed.streamed.overlaps(base.released):
             raise WriteConflictError(f"another writer changed the same days of {self.path}")
-        if added or gone or load or schema != base.schema:
+        schema = _widened(None if afresh else base.schema, columns)
+        loads = [] if afresh else list(base.positions.items())
+        if load:
+            loads = [*(each for each in loads if each[0] != load.writer), load]
+        if added or removed.days() or load or schema != base.schema:
             version = _Version(
                 base.number + 1,
                 schema,
                 [folder for folder in (*base.folders, *added) if folder not in gone],
-                base.positions | ({load.writer: load.position} if load else {}),
+                dict(loads[-REMEMBERED_WRITERS:]),
                 self.spec.partition_by,
                 self.spec.cluster_by,
+                base.released | removed.streamed.last_batches(),
             )
             self._log.add(version.number, asdict(version))
 
 
+def _together(written: DataFrame, streamed: Streamed) -> DataFrame:
+    return written.unionByName(streamed.rows) if streamed.files else written
+
+
 def _day_of(folder: str) -> date | None:
-    value = folder.partition("/")[2].partition("=")[2]
-    return None if value in ("", NULL_DAY) else date.fromisoformat(value)
+    return day_of_folder(folder.partition("/")[2])
 
 
-def _days_with_more(folders: Sequence[str], limit: int) -> Days:
-    return {day for day, count in Counter(map(_day_of, folders)).items() if count > limit}
+def _days_with_several(folders: Sequence[str]) -> Days:
+    return {day for day, count in Counter(map(_day_of, folders)).items() if count > 1}
 
 
 def _widened(stored: dict | None, incoming: StructType) -> dict:

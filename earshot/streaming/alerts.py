@@ -1,7 +1,14 @@
-"""Watching the request and audit logs as they arrive."""
+"""Watching the request and audit logs as they arrive.
+
+Entries may be shipped twice, late or with a wrong clock. So no watermark decides what to forget:
+the few columns that matter are kept by day, for the silver layer's retention, and each batch is
+judged together with the stored entries around its own times. Keyed state would also put a whole
+attack or a whole window into one task.
+"""
 
 from collections.abc import Callable
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,24 +16,23 @@ from pyspark.sql import functions as F
 from earshot.functions.numeric import or_else
 from earshot.functions.utc import utc_date
 from earshot.operators.joins import lookup
-from earshot.operators.merge import distinct_days
+from earshot.operators.ranking import first_per_key
+from earshot.operators.reshape import stacked
 from earshot.plans.operations.security import ATTEMPT_WINDOW, blocked_addresses, failed_attempts
 from earshot.plans.operations.service import SERVER_ERROR
 from earshot.session import persisted
+from earshot.sources.days import on_days
 from earshot.sources.raw import Source, stream_table
-from earshot.sources.tables import Table, TableSpec, on_days
+from earshot.sources.tables import Table, TableSpec
 from earshot.sources.warehouse import Warehouse
-from earshot.streaming.events import WINDOW, interval, with_window_bounds
-from earshot.streaming.outputs import Output, run_outputs
+from earshot.streaming.events import WINDOW, WINDOW_LENGTH, with_window_bounds
+from earshot.streaming.outputs import handled_by, run_outputs
 
 BLOCK_LIST = TableSpec("gold", "blocked_addresses")
-RECENT_ATTEMPTS = TableSpec("streaming", "recent_failed_attempts")
+ATTEMPTS = TableSpec("silver", "failed_attempts", "day")
 
 CHECK_EVERY = "1 minute"
 
-# How long after the newest log entry an older one, or a second copy, is still expected.
-SHIPPING_DELAY = timedelta(hours=1)
-
 MAX_ERROR_RATE = 0.05
 MAX_P95_SECONDS = 1.0
 
@@ -38,6 +44,15 @@ def _append_any(table: Table, rows: DataFrame) -> None:
             table.append(rows.hint("rebalance"))
 
 
+def _stored_around(log: Table, batch: DataFrame, time: str, reach: timedelta) -> DataFrame:
+    """The logged rows that may lie within ``reach`` of a row of the batch, and few others."""
+    before, after = F.col(time) - reach, F.col(time) + reach
+    days = F.array_union(F.collect_set(utc_date(before)), F.collect_set(utc_date(after)))
+    days, *span = batch.agg(days, F.unix_micros(F.min(before)), F.unix_micros(F.max(after))).first()
+    first, last = (F.timestamp_micros(F.lit(micros or 0)) for micros in span)
+    return log.read().where(on_days(F.col("day"), days) & F.col(time).between(first, last))
+
+
 def stream_failed_auth_blocks(
     spark: SparkSession,
     source: Source,
@@ -48,82 +63,90 @@ def stream_failed_auth_blocks(
 ) -> DataFrame:
     """Block each address, once and for good, at its fifth failed sign-in within an hour.
 
-    Recent attempts are kept in a table rather than in keyed state, where one task would have to
-    take a whole attack. That table stays small: an address that is not blocked has at most four
-    attempts an hour.
+    Only the attempts of addresses that are not blocked are stored, so at most four an hour each.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     attempts = failed_attempts(stream_table(spark, source, "audit_events"))
-    recent = warehouse.table(RECENT_ATTEMPTS).ensure(attempts.schema)
-    blocks = warehouse.table(BLOCK_LIST).ensure(blocked_addresses(recent.read()).schema)
+    attempts = attempts.withColumn("day", utc_date("event_timestamp"))
+    log = warehouse.table(ATTEMPTS).ensure(attempts.schema)
+    blocks = warehouse.table(BLOCK_LIST).ensure(blocked_addresses(log.read()).schema)
 
     def not_blocked(rows: DataFrame) -> DataFrame:
         return lookup(rows, blocks.read().select("ip_address"), ["ip_address"], "left_anti")
 
-    def write_batch(batch: DataFrame, _: int) -> None:
-        # Blocks are stored first. If the job stops in between, the batch is safe to run again.
-        with persisted(batch.unionByName(recent.read()).distinct()) as known:
-            _append_any(blocks, blocked_addresses(not_blocked(known)))
-            newest = known.agg(F.max("event_timestamp")).scalar()
-            can_still_count = F.col("event_timestamp") > newest - (ATTEMPT_WINDOW + SHIPPING_DELAY)
-            recent.replace(not_blocked(known.where(can_still_count)))
+    def write_batch(batch: DataFrame) -> None:
+        # An attempt that a repeated batch stores twice still counts once.
+        with persisted(batch):
+            earlier = _stored_around(log, batch, "event_timestamp", ATTEMPT_WINDOW)
+            _append_any(blocks, blocked_addresses(not_blocked(batch.unionByName(earlier))))
+            log.append(not_blocked(batch))
 
-    output = Output(BLOCK_LIST.name, attempts, write_batch, CHECK_EVERY)
+    output = handled_by(BLOCK_LIST.name, attempts, write_batch, CHECK_EVERY, [log, blocks])
     run_outputs(warehouse, [output], checkpoint_dir, live)
     return blocks.read()
 
 
-def _request_windows(log: DataFrame, column: str, *measures: Column) -> DataFrame:
-    """Five-minute ``measures`` over the requests that have a value in ``column``, each once."""
-    return (
-        log.where(F.col(column).isNotNull())
-        .select("request_id", "requested_at", column)
-        .withWatermark("requested_at", interval(SHIPPING_DELAY))
-        .dropDuplicates(["request_id", "requested_at"])
-        .groupBy(F.window("requested_at", WINDOW))
-        .agg(F.count("*").alias("request_count"), *measures)
-        .transform(with_window_bounds)
-    )
-
-
-def _monitor(
-    warehouse: Warehouse,
-    name: str,
-    updates: DataFrame,
-    judge: Callable[[DataFrame], DataFrame],
-    checkpoint_dir: str | None,
-    live: bool,
-) -> DataFrame:
-    """Keep ``<name>_windows`` current and raise each alerting window once in ``<name>_alerts``.
-
-    An alert does not wait for stragglers, but a live job holds back the window that is still
-    running, where one early failure would look like an outage. Both tables hold at most one row
-    per five minutes, whatever the traffic.
-    """
-    updates = updates.withColumn("month", F.trunc(utc_date("window_start"), "month"))
-    windows = warehouse.table(TableSpec("streaming", f"{name}_windows", "month", ("window_start",)))
-    windows.ensure(updates.schema)
-
-    def judged() -> DataFrame:
-        return judge(windows.read().drop("month"))
-
-    alerts = warehouse.table(TableSpec("gold", f"{name}_alerts")).ensure(judged().schema)
-
-    def write_batch(batch: DataFrame, _: int) -> None:
-        with persisted(batch) as changed:
-            if months := distinct_days(changed, "month"):
-                stored = windows.read().where(on_days(F.col("month"), months))
-                unchanged = stored.join(changed, "window_start", "left_anti")
-                windows.replace_days(changed.unionByName(unchanged), months)
-        if months or live:
+class _Monitor(NamedTuple):
+    """``measure`` sums up a window's values of ``column``, and ``judge`` adds ``is_alert``."""
+
+    name: str
+    column: str
+    measure: Column
+    judge: Callable[[DataFrame], DataFrame]
+
+    def windows_of(self, batch: DataFrame, earlier: DataFrame) -> DataFrame:
+        """The whole figures of the windows that the batch adds to. Each request counts once."""
+        return (
+            stacked([batch.withColumn("is_new", F.lit(True)), earlier])
+            .groupBy("request_id", "requested_at", self.column)
+            .agg(F.max("is_new").alias("is_new"))
+            .groupBy(F.window("requested_at", WINDOW))
+            .agg(F.count("*").alias("request_count"), self.measure, F.max("is_new").alias("is_new"))
+            .where("is_new")
+            .drop("is_new")
+            .transform(with_window_bounds)
+        )
+
+    def run(
+        self, warehouse: Warehouse, source: Source, checkpoint_dir: str | None, live: bool
+    ) -> DataFrame:
+        """Keep ``<name>_windows`` current and raise each alerting window once in ``<name>_alerts``.
+
+        A window is appended anew whenever it gains requests, and its fullest version counts. An
+        alert does not wait for stragglers, but a live job holds back the window that is still
+        running, where one early failure would look like an outage.
+        """
+        requests = (
+            stream_table(warehouse.spark, source, "api_requests")
+            .where(F.col(self.column).isNotNull())
+            .select("request_id", "requested_at", self.column)
+            .withColumn("day", utc_date("requested_at"))
+        )
+        log = warehouse.table(TableSpec("silver", f"{self.name}_requests", "day"))
+        windows = warehouse.table(TableSpec("streaming", f"{self.name}_windows"))
+        logged = log.ensure(requests.schema).read()
+        windows.ensure(self.windows_of(logged, logged).schema)
+
+        def judged() -> DataFrame:
+            versions = windows.read()
+            fullest_first = list(map(F.desc, versions.columns[2:]))
+            return self.judge(first_per_key(versions, ["window_start"], fullest_first))
+
+        alerts = warehouse.table(TableSpec("gold", f"{self.name}_alerts")).ensure(judged().schema)
+
+        def write_batch(batch: DataFrame) -> None:
+            with persisted(batch):
+                earlier = _stored_around(log, batch, "requested_at", WINDOW_LENGTH)
+                windows.append(self.windows_of(batch, earlier).hint("rebalance"))
+                log.append(batch)
             alerting = judged().where("is_alert")
             if live:
                 alerting = alerting.where(F.col("window_end") <= F.current_timestamp())
             _append_any(alerts, alerting.join(alerts.read(), "window_start", "left_anti"))
 
-    output = Output(name, updates, write_batch, CHECK_EVERY, mode="update")
-    run_outputs(warehouse, [output], checkpoint_dir, live)
-    return judged()
+        output = handled_by(self.name, requests, write_batch, CHECK_EVERY, [log, windows, alerts])
+        run_outputs(warehouse, [output], checkpoint_dir, live)
+        return judged()
 
 
 def _judge_error_rate(windows: DataFrame) -> DataFrame:
@@ -149,9 +172,8 @@ def stream_error_rate_alerts(
 ) -> DataFrame:
     """Raise an alert for each five-minute window in which over 5% of requests fail."""
     errors = F.count_if(F.col("response_code") >= SERVER_ERROR).alias("error_count")
-    updates = _request_windows(stream_table(spark, source, "api_requests"), "response_code", errors)
-    warehouse = Warehouse(spark, warehouse_dir)
-    return _monitor(warehouse, "error_rate", updates, _judge_error_rate, checkpoint_dir, live)
+    monitor = _Monitor("error_rate", "response_code", errors, _judge_error_rate)
+    return monitor.run(Warehouse(spark, warehouse_dir), source, checkpoint_dir, live)
 
 
 def stream_latency_alerts(
@@ -164,6 +186,5 @@ def stream_latency_alerts(
 ) -> DataFrame:
     """Raise an alert when the 95th percentile of latency tops one second two windows running."""
     tail = F.percentile_approx("latency_seconds", 0.95).alias("p95_latency")
-    updates = _request_windows(stream_table(spark, source, "api_requests"), "latency_seconds", tail)
-    warehouse = Warehouse(spark, warehouse_dir)
-    return _monitor(warehouse, "latency", updates, _judge_latency, checkpoint_dir, live)
+    monitor = _Monitor("latency", "latency_seconds", tail, _judge_latency)
+    return monitor.run(Warehouse(spark, warehouse_dir), source, checkpoint_dir, live)

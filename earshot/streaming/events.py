@@ -10,7 +10,7 @@ from earshot.functions.numeric import or_else
 from earshot.functions.utc import utc_date, utc_hour
 from earshot.sources.messages import decode_messages
 
-WINDOW = "5 minutes"
+WINDOW, WINDOW_LENGTH = "5 minutes", timedelta(minutes=5)
 ALLOWED_LATENESS = timedelta(minutes=10)
 
 IDENTIFYING_FIELDS = ("event_id", "user_id", "episode_id", "event_timestamp")

@@ -6,20 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions.utc import utc_date
-from earshot.operators.merge import distinct_days, not_among
-from earshot.operators.ranking import first_per_key
 from earshot.operators.reshape import stacked
 from earshot.session import persisted
 from earshot.sources.messages import message_stream
 from earshot.sources.raw import Source
-from earshot.sources.tables import Table, TableSpec, on_days
+from earshot.sources.tables import Load, Table, TableSpec
 from earshot.sources.warehouse import Warehouse
 from earshot.streaming.events import enriched_events, valid_events, window_metrics
-from earshot.streaming.outputs import Output, appending_to, compact_when_due, run_outputs
+from earshot.streaming.outputs import Output, appending_to, handled_by, run_outputs
 
 LIVE_EVENTS = TableSpec("bronze", "live_events", "event_date")
 UNIQUE_EVENTS = TableSpec("bronze", "unique_live_events", "event_date", ("event_id",))
-LIVE_SCORES = TableSpec("silver", "live_engagement_scores")
+LIVE_SCORES = TableSpec("silver", "live_engagement_scores", "arrival_date")
 WINDOW_METRICS = TableSpec("silver", "window_metrics", "window_date", ("window_start",))
 
 EVENTS_EVERY = "30 seconds"
@@ -41,7 +39,7 @@ def with_window_date(metrics: DataFrame) -> DataFrame:
     return metrics.withColumn("window_date", utc_date("window_start"))
 
 
-def _bronze_output(warehouse: Warehouse, messages: DataFrame) -> Output:
+def bronze_output(warehouse: Warehouse, messages: DataFrame) -> Output:
     return appending_to(warehouse.table(LIVE_EVENTS), enriched_events(messages), EVENTS_EVERY)
 
 
@@ -87,7 +85,7 @@ def run_listening_stream(
     If either output fails the job ends with its error. Returns the daily reconciliation.
     """
     warehouse, messages = Warehouse(spark, warehouse_dir), message_stream(spark, source)
-    outputs = [_bronze_output(warehouse, messages), _metrics_output(warehouse, messages)]
+    outputs = [bronze_output(warehouse, messages), _metrics_output(warehouse, messages)]
     run_outputs(warehouse, outputs, checkpoint_dir, live)
     return daily_reconciliation(warehouse)
 
@@ -102,7 +100,7 @@ def stream_events_to_bronze(
 ) -> DataFrame:
     """Parse and flag every message, retries and broken ones too, and append it to bronze."""
     warehouse = Warehouse(spark, warehouse_dir)
-    output = _bronze_output(warehouse, message_stream(spark, source))
+    output = bronze_output(warehouse, message_stream(spark, source))
     run_outputs(warehouse, [output], checkpoint_dir, live)
     return warehouse.table(LIVE_EVENTS).read().drop("engagement_score")
 
@@ -118,11 +116,15 @@ def stream_engagement_scores(
     """Score each live event from its progress, position, skips and rewinds."""
     warehouse = Warehouse(spark, warehouse_dir)
     scores = enriched_events(message_stream(spark, source)).select(
-        "message_partition", "message_offset", "event_id", "engagement_score"
+        "message_partition",
+        "message_offset",
+        "event_id",
+        "engagement_score",
+        utc_date("broker_timestamp").alias("arrival_date"),
     )
     table = warehouse.table(LIVE_SCORES)
     run_outputs(warehouse, [appending_to(table, scores, EVENTS_EVERY)], checkpoint_dir, live)
-    return table.read()
+    return table.read().drop("arrival_date")
 
 
 def stream_window_metrics(
@@ -140,14 +142,26 @@ def stream_window_metrics(
     return warehouse.table(WINDOW_METRICS).read().drop("window_date")
 
 
-def _append_unseen_events(table: Table, batch: DataFrame, batch_id: int) -> None:
-    """A retry repeats its event's time, so only the batch's own days can hold an earlier copy."""
-    arrival = ["broker_timestamp", "message_partition", "message_offset"]
-    with persisted(first_per_key(batch, ["event_id"], arrival)) as events:
-        days = distinct_days(events, "event_date")
-        seen = table.read().where(on_days(F.col("event_date"), days))
-        table.append(not_among(events, seen, ["event_id"]))
-    compact_when_due(table, batch_id)
+def _first_sightings(events: DataFrame) -> DataFrame:
+    """The first message of each event, in the batch that brings it, with that ``batch_time``.
+
+    ``dropDuplicates`` would keep any one of the copies within a batch, not the first.
+    """
+    arrival = F.struct("broker_timestamp", "message_partition", "message_offset")
+    stamped = events.withColumn("now", F.unix_millis(F.current_timestamp()))
+    seen = stamped.groupBy("event_id").agg(
+        F.min_by(F.struct(*events.columns), arrival).alias("first"),
+        F.min("now").alias("batch_time"),
+        F.max("now").alias("last_seen"),
+    )
+    return seen.where("batch_time = last_seen").select("first.*", "batch_time")
+
+
+def _append_once(table: Table, batch: DataFrame) -> None:
+    """A batch that is run again has the same time, which therefore names its load."""
+    with persisted(batch):
+        if batch_time := batch.agg(F.max("batch_time")).first()[0]:
+            table.append(batch.drop("batch_time"), Load(f"batch of {batch_time}"))
 
 
 def stream_dedup_events(
@@ -160,12 +174,13 @@ def stream_dedup_events(
 ) -> DataFrame:
     """Drop producer retries, so that each valid event reaches bronze once, as first sent.
 
-    The stored table is the memory of what was seen. Unlike state behind a watermark, it
-    recognises a retry however late it comes and never drops a late original.
+    Keyed state remembers every id, so a batch costs only its own messages. It has no watermark: a
+    retry is recognised however late it comes and whatever time it claims.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     events = valid_events(message_stream(spark, source))
     table = warehouse.table(UNIQUE_EVENTS).ensure(events.schema)
-    output = Output(table.spec.name, events, partial(_append_unseen_events, table), EVENTS_EVERY)
+    unseen, append = _first_sightings(events), partial(_append_once, table)
+    output = handled_by(table.spec.name, unseen, append, EVENTS_EVERY, [table], mode="update")
     run_outputs(warehouse, [output], checkpoint_dir, live)
     return table.read().select(*UNIQUE_EVENT_COLUMNS)

@@ -1,55 +1,60 @@
-"""Running a job's streaming outputs and writing their batches exactly once."""
+"""Running a job's streaming outputs."""
 
 from collections.abc import Callable
 from contextlib import suppress
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from earshot.sources.files import WriteConflictError
-from earshot.sources.tables import Load, Table
+from earshot.session import discarding_intermediates
+from earshot.sources.files import WriteConflictError, path_exists
+from earshot.sources.tables import Table
 from earshot.sources.warehouse import Warehouse
 
 POLL_SECONDS = 1
 
-# A stream merges the small files of its table after every so many batches.
-BATCHES_PER_COMPACTION = 60
+# A stream that writes its own batches merges their small files after every so many.
+BATCHES_PER_MERGE = 60
 
 
 class Output(NamedTuple):
-    """A stream and what to do with each batch. ``name`` also names its checkpoint."""
+    """A stream that is ready to start. ``name`` also names its checkpoint."""
 
     name: str
-    rows: DataFrame
-    write_batch: Callable[[DataFrame, int], None]
+    writer: DataStreamWriter
     every: str
-    mode: str = "append"
+    must_resume: bool = False
 
 
-def compact_when_due(table: Table, batch_id: int) -> None:
-    if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
-        # Losing a race with an upkeep job is no reason to stop the stream.
-        with suppress(WriteConflictError):
-            table.compact()
+def appending_to(table: Table, rows: DataFrame, every: str) -> Output:
+    """An output through Spark's Parquet sink, which stores each batch exactly once."""
+    return Output(table.spec.name, table.stream_writer(rows), every, table.has_streamed())
 
 
-def appending_to(table: Table, rows: DataFrame, every: str) -> Output:
-    """An output that appends each batch once, even if a restart runs the batch again."""
+def handled_by(
+    name: str,
+    rows: DataFrame,
+    write_batch: Callable[[DataFrame], None],
+    every: str,
+    appended: list[Table],
+    mode: str = "append",
+) -> Output:
+    """An output for batches that need more than appending. ``write_batch`` may see one twice.
+
+    The small files that it leaves in the ``appended`` tables are merged from time to time.
+    """
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # Batch numbers belong to a checkpoint, and so does the query's id.
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        load = Load(f"stream {query_id}", batch_id)
-        if table.has_applied(load):
-            # The stream's state only advances when the batch is computed.
-            batch.write.format("noop").mode("overwrite").save()
-        else:
-            table.append(batch, load)
-        compact_when_due(table, batch_id)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with discarding_intermediates(batch.sparkSession):
+            write_batch(batch)
+        if (batch_id + 1) % BATCHES_PER_MERGE == 0:
+            for table in appended:
+                # Losing a race with an upkeep job is no reason to stop the stream.
+                with suppress(WriteConflictError):
+                    table.merge_recent_loads()
 
-    table.ensure(rows.schema)
-    return Output(table.spec.name, rows, write_batch, every)
+    return Output(name, rows.writeStream.foreachBatch(handle).outputMode(mode), every)
 
 
 def run_outputs(
@@ -60,14 +65,12 @@ def run_outputs(
     running: list[StreamingQuery] = []
     try:
         for output in outputs:
+            checkpoint = f"{checkpoints}/{output.name}"
+            # The sink would take a new checkpoint's first batches for repeats, and drop them.
+            if output.must_resume and not path_exists(warehouse.spark, checkpoint):
+                raise FileNotFoundError(f"{output.name} has streamed before: {checkpoint} is gone")
             trigger = {"processingTime": output.every} if live else {"availableNow": True}
-            running.append(
-                output.rows.writeStream.foreachBatch(output.write_batch)
-                .outputMode(output.mode)
-                .option("checkpointLocation", f"{checkpoints}/{output.name}")
-                .trigger(**trigger)
-                .start()
-            )
+            running.append(output.writer.trigger(**trigger).start(checkpointLocation=checkpoint))
         while running:
             running = [query for query in running if not query.awaitTermination(POLL_SECONDS)]
     finally:

@@ -8,7 +8,12 @@ from tests.datasets import write_empty_copy, write_roughened_copy
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def shuffle_dir(tmp_path_factory):
+    return tmp_path_factory.mktemp("shuffles")
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory, shuffle_dir):
     session = build_session(
         # A failed task gets a second attempt, as it would on a cluster.
         "local[*,2]",
@@ -19,6 +24,7 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.local.dir": str(shuffle_dir),
             # Far from UTC, so that anything which leans on the session's zone shows up.
             "spark.sql.session.timeZone": "Pacific/Chatham",
         },

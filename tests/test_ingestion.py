@@ -1,5 +1,6 @@
 import json
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,6 +41,10 @@ AWKWARD_FEEDS = [
     ),
     "\ufeff" + feed("<title>marked</title>") + "\n<!-- cached -->\n",
     "<!DOCTYPE rss><rss><channel><title>one</title></channel><channel/></rss >",
+    """<!DOCTYPE rss [<!-- <!ENTITY a "no"> --><!ENTITY a 'The "A" &#169;&amp;'><!ENTITY a "late">
+    <!ENTITY b.c "">]><rss><channel><title>&a;&b.c; <![CDATA[&a;]]> &amp;a;</title>
+    <itunes:image href="&a;"/><item><title>&a; 1</title></item></channel></rss>""",
+    '<!DOCTYPE rss [<!ENTITY unused SYSTEM "file:///nowhere">]><rss><channel/></rss>',
 ]
 BROKEN_FETCHES = [
     (None, feed(""), "timeout"),
@@ -57,6 +62,22 @@ BROKEN_FETCHES = [
 ]
 
 
+@pytest.mark.parametrize(
+    ("declarations", "reason"),
+    [
+        ('<!ENTITY a SYSTEM "file:///nowhere">', "external_entity"),
+        ('<!ENTITY b "ha"><!ENTITY a "&b;&b;">', "malformed_xml"),
+        (f'<!ENTITY a "{"x" * 20_000}">', "malformed_xml"),
+    ],
+    ids=["external", "nested", "swelling"],
+)
+def test_risky_entities_are_never_resolved(spark, declarations, reason):
+    title = f"<title>{'&a;' * 999}</title>"
+    body = f"<!DOCTYPE rss [{declarations}]><rss><channel>{title}</channel></rss>"
+    source = {"feed_fetches": fetches_of(spark, [(200, body)])}
+    assert tuples(jobs.feed_fetch_rejections(spark, source), "reason") == [(reason,)]
+
+
 def fetches_of(spark, responses):
     rows = [
         {"fetch_id": -number, "http_status": status, "response_body": body}
@@ -178,6 +199,19 @@ def test_event_loads_append_once_or_replace(spark, warehouse_dir):
     assert load("b", "2025-06-02", mode="replace") == [(date(2025, 6, 2), 2)]
 
 
+def test_a_grown_delivery_adds_only_its_new_rows(spark, warehouse_dir):
+    def load(*events, **options):
+        rows = [{"event_id": name, "ingestion_timestamp": at(day)} for name, day in events]
+        source = {"listening_events": raw_rows(spark, "listening_events", rows)}
+        return jobs.load_event_delivery(spark, source, warehouse_dir, **options).first().row_count
+
+    first = [("a", "2025-06-01"), ("b", "2025-06-02"), ("b", "2025-06-02")]
+    assert load(*first) == 3
+    assert load(*first, ("c", "2025-06-02")) == 4
+    assert load(*first, first[-1], ("d", "2025-06-03")) == 6
+    assert load(*first, load_id="resent on purpose") == 9
+
+
 def test_a_restart_loads_what_failed_and_nothing_twice(spark, tiny, warehouse_dir, monkeypatch):
     def volumes():
         return dict(tuples(jobs.ingest_all_sources(spark, tiny, warehouse_dir).drop("layer")))
@@ -225,21 +259,36 @@ def test_retention_drops_old_days_once_and_touches_nothing_else(spark, warehouse
     before = {folder for table in tables for folder in table.folders()}
 
     assert tuples(jobs.expire_old_days(spark, warehouse_dir, run_date=today)) == [
-        ("bronze.t", date(2025, 6, 1), 3, 3, 3, 4),
-        ("silver.t", date(2025, 5, 2), 5, 1, 5, 2),
+        ("bronze.t", date(2025, 6, 1), 3, 3, 3, 4, None),
+        ("gold.t", None, 6, 0, 7, 0, None),
+        ("silver.t", date(2025, 5, 2), 5, 1, 5, 2, None),
     ]
     again = jobs.expire_old_days(spark, warehouse_dir, run_date=today)
-    assert tuples(again, "rows_kept", "rows_dropped") == [(3, 0), (5, 0)]
+    assert tuples(again, "rows_kept", "rows_dropped") == [(3, 0), (5, 0), (7, 0)]
     after = {folder for table in tables for folder in table.folders()}
     released = {folder for (folder,) in tuples(jobs.unused_folders(spark, warehouse_dir), "folder")}
     assert after < before and released == before - after and tables[2].read().count() == 7
 
 
+def test_a_sweep_reports_the_tables_that_it_cannot_expire(spark, warehouse_dir):
+    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse.publish(TableSpec("artifacts", "undated"), spark.range(2))
+    one_row = spark.range(1, numPartitions=1)
+    (file,) = warehouse.publish(TableSpec("bronze", "damaged"), one_row).inputFiles()
+    # The file is corrupted on purpose.
+    Path(file.removeprefix("file:")).write_text("no Parquet")
+    undated, damaged = tuples(jobs.expire_old_days(spark, warehouse_dir))
+    assert undated[1:] == (date(2025, 6, 16), 1, 0, 2, 0, "it is not partitioned by day")
+    assert damaged[0] == "bronze.damaged" and damaged[-1]
+
+
 def test_compaction_merges_scattered_days_without_changing_rows(spark, warehouse_dir):
     table = Warehouse(spark, warehouse_dir).table(EVENTS)
     for day in ("2025-06-01", "2025-06-01", "2025-06-02"):
         events = raw_rows(spark, "listening_events", [{"event_id": day}])
         table.append(events.withColumn("event_date", F.lit(date.fromisoformat(day))))
     before = tuples(table.read())
-    assert tuples(jobs.compact_tables(spark, warehouse_dir)) == [("bronze.listening_events", 1)]
+    report = jobs.compact_tables(spark, warehouse_dir, tables=["bronze.listening_events"])
+    files = tuples(report, "day", "files_before", "files_after")
+    assert files == [(date(2025, 6, 1), 2, 1), (date(2025, 6, 2), 1, 1)]
     assert (tuples(table.read()), len(table.folders())) == (before, 2)

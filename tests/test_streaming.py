@@ -1,5 +1,6 @@
 import json
 import math
+import shutil
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import UTC, date, datetime, timedelta
@@ -13,7 +14,7 @@ from earshot import jobs
 from earshot.session import STATE_ON_DISK, STATE_STORE, local_rows
 from earshot.sources.messages import decode_messages, from_kafka, kafka_options
 from earshot.sources.raw import read_table, table_path
-from earshot.sources.tables import Table, TableSpec
+from earshot.sources.tables import TableSpec
 from earshot.sources.warehouse import Warehouse
 from earshot.sql_twins import sql_twin
 from earshot.streaming import outputs
@@ -70,7 +71,17 @@ def test_only_complete_objects_and_well_typed_fields_are_read(spark):
         ('{"timestamp": "2025-06-30T12:00:00"}', (None, None, NOON)),
         ('{"timestamp": "2025-02-30T12:00:00Z"}', nothing),
         ('{"event_id": "a", "skip_count": "many", "debug": {}', nothing),
+        ('{"timestamp": "2025-06-30T12:00Z"}', (None, None, NOON)),
+        ('{"timestamp": "2025-06-30T13:00+01"}', (None, None, NOON)),
+        ('{"event_id": {"x": 1}, "skip_count": 1}', (None, 1, None)),
+        ('{"event_id": ["a"], "skip_count": 1}', (None, 1, None)),
+        ('{"event_id": 7, "skip_count": "1"}', nothing),
+        ('{"event_id": true, "skip_count": 1.5}', nothing),
+        ('{"event_id": "{\\"x\\":1}", "seal": "extra"}', ('{"x":1}', None, None)),
         ('{"event_id": "a"} trailing', nothing),
+        ('{"event_id": "a"}] junk', nothing),
+        ('{"event_id": "a"}]', nothing),
+        ('{"event_id": "a"}, {"seal": 0}] junk', nothing),
         ('{"event_id": "a"}, {"event_id": "b"}', nothing),
         ('[{"event_id": "a"}]', nothing),
         ("{'event_id': 'a'}", nothing),
@@ -131,25 +142,65 @@ def test_the_live_job_resumes_with_its_open_windows(spark, inbox, send, warehous
     assert windows() == [(minute(0), 2), (minute(5), 2), (minute(15), 1), (minute(20), 1)]
 
 
-def test_a_crash_after_a_write_ends_the_job_and_doubles_nothing(
-    spark, inbox, send, warehouse_dir, monkeypatch
-):
-    append = Table.append
+def forget_last_commit(warehouse_dir: str) -> None:
+    """Leave the checkpoints as a crash right after the last write would."""
+    for commits in Path(warehouse_dir).glob("checkpoints/*/commits"):
+        last = max(int(file.name) for file in commits.glob("[0-9]*"))
+        for name in (str(last), f".{last}.crc"):
+            (commits / name).unlink(missing_ok=True)
+
+
+def test_a_batch_that_runs_again_after_a_crash_doubles_nothing(spark, inbox, send, warehouse_dir):
+    send(("a", 0), ("b", 15))
+    for _ in range(2):
+        unique = jobs.stream_dedup_events(spark, inbox, warehouse_dir)
+        reconciliation = jobs.run_listening_stream(spark, inbox, warehouse_dir)
+        assert tuples(reconciliation) == [(date(2025, 6, 30), 2, 2, 1, 1)]
+        assert tuples(unique, "event_id") == [("a",), ("b",)]
+        forget_last_commit(warehouse_dir)
 
-    def append_and_crash(table, *arguments):
-        append(table, *arguments)
-        if table.spec.name == "window_metrics" and table.days():
-            raise OSError("lost the checkpoint folder")
 
+def test_a_failing_output_ends_the_job_until_a_restart(spark, inbox, send, warehouse_dir):
     send(("a", 0), ("b", 15))
-    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="lost the"):
-        broken.setattr(Table, "append", append_and_crash)
+    obstacle = Path(warehouse_dir, "silver/window_metrics/stream/window_date=2025-06-30")
+    obstacle.parent.mkdir(parents=True)
+    obstacle.touch()
+    with pytest.raises(StreamingQueryException):
         jobs.run_listening_stream(spark, inbox, warehouse_dir)
     assert spark.streams.active == []
+    obstacle.unlink()
     resumed = jobs.run_listening_stream(spark, inbox, warehouse_dir)
     assert tuples(resumed) == [(date(2025, 6, 30), 2, 2, 1, 1)]
 
 
+def test_a_new_checkpoint_for_an_old_table_is_refused(spark, inbox, send, warehouse_dir):
+    send(("a", 0))
+    jobs.stream_engagement_scores(spark, inbox, warehouse_dir)
+    with pytest.raises(FileNotFoundError, match="has streamed before"):
+        jobs.stream_engagement_scores(spark, inbox, warehouse_dir, checkpoint_dir=f"{inbox}-new")
+
+
+def test_a_stream_goes_on_after_compaction_and_expiry(spark, inbox, send, warehouse_dir):
+    def run(*messages):
+        send(*messages)
+        return tuples(jobs.stream_events_to_bronze(spark, inbox, warehouse_dir), "event_id")
+
+    run(("a", 0), "not json")
+    run(("b", 0), "not json")
+    report = jobs.compact_tables(spark, warehouse_dir)
+    files = tuples(report, "day", "files_before", "files_after")
+    assert files == [(None, 2, 1), (NOON.date(), 2, 1)]
+    unused = tuples(jobs.unused_folders(spark, warehouse_dir), "folder")
+    assert len(unused) == 4
+    for (folder,) in unused:
+        shutil.rmtree(folder)
+    assert run(("c", 0)) == [(None,), (None,), ("a",), ("b",), ("c",)]
+
+    sweep = jobs.expire_old_days(spark, warehouse_dir, run_date=date(2025, 9, 1))
+    assert tuples(sweep, "days_dropped", "rows_dropped", "rows_kept") == [(1, 3, 2)]
+    assert run(("d", 0)) == [(None,), (None,), ("d",)]
+
+
 def test_retries_are_recognised_across_restarts(spark, inbox, send, warehouse_dir):
     send(("a", 0, {"platform": "first"}), ("a", 0, {"platform": "second"}), ("b", 5000))
     jobs.stream_dedup_events(spark, inbox, warehouse_dir)
@@ -159,18 +210,24 @@ def test_retries_are_recognised_across_restarts(spark, inbox, send, warehouse_di
     assert tuples(stored, "event_id", "platform") == expected
 
 
-@pytest.mark.parametrize("job", [jobs.stream_events_to_bronze, jobs.stream_dedup_events])
-def test_a_stream_merges_its_small_files(spark, inbox, send, warehouse_dir, monkeypatch, job):
-    monkeypatch.setattr(outputs, "BATCHES_PER_COMPACTION", 3)
+def test_a_stream_merges_its_small_files(spark, inbox, send, warehouse_dir, monkeypatch):
+    monkeypatch.setattr(outputs, "BATCHES_PER_MERGE", 3)
     files = []
     for event_id in "abcd":
         send((event_id, 0))
-        stored = job(spark, inbox, warehouse_dir)
+        stored = jobs.stream_dedup_events(spark, inbox, warehouse_dir)
         files.append(len(stored.inputFiles()))
     assert files == [1, 2, 1, 2]
     assert tuples(stored, "event_id") == [("a",), ("b",), ("c",), ("d",)]
 
 
+def test_an_event_resent_under_the_next_day_is_stored_once(spark, inbox, send, warehouse_dir):
+    for seconds_from_midnight in (-1, 1):
+        send(("a", 720 + seconds_from_midnight / 60))
+        stored = jobs.stream_dedup_events(spark, inbox, warehouse_dir)
+    assert tuples(stored, "event_id", "event_timestamp") == [("a", at("2025-06-30 23:59:59"))]
+
+
 def test_attempts_and_blocks_are_remembered_across_restarts(spark, inbox, deliver, warehouse_dir):
     def run(attempts):
         # Made-up sign-ins. Those with the same address and minute are copies of one entry.
@@ -186,11 +243,14 @@ def test_attempts_and_blocks_are_remembered_across_restarts(spark, inbox, delive
         deliver("audit_events", rows, event_type="failed_auth")
         return tuples(jobs.stream_failed_auth_blocks(spark, inbox, warehouse_dir))
 
-    assert run({"a": [0, 1, 2, 3], "b": [0, 1, 2, 3], "c": [0, 1, 2, 3]}) == []
+    # The clock of z is a day ahead.
+    assert run({"a": [0, 1, 2, 3], "b": [0, 1, 2, 3], "c": [0, 1, 2, 3], "z": [1440]}) == []
     assert run({"a": [59], "b": [60], "c": [3]}) == [("a", minute(59), 5)]
-    assert run({"a": range(300, 310), "d": [300]}) == [("a", minute(59), 5)]
-    remembered = Warehouse(spark, warehouse_dir).read("streaming", "recent_failed_attempts")
-    assert tuples(remembered, "ip_address") == [("d",)]
+    assert run({"a": range(300, 310), "d": [719, 720, 721, 722]}) == [("a", minute(59), 5)]
+    late = run({"c": [-56], "d": [663]})
+    assert late == [("a", minute(59), 5), ("c", minute(3), 5), ("d", minute(722), 5)]
+    remembered = Warehouse(spark, warehouse_dir).read("silver", "failed_attempts")
+    assert remembered.where("ip_address = 'a'").count() == 4
 
 
 def test_an_error_rate_alert_is_raised_once(spark, inbox, deliver, warehouse_dir):
@@ -209,6 +269,10 @@ def test_an_error_rate_alert_is_raised_once(spark, inbox, deliver, warehouse_dir
     assert first == ([(1, True), (20, False)], [(minute(5),)])
     second = run([(21, 5, 503), (22, 6, 503), (23, 2, 500)])
     assert second == ([(2, True), (21, True)], [(minute(0),), (minute(5),)])
+    run([(24, 190, 200)])
+    three_hours_late = run([(22, 6, 503), (25, 9.9, 200), (26, 10, 500)])
+    windows = [(1, False), (1, True), (3, True), (21, True)]
+    assert three_hours_late == (windows, [(minute(0),), (minute(5),), (minute(10),)])
 
 
 def test_a_live_job_runs_until_stopped_and_spares_the_running_window(

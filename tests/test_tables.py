@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from earshot import jobs
 from earshot.session import discarding_intermediates, local_rows, materialize, shared_folder
-from earshot.sources import layout
+from earshot.sources import layout, tables
+from earshot.sources.compaction import compact, files_by_day
 from earshot.sources.files import VersionLog
 from earshot.sources.tables import Load, TableSpec
 from earshot.sources.warehouse import Warehouse
@@ -162,25 +163,54 @@ def test_another_target_leaves_production_alone(spark, warehouse, warehouse_dir)
 
 
 def test_rows_appended_during_a_compaction_survive_it(spark, warehouse, table, monkeypatch):
-    write = table._write
+    write = table._write_distributed
 
-    def write_slowly(compacted):
+    def write_slowly(*compacted):
         another_job = Warehouse(spark, warehouse.root)
         another_job.table(BY_DAY).append(rows(spark, (MONDAY, 3)))
-        return write(compacted)
+        return write(*compacted)
 
     table.append(rows(spark, (MONDAY, 1)))
     table.append(rows(spark, (MONDAY, 2)))
-    monkeypatch.setattr(table, "_write", write_slowly)
-    table.compact()
+    monkeypatch.setattr(table, "_write_distributed", write_slowly)
+    compact(table)
     assert (tuples(table.read(), "n"), len(table.folders())) == ([(1,), (2,), (3,)], 2)
 
 
+def test_a_large_day_is_merged_into_ranges_once(spark, table):
+    for first in range(6):
+        table.append(rows(spark, *[(MONDAY, n) for n in range(first, 6000, 6)]))
+    target = files_by_day(table)[MONDAY].size // 3 + 1
+    compact(table, target)
+    paths = Path(table.folders()[0]).glob("*.parquet")
+    files = sorted(pq.read_table(path, partitioning=None)["n"].to_pylist() for path in paths)
+    assert len(files) == 3 and sum(files, []) == list(range(6000))
+    folders = table.folders()
+    compact(table, target)
+    assert table.folders() == folders
+
+
+def test_merged_files_with_other_rows_never_take_over(spark, table):
+    table.append(rows(spark, (MONDAY, 1), (MONDAY, 1), (None, None)))
+    folders = table.folders()
+    for spoil in (lambda held: held.distinct(), lambda held: held.fillna(0)):
+        with pytest.raises(RuntimeError, match="would have changed"):
+            table.merge(table.holdings(), spoil)
+    assert table.folders() == folders
+
+
+def test_a_table_remembers_only_its_latest_writers(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "REMEMBERED_WRITERS", 2)
+    for position, writer in enumerate("abac"):
+        table.append(rows(spark), Load(writer, position))
+    assert list(map(table.position, "abc")) == [2, None, 3]
+
+
 def test_a_table_without_partitions_can_be_compacted(spark, warehouse):
     log = warehouse.table(TableSpec("artifacts", "log"))
     for n in range(3):
         log.append(rows(spark, (MONDAY, n)))
-    log.compact()
+    compact(log)
     assert (tuples(log.read(), "n"), len(log.read().inputFiles())) == ([(0,), (1,), (2,)], 1)
 
 
