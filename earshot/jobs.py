@@ -10,6 +10,7 @@ from earshot.ml.forecast import (
     episode_performance_forecast,
     forecast_evaluation,
     forecast_explanations,
+    new_episode_forecast,
 )
 from earshot.ml.ratings import listener_ratings
 from earshot.ml.recommendations import (
@@ -111,8 +112,9 @@ from earshot.plans.operations.query_log import (
     query_time_baselines,
 )
 from earshot.plans.operations.quotas import tenant_quota_usage
-from earshot.plans.operations.security import audit_severity_alerts
+from earshot.plans.operations.security import audit_severity_alerts, daily_security_summary
 from earshot.plans.operations.service import (
+    availability_incidents,
     endpoint_health_summary,
     inference_latency_report,
     rate_limit_replay,
@@ -134,6 +136,7 @@ from earshot.plans.reporting.marts import (
     social_sentiment_by_platform,
     user_engagement_summary,
 )
+from earshot.plans.tenant_datasets import publish_tenant_datasets
 from earshot.plans.warehouse.build import build_warehouse
 from earshot.plans.warehouse.dimensions import dim_episodes, dim_podcast
 from earshot.plans.warehouse.facts import (
@@ -156,6 +159,7 @@ from earshot.streaming.listening import (
     stream_events_to_bronze,
     stream_window_metrics,
 )
+from earshot.streaming.live_warehouse import stream_to_warehouse
 from earshot.streaming.repair import late_event_audit, window_metrics_backfill
 
 __all__ = [
@@ -197,6 +201,7 @@ __all__ = [
     "run_analysis_reports",
     "run_query",
     "run_listening_stream",
+    "stream_to_warehouse",
     "stream_events_to_bronze",
     "stream_engagement_scores",
     "stream_window_metrics",
@@ -230,6 +235,7 @@ __all__ = [
     "tenant_segment_engagement",
     "tenant_dashboard_metrics",
     "tenant_totals",
+    "publish_tenant_datasets",
     "podcast_sentiment",
     "notable_mentions",
     "influence_tiers",
@@ -251,6 +257,7 @@ __all__ = [
     "episode_performance_forecast",
     "forecast_evaluation",
     "forecast_explanations",
+    "new_episode_forecast",
     "user_engagement_features",
     "user_content_features",
     "user_platform_features",
@@ -279,7 +286,9 @@ __all__ = [
     "service_level_report",
     "endpoint_health_summary",
     "inference_latency_report",
+    "availability_incidents",
     "audit_severity_alerts",
+    "daily_security_summary",
     "tenant_quota_usage",
     "query_cost_report",
     "query_time_baselines",

@@ -9,7 +9,8 @@ from earshot.defaults import RUN_DATE
 from earshot.functions.numeric import or_else
 from earshot.functions.text import word_count, word_list_sentiment
 from earshot.functions.utc import is_weekend, utc_hour
-from earshot.operators.joins import lookup
+from earshot.operators.joins import among, lookup
+from earshot.operators.reshape import stacked
 from earshot.plans.analytics.catalog import episode_figures, read_episode_figures
 from earshot.plans.current import latest_episodes
 from earshot.sources.raw import Source, read_table
@@ -142,6 +143,23 @@ def read_training_set(spark: SparkSession, source: Source, run_date: date = RUN_
     )
 
 
+def with_features(spark: SparkSession, source: Source, newcomers: DataFrame) -> DataFrame:
+    """Add all features to episodes that are not in the catalogue, which serves as their history.
+
+    Newcomers have no figures, so they are never history for each other.
+    """
+    history = among(read_episode_figures(spark, source), newcomers.select("feed_url").distinct())
+    history = history.select("feed_url", "published_date", "has_figures", *PAST_FIGURES.values())
+    described = newcomers.withColumns(_text_features()).drop("title", "description")
+    together = stacked([described.withColumn("is_new", F.lit(True)), history])
+    return (
+        with_history(together)
+        .where("is_new")
+        .select(*described.columns, *HISTORY_FEATURES)
+        .withColumns(_release_features())
+    )
+
+
 def episode_text_features(spark: SparkSession, source: Source) -> DataFrame:
     """Derive length, punctuation and word-list sentiment from each episode's title and notes."""
     return latest_episodes(_measured_sightings(spark, source)).select("episode_id", *TEXT_FEATURES)

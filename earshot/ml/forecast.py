@@ -10,24 +10,31 @@ from functools import partial
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.defaults import RUN_DATE
 from earshot.functions.keys import in_holdout
 from earshot.functions.numeric import clipped, or_else
+from earshot.functions.utc import utc_date
 from earshot.ml.episode_features import (
     EPISODE_FEATURES,
     HISTORY_FEATURES,
     LABELS,
     read_training_set,
+    with_features,
 )
-from earshot.ml.preparation import measure_scales, standardised
+from earshot.ml.preparation import Scales, measure_scales, standardised
 from earshot.ml.registry import ModelRegistry, SavedModel
+from earshot.plans.ingestion.feeds import read_parsed_fetches
 from earshot.session import concurrently, materialize, persisted
+from earshot.sources.feeds import clock_seconds, feed_episodes, rfc_2822_time
 from earshot.sources.raw import Source
+from earshot.sources.tables import TableSpec
 from earshot.sources.warehouse import Warehouse
 
+NEW_FORECASTS = TableSpec("gold", "new_episode_forecast")
+
 MODEL_NAME = "episode_forecast"
 RIDGE = 0.002
 
@@ -49,6 +56,7 @@ COMPLETION_MARGIN = 0.1
 HIGH_ENGAGEMENT = 0.7
 EXCELLENT_RATING = 0.8
 R2_GOAL = 0.7
+LEADING_FEATURES = 10
 
 
 def _model_inputs() -> dict[str, str]:
@@ -101,38 +109,48 @@ def _train(episodes: DataFrame, path: str) -> dict:
     with persisted(prepared) as examples:
         regressions = concurrently(episodes.sparkSession, partial(_regression, examples), LABELS)
     PipelineModel([*preparation.stages, *regressions]).save(path)
-    most_downloads = episodes.agg(F.max(downloads)).first()[0]
-    return {"features": EPISODE_FEATURES, "most_downloads": most_downloads}
+    return {"features": EPISODE_FEATURES}
 
 
-def predict(episodes: DataFrame, saved: SavedModel) -> DataFrame:
-    """Add ``predicted_<label>`` for each label, using a saved model."""
-    scored = PipelineModel.load(saved.path).transform(episodes)
-    # The logarithm would magnify an extrapolation, so no forecast tops the best episode seen.
-    downloads = clipped(F.expm1("raw_downloads"), 0.0, float(saved.details["most_downloads"]))
-    predictions = {label: clipped(F.col(f"raw_{label}"), 0.0, 1.0) for label in LABELS}
-    predictions["downloads"] = F.rint(downloads).cast("bigint")
+def predict(episodes: DataFrame, saved: SavedModel | None) -> DataFrame:
+    """Add ``predicted_<label>`` for each label. Without a model they are the neutral values."""
+    if saved:
+        scored = PipelineModel.load(saved.path).transform(episodes)
+        predictions = {label: clipped(F.col(f"raw_{label}"), 0.0, 1.0) for label in LABELS}
+        predictions["downloads"] = F.greatest(F.expm1("raw_downloads"), F.lit(0.0))
+    else:
+        scored, predictions = episodes, {label: F.lit(value) for label, value in LABELS.items()}
+    predictions["downloads"] = F.floor(predictions["downloads"] + 0.5)
     return scored.select(
         *episodes.columns, *(predictions[label].alias(f"predicted_{label}") for label in LABELS)
     )
 
 
-def _forecast(warehouse: Warehouse, source: Source, run_date: date, retrain: bool) -> DataFrame:
-    """The training set with ``is_holdout`` and predictions from a model that never saw those."""
+def _ranges() -> list[Column]:
+    downloads, completion = F.col("predicted_downloads"), F.col("predicted_completion_rate")
+    return [
+        (downloads * (1 - DOWNLOADS_MARGIN)).alias("downloads_lower"),
+        (downloads * (1 + DOWNLOADS_MARGIN)).alias("downloads_upper"),
+        clipped(completion - COMPLETION_MARGIN, 0.0, 1.0).alias("completion_lower"),
+        clipped(completion + COMPLETION_MARGIN, 0.0, 1.0).alias("completion_upper"),
+    ]
+
+
+def _catalogue_and_model(
+    warehouse: Warehouse, source: Source, run_date: date, retrain: bool
+) -> tuple[DataFrame, SavedModel | None]:
+    """The training set with ``is_holdout``, and a model that never saw those episodes."""
     episodes = materialize(read_training_set(warehouse.spark, source, run_date), "episodes")
     episodes = episodes.withColumn("is_holdout", in_holdout(F.md5("episode_id")))
     training = episodes.where("NOT is_holdout")
     registry = ModelRegistry(warehouse, MODEL_NAME)
     if training.isEmpty():
-        saved = registry.latest()
-    else:
-        saved = registry.reuse_or_train(partial(_train, training), retrain)
-    if saved:
-        return predict(episodes, saved)
-    types = dict(episodes.dtypes)
-    return episodes.withColumns(
-        {f"predicted_{label}": F.lit(value).cast(types[label]) for label, value in LABELS.items()}
-    )
+        return episodes, registry.latest()
+    return episodes, registry.reuse_or_train(partial(_train, training), retrain)
+
+
+def _forecast(warehouse: Warehouse, source: Source, run_date: date, retrain: bool) -> DataFrame:
+    return predict(*_catalogue_and_model(warehouse, source, run_date, retrain))
 
 
 def episode_performance_forecast(
@@ -155,10 +173,7 @@ def episode_performance_forecast(
         completion,
         engagement,
         rating,
-        (downloads * (1 - DOWNLOADS_MARGIN)).alias("downloads_lower"),
-        (downloads * (1 + DOWNLOADS_MARGIN)).alias("downloads_upper"),
-        clipped(completion - COMPLETION_MARGIN, 0.0, 1.0).alias("completion_lower"),
-        clipped(completion + COMPLETION_MARGIN, 0.0, 1.0).alias("completion_upper"),
+        *_ranges(),
         F.when(engagement > HIGH_ENGAGEMENT, "High").otherwise("Medium").alias("engagement_label"),
         F.when(rating > EXCELLENT_RATING, "Excellent").otherwise("Good").alias("rating_label"),
     )
@@ -199,28 +214,79 @@ def forecast_evaluation(
     )
 
 
-def forecast_explanations(
-    spark: SparkSession, source: Source, *, run_date: date = RUN_DATE, size: int = 10
-) -> DataFrame:
-    """Name for each episode the features in which it stands out most from the others.
+def _with_leading_features(episodes: DataFrame, scales: Scales, size: int) -> DataFrame:
+    """Add ``leading_features``: the ``feature_name`` and ``importance`` of those that stand out.
 
     A feature's importance is its share of the episode's absolute standardised values. They are
     ranked within the episode's own row, so nothing is shuffled.
     """
-    episodes = materialize(read_training_set(spark, source, run_date), "episodes")
     deviations = (
-        F.struct((-F.abs(value)).alias("negated"), F.lit(name).alias("name"))
-        for name, value in standardised(measure_scales(episodes, EPISODE_FEATURES)).items()
+        F.struct((-F.abs(value)).alias("negated"), F.lit(name).alias("feature_name"))
+        for name, value in standardised(scales).items()
     )
-    total = F.aggregate("ranked.negated", F.lit(0.0), lambda so_far, value: so_far + value)
+
+    def weighed(feature: Column) -> Column:
+        importance = or_else(F.abs(F.try_divide(feature.negated, "_total")), 0.0)
+        return F.struct(feature.feature_name.alias("feature_name"), importance.alias("importance"))
+
     return (
-        episodes.select("episode_id", F.sort_array(F.array(*deviations)).alias("ranked"))
-        .withColumn("total", total)
-        .select("*", F.posexplode(F.slice("ranked", 1, size)).alias("position", "feature"))
-        .select(
-            "episode_id",
-            (F.col("position") + 1).alias("rank"),
-            F.col("feature.name").alias("feature_name"),
-            or_else(F.abs(F.try_divide("feature.negated", "total")), 0.0).alias("importance"),
-        )
+        episodes.withColumn("_ranked", F.sort_array(F.array(*deviations)))
+        .withColumn("_total", F.aggregate("_ranked.negated", F.lit(0.0), lambda a, b: a + b))
+        .withColumn("leading_features", F.transform(F.slice("_ranked", 1, size), weighed))
+        .drop("_ranked", "_total")
+    )
+
+
+def forecast_explanations(
+    spark: SparkSession, source: Source, *, run_date: date = RUN_DATE, size: int = LEADING_FEATURES
+) -> DataFrame:
+    """Name for each episode the features in which it stands out most from the others."""
+    episodes = materialize(read_training_set(spark, source, run_date), "episodes")
+    explained = _with_leading_features(episodes, measure_scales(episodes, EPISODE_FEATURES), size)
+    ranked = explained.select("episode_id", F.posexplode_outer("leading_features"))
+    return ranked.select("episode_id", (F.col("pos") + 1).alias("rank"), "col.*")
+
+
+def new_episode_forecast(
+    spark: SparkSession,
+    source: Source,
+    warehouse_dir: str | None = None,
+    *,
+    run_date: date = RUN_DATE,
+) -> DataFrame:
+    """Forecast the episodes of newly downloaded feeds, which are not in the catalogue yet.
+
+    They are scored by the saved model, which is trained only if there is none. An unreadable date
+    counts as the time of the download and an unreadable length as half an hour; a broken feed is
+    passed over. The stored table also has each item's ten leading features.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    catalogue, saved = _catalogue_and_model(warehouse, source, run_date, retrain=False)
+    released = F.coalesce(rfc_2822_time(F.col("pub_date")), "ingestion_timestamp")
+    items = feed_episodes(read_parsed_fetches(spark, source)).select(
+        "fetch_id",
+        "item_position",
+        "episode_id",
+        F.col("podcast_feed_url").alias("feed_url"),
+        "title",
+        "description",
+        "episode_number",
+        clock_seconds(F.col("duration")).alias("duration_seconds"),
+        released.alias("release_time"),
+    )
+    items = materialize(items.withColumn("published_date", utc_date("release_time")), "items")
+    forecasts = predict(materialize(with_features(spark, source, items), "features"), saved)
+    scales = measure_scales(catalogue, EPISODE_FEATURES)
+    explained = _with_leading_features(forecasts, scales, LEADING_FEATURES).select(
+        "fetch_id",
+        "item_position",
+        "episode_id",
+        "release_time",
+        "duration_minutes",
+        "episode_number",
+        "episodes_last_90d",
+        *(f"predicted_{label}" for label in LABELS),
+        *_ranges(),
+        "leading_features",
     )
+    return warehouse.publish(NEW_FORECASTS, explained).drop("leading_features")

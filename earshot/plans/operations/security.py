@@ -2,18 +2,22 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.numeric import first_match, or_else
+from earshot.functions.utc import utc_date
 from earshot.operators.joins import lookup, sized
 from earshot.operators.merge import insert_missing
+from earshot.operators.reshape import stacked
 from earshot.operators.sliding import first_bursts
+from earshot.plans.ingestion.bronze import with_event_date
+from earshot.session import materialize
 from earshot.sources.raw import Source, read_table
 from earshot.sources.tables import TableSpec
 from earshot.sources.warehouse import Warehouse
 
-GRADED_AUDIT_LOG = TableSpec("silver", "graded_audit_log")
+GRADED_AUDIT_LOG = TableSpec("silver", "graded_audit_log", "event_date")
 SECURITY_ALERTS = TableSpec("gold", "security_alerts")
 
 MAX_FAILED_ATTEMPTS = 5
@@ -59,7 +63,7 @@ def audit_severity_alerts(
     )
 
     warehouse = Warehouse(spark, warehouse_dir)
-    stored = warehouse.publish(GRADED_AUDIT_LOG, graded)
+    stored = warehouse.publish(GRADED_AUDIT_LOG, with_event_date(graded)).drop("event_date")
     alerts = stored.where("is_suspicious").select(
         *entries.columns,
         F.lit("SUSPICIOUS_ACTIVITY").alias("alert_type"),
@@ -68,3 +72,28 @@ def audit_severity_alerts(
     )
     insert_missing(warehouse.table(SECURITY_ALERTS), alerts, ["audit_id"])
     return stored
+
+
+def daily_security_summary(spark: SparkSession, source: Source) -> DataFrame:
+    """Summarise security day by day: audit entries, failed sign-ins and blocked addresses.
+
+    A failed attempt is recent if it is less than an hour older than its address's last of that day.
+    """
+    audit = read_table(spark, source, "audit_events")
+    day = utc_date("event_timestamp").alias("report_date")
+    attempts = materialize(failed_attempts(audit).distinct().select("*", day), "attempts")
+    keys = ["report_date", "ip_address"]
+    last = attempts.groupBy(*keys).agg(F.max("event_timestamp").alias("last_attempt"))
+    is_recent = F.col("event_timestamp") > F.col("last_attempt") - ATTEMPT_WINDOW
+    blocks = blocked_addresses(attempts)
+    counted = {
+        "audit_entries": audit.select("audit_id", day).distinct(),
+        "failed_attempts": attempts,
+        "recent_failed_attempts": lookup(attempts, last, keys).where(is_recent),
+        "newly_blocked_ips": blocks.withColumn("report_date", utc_date("blocked_at")),
+    }
+    marks = stacked(rows.select("report_date", F.lit(1).alias(n)) for n, rows in counted.items())
+    days = marks.groupBy("report_date").agg(*(F.count(name).alias(name) for name in counted))
+    # This window sees one row per day.
+    so_far = Window.orderBy("report_date")
+    return days.withColumn("blocked_ips", F.sum("newly_blocked_ips").over(so_far))

@@ -13,7 +13,15 @@ from earshot.operators.joins import join_with_nulls
 from earshot.operators.ordered import exact_percentile
 from earshot.operators.reshape import stacked
 from earshot.operators.sliding import replay_limit
+from earshot.session import materialize
 from earshot.sources.raw import Source, read_table
+from earshot.sources.tables import TableSpec
+from earshot.sources.warehouse import Warehouse
+
+AVAILABILITY_ALERTS = TableSpec("gold", "availability_alerts")
+
+MIN_AVAILABLE_PERCENT = 99
+AVAILABILITY_SECONDS = 300
 
 SERVER_ERROR = 500
 SLOW_SECONDS = 1.0
@@ -114,6 +122,51 @@ def service_level_report(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def availability_incidents(
+    spark: SparkSession, source: Source, warehouse_dir: str | None = None
+) -> DataFrame:
+    """List each spell of five-minute windows in which under 99% of the answered requests succeeded.
+
+    Each incident raises one alert in ``gold/availability_alerts``, however often the job runs and
+    even if late log entries make it begin earlier. It is open if no request has followed it.
+    """
+    log = read_table(spark, source, "api_requests").dropna(subset="response_code")
+    slot = F.floor(F.unix_seconds("requested_at") / AVAILABILITY_SECONDS).alias("slot")
+    is_good = F.col("response_code") < SERVER_ERROR
+    total, good = F.col("total"), F.col("good")
+    # These windows see one row per five minutes, however heavy the traffic.
+    in_order = Window.orderBy("slot")
+    breaches = materialize(
+        distinct_requests(log, "requested_at", "response_code")
+        .groupBy(slot)
+        .agg(F.count("*").alias("total"), F.count_if(is_good).alias("good"))
+        .withColumn("is_last", F.lead("slot").over(in_order).isNull())
+        .where(100 * good < MIN_AVAILABLE_PERCENT * total)
+        .withColumn("spell", F.col("slot") - F.row_number().over(in_order))
+        .withColumn("start", F.timestamp_seconds(F.col("slot") * AVAILABILITY_SECONDS))
+        .withColumn("end", F.timestamp_seconds((F.col("slot") + 1) * AVAILABILITY_SECONDS)),
+        "breaches",
+    )
+    incidents = breaches.groupBy("spell").agg(
+        F.min("start").alias("incident_start"),
+        F.min("end").alias("alerted_at"),
+        F.max("end").alias("incident_end"),
+        F.sum(total).alias("request_count"),
+        F.sum(total - good).alias("error_count"),
+        (F.sum(good) / F.sum(total)).alias("availability"),
+        F.min(good / total).alias("worst_availability"),
+        F.max("is_last").alias("is_open"),
+    )
+
+    alerts = Warehouse(spark, warehouse_dir).table(AVAILABILITY_ALERTS)
+    raised = alerts.ensure(incidents.drop("spell").schema).read()
+    known = breaches.join(raised, breaches.start == raised.incident_start, "left_semi")
+    unalerted = incidents.join(known, "spell", "left_anti").drop("spell")
+    if not unalerted.isEmpty():
+        alerts.append(unalerted)
+    return incidents.drop("spell")
+
+
 def endpoint_health_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Summarise latency and errors per endpoint and flag the slow or unreliable ones.
 
@@ -121,6 +174,7 @@ def endpoint_health_summary(spark: SparkSession, source: Source) -> DataFrame:
     """
     log = read_table(spark, source, "api_requests")
     requests = distinct_requests(log, "endpoint", "latency_seconds", "response_code")
+    requests = materialize(requests.drop("request_id"), "requests")
     is_error = or_else(F.col("response_code") >= SERVER_ERROR, True)
     endpoints = requests.groupBy("endpoint").agg(
         F.count("*").alias("request_count"),

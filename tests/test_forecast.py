@@ -154,3 +154,54 @@ def test_the_scorecard_judges_each_metric_in_its_direction(spark, tiny, warehous
     assert card["rating_mae"]["value"] == pytest.approx(errors["rating"]["mae"])
     assert card["rating_mae"]["meets_goal"] == (errors["rating"]["mae"] <= 0.3)
     assert all(card[f"{name}_r2"]["meets_goal"] == errors[name]["meets_r2_goal"] for name in LABELS)
+
+
+def submitted(spark, **feeds):
+    """Downloads of made-up feeds, each a list of items given by their tags, and a broken one."""
+
+    def item(tags: dict) -> str:
+        return "<item>" + "".join(f"<{tag}>{tags[tag]}</{tag}>" for tag in tags) + "</item>"
+
+    listed = {url: "".join(map(item, items)) for url, items in feeds.items()}
+    bodies = {url: f"<rss><channel>{items}</channel></rss>" for url, items in listed.items()}
+    rows = [
+        {"fetch_id": n, "feed_url": url, "response_body": body}
+        for n, (url, body) in enumerate((bodies | {"broken": "<rss>"}).items())
+    ]
+    shared = {"http_status": 200, "fetched_at": at("2025-07-01 01:00")}
+    return {"feed_fetches": raw_rows(spark, "feed_fetches", rows, **shared)}
+
+
+def test_new_episodes_take_their_history_from_the_catalogue_alone(spark, warehouse_dir):
+    days = [date(2025, 4, 1), date(2025, 6, 29)]
+    episodes = [{"episode_id": str(day), "published_date": day} for day in days]
+    items = [
+        {"pubDate": "Sun, 29 Jun 2025 20:00 EDT", "itunes:duration": "1:02:30"},
+        {"pubDate": "29 jun 25 10:00:01 +0530", "itunes:duration": 90, "itunes:episode": "9" * 12},
+        {"pubDate": "31 Feb 2025 00:00:00 GMT", "itunes:duration": "an hour"},
+    ]
+    source = catalogue(spark, episodes, [{"episode_id": str(day)} for day in days])
+    source |= submitted(spark, f=items, unknown=items[:1])
+    found = jobs.new_episode_forecast(spark, source, warehouse_dir)
+    assert [row[3:7] for row in tuples(found)] == [
+        (at("2025-06-30 00:00"), 62.5, 1, 2),
+        (at("2025-06-29 04:30:01"), 1.5, 10**12 - 1, 1),
+        (at("2025-07-01 01:00"), 30, 3, 1),
+        (at("2025-06-30 00:00"), 62.5, 1, 0),
+    ]
+    stored = Warehouse(spark, warehouse_dir).read("gold", "new_episode_forecast")
+    assert stored.dropna().where("size(leading_features) = 10").count() == 4
+
+
+def test_a_new_episode_is_forecast_like_its_twin_in_the_catalogue(spark, small, warehouse_dir):
+    twin = {"episode_id": "twin", "title": "The best 10?", "duration_seconds": 4000}
+    twin |= {"published_date": date(2025, 6, 28), "release_time": at("2025-06-28 09:00")}
+    source = catalogue(spark, [twin], [])
+    source = {name: read_table(spark, small, name).unionByName(source[name]) for name in source}
+    known = by_key(jobs.episode_performance_forecast(spark, source, warehouse_dir), "episode_id")
+
+    tags = {"title": "The best 10?", "itunes:duration": 4000, "pubDate": "28 Jun 2025 09:00 GMT"}
+    found = jobs.new_episode_forecast(spark, source | submitted(spark, f=[tags]), warehouse_dir)
+    figures = found.columns[7:]
+    assert tuples(found, *figures) == [pytest.approx(tuple(map(known["twin"].get, figures)))]
+    assert ModelRegistry(Warehouse(spark, warehouse_dir), MODEL_NAME).latest().version == 1

@@ -1,7 +1,12 @@
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
 
 from earshot import cli, jobs
+from earshot.plans import tenant_datasets
 from earshot.plans.tenancy import tenant_folder, tenant_source
+from earshot.sources.raw import all_tables
 from earshot.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows, records, tuples
 from tests.datasets import at, raw_rows
@@ -61,3 +66,33 @@ def test_a_tenants_run_leaves_the_shared_tables_alone(spark, tiny, warehouse_dir
 
 def test_a_tenants_name_cannot_lead_out_of_the_parent_folder():
     assert tenant_folder("/data/", "../gold") == "/data/tenant-..%2Fgold"
+
+
+def test_datasets_hold_a_tenants_own_rows_until_it_is_decommissioned(spark, rough, warehouse_dir):
+    source, warehouse = all_tables(spark, rough), Warehouse(spark, warehouse_dir)
+    account = jobs.publish_tenant_datasets(spark, source, warehouse_dir).dropna()
+    by_size = account.where("table_name = 'rss_episodes'").orderBy(F.desc("row_count"))
+    staying, leaving = (row.tenant_id for row in by_size.take(2))
+
+    status = F.when(F.col("tenant_id") == leaving, "decommissioned").otherwise("active")
+    source["tenants"] = source["tenants"].withColumn("tenant_status", status)
+    jobs.publish_tenant_datasets(spark, source, warehouse_dir)
+    own = tenant_source(spark, rough, staying)
+    for name in tenant_datasets.OWNER_KEYS:
+        kept = warehouse.read(f"{staying}_bronze", name)
+        assert tuples(kept) == tuples(own[name])
+        assert all(f"/{staying}_bronze/" in file for file in kept.inputFiles())
+        assert warehouse.read(f"{leaving}_bronze", name).count() == 0
+
+
+def test_rows_under_the_wrong_tenant_are_not_published(spark, tiny, warehouse_dir, monkeypatch):
+    lookup = tenant_datasets.lookup
+
+    def misleading(rows, owners, *arguments, **options):
+        found = lookup(rows, owners, *arguments, **options)
+        return found.withColumn("owner", F.lit(0)) if "event_id" in rows.columns else found
+
+    monkeypatch.setattr(tenant_datasets, "lookup", misleading)
+    with pytest.raises(RuntimeError, match="wrong tenant"):
+        jobs.publish_tenant_datasets(spark, tiny, warehouse_dir)
+    assert not list(Path(warehouse_dir).glob("*_bronze/listening_events"))
