@@ -1,7 +1,8 @@
 """Language identification: averaged hashed subword embeddings under a linear softmax.
 
-The model is trained by stochastic gradient descent on a bounded sample, its scores are calibrated
-on a part of the sample that it did not see, and every whole text is then scored without a shuffle.
+The model is trained by stochastic gradient descent on a bounded sample, and its scores are
+calibrated on a part of that sample which it did not see. The score below which a text is rejected
+is then chosen on all labelled texts that it did not see. Texts are scored whole, without a shuffle.
 """
 
 from dataclasses import dataclass, replace
@@ -28,8 +29,10 @@ HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 # Examples are a few words of a text, so that the model and its calibration cover short texts.
 EXAMPLE_WORDS = (1, 2, 4, 8, 16)
 EXAMPLES_PER_STEP = 32
-CALIBRATION_SHARE = 0.2
-MIN_SCORE = 0.5
+CALIBRATION_FOLDS = 5
+
+# The threshold is a whole percentage, and at least this one.
+MIN_PERCENT = 50
 
 
 @dataclass(frozen=True)
@@ -98,6 +101,14 @@ class _Subwords:
     def per_text(self, per_word: np.ndarray) -> np.ndarray:
         return sums(per_word[self.words], self.text_bounds)
 
+    def counts(self) -> np.ndarray:
+        return self.per_text(np.diff(self.word_bounds))
+
+    def totals(self, table: np.ndarray) -> np.ndarray:
+        """For each text, the sum of the columns of ``table`` that its subwords hash to."""
+        per_word = (sums(row[self.buckets], self.word_bounds) for row in table)
+        return np.column_stack([self.per_text(values) for values in per_word])
+
     def letters_in(self, alphabet: set[int]) -> np.ndarray:
         found = np.isin(self._codes, np.fromiter(alphabet, np.uint32), kind="table")
         return self.per_text(sums(found.astype(np.int64), self._code_bounds))
@@ -105,7 +116,7 @@ class _Subwords:
     def examples(
         self, texts: np.ndarray, n_words: int, random: np.random.Generator
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The subwords of ``n_words`` random words of each of these texts, and how many they are."""
+        """The subwords of ``n_words`` random words of each of these texts, and their numbers."""
         starts, ends = self.text_bounds[texts, None], self.text_bounds[texts + 1, None]
         words = self.words[random.integers(starts, ends, (len(texts), n_words))]
         counts = self.word_bounds[words + 1] - self.word_bounds[words]
@@ -128,7 +139,7 @@ class LanguageModel:
     temperature: float = 1.0
     # An average of few subwords is noisy, so it is damped as if it had this many neutral ones more.
     damping: float = 0.0
-    threshold: float = MIN_SCORE
+    threshold: float = 0.0
 
     def identify(self, text: Column) -> Column:
         """A struct of ``lang_pred``, ``score`` and ``rejected`` for each whole text."""
@@ -137,9 +148,7 @@ class LanguageModel:
     def predict(self, texts: pa.Array) -> pa.Array:
         subwords = _Subwords(texts)
         table, projection = self._narrowest_table
-        totals = [subwords.per_text(sums(row[subwords.buckets], subwords.word_bounds)) for row in table]
-        counts = subwords.per_text(np.diff(subwords.word_bounds))
-        chances = self.probabilities(np.column_stack(totals) @ projection, counts)
+        chances = self.probabilities(subwords.totals(table) @ projection, subwords.counts())
 
         letters = subwords.letters_in(subwords.alphabet)
         scores = chances.max(axis=1) * subwords.letters_in(self.alphabet) / np.maximum(letters, 1)
@@ -154,7 +163,7 @@ class LanguageModel:
 
     @cached_property
     def _narrowest_table(self) -> tuple[np.ndarray, np.ndarray]:
-        """The model is linear, so with few languages their logits are summed in place of vectors."""
+        """The model is linear, so a few languages' logits can be summed in place of vectors."""
         dimensions, languages = self.weights.shape
         if languages < dimensions:
             return self.weights.T @ self.embeddings.T, np.eye(languages)
@@ -166,7 +175,8 @@ def fit_language_model(labelled: DataFrame, training: Training = Training()) ->
 
     If none is left, the model calls every text ``und`` and rejects only those without a letter.
     """
-    sample = _sample(labelled, training)
+    rows = _with_turns(labelled, training)
+    sample = _sample(rows, training)
     languages = sorted(set(sample["lang"].to_pylist())) or [UNDETERMINED]
     random = np.random.default_rng(training.seed)
     model = LanguageModel(
@@ -176,24 +186,27 @@ def fit_language_model(labelled: DataFrame, training: Training = Training()) ->
         set(),
     )
     if not sample.num_rows:
-        return replace(model, threshold=0.0)
+        return model
 
     subwords = _Subwords(sample["text"].combine_chunks())
     labels = pc.index_in(sample["lang"], pa.array(languages)).to_numpy()
-    held_back = np.zeros(len(labels), bool)
-    for language in range(len(languages)):
-        texts = np.flatnonzero(labels == language)
-        held_back[texts[: int(CALIBRATION_SHARE * len(texts))]] = True
+    is_held_back = sample["is_held_back"].to_numpy()
+    # A language with very few texts needs them all for learning.
+    is_held_back = is_held_back & np.isin(labels, labels[~is_held_back])
 
-    _descend(model, subwords, labels, np.flatnonzero(~held_back), training, random)
+    _descend(model, subwords, labels, np.flatnonzero(~is_held_back), training, random)
     model = replace(model, alphabet=subwords.alphabet)
-    if not held_back.any():
-        return model
-    return _calibrated(model, subwords, labels, np.flatnonzero(held_back), training, random)
+    if is_held_back.any():
+        model = _calibrated(model, subwords, labels, np.flatnonzero(is_held_back), random)
+    unseen = rows.where(F.col("is_held_back") | (F.col("turn") >= 1))
+    return replace(model, threshold=_threshold(model, unseen, training))
+
 
+def _with_turns(labelled: DataFrame, training: Training) -> DataFrame:
+    """The labelled rows with seeded draws, which do not depend on how they are partitioned.
 
-def _sample(labelled: DataFrame, training: Training) -> pa.Table:
-    """A seeded sample of distinct texts that does not depend on how the rows are partitioned."""
+    About equally many of each language have a ``turn`` below 1, and may enter the sample.
+    """
     rows = labelled.select("doc_id", F.col("lang").cast("string"), F.col("text").cast("string"))
     rows = rows.dropna(subset="lang")
     sizes = rows.groupBy("lang").count().limit(training.max_documents + 1).collect()
@@ -201,16 +214,21 @@ def _sample(labelled: DataFrame, training: Training) -> pa.Table:
         raise ValueError("there are more languages than max_documents")
     rates = [F.lit(x) for lang, n in sizes for x in (lang, training.max_documents / len(sizes) / n)]
     rate = F.create_map(*rates)[F.col("lang")] if sizes else F.lit(1.0)
+    draw = spread(["doc_id", F.lit(training.seed)], 1 << 52)
+    return rows.withColumns(
+        {"turn": draw / float(1 << 52) / rate, "is_held_back": draw % CALIBRATION_FOLDS == 0}
+    )
+
 
-    draw = spread(["doc_id", F.lit(training.seed)], 1 << 52) / float(1 << 52)
+def _sample(rows: DataFrame, training: Training) -> pa.Table:
     latest_start = F.greatest(F.length("text") - training.max_chars, F.lit(0)) + 1
     excerpt = F.substr("text", 1 + spread(["text"], latest_start), F.lit(training.max_chars))
     return (
-        rows.where(draw < rate)
-        .select("lang", F.make_valid_utf8(excerpt).alias("text"), (draw / rate).alias("turn"))
+        rows.where(F.col("turn") < 1)
+        .withColumn("text", F.make_valid_utf8(excerpt))
         .where(F.col("text").rlike(r"\p{L}"))
         .groupBy("lang", "text")
-        .agg(F.min("turn").alias("turn"))
+        .agg(F.min("turn").alias("turn"), F.min("is_held_back").alias("is_held_back"))
         .orderBy("turn", "lang", "text")
         .limit(training.max_documents)
         .toArrow()
@@ -248,14 +266,11 @@ def _calibrated(
     subwords: _Subwords,
     labels: np.ndarray,
     texts: np.ndarray,
-    training: Training,
     random: np.random.Generator,
 ) -> LanguageModel:
-    """Choose temperature and damping by likelihood on unseen texts, and then the threshold."""
+    """Choose temperature and damping by likelihood on unseen texts and short examples of them."""
     table = model.embeddings @ model.weights
-    whole = [subwords.per_text(sums(row[subwords.buckets], subwords.word_bounds)) for row in table.T]
-    logits = [np.column_stack(whole)[texts]]
-    counts = [subwords.per_text(np.diff(subwords.word_bounds))[texts]]
+    logits, counts = [subwords.totals(table.T)[texts]], [subwords.counts()[texts]]
     for n_words in EXAMPLE_WORDS:
         buckets, sizes = subwords.examples(texts, n_words, random)
         logits.append(sums(table[buckets], offsets(sizes)))
@@ -268,19 +283,23 @@ def _calibrated(
         return -np.log(chances + 1e-6).mean()
 
     grid = [(2 ** (t / 4), damping) for t in range(-12, 13) for damping in (0, 2, 5, 10, 20, 40)]
-    model = min((replace(model, temperature=t, damping=d) for t, d in grid), key=surprise)
-
-    chances = model.probabilities(logits, counts)
-    scores, right = chances.max(axis=1), chances.argmax(axis=1) == truth
-    rightly_identified = scores[: len(texts)][right[: len(texts)]]
-    threshold = MIN_SCORE
-    for cutoff in np.linspace(MIN_SCORE, 0.99, 50):
-        if np.sum(rightly_identified < cutoff) > training.max_loss * len(rightly_identified):
-            break
-        threshold = float(cutoff)
-        if np.sum(~right[scores >= cutoff]) <= training.max_error * np.sum(scores >= cutoff):
+    return min((replace(model, temperature=t, damping=d) for t, d in grid), key=surprise)
+
+
+def _threshold(model: LanguageModel, unseen: DataFrame, training: Training) -> float:
+    """The lowest score that keeps errors within ``max_error``, as far as ``max_loss`` allows."""
+    judged = unseen.select("lang", model.identify(F.col("text")).alias("found"))
+    percent = F.when(F.col("found.lang_pred") != UNDETERMINED, F.floor(F.col("found.score") * 100))
+    tallies = judged.groupBy(percent, F.col("found.lang_pred") == F.col("lang")).count().collect()
+    wrong, right = histogram = np.zeros((2, 101))
+    for score, is_right, count in (row for row in tallies if row[0] is not None):
+        histogram[int(is_right), score] = count
+
+    for cut in range(MIN_PERCENT, 100):
+        is_precise = wrong[cut:].sum() <= training.max_error * histogram[:, cut:].sum()
+        if is_precise or right[: cut + 1].sum() > training.max_loss * right.sum():
             break
-    return replace(model, threshold=threshold)
+    return cut / 100
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -79,14 +79,32 @@ def test_awkward_and_repeated_rows(spark, model):
 
 @pytest.mark.parametrize("dimensions", [2, 16])
 def test_wrong_and_missing_labels_do_not_get_good_texts_rejected(spark, dimensions):
-    docs = labelled(spark, label=lambda n: None if n % 7 == 0 else LANGUAGES[(n + (n % 10 == 0)) % 3])
+    docs = labelled(spark, label=lambda n: LANGUAGES[(n + (n % 10 == 0)) % 3] if n % 7 else None)
     fitted = fit_language_model(docs, Training(dimensions=dimensions))
     found = predict(fitted, [prose(30, -n, LANGUAGES[n % 3]) for n in range(1000, 1300)])
     good = [row[0] == LANGUAGES[n % 3] and not row[2] for n, row in enumerate(found, 1000)]
     assert np.mean(good) > 0.97
 
 
-@pytest.mark.parametrize("size, label, expected", [(0, "a", "und"), (3, None, "und"), (1, "a", "a")])
+def test_the_threshold_rises_until_the_accepted_texts_are_reliable(spark):
+    # Two texts in five are in a third language, labelled at random, and so cannot be told.
+    draw = random.Random(0)
+    spoken = draw.choices(LANGUAGES, [3, 3, 4], k=3000)
+    labels = [draw.choice(LANGUAGES[:2]) if each == "west" else each for each in spoken]
+    texts = [prose(20, n, language) for n, language in enumerate(spoken)]
+    docs = documents(spark, texts[:2000], lang=labels.__getitem__)
+    strict, sparing = (
+        fit_language_model(docs, Training(max_documents=500, max_loss=loss)) for loss in (0.5, 0)
+    )
+    found = zip(predict(strict, texts[2000:]), labels[2000:])
+    accepted = [language == label for (language, _, rejected), label in found if not rejected]
+    assert len(accepted) > 550 and np.mean(accepted) > 0.98
+    assert sparing.threshold == 0.5 < strict.threshold
+
+
+@pytest.mark.parametrize(
+    "size, label, expected", [(0, "a", "und"), (3, None, "und"), (1, "a", "a")]
+)
 def test_little_or_nothing_to_learn_from(spark, size, label, expected):
     docs = labelled(spark, size, lambda n: label)
     found = tuples(identify_languages(docs, fit_language_model(docs)), "lang_pred", "rejected")
