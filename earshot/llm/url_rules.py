@@ -1,11 +1,11 @@
-"""Allowing and blocking URLs. Site rules and wildcard rules run in one automaton, in one pass."""
+"""Allowing and blocking URLs. All rules of a kind run in one automaton, in one pass."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm.batches import SLICE_ROWS, map_texts
@@ -46,6 +46,7 @@ class WildcardRule:
 
     verdict: str
     pattern: str
+    name = None
 
     @property
     def glob(self) -> Glob:
@@ -68,6 +69,33 @@ BLOCKLIST = tuple(
 )
 
 
+def canonical_url(host: Column, path: Column, query: Column) -> Column:
+    """The same text for all spellings of a URL.
+
+    User, port and a final dot leave the host, percent escapes are decoded, and empty and ``.``
+    segments leave the path. With a dot in front, a host and its subdomains all end in ``.host``.
+    """
+
+    def decoded(text: Column) -> Column:
+        return F.coalesce(F.try_url_decode(F.regexp_replace(text, r"\+", "%2B")), text)
+
+    bare_host = decoded(F.regexp_replace(host, r"(?s)\A.*@|\.?(:[0-9]*)?\z", ""))
+    plain_path = F.regexp_replace(F.concat(F.lit("/"), decoded(path)), r"/\.?(?=/)", "")
+    return F.concat(F.lit("."), bare_host, plain_path, decoded(query))
+
+
+def _first_fitting(rules: Sequence[SiteRule | WildcardRule], url: Column) -> Column:
+    """The decision of the first rule that fits; null if none does."""
+    automaton = Automaton([rule.glob for rule in rules])
+    decisions = pa.array([(rule.name, rule.glob.pattern, rule.verdict) for rule in rules], DECISION)
+
+    def decide(urls: pa.Array) -> pa.Array:
+        return decisions.take(automaton.first_match(urls))
+
+    together = min(max(STATE_WORDS // automaton.width, 1), SLICE_ROWS)
+    return map_texts(url, decide, DECISION, max_rows=together)
+
+
 def judge_urls(
     pages: DataFrame,
     site_rules: Sequence[SiteRule] = (),
@@ -83,23 +111,14 @@ def judge_urls(
     and nothing is shuffled.
     """
     sites = sorted(site_rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name))
-    rules = [*sites, *wildcard_rules]
-    names = [rule.name for rule in sites] + [None] * len(wildcard_rules)
-    decisions = [(name, r.glob.pattern, r.verdict) for name, r in zip(names, rules, strict=True)]
-    decisions = pa.array([*decisions, (None, None, otherwise)], DECISION)
-    automaton = Automaton([rule.glob for rule in rules])
-
-    def decide(urls: pa.Array) -> pa.Array:
-        return decisions.take(automaton.first_match(urls).fill_null(len(decisions) - 1))
-
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     host, path, query = (F.regexp_extract(url, URL_PARTS, group) for group in (1, 2, 3))
     host = F.translate(host, ascii_uppercase, ascii_lowercase)
-    # With a dot in front, a host and its subdomains all end in ".host".
-    canonical = F.concat(F.lit("."), "host", "path", "query")
-    together = min(max(STATE_WORDS // automaton.width, 1), SLICE_ROWS)
-    return (
-        pages.select("page_id", host.alias("host"), path.alias("path"), query.alias("query"))
-        .withColumn("decision", map_texts(canonical, decide, DECISION, max_rows=together))
-        .select("page_id", "host", "path", "decision.rule", "decision.verdict", "decision.pattern")
+    parts = pages.select("page_id", host.alias("host"), path.alias("path"), query.alias("query"))
+
+    by_site = _first_fitting(sites, F.concat(F.lit("."), parts.host, parts.path))
+    by_wildcard = _first_fitting(wildcard_rules, canonical_url(parts.host, parts.path, parts.query))
+    verdict = F.coalesce("decision.verdict", F.lit(otherwise)).alias("verdict")
+    return parts.withColumn("decision", F.coalesce(by_site, by_wildcard)).select(
+        "page_id", "host", "path", "decision.rule", verdict, "decision.pattern"
     )

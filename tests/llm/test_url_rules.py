@@ -63,6 +63,9 @@ def test_the_production_rules(spark):
         "http://a.org?to=http://b.net/fr/": ("a.org", "", None, ALLOW),
         "http://a.org/b.net/fr/": ("a.org", "/b.net/fr/", None, ALLOW),
         "http://É.Free-Bets24.org/": ("É.free-bets24.org", "/", None, BLOCK),
+        "http://casino.fan@a.org:80": ("casino.fan@a.org:80", "", None, ALLOW),
+        "http://a.org/.//%6Cogin": ("a.org", "/.//%6Cogin", None, BLOCK),
+        "http://a.org/100%/cart": ("a.org", "/100%/cart", None, BLOCK),
         "http://alphabets.org/casino-history": ("alphabets.org", "/casino-history", None, ALLOW),
         "http://a.org/x/Setup.EXE?v=1": ("a.org", "/x/Setup.EXE", None, BLOCK),
         f"http://a.org/{'x' * 20_000}/login": ("a.org", f"/{'x' * 20_000}/login", None, BLOCK),
@@ -77,7 +80,8 @@ def test_precedence_with_ties_repeats_and_clashing_columns(spark):
     wildcards = [WildcardRule(ALLOW, "**good**"), WildcardRule(BLOCK, "**o**")]
     rows = with_clashes(pages(spark, ["x://a.org/*bc", "x://a.org/*", "x://a.org/good", "x://b/"]))
     judged = judge_urls(rows.unionByName(rows), sites, wildcards, otherwise=BLOCK)
-    assert tuples(judged, "page_id", "verdict") == sorted([*enumerate([BLOCK, ALLOW, ALLOW, BLOCK])] * 2)
+    expected = list(enumerate([BLOCK, ALLOW, ALLOW, BLOCK]))
+    assert tuples(judged, "page_id", "verdict") == sorted(expected * 2)
 
 
 def test_no_pages_or_no_rules(spark):
