@@ -43,3 +43,16 @@ def map_texts(
         return pa.chunked_array(typed, result_type).combine_chunks()
 
     return mapped(F.make_valid_utf8(text.cast("string")))
+
+
+def as_blobs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each sequence as one binary value, which Spark shuffles without looking at its elements."""
+    ends = (bounds * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(ends), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, buffers)
+
+
+def from_blobs(blobs: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The elements of all blobs, end to end."""
+    whole = pa.ListArray.from_arrays([0, len(blobs)], blobs.cast(pa.binary()).combine_chunks())
+    return np.frombuffer(pc.binary_join(whole, b"")[0].as_buffer(), kind)

@@ -18,6 +18,8 @@ SCHEMAS = {
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+COPIES_AT_ONCE = 1 << 16
+
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -46,6 +48,18 @@ def each_below(count: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count) - 1))
 
 
+def with_copies(rows: DataFrame, count: Column) -> DataFrame:
+    """Each row ``count`` times, numbered in ``copy``. That takes two steps, so no array is long."""
+    numbered = F.col("_batch") * COPIES_AT_ONCE
+    return (
+        rows.where(count > 0)
+        .withColumn("_batch", each_below(F.ceil(count / COPIES_AT_ONCE)))
+        .withColumn("copy", each_below(F.least(count - numbered, F.lit(COPIES_AT_ONCE))))
+        .withColumn("copy", numbered + F.col("copy"))
+        .drop("_batch")
+    )
+
+
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to the shared folder and let Spark free the shuffles that produced them.
 

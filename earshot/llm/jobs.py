@@ -1,4 +1,4 @@
-"""The corpus operators as jobs: each applied to its whole table, with the settings of production."""
+"""The corpus operators as jobs: each applied to its whole table, with production settings."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +38,8 @@ def quality_verdicts(spark: SparkSession, source: Source) -> DataFrame:
     """Judge each document by rules that reject at most 5% of the good ones of any language."""
     judged = judge_quality(*(read_corpus(spark, source, name) for name in ("documents", "labels")))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select("doc_id", *counts, "base_failed", "kept", "stratum", "step", "failed_rules")
+    reasons = ["stratum", "step", "failed_rules"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", *reasons)
 
 
 def personal_data_spans(spark: SparkSession, source: Source) -> DataFrame:

@@ -129,7 +129,8 @@ class _Page:
         self._boundary(name)
         is_empty = name in VOID or attributes.endswith("/") and name not in BLOCKS | {"a"}
         # Inline elements that change nothing are not tracked, so it is harmless if they never end.
-        if not is_empty and (name in BLOCKS or self._open[name] or element[1:] != self._stack[-1][1:]):
+        changes_text = element != self._stack[-1]._replace(name=name)
+        if not is_empty and (name in BLOCKS or self._open[name] or changes_text):
             self._stack.append(element)
             self._open[name] += 1
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.numeric import quotient
 from earshot.llm.apportionment import capped_shares, sainte_lague
-from earshot.llm.corpus import each_below, stored, word_count
+from earshot.llm.corpus import each_below, stored, with_copies, word_count
 from earshot.operators.joins import join_with_nulls
 from earshot.operators.ordered import running_totals
 
@@ -87,8 +87,9 @@ def mix_sources(docs: DataFrame, recipe: Recipe, size: Column | None = None) ->
     first_blocks = np.random.default_rng(recipe.seed).integers(np.maximum(sizes // block, 1))
 
     plan = {"party": np.arange(len(sizes)), "target": targets, "ring_start": first_blocks * block}
-    plan = docs.sparkSession.createDataFrame(pa.table(dict(zip(sources.schema.names, sources)) | plan))
-    placed = stored(_on_rings(join_with_nulls(sized, F.broadcast(plan), ["source"]), recipe), "rings")
+    plan = pa.table({"source": sources["source"], "source_size": sizes, **plan})
+    plan = F.broadcast(docs.sparkSession.createDataFrame(plan))
+    placed = stored(_on_rings(join_with_nulls(sized, plan, ["source"]), recipe), "rings")
     quotas = _shard_quotas(docs.sparkSession, targets, block, recipe.shard_tokens)
     excerpts = _excerpts(placed, quotas, block, recipe.max_repeats)
 
@@ -97,7 +98,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe, size: Column | None = None) ->
     documents = placed.join(taken, row, "left").fillna(0, "taken")
     return Mix(
         block,
-        quotas.join(F.broadcast(plan), "party").select("shard", "source", "blocks"),
+        quotas.join(plan, "party").select("shard", "source", "blocks"),
         excerpts.select("shard", "source", "doc_id", "start", "end"),
         documents.select("doc_id", "size", "source_size", "target", "taken", "source"),
     )
@@ -112,8 +113,7 @@ def mixed_documents(docs: DataFrame, recipe: Recipe, size: Column | None = None)
     times = F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("long").alias("times")
     copies = mix_sources(docs, recipe, size).documents.groupBy("doc_id").agg(times)
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    wanted = join_with_nulls(rows, copies.where(F.col("times") > 0), ["doc_id"], "inner")
-    return wanted.select("row", each_below(F.col("times"))).select("row.*")
+    return with_copies(join_with_nulls(rows, copies, ["doc_id"]), F.col("times")).select("row.*")
 
 
 def _source_sizes(sized: DataFrame, max_sources: int) -> pa.Table:
@@ -127,13 +127,11 @@ def _source_sizes(sized: DataFrame, max_sources: int) -> pa.Table:
 def _on_rings(sized: DataFrame, recipe: Recipe) -> DataFrame:
     """Give each row its ``offset`` in its source. A large source is summed up by many tasks."""
     drawn = sized.withColumn("draw", F.xxhash64("doc_id", F.lit(recipe.seed)))
-    totals = running_totals(drawn, ["party"], ["draw", "doc_id", "size"], F.col("size") * F.col("n"))
+    tokens = F.col("size") * F.col("n")
+    totals = running_totals(drawn, ["party"], ["draw", "doc_id", "size"], tokens)
     offset = F.col("running_total") - (F.col("copy") + 1) * F.col("size")
-    return (
-        totals.withColumn("copy", each_below(F.col("n")))
-        .withColumn("offset", offset)
-        .drop("n", "copy", "draw", "running_total", "key_total")
-    )
+    placed = with_copies(totals, F.col("n")).withColumn("offset", offset)
+    return placed.drop("n", "copy", "draw", "running_total", "key_total")
 
 
 def _shard_quotas(

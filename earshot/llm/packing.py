@@ -17,14 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.numeric import quotient
-from earshot.llm.corpus import each_below, spread, stored, word_count
+from earshot.llm.corpus import each_below, spread, stored, with_copies, word_count
 
 # What a sequence of each permitted length costs to train on: a fixed overhead, its tokens, and
 # attention, which grows with their square.
 SEQUENCE_COSTS = {length: 128 + length + length**2 / 32768 for length in (512, 1024, 2048, 4096)}
 
-COPIES_AT_ONCE = 1 << 16
-
 
 class Packing(NamedTuple):
     """The bin and the offset of each item, and the size of each bin."""
@@ -107,13 +105,10 @@ def pack_sequences(
     per_document = F.greatest(quotient(F.col("size") + longest - 1, longest), F.lit(1))
     groups = math.ceil((sized.agg(F.sum(per_document * F.col("n"))).first()[0] or 1) / group_pieces)
 
-    # The copies of a row are numbered in two steps, so that no array holds them all.
-    numbered = F.col("batch") * COPIES_AT_ONCE
     pieces = (
-        sized.withColumn("batch", each_below(F.ceil(F.col("n") / COPIES_AT_ONCE)))
-        .withColumn("copy", each_below(F.least(F.col("n") - numbered, F.lit(COPIES_AT_ONCE))))
+        with_copies(sized, F.col("n"))
         .withColumn("piece", each_below(per_document))
-        .withColumns({"copy": numbered + F.col("copy"), "start": F.col("piece") * longest})
+        .withColumn("start", F.col("piece") * longest)
         .withColumn("n_tokens", F.least(F.col("size") - F.col("start"), F.lit(longest)))
         .select("doc_id", "copy", "start", "n_tokens")
         .withColumn("group", spread(["doc_id", "copy", "start", "n_tokens"], groups))

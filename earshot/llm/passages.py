@@ -5,7 +5,7 @@ shared windows, and the next one looks at windows of twice the length in those a
 candidate survives or the wanted length is reached.
 
 Within a level, documents are dealt into blocks of a few megabytes. A block asks about each of its
-distinct windows once, however often it holds it, and is answered with two bits. A passage in a
+distinct windows once, however often it holds it, and is answered with one byte. A passage in a
 third of all documents thus costs one question per block.
 """
 
@@ -17,12 +17,13 @@ from itertools import count, takewhile
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from earshot.llm.arrays import owners, run_bounds
-from earshot.llm.batches import slices
+from earshot.llm.arrays import offsets, owners, run_bounds
+from earshot.llm.batches import as_blobs, from_blobs, slices
 from earshot.llm.corpus import spread, stored
 from earshot.llm.words import Words
 
@@ -37,11 +38,12 @@ PASSAGES = pa.schema(
 QUESTIONS = pa.schema(
     {"bucket": pa.int64(), "block": pa.int64(), "keys": pa.binary(), "first_ids": pa.binary()}
 )
-ANSWERS = pa.schema(
-    {"block": pa.int64(), "bucket": pa.int64(), "shared": pa.binary(), "preceded": pa.binary()}
-)
+ANSWERS = pa.schema({"block": pa.int64(), "bucket": pa.int64(), "verdicts": pa.binary()})
 REMAINDER = pa.struct({"text": pa.string(), "n_words": pa.int64()})
 
+# The verdicts on a key: no other block has it, one has, or one has it in an earlier document.
+UNIQUE, SHARED, PRECEDED = range(3)
+
 
 class _BlockWindows:
     """The windows of one block, and its distinct ones in an order that a rerun reproduces."""
@@ -61,7 +63,6 @@ class _BlockWindows:
         bucket = ((totals[at + length] - totals[at]) % buckets).astype(np.min_scalar_type(buckets))
         self._by_bucket = np.argsort(bucket, kind="stable")
         self.buckets, self.keys = bucket[self._by_bucket], hashes[examples[self._by_bucket]]
-        self.bucket_bounds = run_bounds(self.buckets)
 
     def doc_id_per_key(self, choose: np.ufunc) -> np.ndarray:
         return choose.reduceat(self.doc_ids[self._by_hash], self._groups[:-1])[self._by_bucket]
@@ -94,51 +95,42 @@ class _Level:
 
     def ask(self, block: pa.Table) -> pa.Table:
         windows = _BlockWindows(_in_order(block), self.length, self.buckets)
-        starts = windows.bucket_bounds[:-1]
-        first_ids = windows.doc_id_per_key(np.minimum) if self.deciding else np.empty(0)
-
-        def by_bucket(values: np.ndarray) -> list[bytes]:
-            return [part.tobytes() for part in np.split(values, starts)[1:]]
-
-        address = [windows.buckets[starts], np.full(len(starts), block["block"][0].as_py())]
-        content = [by_bucket(windows.keys.astype(self.key_type)), by_bucket(first_ids)]
-        return pa.table(address + content, schema=QUESTIONS)
+        bounds = run_bounds(windows.buckets)
+        buckets = windows.buckets[bounds[:-1]]
+        keys = as_blobs(windows.keys.astype(self.key_type), bounds)
+        first_ids = pa.nulls(len(buckets))
+        if self.deciding:
+            first_ids = as_blobs(windows.doc_id_per_key(np.minimum), bounds)
+        sender = pa.repeat(block["block"][0], len(buckets))
+        return pa.table([buckets, sender, keys, first_ids], schema=QUESTIONS)
 
     def answer(self, questions: pa.Table) -> pa.Table:
-        asked = questions["keys"].to_pylist()
-        keys = np.frombuffer(b"".join(asked), self.key_type)
+        keys = from_blobs(questions["keys"], self.key_type)
         order = np.argsort(keys)
         groups = run_bounds(keys[order])
         sizes = np.diff(groups)
-        shared, preceded = np.zeros((2, len(keys)), bool)
-        shared[order] = np.repeat(sizes > 1, sizes)
+        verdicts = np.full(len(keys), UNIQUE, np.uint8)
+        verdicts[order[np.repeat(sizes > 1, sizes)]] = SHARED
         if self.deciding:
-            ids = np.frombuffer(b"".join(questions["first_ids"].to_pylist()), np.int64)[order]
-            preceded[order] = ids > np.repeat(np.minimum.reduceat(ids, groups[:-1]), sizes)
-
-        cuts = np.cumsum([len(each) // keys.itemsize for each in asked])[:-1]
-        bits = [
-            [np.packbits(part).tobytes() for part in np.split(flags, cuts)]
-            for flags in (shared, preceded)
-        ]
-        return pa.table([questions["block"], questions["bucket"], *bits], schema=ANSWERS)
+            ids = from_blobs(questions["first_ids"], np.int64)[order]
+            earliest = np.repeat(np.minimum.reduceat(ids, groups[:-1]), sizes)
+            verdicts[order[ids > earliest]] = PRECEDED
+        asked = offsets(pc.binary_length(questions["keys"]).to_numpy() // keys.itemsize)
+        address = questions.select(["block", "bucket"]).columns
+        return pa.table([*address, as_blobs(verdicts, asked)], schema=ANSWERS)
 
     def survivors(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         if not answers.num_rows:
             return PASSAGES.empty_table()
-        block, answers = _in_order(block), answers.sort_by("bucket")
+        block = _in_order(block)
         windows = _BlockWindows(block, self.length, self.buckets)
-
-        def answered(name: str) -> np.ndarray:
-            parts = zip(answers[name].to_pylist(), np.diff(windows.bucket_bounds), strict=True)
-            bits = [np.unpackbits(np.frombuffer(part, np.uint8), count=n) for part, n in parts]
-            return np.concatenate(bits).view(bool)
+        verdicts = from_blobs(answers.sort_by("bucket")["verdicts"], np.uint8)
 
         key, first_ids = windows.key_of_each(), windows.doc_id_per_key(np.minimum)
-        shared = answered("shared") | (first_ids < windows.doc_id_per_key(np.maximum))
+        shared = (verdicts != UNIQUE) | (first_ids < windows.doc_id_per_key(np.maximum))
         found = [self._runs(block, windows, shared[key], with_text=True)]
         if self.deciding:
-            copied = answered("preceded")[key] | (first_ids[key] < windows.doc_ids)
+            copied = (verdicts[key] == PRECEDED) | (first_ids[key] < windows.doc_ids)
             found.append(self._runs(block, windows, copied, with_text=False))
         return pa.concat_tables(found)
 
@@ -210,7 +202,9 @@ def _no_passages(docs: DataFrame) -> DataFrame:
     return docs.sparkSession.createDataFrame(PASSAGES.empty_table())
 
 
-def shared_passages(docs: DataFrame, shortest: int = 8, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def shared_passages(
+    docs: DataFrame, shortest: int = 8, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """How long the passages are that documents share, doubling until no candidate survives.
 
     For ``length`` = ``shortest``, twice that and so on, one row for each maximal passage (doc_id,

@@ -88,7 +88,7 @@ class SpanModel:
 
     def masked(self, text: Column) -> Column:
         """The text with a label such as ``[EMAIL]`` for each span. Null stays null."""
-        return map_texts(text, lambda part: [t and self.mask(t) for t in part.to_pylist()], pa.utf8())
+        return map_texts(text, lambda part: list(map(self.mask, part.to_pylist())), pa.string())
 
     def find(self, text: str) -> list[Span]:
         """All spans by start, then kind. A learned span that lies within another is left out."""
@@ -106,7 +106,9 @@ class SpanModel:
         order = [*CERTAIN_KINDS, *(kind.name for kind in self.kinds)]
         return sorted(kept, key=lambda span: (span.start, order.index(span.kind), span.end))
 
-    def mask(self, text: str) -> str:
+    def mask(self, text: str | None) -> str | None:
+        if not text:
+            return text
         pieces, covered = [], 0
         for span in self.find(text):
             if span.start >= covered:

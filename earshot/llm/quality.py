@@ -158,7 +158,7 @@ def certify_cutoffs(
     sets, so they form a fixed testing sequence and need no further correction.
 
     Of the certified steps the one with the fewest mistakes on the holdout wins, then the most
-    lenient. Null labels are ignored, a repeated id counts once, and it is good if any label says so.
+    lenient. Null labels are ignored, and a repeated id counts once, as good if any label says so.
     """
     verdicts = labels.where(F.col("quality").isNotNull()).select("doc_id", "quality")
     fails_at = F.array_min(F.array(*(rule.first_failing_step() for rule in rules)))

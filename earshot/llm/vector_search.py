@@ -64,9 +64,9 @@ def top_inner_products(
     while shards > 1:
         shards = math.ceil(shards / fan_in)
         lists = lists.groupBy("query_id", (F.col("branch") % shards).alias("branch")).agg(merged)
-    return lists.select("query_id", F.posexplode("best").alias("place", "hit")).select(
-        "query_id", (F.col("place") + 1).alias("rank"), "hit.vec_id", (-F.col("hit.loss")).alias("score")
-    )
+    hits = lists.select("query_id", F.posexplode("best").alias("place", "hit"))
+    rank, score = F.col("place") + 1, -F.col("hit.loss")
+    return hits.select("query_id", rank.alias("rank"), "hit.vec_id", score.alias("score"))
 
 
 def _dealt(vectors: DataFrame, number: str, tile_values: int, name: str) -> tuple[DataFrame, int]:

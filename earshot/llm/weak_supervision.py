@@ -69,8 +69,8 @@ def fit_logistic(
 ) -> np.ndarray:
     """The weights of a ridge logistic regression on probabilities instead of hard labels.
 
-    Row i has the value ``values[j]`` in feature ``features[i, j]``. Each weight steps by the inverse
-    of a bound on its curvature, with momentum, so rare features are fitted as well as common ones.
+    Row i has the value ``values[j]`` in feature ``features[i, j]``. Each weight steps by the
+    inverse of a bound on its curvature, so rare features are fitted as well as common ones.
     """
     used, places = np.unique(features, return_inverse=True)
 

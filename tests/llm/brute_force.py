@@ -18,7 +18,8 @@ def base_signals(text: str | None) -> tuple:
     found = words(text)
     lines = [line for line in (text or "").split("\n") if words(line)]
     seen = Counter(windows(found, 5))
-    repeated = {at + i for at, each in enumerate(windows(found, 5)) if seen[each] > 1 for i in range(5)}
+    starts = [at for at, each in enumerate(windows(found, 5)) if seen[each] > 1]
+    repeated = {at + i for at in starts for i in range(5)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     return len(found), len("".join(found)), symbols, len(lines) - len(set(lines)), len(repeated)
 

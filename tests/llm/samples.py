@@ -34,8 +34,8 @@ CLASHING = """base_failed block bucket class_id copy digest end group host kept
 
 def prose(n_words: int, seed: int, language: str = "west") -> str:
     draw = random.Random(seed)
-    word = ("".join(draw.choices(SYLLABLES[language], k=draw.randint(2, 3))) for _ in range(n_words))
-    return " ".join(word)
+    syllables = (draw.choices(SYLLABLES[language], k=draw.randint(2, 3)) for _ in range(n_words))
+    return " ".join(map("".join, syllables))
 
 
 def edited(text: str, *positions: int, mark: str = "edit") -> str:

@@ -27,7 +27,8 @@ def test_a_hill_runs_from_the_foot_of_its_surge_to_its_dive():
 
 def test_the_distribution_alone_finds_an_article_on_an_unmarked_page():
     page = f"""<body><div><div>Site name</div>{LINKS}</div>
-        <div><div><h1>Title</h1><p>Short.<p>{FIRST}<p>See <a href=x>this</a>.<p>{SECOND}<p>End.</div></div>
+        <div><div><h1>Title</h1><p>Short.<p>{FIRST}<p>See <a href=x>this</a>.
+        <p>{SECOND}<p>End.</div></div>
         <div><div>Most read{LINKS}</div></div><div><div>All rights reserved</div></div>"""
     assert extract(page) == "\n\n".join(["Title", "Short.", FIRST, "See this.", SECOND, "End."])
 

@@ -21,7 +21,8 @@ RECIPE = Recipe({"hot": 1, "mid": 2, "rare": 9, None: 1}, shard_tokens=20_000)
 def docs(spark):
     draw = random.Random(0)
     sources = draw.choices(["hot", "mid", "rare", None, "unwanted"], [60, 20, 3, 12, 5], k=900)
-    return documents(spark, ["w " * draw.randint(0, 400) for _ in sources], source=sources.__getitem__)
+    texts = ["w " * draw.randint(0, 400) for _ in sources]
+    return documents(spark, texts, source=sources.__getitem__)
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +32,8 @@ def mix(docs):
 
 @given(st.lists(st.integers(0, 40), max_size=7), st.integers(0, 120))
 def test_seats_go_to_the_highest_quotients(votes, seats):
-    assert sainte_lague(np.array(votes, float), seats).tolist() == brute_force.sainte_lague(votes, seats)
+    held = sainte_lague(np.array(votes, float), seats)
+    assert held.tolist() == brute_force.sainte_lague(votes, seats)
 
 
 def test_an_excess_is_shared_again_until_no_cap_is_passed():

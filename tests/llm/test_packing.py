@@ -47,7 +47,8 @@ def assert_sound(pieces: list[dict], sizes: dict) -> float:
 
 
 def test_the_tightest_bin_wins_and_bins_shrink_to_their_contents():
-    assert best_fit([20, 13, 12, 5, 3, 2], COSTS) == ([0, 1, 0, 2, 2, 1], [0, 0, 20, 0, 5, 13], [32, 16, 8])
+    packing = best_fit([20, 13, 12, 5, 3, 2], COSTS)
+    assert packing == ([0, 1, 0, 2, 2, 1], [0, 0, 20, 0, 5, 13], [32, 16, 8])
     assert best_fit([6, 6, 6], {8: 10.0, 12: 11.0, 17: 12.0}) == ([0, 0, 1], [0, 6, 0], [12, 8])
 
 

@@ -2,9 +2,11 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from earshot.llm import jobs
 from earshot.llm.corpus import read_corpus, stored, word_count
 from tests.comparing import records, tuples
 from tests.llm.samples import AWKWARD_TEXTS, SYLLABLES, documents, edited, prose, with_clashes
+from tests.test_lost_tasks import dying_once
 
 
 def outputs(spark, docs) -> list:
@@ -26,7 +28,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     copies = {90: clean[3], 93: edited(clean[6], 50)}
     letterless = dict(zip((100, 101, 102), AWKWARD_TEXTS))
     texts = clean | copies | letterless
-    docs = documents(spark, texts, lang=lambda n: languages[n % 3], source=lambda n: "a" * (n % 2) or None)
+    columns = {"lang": lambda n: languages[n % 3], "source": lambda n: "a" if n % 2 else None}
+    docs = documents(spark, texts, **columns)
     docs = with_clashes(docs.unionByName(docs.where("doc_id = 1")))
 
     identified, unique, masked, mixed, packed = outputs(spark, docs)
@@ -51,3 +54,10 @@ def test_the_result_does_not_depend_on_partitions_or_joins(spark, tiny, settings
     settings({"spark.sql.shuffle.partitions": "3", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     scattered = {"documents": read_corpus(spark, tiny, "documents").repartition(5)}
     assert len(expected) > 100 and tuples(corpus_pipeline.run(spark, scattered)) == expected
+
+
+@pytest.mark.parametrize("job", [jobs.deduplicated_passages, jobs.near_duplicate_groups])
+def test_results_stay_whole_when_tasks_are_lost(spark, tiny, tmp_path, job):
+    unreliable = {"documents": dying_once(read_corpus(spark, tiny, "documents"), tmp_path)}
+    assert tuples(job(spark, unreliable)) == tuples(job(spark, tiny))
+    assert any(tmp_path.iterdir())

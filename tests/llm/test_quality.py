@@ -59,7 +59,8 @@ def test_more_strata_need_more_labels_each(spark, strata, needed):
 def test_each_stratum_gets_cutoffs_that_spare_its_unseen_good_documents(spark):
     # Good code has more symbols than bad prose, and in both strata good and bad overlap.
     draw = random.Random(1)
-    symbols = {("prose", 1): (0, 12), ("prose", 0): (8, 20), ("code", 1): (0, 30), ("code", 0): (22, 60)}
+    symbols = {("prose", 1): (0, 12), ("prose", 0): (8, 20)}
+    symbols |= {("code", 1): (0, 30), ("code", 0): (22, 60)}
     kinds = [draw.choice(list(symbols)) for _ in range(4000)]
     texts = [with_symbols(draw.randint(*symbols[kind]), seed) for seed, kind in enumerate(kinds)]
     docs = documents(spark, texts, lang=lambda i: kinds[i][0])

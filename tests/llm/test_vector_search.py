@@ -39,10 +39,11 @@ def test_scores_beyond_the_precision_of_a_double_are_exact(spark):
 def test_the_job_floors_components_and_leaves_out_broken_vectors(spark):
     rows = {0: [1.0, -0.0001], 1: [0.5, 1.0], 2: [0.25], 3: [], 4: [3e38, 0.0], 100: None}
     rows |= {5: [math.nan, 1.0], 6: [-math.inf, 1.0], 200: [None, 1.0]}
-    embeddings = table(spark, "embeddings", [{"vec_id": n, "embedding": v} for n, v in rows.items()])
+    embeddings = table(spark, "embeddings", [{"vec_id": n, "embedding": rows[n]} for n in rows])
     found = jobs.nearest_embeddings(spark, {"embeddings": embeddings})
     assert [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "bigint"]
-    assert tuples(found) == [(0, 1, 4, 2**63 - 1), (0, 2, 1, 523264), (0, 3, 2, 262144), (0, 4, 3, 0)]
+    scores = {4: 2**63 - 1, 1: 1024 * 512 - 1024, 2: 1024 * 256, 3: 0}
+    assert tuples(found) == [(0, rank, *hit) for rank, hit in enumerate(scores.items(), 1)]
 
 
 def test_repeated_ids_count_once_and_a_query_may_find_itself(spark):
