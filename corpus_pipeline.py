@@ -33,7 +33,7 @@ def mask(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, or not at all, to bring the sources to their weights."""
+    """Take each document up to three times, or not at all, so that sources reach their weights."""
     return mixed_documents(docs, RECIPE)
 
 
