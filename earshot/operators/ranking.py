@@ -31,7 +31,7 @@ def _ranked(rows: DataFrame, keys: Sequence[Column | str], order: Order, n: int)
     return rows.withColumn("rank", rank).where(F.col("rank") <= n)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[Column | str], order: Order) -> DataFrame:
     """One row for each key: the first in ``order``."""
     return top_per_key(rows, keys, order, 1).drop("rank")
 

@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.numeric import or_else
-from earshot.operators.joins import lookup
+from earshot.operators.joins import lookup, sized
 from earshot.operators.ranking import top_per_key
-from earshot.session import materialize
+from earshot.operators.reshape import stacked
 
 REQUEST = ("client", "micros", "id")
 
@@ -69,16 +69,17 @@ def replay_limit(requests: DataFrame, limit: int, window: timedelta) -> DataFram
     """
     width = _micros(window)
     requests = requests.select(*REQUEST, _period(width).alias("period"))
-    stretches = materialize(saturated_stretches(requests, limit, width), "stretches")
+    stretches = sized(saturated_stretches(requests, limit, width))
     contested = lookup(requests, stretches, ["client", "period"], "inner")
     calm = lookup(requests, stretches, ["client", "period"], "left_anti").select(*REQUEST)
-    winners = materialize(_walked(_packed(contested), limit, width), "acceptances")
+    winners = _walked(_packed(contested), limit, width).withColumn("won", F.lit(True))
+    verdicts = stacked([contested, winners]).groupBy(*REQUEST).agg(F.count("won").alias("won"))
+    won, rejected = (verdicts.where(F.col("won") == n).drop("won") for n in (1, 0))
 
     by_client = Window.partitionBy("client")
     since_expiry = F.count("*").over(by_client.orderBy("micros").rangeBetween(1 - width, -1))
     same_instant = F.row_number().over(Window.partitionBy("client", "micros").orderBy("id")) - 1
-    accepted = calm.unionByName(winners).repartition("client").distinct()
-    rejected = contested.select(*REQUEST).distinct().join(winners, list(REQUEST), "left_anti")
+    accepted = calm.unionByName(won).repartition("client").distinct()
     counted = accepted.withColumn("accepted_in_window", (since_expiry + same_instant).cast("int"))
     return counted.unionByName(rejected.withColumn("accepted_in_window", F.lit(limit)))
 

@@ -34,4 +34,6 @@ def latest_events(events: DataFrame) -> DataFrame:
     Among versions loaded together the greatest row wins, so that every rebuild picks the same.
     """
     others = [name for name in events.columns if name not in ("event_id", "ingestion_timestamp")]
-    return first_per_key(events, ["event_id"], list(map(F.desc, ["ingestion_timestamp", *others])))
+    # Spark sorts by the first eight bytes of a key where it can. Ids share those; hashes do not.
+    key = [F.xxhash64("event_id"), "event_id"]
+    return first_per_key(events, key, list(map(F.desc, ["ingestion_timestamp", *others])))

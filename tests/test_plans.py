@@ -64,7 +64,7 @@ def test_filters_and_columns_reach_the_scan(spark, tiny):
 
 def test_copies_of_an_event_are_dropped_before_the_shuffle(spark, tiny):
     plan = plan_of(read_fact(spark, tiny))
-    assert re.search(r"Exchange hashpartitioning\(event_id.*\n.*WindowGroupLimit.*Partial", plan)
+    assert re.search(r"Exchange hashpartitioning\(.*event_id.*\n.*WindowGroupLimit.*Partial", plan)
 
 
 def test_context_comes_from_joins_and_not_from_windows(spark, tiny):
