@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.session import materialize
+from earshot.sizing import make_room_for
 from earshot.sources.raw import Source, table_path
 
+# The tables that the jobs expect. They may have further columns.
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
@@ -26,7 +28,7 @@ RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def read_corpus(spark: SparkSession, source: Source, name: str) -> DataFrame:
     if isinstance(source, Mapping):
         return source[name]
-    return spark.read.parquet(table_path(source, name))
+    return make_room_for(spark.read.parquet(table_path(source, name)))
 
 
 def words(text: Column) -> Column:

@@ -17,6 +17,19 @@ from earshot.llm.url_rules import ALLOW, BLOCK, SiteRule, judge_urls
 from earshot.llm.vector_search import is_finite, top_inner_products
 from earshot.sources.raw import Source
 
+__all__ = [
+    "page_texts",
+    "url_verdicts",
+    "document_languages",
+    "quality_verdicts",
+    "near_duplicate_groups",
+    "deduplicated_passages",
+    "personal_data_spans",
+    "nearest_embeddings",
+    "source_mix",
+    "packed_sequences",
+]
+
 SITE_RULES = (
     SiteRule(ALLOW, "com"),
     SiteRule(BLOCK, "example.com", "/en/"),

@@ -35,7 +35,7 @@ class Recipe:
     ``weights`` gives a weight by source, 0 for those not named, or is a sequence that is dealt out
     repeatedly to the sources in code point order, null last. The mix has ``budget`` times the
     tokens of the corpus, and takes no token more than ``max_repeats`` times. One row per source
-    goes through the driver and is broadcast; more than ``max_sources`` are an error.
+    is collected and broadcast; more than ``max_sources`` are an error.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]

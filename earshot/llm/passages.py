@@ -27,7 +27,9 @@ from earshot.llm.batches import as_blobs, from_blobs, slices
 from earshot.llm.corpus import spread, stored
 from earshot.llm.words import Words
 
-BLOCK_BYTES = 2 << 20
+# Blocks grow with the root of the corpus, so that a question to a bucket still carries many keys.
+BLOCK_BYTES = (2 << 20, 32 << 20)
+TEXT_BYTES_PER_QUESTION = 256
 BLOCKS_PER_BUCKET = 4
 
 # ``version`` tells different texts under one id apart. Positions count words; ``end`` is excluded.
@@ -171,7 +173,7 @@ def _shared_windows(candidates: DataFrame, length: int, deciding: bool, blocks:
 
 
 def _levels(
-    texts: DataFrame, lengths: Iterable[int], deciding_from: int, block_bytes: int
+    texts: DataFrame, lengths: Iterable[int], deciding_from: int, block_bytes: tuple[int, int]
 ) -> Iterator[tuple[int, DataFrame]]:
     """Each length with the passages found at it, for as long as candidates survive."""
     candidates = texts.dropna().withColumn("start", F.lit(0).cast("long"))
@@ -179,7 +181,8 @@ def _levels(
         size = candidates.agg(F.sum(F.octet_length("text"))).first()[0]
         if not size:
             return
-        blocks = math.ceil(size / block_bytes)
+        wanted_bytes = math.sqrt(size * TEXT_BYTES_PER_QUESTION / BLOCKS_PER_BUCKET)
+        blocks = math.ceil(size / np.clip(wanted_bytes, *block_bytes))
         found = _shared_windows(candidates, length, length >= deciding_from, blocks)
         found = stored(found.where(F.col("end") - F.col("start") >= deciding_from), "passages")
         yield length, found
@@ -203,7 +206,7 @@ def _no_passages(docs: DataFrame) -> DataFrame:
 
 
 def shared_passages(
-    docs: DataFrame, shortest: int = 8, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, shortest: int = 8, block_bytes: tuple[int, int] = BLOCK_BYTES
 ) -> DataFrame:
     """How long the passages are that documents share, doubling until no candidate survives.
 
@@ -217,12 +220,16 @@ def shared_passages(
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 13, first_length: int = 4, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    window: int = 13,
+    first_length: int = 4,
+    block_bytes: tuple[int, int] = BLOCK_BYTES,
 ) -> DataFrame:
     """Cut out every word covered by ``window`` words that a document with a smaller id has too.
 
     Lengths double from ``first_length``; the last step overlaps its halves to land on ``window``.
     Windows are judged on the input, and a repeat within one document is no reason to cut.
+    ``block_bytes`` are the least and the most text per block; they do not change the result.
 
     One row per input row: doc_id, ``text`` (what is left, spaced as before), ``n_words``,
     ``n_removed`` and ``removed``, the spans of words that went. A null text stays null and has no

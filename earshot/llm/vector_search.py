@@ -2,7 +2,7 @@
 
 Queries are dealt into blocks and candidates into shards, both of bounded size. Each block meets
 each shard in one tile, a matrix product of which only the best k per query are selected. The lists
-of a query are then merged in a tree. Neither side is broadcast or passes through the driver.
+of a query are then merged in a tree. Neither side is broadcast or collected.
 """
 
 import math

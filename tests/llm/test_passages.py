@@ -45,12 +45,13 @@ def test_dense_overlaps_match_brute_force(spark, window, block_bytes):
     draw = random.Random(window)
     ids = draw.sample(range(-100, 10**12), 60)
     texts = {doc_id: " ".join(draw.choices("ab", k=draw.randint(0, 90))) for doc_id in ids}
-    assert_matches_brute_force(spark, texts, window, block_bytes=block_bytes)
+    assert_matches_brute_force(spark, texts, window, block_bytes=(block_bytes, block_bytes))
 
 
 def test_awkward_texts_and_a_passage_in_every_third_document(spark):
     hot = [prose(20, n) + f" {prose(55, -1)}" * (n % 3 == 0) for n in range(2, 92)]
-    assert_matches_brute_force(spark, dict(enumerate(AWKWARD_TEXTS * 2 + hot)), block_bytes=20_000)
+    texts = dict(enumerate(AWKWARD_TEXTS * 2 + hot))
+    assert_matches_brute_force(spark, texts, block_bytes=(1, 20_000))
 
 
 def test_rows_with_one_id_do_not_cut_each_other(spark):

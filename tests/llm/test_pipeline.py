@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from earshot.llm import __main__ as command_line
 from earshot.llm import jobs
 from earshot.llm.corpus import read_corpus, stored, word_count
 from tests.comparing import records, tuples
@@ -61,3 +62,9 @@ def test_results_stay_whole_when_tasks_are_lost(spark, tiny, tmp_path, job):
     unreliable = {"documents": dying_once(read_corpus(spark, tiny, "documents"), tmp_path)}
     assert tuples(job(spark, unreliable)) == tuples(job(spark, tiny))
     assert any(tmp_path.iterdir())
+
+
+def test_the_command_line_writes_a_jobs_result(spark, tiny, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    command_line.main(["source_mix", tiny, str(tmp_path / "mix")])
+    assert tuples(spark.read.parquet(str(tmp_path / "mix"))) == tuples(jobs.source_mix(spark, tiny))
