@@ -81,7 +81,8 @@ def content_recommendations(
     size: int = LIST_SIZE,
 ) -> DataFrame:
     """Recommend unheard podcasts whose text resembles that of podcasts the listener liked."""
-    corpus, ratings = read_podcast_corpus(spark, source), _stored_ratings(spark, source)
+    readers = [read_podcast_corpus, _stored_ratings]
+    corpus, ratings = concurrently(spark, lambda read: read(spark, source), readers)
     lists = recommend_by_content(corpus, ratings, size)
     return Warehouse(spark, warehouse_dir).publish(CONTENT_LISTS, lists)
 

@@ -6,6 +6,8 @@ bound, and then only those whose bound reaches the last score on their list, whi
 Podcasts and listeners meet by shuffle, in tiles of bounded size; nothing is broadcast or collected.
 """
 
+from operator import call
+
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from earshot.ml import scoring
 from earshot.operators.joins import join_with_nulls, lookup
 from earshot.operators.ordered import running_totals
 from earshot.operators.ranking import first_per_key, top_per_key
-from earshot.session import materialize
+from earshot.session import concurrently, materialize
 
 # The scoring code travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(scoring)
@@ -42,8 +44,11 @@ def best_unrated(
     A user's weights must not be negative, and a podcast's only for terms that all podcasts have.
     Ties go to the smaller podcast_id. ``tile_weights`` does not change the result.
     """
-    users = materialize(users.select("user_id", "terms", "weights"), "tastes")
-    cells = materialize(_in_cells(podcasts, tile_weights), "cells")
+    sides = [
+        lambda: materialize(users.select("user_id", "terms", "weights"), "tastes"),
+        lambda: materialize(_in_cells(podcasts, tile_weights), "cells"),
+    ]
+    users, cells = concurrently(users.sparkSession, call, sides)
     placed = cells.select(F.col("item").alias("podcast_id"), "cell")
     # Even a listener who rated everything has no more entries in a cell than it has podcasts.
     rated = (
@@ -56,6 +61,7 @@ def best_unrated(
         return _scored(visitors.join(rated, ["user_id", "cell"], "left"), cells, n, tile_weights)
 
     if cells.select("cell").distinct().count() <= 1:
+        # There is no cell to choose and none to skip.
         matches = search(users.withColumns({"cell": F.lit(0), "floor": F.lit(NO_FLOOR)}))
     else:
         bounds = materialize(_bounds(cells), "bounds")

@@ -260,7 +260,7 @@ class Table:
         loads = [] if afresh else list(base.positions.items())
         if load:
             loads = [*(each for each in loads if each[0] != load.writer), load]
-        if added or removed.days() or load or schema != base.schema:
+        if afresh or added or removed.days() or load or schema != base.schema:
             version = _Version(
                 base.number + 1,
                 schema,

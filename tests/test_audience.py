@@ -26,16 +26,18 @@ def report(spark):
     events = [dict(zip(COLUMNS.split(), event, strict=True)) for event in EVENTS]
     for event in events:
         event |= {"event_timestamp": at(event.pop("time")), "session_id": event["event_id"]}
+        event["podcast_id"] = event["episode_id"]
     loaded = {"ingestion_timestamp": at("2025-06-30")}
     lengths = {"long": 3600, "short": 63}
     episodes = [{"episode_id": n, "title": n, "duration_seconds": lengths[n]} for n in lengths]
     ratings = [{"episode_id": "long", "rating": 0.75}, {"episode_id": "short", "rating": 0.25}]
-    shared = {"tenant_id": "t", "listening_duration_minutes": 30.0, **loaded}
+    shared = {"tenant_id": "t", "listening_duration_minutes": 30.0, "skip_count": 2, **loaded}
     source = {
         "listening_events": raw_rows(spark, "listening_events", events, **shared),
         "rss_episodes": raw_rows(spark, "rss_episodes", episodes, feed_url="f", **loaded),
         "rss_feeds": raw_rows(spark, "rss_feeds", [{"feed_url": "f", "title": "Show"}], **loaded),
         "episode_performance": raw_rows(spark, "episode_performance", ratings),
+        "social_mentions": raw_rows(spark, "social_mentions", []),
         "tenants": raw_rows(spark, "tenants", [{"tenant_id": "t"}, {"tenant_id": "idle"}]),
     }
     return lambda job, *columns: tuples(job(spark, source), *columns)
@@ -127,3 +129,39 @@ def test_a_dashboard_compares_the_last_two_days(report):
         ("t", "total_events", 4, 3),
         ("t", "unique_users", 2, 1),
     ]
+
+
+def test_headline_and_tenant_totals(report):
+    assert report(jobs.system_metrics) == [(1, 2, 6, 3, 61.6, 2, 2, 0, None, 0)]
+    assert report(jobs.tenant_totals) == [
+        ("idle", 0, 0, None, 0, None, None),
+        ("t", 6, 3, 61.6, 0, None, None),
+    ]
+
+
+def test_listeners_days_count_each_event_once(report):
+    assert report(jobs.daily_user_engagement) == [
+        ("ann", "t", date(2025, 6, 30), 60, 2, 2, approx(0.65)),
+        ("bo", "t", date(2025, 6, 29), 30, 1, 1, approx(0.08)),
+        ("bo", "t", date(2025, 6, 30), 30, 1, 1, approx(0.9)),
+        ("cy", "t", date(2025, 7, 1), 30, 1, 1, None),
+    ]
+
+
+def test_an_hour_is_long_but_earns_no_bonus_and_skips_cost_by_band(report):
+    assert report(jobs.top_episodes_by_engagement) == [
+        (1, "Show", "long", "long", 2, 97.5),
+        (2, "Show", "short", "short", 2, 35.2),
+    ]
+    assert report(jobs.engagement_score_with_actions) == [
+        ("1", 3600, 1, 95 - 6),
+        ("2", 63, 1, 62 - 4),
+        ("3", 3600, 1.1, 97.9),
+        ("4", 63, 1.05, 6.3),
+        ("5", 0, 1.05, None),
+    ]
+
+
+def test_popularity_counts_listeners_who_made_progress(report):
+    expected = [("t", 1, "long", 2, 0.5), ("t", 2, "short", 2, 0.4)]
+    assert report(jobs.popular_fallback_recommendations) == expected

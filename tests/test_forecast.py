@@ -205,3 +205,12 @@ def test_a_new_episode_is_forecast_like_its_twin_in_the_catalogue(spark, small,
     figures = found.columns[7:]
     assert tuples(found, *figures) == [pytest.approx(tuple(map(known["twin"].get, figures)))]
     assert ModelRegistry(Warehouse(spark, warehouse_dir), MODEL_NAME).latest().version == 1
+
+
+def test_text_features_of_unusual_and_missing_text(spark):
+    title = "Best\N{NO-BREAK SPACE}badge ٣? GREAT best"
+    episodes = [{"episode_id": "a", "title": title, "description": "🎧..."}, {"episode_id": "b"}]
+    assert tuples(jobs.episode_text_features(spark, catalogue(spark, episodes, []))) == [
+        ("a", 24, 5, 4, 1, 4, 1, 1, 2 / 3, 0.5),
+        ("b", 0, 0, 0, 0, 1, 0, 0, 0.5, 0.5),
+    ]

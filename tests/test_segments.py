@@ -82,6 +82,9 @@ def test_profiles_summarise_the_members(spark, rough, assignments, features, war
         assert set(members.predicted_ltv) == {profile["ltv_estimate"]}
     stored = records(Warehouse(spark, warehouse_dir).read("gold", "segments"))
     assert all(row["description"] and len(row["suggested_actions"]) == 4 for row in stored)
+    for row in stored:
+        persona = persona_of(dict(row["characteristics"]))
+        assert (row["description"], tuple(row["suggested_actions"])) == persona[2:]
 
 
 def test_user_profiles_take_a_fixed_number_of_segments(spark, rough):

@@ -99,3 +99,23 @@ def test_the_week_includes_its_first_instant_but_not_its_end(report):
         ("platform", 3, None, 1, 0.4, 0.4, 0.4, 1000),
         ("podcast", 1, "the_show", 3, approx(0.6), 0.4, 0.8, 10999),
     ]
+
+
+def test_each_score_falls_into_one_band_of_its_network(report):
+    bands = ("very_positive", "positive", "neutral", "negative", "favorable_mentions")
+    assert report(jobs.social_sentiment_by_platform, "platform", "total_mentions", *bands) == [
+        (None, 1, 0, 0, 1, 0, 0),
+        ("x", 2, 1, 1, 0, 0, 1),
+        ("y", 4, 0, 0, 2, 1, 0),
+    ]
+
+
+def test_a_podcasts_profile_goes_by_its_untrimmed_title(report):
+    columns = ("podcast_title", "podcast_maturity", "total_mentions", "total_reach")
+    assert report(jobs.podcast_social_profile, *columns) == [
+        (" Other", "Established", 0, None),
+        ("Other", "Growing", 2, 999),
+        ("THE SHOW", "Growing", 3, 10999),
+        ("The Show", "Established", 3, 10999),
+        ("other", "Growing", 2, 999),
+    ]

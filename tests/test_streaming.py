@@ -319,3 +319,10 @@ def test_latency_percentiles_lie_within_one_rank_percent(spark, rough):
         assert window["request_count"] == len(ordered)
         assert ordered[low - 1] <= window["p95_latency"] <= ordered[high - 1]
         assert window["is_alert"] == ({start, start - timedelta(minutes=5)} <= slow)
+
+
+def test_every_message_is_scored_by_its_position_and_actions(spark, inbox, send):
+    progress = {"completion_percentage": 25, "position_seconds": 3601, "rewind_count": 9}
+    send(("a", 0, progress), ("b", 0, progress | {"position_seconds": 3600, "skip_count": 1}), "{")
+    scores = tuples(jobs.stream_engagement_scores(spark, inbox))
+    assert scores == [(0, 0, "a", 31 + 2 + 5), (0, 1, "b", 31 + 5 - 1.5), (0, 2, None, None)]
