@@ -5,13 +5,16 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 4096
 
+# Spark would hand Python up to 64 MB of texts at once, and both sides keep buffers of that size.
+BATCH_LIMIT, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 
 def slices(
     texts: pa.Array, max_bytes: int = SLICE_BYTES, max_rows: int = SLICE_ROWS
@@ -34,7 +37,12 @@ def map_texts(
     max_bytes: int = SLICE_BYTES,
     max_rows: int = SLICE_ROWS,
 ) -> Column:
-    """The column that ``function`` computes: it gets valid UTF-8 and returns a value per text."""
+    """The column that ``function`` computes: it gets valid UTF-8 and returns a value per text.
+
+    A session that has no limit of its own on the size of Arrow batches is given one.
+    """
+    settings = SparkSession.active().conf
+    settings.set(BATCH_LIMIT, settings.get(BATCH_LIMIT, None) or BATCH_BYTES)
 
     @F.arrow_udf(from_arrow_type(result_type))
     def mapped(texts: pa.Array) -> pa.Array:

@@ -6,7 +6,7 @@ is then chosen on all labelled texts that it did not see. Texts are scored whole
 """
 
 from dataclasses import dataclass, replace
-from functools import cached_property
+from typing import Self
 from unicodedata import category
 
 import numpy as np
@@ -130,7 +130,7 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Its size is fixed by the buckets and dimensions: 16 MB with the defaults."""
+    """Its size is bounded by the buckets and dimensions: 16 MB with the defaults."""
 
     languages: list[str]
     embeddings: np.ndarray
@@ -143,12 +143,12 @@ class LanguageModel:
 
     def identify(self, text: Column) -> Column:
         """A struct of ``lang_pred``, ``score`` and ``rejected`` for each whole text."""
-        return map_texts(text, self.predict, PREDICTION, max_bytes=2 << 20)
+        return map_texts(text, self.predict, PREDICTION)
 
     def predict(self, texts: pa.Array) -> pa.Array:
         subwords = _Subwords(texts)
-        table, projection = self._narrowest_table
-        chances = self.probabilities(subwords.totals(table) @ projection, subwords.counts())
+        logits = subwords.totals(self.embeddings.T) @ self.weights
+        chances = self.probabilities(logits, subwords.counts())
 
         letters = subwords.letters_in(subwords.alphabet)
         scores = chances.max(axis=1) * subwords.letters_in(self.alphabet) / np.maximum(letters, 1)
@@ -161,13 +161,15 @@ class LanguageModel:
         scale = self.temperature * np.maximum(counts + self.damping, 1.0)
         return _softmax(summed_logits / scale[:, None])
 
-    @cached_property
-    def _narrowest_table(self) -> tuple[np.ndarray, np.ndarray]:
-        """The model is linear, so a few languages' logits can be summed in place of vectors."""
-        dimensions, languages = self.weights.shape
-        if languages < dimensions:
-            return self.weights.T @ self.embeddings.T, np.eye(languages)
-        return self.embeddings.T.copy(), self.weights
+    def narrowed(self) -> Self:
+        """The same model, laid out for scoring.
+
+        It is linear, so with few languages their logits can be summed in place of the vectors.
+        """
+        table, weights = self.embeddings, self.weights
+        if len(self.languages) < len(weights):
+            table, weights = table @ weights, np.eye(len(self.languages))
+        return replace(self, embeddings=np.asfortranarray(table), weights=weights)
 
 
 def fit_language_model(labelled: DataFrame, training: Training = Training()) -> LanguageModel:
@@ -195,7 +197,7 @@ def fit_language_model(labelled: DataFrame, training: Training = Training()) ->
     is_held_back = is_held_back & np.isin(labels, labels[~is_held_back])
 
     _descend(model, subwords, labels, np.flatnonzero(~is_held_back), training, random)
-    model = replace(model, alphabet=subwords.alphabet)
+    model = replace(model.narrowed(), alphabet=subwords.alphabet)
     if is_held_back.any():
         model = _calibrated(model, subwords, labels, np.flatnonzero(is_held_back), random)
     unseen = rows.where(F.col("is_held_back") | (F.col("turn") >= 1))
