@@ -13,14 +13,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.arrays import run_bounds
+from earshot.llm.arrays import run_bounds, sums
 from earshot.llm.batches import map_texts, slices
 from earshot.llm.components import connected_components
 from earshot.llm.corpus import each_below, spread, stored
 from earshot.llm.probminhash import Bags
 from earshot.operators.joins import among, lookup
 
-SKETCH = pa.struct({"size": pa.int64(), "buckets": pa.list_(pa.int64())})
+# ``size`` counts the distinct shingles of a text, and ``repeats`` their further occurrences.
+SKETCH = pa.struct({"size": pa.int64(), "repeats": pa.float64(), "buckets": pa.list_(pa.int64())})
 
 # Rounding must not lose a pair that is exactly on the threshold.
 TOLERANCE = 1e-9
@@ -51,7 +52,8 @@ class Resemblance:
         bags = self.bags(texts)
         keys = bags.band_keys(self.bands, self.band_rows).ravel()
         buckets = pa.ListArray.from_arrays(np.arange(len(bags) + 1) * self.bands, keys)
-        return pa.StructArray.from_arrays([np.diff(bags.bounds), buckets], fields=list(SKETCH))
+        columns = [np.diff(bags.bounds), sums(bags.weights - 1, bags.bounds), buckets]
+        return pa.StructArray.from_arrays(columns, fields=list(SKETCH))
 
     def link(self, tile: pa.Table) -> pa.Table:
         """The links that join the classes of a tile. Pairs already connected are not verified."""
@@ -116,13 +118,12 @@ def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
 
 
 def _neighbourhoods(originals: DataFrame) -> DataFrame:
-    """Rows (leader, doc_id, load), such that documents which share a bucket share a leader.
+    """Documents with their ``leader``, such that those which share a bucket share a leader.
 
     A bucket's shortest document leads it: it has the least besides what the members have in common.
     """
-    load = (F.col("size") + SHINGLES_PER_SEAT).alias("load")
-    banded = originals.select(F.explode("buckets").alias("bucket"), "doc_id", load)
-    precedence = F.shiftleft("load", 32) + spread(["doc_id"], 1 << 32)
+    banded = originals.select(F.explode("buckets").alias("bucket"), "doc_id", "size", "repeats")
+    precedence = F.shiftleft("size", 32) + spread(["doc_id"], 1 << 32)
     leaders = stored(
         banded.groupBy("bucket")
         .agg(F.min_by("doc_id", precedence).alias("leader"), F.count("*").alias("n"))
@@ -131,7 +132,8 @@ def _neighbourhoods(originals: DataFrame) -> DataFrame:
         "leaders",
     )
     members = lookup(banded, leaders, ["bucket"], "inner", spread_by=["doc_id"])
-    return stored(members.select("leader", "doc_id", "load").distinct(), "neighbourhoods")
+    members = stored(members.drop("bucket").distinct(), "neighbourhoods")
+    return members.withColumn("load", F.col("size") + SHINGLES_PER_SEAT)
 
 
 def _verified_roots(members: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
@@ -147,17 +149,37 @@ def _verified_roots(members: DataFrame, texts: DataFrame, resemblance: Resemblan
     crowds = members.where(F.col("tiles") > 1)
     if crowds.isEmpty():
         return roots
-    hopeful = crowds.join(_unmatchable(crowds, texts, resemblance), "doc_id", "left_anti")
+    hopeful = _hopeful(crowds, texts, resemblance)
     seated = _across_tiles(stored(_with_class(hopeful, roots), "crowds"), resemblance)
     further = stored(_links(seated, texts, resemblance), "links")
     return roots if further.isEmpty() else connected_components(roots.unionByName(further))
 
 
-def _unmatchable(crowds: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """The documents that have too much weight on shingles of their own to reach the threshold.
+def _hopeful(crowds: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Leave out the members whose own shingles put the threshold out of their reach.
 
-    These are the many that a common passage brings into one bucket without making them alike.
+    These are the many that a common passage or template brings together without making them alike.
+    A member has at most its other shingles in common with anyone. The best partner it could find
+    has them all, is as short as the neighbourhood's shortest and has its repeats on just those.
     """
+    extremes = crowds.groupBy("leader").agg(
+        F.min("size").alias("least_size"), F.max("repeats").alias("most_repeats")
+    )
+    common = F.col("size") - F.col("own_count") + F.col("most_repeats")
+    mine = 1 - F.col("own_share")
+    theirs = F.least(common / (F.col("least_size") + F.col("most_repeats")), F.lit(1.0))
+    least = resemblance.threshold - TOLERANCE
+    return (
+        lookup(crowds, extremes, ["leader"])
+        .join(_own_shingles(crowds, texts, resemblance), "doc_id", "left")
+        .fillna(0, ["own_count", "own_share"])
+        .where((mine >= least) & (mine * theirs >= least * (mine + theirs - mine * theirs)))
+        .select(*crowds.columns)
+    )
+
+
+def _own_shingles(crowds: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """How many shingles each member has that no other has, and their share of its weight."""
 
     def holders(batches):
         for batch in batches:
@@ -173,9 +195,7 @@ def _unmatchable(crowds: DataFrame, texts: DataFrame, resemblance: Resemblance)
         .agg(F.sum("n").alias("n"), F.max("doc_id").alias("doc_id"), F.max("share").alias("share"))
         .where(F.col("n") == 1)
         .groupBy("doc_id")
-        .agg(F.sum("share").alias("own_share"))
-        .where(1 - F.col("own_share") < resemblance.threshold - TOLERANCE)
-        .select("doc_id")
+        .agg(F.count("*").alias("own_count"), F.sum("share").alias("own_share"))
     )
 
 

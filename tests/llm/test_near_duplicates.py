@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from earshot.llm import near_duplicates
 from earshot.llm.arrays import GOLDEN, mix
 from earshot.llm.components import connected_components
 from earshot.llm.near_duplicates import Resemblance, drop_near_duplicates, near_duplicate_classes
@@ -77,6 +78,20 @@ def test_classes_match_brute_force_whatever_the_tiles(spark, tile_shingles):
     assert classes_of(spark, texts, tile_shingles=tile_shingles) == expected
 
 
+def test_a_crowd_of_near_misses_is_not_compared_across_tiles(spark, monkeypatch):
+    links, seats = near_duplicates._links, []
+
+    def counted(seated, *arguments):
+        seats.append(seated.count())
+        return links(seated, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_links", counted)
+    # Three words of its own leave each text 81 of 96 shingles to share, a similarity of 0.73.
+    texts = [edited(prose(100, 1), 20, 40, 60, mark=f"m{n}-") for n in range(100)]
+    assert classes_of(spark, texts, tile_shingles=4000) == {n: n for n in range(100)}
+    assert seats[0] > 0 == seats[1]
+
+
 def test_awkward_texts(spark):
     texts = dict(enumerate(AWKWARD_TEXTS * 2 + ["ONE", "one two", "two one"], -3))
     classes = classes_of(spark, texts)
