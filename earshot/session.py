@@ -22,8 +22,8 @@ R = TypeVar("R")
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
-    # Batch jobs want throughput, and thousands of generated classes would fill the default cache.
-    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
+    # Thousands of generated classes would fill the default code cache.
+    "spark.driver.defaultJavaOptions": "-XX:ReservedCodeCacheSize=1g",
     # Streams and backfills run the same plans again and again; let them keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

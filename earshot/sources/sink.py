@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from earshot.functions.numeric import or_else
 from earshot.sources.days import Days, day_of_folder, on_days
-from earshot.sources.files import path_exists
+from earshot.sources.files import matching_names, path_exists
 
 BATCH = "batch"
 
@@ -33,6 +33,10 @@ def has_sink(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_spark_metadata")
 
 
+def has_batches(spark: SparkSession, path: str) -> bool:
+    return bool(matching_names(spark, f"{path}/_spark_metadata/[0-9]*"))
+
+
 @dataclass(frozen=True)
 class Streamed:
     """The committed files, by day, that had not been released when they were listed."""

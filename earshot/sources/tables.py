@@ -25,7 +25,7 @@ from earshot.functions.measures import checksums
 from earshot.sources.days import Days, day_of_folder
 from earshot.sources.files import VersionLog, WriteConflictError, matching_names, move_folder
 from earshot.sources.layout import distributed_by_day
-from earshot.sources.sink import Streamed, has_sink, sink_writer
+from earshot.sources.sink import Streamed, has_batches, has_sink, sink_writer
 
 # Folders that a merge wrote are named apart from those of loads.
 LOADED, MERGED = "write=w", "write=m"
@@ -149,7 +149,7 @@ class Table:
         return position is not None and position >= load.position
 
     def has_streamed(self) -> bool:
-        return has_sink(self.spark, self._sink)
+        return has_batches(self.spark, self._sink)
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream to this day-partitioned table, each row exactly once."""
@@ -215,7 +215,7 @@ class Table:
         return _Version(**(self._log.latest() or {}))
 
     def _streamed(self, version: _Version) -> Streamed:
-        if not version.partition_by or not self.has_streamed():
+        if not version.partition_by or not has_sink(self.spark, self._sink):
             return Streamed()
         columns = StructType.fromJson(version.schema)
         return Streamed.at(self.spark, self._sink, columns, version.partition_by, version.released)
