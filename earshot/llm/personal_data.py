@@ -150,7 +150,7 @@ def fit_span_model(
     for name in np.unique(names).tolist():
         rows = names == name
         label_models[name] = fit_label_model(cast[rows], counts[rows])
-        targets[rows] = label_models[name].posterior(cast[rows])
+        targets[rows] = label_models[name].labels(cast[rows])
     weights = fit_logistic(features, FEATURE_VALUES, targets, FEATURE_BUCKETS)
     return SpanModel(label_models, weights, kinds)
 

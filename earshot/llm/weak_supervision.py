@@ -8,8 +8,8 @@ import numpy as np
 EXPECTED_VOTES = np.array([[0.5, 0.48, 0.02], [0.005, 0.495, 0.5]])
 EXPECTED_TRUE_SHARE = 0.2
 
-# The expectations weigh as much as this share of the candidates, plus a few. They settle which
-# class is the true one, and what the votes cannot tell, in the same way at every size of corpus.
+# The expectations weigh as much as this share of the candidates, plus a few. They settle what
+# the votes cannot tell, in the same way at every size of corpus.
 PRIOR_SHARE = 0.01
 PRIOR_CANDIDATES = 20
 
@@ -26,10 +26,20 @@ class LabelModel:
     reliability: np.ndarray
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """For each row of votes, the chance that its candidate is true."""
+        """For each row of votes, the chance that its candidate is true.
+
+        A no never counts for a candidate, nor a yes against it, and one without any vote is false.
+        Otherwise the two classes would be free to swap where nearly all labelers are silent.
+        """
         chances = self.reliability[np.arange(votes.shape[1]), :, votes + 1]
-        evidence = np.log(chances[..., 1] / chances[..., 0]).sum(axis=1)
-        return sigmoid(evidence + np.log(self.true_share / (1 - self.true_share)))
+        evidence = np.log(chances[..., 1] / chances[..., 0])
+        evidence = np.where(evidence * votes < 0, 0, evidence).sum(axis=1)
+        prior = np.log(self.true_share / (1 - self.true_share))
+        return sigmoid(evidence + prior) * votes.any(axis=1)
+
+    def labels(self, votes: np.ndarray) -> np.ndarray:
+        """What to train on: the posterior, but 0 for candidates that no labeler speaks for."""
+        return self.posterior(votes) * (votes > 0).any(axis=1)
 
 
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, max_passes: int = 200) -> LabelModel:

@@ -85,6 +85,12 @@ def test_expectation_maximisation_tells_good_labelers_from_poor_ones():
     assert np.mean((fitted.posterior(votes) > 0.5) == truth) > majority + 0.05
 
 
+def test_candidates_that_no_labeler_speaks_for_stay_false():
+    votes = np.array([[0, 0, 0], [0, -1, 0], [0, -1, -1]])
+    fitted = fit_label_model(votes, np.array([9000, 100, 60]))
+    assert fitted.posterior(votes).max() < 0.1 and not fitted.labels(votes).any()
+
+
 def test_unseen_personal_data_is_found_and_its_lookalikes_are_not(model):
     cases = corpus(1, 300)
     wrong = [text for text, spans in cases if [span[:3] for span in model.find(text)] != spans]
@@ -118,12 +124,13 @@ def test_a_corpus_without_candidates(spark, texts):
     assert [row["spans"] for row in found] == [[]] * len(texts)
 
 
-def test_the_job_on_the_sample_corpus(spark, small):
-    found = by_key(jobs.personal_data_spans(spark, small), "doc_id")
-    for doc_id, text in tuples(read_corpus(spark, small, "documents"), "doc_id", "text"):
+def test_the_job_on_the_sample_corpus(spark, medium):
+    found = by_key(jobs.personal_data_spans(spark, medium), "doc_id")
+    for doc_id, text in tuples(read_corpus(spark, medium, "documents"), "doc_id", "text"):
         base, row = ["%s:%d:%d" % span for span in brute_force.certain_spans(text)], found[doc_id]
         assert row["base_sha256"] == hashlib.sha256(",".join(base).encode()).hexdigest()
         assert row["n_email"] + row["n_ip"] + row["n_card"] + row["n_phone"] == len(base)
         assert set(base) <= set(row["spans"].split(","))
         assert "secret" in row["spans"] or 'token = "' not in text
         assert any(map(str.isdigit, text)) or not row["spans"]
+        assert "person" not in row["spans"]
