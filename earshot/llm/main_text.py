@@ -4,6 +4,7 @@ With the markup stripped, the text lengths of a few consecutive lines are summed
 An article is where that curve surges, and it lasts until the curve dives to zero.
 """
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,6 +18,8 @@ from earshot.llm.markup import Line, page_lines
 # A page that marks an article or a main part is believed if that holds this share of its text.
 MARKED_SHARE = 0.2
 
+COPYRIGHT_NOTICE = re.compile(r"©|copyright (?:©|\(c\)|[0-9]{4})", re.IGNORECASE)
+
 
 @dataclass(frozen=True)
 class LineBlocks:
@@ -49,8 +52,10 @@ class LineBlocks:
 
 
 def _length(line: Line) -> int:
-    """Links count for nothing, unless they are part of an article."""
-    return len(line.text) - (line.linked_chars if line.depth < 2 else 0)
+    """Links and copyright notices count for nothing, unless they are part of an article."""
+    if line.depth == 2:
+        return len(line.text)
+    return 0 if COPYRIGHT_NOTICE.match(line.text) else len(line.text) - line.linked_chars
 
 
 def _within_marked_part(lines: list[Line]) -> list[Line]:

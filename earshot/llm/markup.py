@@ -4,7 +4,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 
 def _names(listed: str) -> frozenset[str]:
@@ -44,6 +44,8 @@ FURNITURE_WORDS = _names(
     navigation newsletter notice pagination popup promo related replies share sidebar social
     sponsor sponsored subscribe widget"""
 )
+# Marks that site builders also put on an element around the whole article.
+WRAPPER_MARKS = _names("form sidebar widget")
 
 _MARKUP = re.compile(
     r"""<(/?)([A-Za-z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?"""
@@ -51,8 +53,9 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-# "has-sidebar" says what a wrapper holds, not what it is.
+# "has-sidebar" says what an element holds and "tag-social" what it is about, not what it is.
 _LABEL_WORD = re.compile(r"\b(?:has|no|with)[-_]\S+|([a-z]+)")
+_TOPIC_LABEL = re.compile(r"(?<!\S)(?:category|tag)-\S+")
 
 
 class Line(NamedTuple):
@@ -70,6 +73,14 @@ class _Element(NamedTuple):
     depth: int = 0
 
 
+class _Tally(NamedTuple):
+    """How much of a page has been read, furniture included."""
+
+    tags: int
+    headlines: int
+    chars: int
+
+
 def _tokens(html: str) -> Iterator[tuple[str, str, str | None]]:
     """The text before each tag, the tag's name, and its attributes (None for an end tag)."""
     at = 0
@@ -83,36 +94,65 @@ def _tokens(html: str) -> Iterator[tuple[str, str, str | None]]:
     yield html[at:], "", None
 
 
-def _is_furniture(name: str, attributes: dict[str, str], depth: int) -> bool:
+def _furniture_marks(name: str, attributes: dict[str, str], depth: int) -> frozenset[str]:
     if "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""):
-        return True
+        return _names("hidden")
     labels = " ".join(attributes.get(key, "") for key in ("class", "id", "role"))
+    labels = _TOPIC_LABEL.sub("", labels) if name == "article" else labels
     marks = FURNITURE_WORDS.intersection(_LABEL_WORD.findall(labels)) | FURNITURE & {name}
     # The header of an article holds its headline.
-    return bool(marks - {"header"} if depth == 2 else marks)
+    return marks - {"header"} if depth == 2 else marks
 
 
-def _opened(name: str, source: str, parent: _Element) -> _Element:
+def _opened(name: str, source: str, parent: _Element, is_wrapper: bool) -> _Element:
     attributes = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(source.lower())}
     if name in ("html", "body"):
         return _Element(name)
     if "main" in (name, attributes.get("role")):
         return _Element(name, depth=max(parent.depth, 1))
-    is_furniture = parent.is_furniture or _is_furniture(name, attributes, parent.depth)
+    marks = _furniture_marks(name, attributes, parent.depth)
+    is_furniture = parent.is_furniture or bool(marks - WRAPPER_MARKS if is_wrapper else marks)
     depth = 2 if name == "article" else parent.depth
     return _Element(name, is_furniture, parent.is_link or name == "a", depth)
 
 
 class _Page:
-    """The lines of a page so far, and the elements that are still open."""
+    """The lines of a page so far, and the elements that are still open.
+
+    An element is known by the number of its start tag. Those in ``wrappers`` enclose the article.
+    """
 
-    def __init__(self):
+    def __init__(self, wrappers: frozenset[int] = frozenset()):
         self.lines: list[Line] = []
+        self._wrappers = wrappers
+        self._tags = self._headlines = self._chars = 0
+        self._opened_at: list[_Tally] = []
+        self._headed: dict[int, int] = {}
+        self._lost_headline = False
         self._stack, self._open = [_Element()], Counter()
         self._pieces: list[str] = []
         self._linked_chars, self._after_break = 0, False
 
+    def read(self, html: str) -> Self:
+        for text, name, attributes in _tokens(html):
+            if text:
+                self.add_text(text)
+            if name and attributes is None:
+                self.end(name)
+            elif name:
+                self.start(name, attributes)
+        self.end_line()
+        while self._opened_at:
+            self._pop()
+        return self
+
+    def missed_wrappers(self) -> frozenset[int]:
+        """If a headline was stripped: the elements that hold one and most of the page's text."""
+        headed = self._headed.items() if self._lost_headline else ()
+        return frozenset(number for number, chars in headed if 2 * chars > self._chars)
+
     def add_text(self, source: str) -> None:
+        self._chars += 0 if self._stack[-1].is_link else len(source.strip())
         if not self._stack[-1].is_furniture:
             # A number too long to convert is no character, like any other that is out of range.
             text = unescape(re.sub(r"&#[0-9]{1000,}+;?", "�", source))
@@ -125,7 +165,8 @@ class _Page:
             self._pop()
         if name == "br":
             self._line_break()
-        element = _opened(name, attributes, self._stack[-1])
+        self._tags += 1
+        element = _opened(name, attributes, self._stack[-1], self._tags in self._wrappers)
         self._boundary(name)
         is_empty = name in VOID or attributes.endswith("/") and name not in BLOCKS | {"a"}
         # Inline elements that change nothing are not tracked, so it is harmless if they never end.
@@ -133,6 +174,10 @@ class _Page:
         if not is_empty and (name in BLOCKS or self._open[name] or changes_text):
             self._stack.append(element)
             self._open[name] += 1
+            self._opened_at.append(_Tally(self._tags, self._headlines, self._chars))
+        if name == "h1":
+            self._headlines += 1
+            self._lost_headline |= element.is_furniture
 
     def end(self, name: str) -> None:
         if self._open[name]:
@@ -159,6 +204,9 @@ class _Page:
             self.end_line()
         self._stack.pop()
         self._open[name] -= 1
+        before = self._opened_at.pop()
+        if before.headlines < self._headlines:
+            self._headed[before.tags] = self._chars - before.chars
         self._boundary(name)
         return name
 
@@ -173,16 +221,12 @@ class _Page:
 def page_lines(html: str) -> list[Line]:
     """The blocks of text in page order, with references decoded and white space made single.
 
-    Scripts, styles and page furniture are stripped with their content. Outside an article, each
-    layout tag leaves a blank line. Broken markup is read as far as it goes, in linear time.
+    Scripts, styles and page furniture are stripped with their content. A form, sidebar or widget
+    that holds the headline and most of the text is no furniture, but wraps the article. Outside an
+    article, each layout tag leaves a blank line. Broken markup is read as far as it goes, in linear
+    time.
     """
-    page = _Page()
-    for text, name, attributes in _tokens(html):
-        if text:
-            page.add_text(text)
-        if name and attributes is None:
-            page.end(name)
-        elif name:
-            page.start(name, attributes)
-    page.end_line()
+    page = _Page().read(html)
+    if wrappers := page.missed_wrappers():
+        page = _Page(wrappers).read(html)
     return page.lines

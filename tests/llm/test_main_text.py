@@ -33,6 +33,12 @@ def test_the_distribution_alone_finds_an_article_on_an_unmarked_page():
     assert extract(page) == "\n\n".join(["Title", "Short.", FIRST, "See this.", SECOND, "End."])
 
 
+def test_a_long_copyright_notice_is_no_surge():
+    page = f"<div><p>Copyright law: {FIRST}</div><div>&copy; 2020 {SECOND}</div>"
+    assert extract(page) == f"Copyright law: {FIRST}"
+    assert extract(f"<article><p>&copy; {FIRST}</article>") == f"© {FIRST}"
+
+
 def test_furniture_goes_however_long_it_is():
     page = f"""<head><title>{FIRST}</title><script>a = "</p><p>{FIRST}"</script></head>
         <body class="sidebar"><header>{FIRST}</header><div id="cookie-notice">{FIRST}</div>
@@ -44,6 +50,33 @@ def test_furniture_goes_however_long_it_is():
     assert extract(page) == "Title\n\nOne.\n\nTwo."
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<form id='page'><form><p>Search the site</form><div>{}</div></form>",
+        "<div class='content-sidebar-wrap'><article>{}</article><div class='sidebar'>More</div>",
+        "<div class='widget blog'><div class='widget-content'>{}</div></div>",
+        "<article class='post tag-social category-ads'>{}</article>",
+    ],
+)
+def test_an_article_is_found_in_what_only_looks_like_furniture(layout):
+    article = layout.format(f"<h1>Title</h1><p>{FIRST}<p>{SECOND}")
+    page = f"<nav>{LINKS}</nav>{article}<footer>{FIRST}</footer>"
+    assert extract(page) == "\n\n".join(["Title", FIRST, SECOND])
+
+
+@pytest.mark.parametrize(
+    "furniture",
+    [
+        "<div class='sidebar'><h1>About us</h1><p>A small site.</div>",
+        f"<div class='sidebar'><p>{SECOND}<p>{SECOND}</div>",
+        f"<div class='comments widget'><h1>Replies</h1><p>{SECOND}<p>{SECOND}</div>",
+    ],
+)
+def test_a_headline_or_length_alone_does_not_save_furniture(furniture):
+    assert extract(f"<div><p>{FIRST}</div>{furniture}") == FIRST
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
@@ -84,6 +117,15 @@ def test_awkward_repeated_and_no_pages(spark):
     assert tuples(extract_main_text(rows.limit(0))) == []
 
 
+def test_the_distribution_finds_the_sample_articles_without_their_marks(spark, small):
+    def unmarked(page: str) -> str:
+        page = re.sub("<(/?)(?:article|nav|footer)>", r"<\1div><\1div>", page)
+        return re.sub('(?s)<div class="ad">.*?</div>', "", page)
+
+    pages = [page for (page,) in tuples(read_corpus(spark, small, "pages"), "html")]
+    assert [extract(unmarked(page)) for page in pages] == list(map(extract, pages))
+
+
 def test_the_job_finds_the_articles_of_the_sample_pages(spark, small):
     def article(page: str) -> str:
         blocks = re.split("<p>", re.search("(?s)<article>(.*)</article>", page)[1])
