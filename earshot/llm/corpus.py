@@ -1,6 +1,7 @@
 """The tables of a corpus, and what all operators agree on: texts, words and stored steps."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ SCHEMAS = {
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+SPACE = r"[\x20\x09-\x0D]"
 
 COPIES_AT_ONCE = 1 << 16
 
@@ -62,15 +64,22 @@ def with_copies(rows: DataFrame, count: Column) -> DataFrame:
     )
 
 
-def stored(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` to the shared folder and let Spark free the shuffles that produced them.
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """In here, Spark frees the shuffles of a write as soon as that is done.
 
     A job of many steps then needs the local disk of its largest step, not that of all together.
     """
-    settings = rows.sparkSession.conf
+    settings = spark.conf
     before = settings.get(RELEASE_SHUFFLES)
     settings.set(RELEASE_SHUFFLES, "true")
     try:
-        return materialize(rows, label)
+        yield
     finally:
         settings.set(RELEASE_SHUFFLES, before)
+
+
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Write ``rows`` to the shared folder and let Spark free the shuffles that produced them."""
+    with releasing_shuffles(rows.sparkSession):
+        return materialize(rows, label)

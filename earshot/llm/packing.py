@@ -17,12 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.numeric import quotient
-from earshot.llm.corpus import each_below, spread, stored, with_copies, word_count
+from earshot.llm.corpus import SPACE, WORD, each_below, spread, stored, with_copies, word_count
+from earshot.operators.joins import lookup
 
 # What a sequence of each permitted length costs to train on: a fixed overhead, its tokens, and
 # attention, which grows with their square.
 SEQUENCE_COSTS = {length: 128 + length + length**2 / 32768 for length in (512, 1024, 2048, 4096)}
 
+GROUP_PIECES = 20_000
+
 
 class Packing(NamedTuple):
     """The bin and the offset of each item, and the size of each bin."""
@@ -84,7 +87,7 @@ def pack_sequences(
     docs: DataFrame,
     costs: Mapping[int, float] = SEQUENCE_COSTS,
     size: Column | None = None,
-    group_pieces: int = 20_000,
+    group_pieces: int = GROUP_PIECES,
 ) -> DataFrame:
     """One row per piece of a document, with its place in a sequence.
 
@@ -96,12 +99,61 @@ def pack_sequences(
     tokens with a null sequence. Pieces of equal length go by id, so reruns agree. Other columns
     are ignored.
     """
+    size = word_count(F.col("text")) if size is None else F.greatest(size.cast("long"), F.lit(0))
+    sizes = docs.select(F.col("doc_id").cast("long"), size.alias("size"))
+    return _placed(sizes, ["doc_id"], costs, group_pieces)
+
+
+def pack_texts(
+    docs: DataFrame, costs: Mapping[int, float] = SEQUENCE_COSTS, group_pieces: int = GROUP_PIECES
+) -> DataFrame:
+    """The rows of ``pack_sequences`` for words, each with the ``text`` of its piece.
+
+    A piece keeps the white space after its last word, so those of a document, end to end, are its
+    text. That of a document without words is null. Different texts under one id are each packed.
+    """
+    text = F.make_valid_utf8(F.col("text").cast("string"))
+    key = [F.col("doc_id").cast("long"), F.xxhash64(text).alias("version")]
+    sizes = docs.select(*key, word_count(text).alias("size"))
+    placed = stored(_placed(sizes, ["doc_id", "version"], costs, group_pieces), "places")
+
+    # Possessive repeats never backtrack, so the stack does not grow with the length of a piece.
+    piece = rf"\G{SPACE}*+(?:{WORD}+{SPACE}*+){{1,{max(costs)}}}+"
+    pieces = F.posexplode(F.regexp_extract_all(text, F.lit(piece), 0)).alias("piece", "text")
+    piece_key = ["doc_id", "version", "start"]
+    texts = (
+        docs.select(*key, pieces)
+        .withColumn("start", F.col("piece").cast("long") * max(costs))
+        .drop("piece")
+        .dropDuplicates(piece_key)
+    )
+    filled = lookup(placed, texts, piece_key, nulls_match=True, spread_by=["copy"])
+    return filled.drop("version")
+
+
+def as_sequences(pieces: DataFrame) -> DataFrame:
+    """One row per sequence: its ``capacity``, ``n_tokens`` and ``pieces`` in the order of offsets.
+
+    A piece keeps all its other columns, so a trainer can stop attention at its ends. Pieces without
+    tokens are in no sequence. No sequence has more pieces than its capacity.
+    """
+    others = [name for name in pieces.columns if name not in ("sequence_id", "capacity", "offset")]
+    in_order = F.sort_array(F.collect_list(F.struct("offset", *others)))
+    return (
+        pieces.dropna(subset="sequence_id")
+        .groupBy("sequence_id", "capacity")
+        .agg(F.sum("n_tokens").alias("n_tokens"), in_order.alias("pieces"))
+    )
+
+
+def _placed(
+    sizes: DataFrame, key: list[str], costs: Mapping[int, float], group_pieces: int
+) -> DataFrame:
+    """Cut and place documents, of which only the ``key`` and the ``size`` are known."""
     if not costs or min(costs) < 1:
         raise ValueError("give at least one sequence length, and only positive ones")
-    longest = max(costs)
-    size = word_count(F.col("text")) if size is None else F.greatest(size.cast("long"), F.lit(0))
-    sized = docs.groupBy(F.col("doc_id").cast("long").alias("doc_id"), size.alias("size"))
-    sized = stored(sized.agg(F.count("*").alias("n")), "sizes")
+    longest, piece_key = max(costs), [*key, "copy", "start"]
+    sized = stored(sizes.groupBy(*key, "size").agg(F.count("*").alias("n")), "sizes")
     per_document = F.greatest(quotient(F.col("size") + longest - 1, longest), F.lit(1))
     groups = math.ceil((sized.agg(F.sum(per_document * F.col("n"))).first()[0] or 1) / group_pieces)
 
@@ -110,12 +162,12 @@ def pack_sequences(
         .withColumn("piece", each_below(per_document))
         .withColumn("start", F.col("piece") * longest)
         .withColumn("n_tokens", F.least(F.col("size") - F.col("start"), F.lit(longest)))
-        .select("doc_id", "copy", "start", "n_tokens")
-        .withColumn("group", spread(["doc_id", "copy", "start", "n_tokens"], groups))
+        .select(*piece_key, "n_tokens")
+        .withColumn("group", spread([*piece_key, "n_tokens"], groups))
     )
 
     def pack(group: pa.Table) -> pa.Table:
-        ties = [(name, "ascending") for name in ("doc_id", "copy", "start")]
+        ties = [(name, "ascending") for name in piece_key]
         group = group.sort_by([("n_tokens", "descending"), *ties])
         sizes = group["n_tokens"].to_numpy()
         packed = cheapest_packing(sizes[sizes > 0].tolist(), costs)
@@ -130,5 +182,5 @@ def pack_sequences(
             group = group.append_column(name, pa.concat_arrays([pa.array(values), unplaced]))
         return group.drop_columns("group")
 
-    columns = ("doc_id", "copy", "start", "n_tokens", "sequence_id", "capacity", "offset")
+    columns = (*piece_key, "n_tokens", "sequence_id", "capacity", "offset")
     return pieces.groupBy("group").applyInArrow(pack, ", ".join(f"{c} long" for c in columns))

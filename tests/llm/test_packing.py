@@ -1,15 +1,22 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from earshot.llm.packing import SEQUENCE_COSTS, best_fit, cheapest_packing, pack_sequences
+from earshot.llm.packing import (
+    SEQUENCE_COSTS,
+    as_sequences,
+    best_fit,
+    cheapest_packing,
+    pack_sequences,
+    pack_texts,
+)
 from tests.comparing import records, tuples
 from tests.llm import brute_force
-from tests.llm.samples import AWKWARD_TEXTS, documents, with_clashes
+from tests.llm.samples import AWKWARD_TEXTS, documents, prose, with_clashes
 
 COSTS = {8: 9.0, 16: 16.0, 32: 40.0}
 
@@ -85,7 +92,37 @@ def test_awkward_texts_repeats_null_ids_and_clashing_columns(spark):
     assert all((piece["sequence_id"] is None) == (piece["n_tokens"] == 0) for piece in pieces)
 
 
+def test_the_texts_of_pieces_add_up_to_their_documents(spark, no_broadcasts):
+    spaced = ["\n a\tb \r\n" * 4100, " " * 1_000_000, "w " * 4096]
+    texts = dict(enumerate(AWKWARD_TEXTS + spaced)) | {None: "a b"}
+    docs = with_clashes(documents(spark, texts))
+    pieces = records(pack_texts(docs.unionByName(docs)))
+    assert_sound(pieces, {(n, c): len(brute_force.words(texts[n])) for n in texts for c in (0, 1)})
+    assert all(len(brute_force.words(piece["text"])) == piece["n_tokens"] for piece in pieces)
+
+    rebuilt = defaultdict(str)
+    for piece in sorted(pieces, key=lambda piece: piece["start"]):
+        if piece["text"] is not None:
+            rebuilt[piece["doc_id"], piece["copy"]] += piece["text"]
+    assert rebuilt == {(n, c): t for n, t in texts.items() if brute_force.words(t) for c in (0, 1)}
+
+
+def test_sequences_hold_every_word_of_different_texts_under_one_id(spark):
+    texts = [prose(5 + n % 40, n) for n in range(80)] + [None]
+    docs = documents(spark, texts).withColumn("doc_id", F.col("doc_id") % 2)
+    found = Counter()
+    for sequence in records(as_sequences(pack_texts(docs, COSTS, group_pieces=30))):
+        words = []
+        for piece in sequence["pieces"]:
+            assert piece["offset"] == len(words)
+            words += brute_force.words(piece["text"])
+        assert 0 < len(words) == sequence["n_tokens"] <= sequence["capacity"]
+        found.update(words)
+    assert found == Counter(word for text in texts for word in brute_force.words(text))
+
+
 @pytest.mark.parametrize("texts", [[], [None]])
 def test_nothing_to_pack(spark, texts):
     packed = pack_sequences(documents(spark, texts))
     assert tuples(packed) == [(0, 0, 0, 0, None, None, None)] * len(texts)
+    assert tuples(as_sequences(pack_texts(documents(spark, texts)))) == []
