@@ -19,6 +19,7 @@ from earshot.llm.components import connected_components
 from earshot.llm.corpus import each_below, spread, stored
 from earshot.llm.probminhash import Bags
 from earshot.operators.joins import among, lookup
+from earshot.operators.ranking import first_per_key
 
 # ``size`` counts the distinct shingles of a text, and ``repeats`` their further occurrences.
 SKETCH = pa.struct({"size": pa.int64(), "repeats": pa.float64(), "buckets": pa.list_(pa.int64())})
@@ -82,7 +83,8 @@ def near_duplicate_classes(docs: DataFrame, resemblance: Resemblance = Resemblan
     """One row per doc_id with its ``class_id``, the least id among all that it is connected to.
 
     Equal texts, empty ones too, always share a class. A null text is a class of its own. Rows with
-    the same id are one document, rows without an id are left out, and other columns are ignored.
+    the same id are one document, whose near duplicates are verified on the least of their texts.
+    Rows without an id are left out, and other columns are ignored.
     """
     text = F.make_valid_utf8(F.col("text").cast("string")).alias("text")
     texts = docs.select(F.col("doc_id").cast("long"), text).dropna(subset="doc_id")
@@ -98,7 +100,8 @@ def near_duplicate_classes(docs: DataFrame, resemblance: Resemblance = Resemblan
     )
 
     members = _neighbourhoods(originals)
-    involved = among(texts, members.select("doc_id")).dropDuplicates(["doc_id"])
+    involved = among(texts, members.select("doc_id"))
+    involved = involved.groupBy("doc_id").agg(F.min("text").alias("text"))
     roots = _verified_roots(members, stored(involved, "candidates"), resemblance)
 
     classes = _with_class(originals, roots).select("digest", "class_id")
@@ -110,11 +113,15 @@ def near_duplicate_classes(docs: DataFrame, resemblance: Resemblance = Resemblan
 
 
 def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
-    """One row of each class, that of its least id, with all its columns."""
+    """One row of each class, that of its least id, with all its columns.
+
+    Of several rows with that id, one with the least text stays, so that reruns keep the same text.
+    """
     classes = near_duplicate_classes(docs, resemblance)
     keepers = stored(classes.select(F.col("class_id").alias("doc_id")).distinct(), "keepers")
-    kept = docs.join(keepers, docs["doc_id"] == keepers["doc_id"], "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
+    kept = first_per_key(among(rows, keepers), ["doc_id"], [F.asc_nulls_last("row.text")])
+    return kept.select("row.*")
 
 
 def _neighbourhoods(originals: DataFrame) -> DataFrame:

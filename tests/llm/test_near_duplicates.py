@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from earshot.llm import near_duplicates
 from earshot.llm.arrays import GOLDEN, mix
@@ -107,6 +108,12 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     assert tuples(kept, "doc_id", "class_id") == [(0, "extra"), (2, "extra"), (4, "extra")]
 
 
+@pytest.mark.parametrize("texts", [["b", None, "a"], ["a", "b", None]])
+def test_the_order_of_rows_with_one_id_does_not_decide_which_stays(spark, texts):
+    docs = documents(spark, texts).withColumn("doc_id", F.lit(7)).coalesce(1)
+    assert tuples(drop_near_duplicates(docs), "doc_id", "text") == [(7, "a")]
+
+
 def test_no_documents(spark):
     assert classes_of(spark, []) == {}
 
