@@ -7,13 +7,15 @@ corpus. All but the last return the columns that they were given. Empty input gi
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.llm.corpus import read_corpus, stored
+from earshot.llm.corpus import read_corpus, releasing_shuffles, stored
 from earshot.llm.jobs import RECIPE, is_held_out
 from earshot.llm.language import fit_language_model
 from earshot.llm.mixing import mixed_documents
 from earshot.llm.near_duplicates import drop_near_duplicates
-from earshot.llm.packing import pack_sequences
+from earshot.llm.packing import pack_texts
 from earshot.llm.personal_data import mask_personal_data
+from earshot.sources.tables import TableSpec
+from earshot.sources.warehouse import Warehouse
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +40,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every word of every copy its place in a sequence."""
-    return pack_sequences(docs)
+    """Give every word of every copy its place in a sequence. Each piece comes with its text."""
+    return pack_texts(docs)
 
 
 STAGES = [
@@ -57,3 +59,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, run_dir: str) -> DataFrame:
+    """As ``run``, but keep each stage as the table ``corpus/<stage>`` under ``run_dir``.
+
+    Called again after a stop, it goes on with the first stage that did not finish. Finished stages
+    are taken as they are, so another corpus or other settings need another ``run_dir``.
+    """
+    docs, warehouse = read_corpus(spark, sf_dir, "documents"), Warehouse(spark, run_dir)
+    for name, stage in STAGES:
+        table = warehouse.table(TableSpec("corpus", name))
+        if not table.exists():
+            kept = stage(spark, docs, sf_dir)
+            with releasing_shuffles(spark):
+                table.replace(kept)
+        docs = table.read()
+    return docs
