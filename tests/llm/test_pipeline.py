@@ -44,6 +44,23 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert shares == pytest.approx({"a": 90 * 5 / 7, None: 90 * 2 / 7}, abs=1.5)
     words = mixed.groupBy("doc_id").agg(F.sum(word_count(F.col("text"))))
     assert tuples(packed.groupBy("doc_id").sum("n_tokens")) == tuples(words)
+    assert tuples(packed, "doc_id", "text") == tuples(mixed, "doc_id", "text")
+
+
+def test_a_stopped_run_goes_on_with_the_stage_that_did_not_finish(spark, tmp_path, monkeypatch):
+    def failing(spark, docs, source):
+        return docs.where(F.assert_true(F.col("doc_id") < 2, "stopped").isNull())
+
+    def run(first, second):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("pii", first), ("packing", second)])
+        return corpus_pipeline.run_resumably(spark, source, str(tmp_path))
+
+    # The address is made up.
+    source = {"documents": documents(spark, ["write to sam@example.org", "one", "two"])}
+    with pytest.raises(Exception, match="stopped"):
+        run(corpus_pipeline.mask, failing)
+    packed = run(failing, corpus_pipeline.pack)
+    assert tuples(packed, "doc_id", "text") == list(enumerate(["write to [EMAIL]", "one", "two"]))
 
 
 def test_no_documents(spark):
