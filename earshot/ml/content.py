@@ -5,19 +5,19 @@ from pyspark.sql import functions as F
 
 from earshot.functions.numeric import clipped
 from earshot.ml.ratings import LIKED_ABOVE
-from earshot.ml.search import TILE_WEIGHTS, best_unrated
+from earshot.ml.term_search import TERM_TILE_WEIGHTS, best_unrated_by_terms
 from earshot.ml.term_weights import PODCAST_TERMS, Corpus
 from earshot.operators.joins import lookup
 from earshot.session import materialize
 
 
 def recommend_by_content(
-    corpus: Corpus, ratings: DataFrame, n: int, tile_weights: int = TILE_WEIGHTS
+    corpus: Corpus, ratings: DataFrame, n: int, tile_weights: int = TERM_TILE_WEIGHTS
 ) -> DataFrame:
     """For each user who liked a podcast, the ``n`` unrated ones of highest cosine."""
     vocabulary = materialize(corpus.vocabulary(PODCAST_TERMS), "vocabulary")
     vectors = materialize(_unit_vectors(corpus.weights(vocabulary), "podcast_id"), "vectors")
-    best = best_unrated(_profiles(ratings, vectors), vectors, ratings, n, tile_weights)
+    best = best_unrated_by_terms(_profiles(ratings, vectors), vectors, ratings, n, tile_weights)
     score = clipped(F.col("score"), 0.0, 1.0)
     return best.select("user_id", "rank", "podcast_id", score.alias("confidence_score"))
 

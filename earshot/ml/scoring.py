@@ -1,5 +1,7 @@
 """Scoring a block of listeners against a cell of items, as matrix products inside a Spark task."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,6 +11,11 @@ SCORE_DECIMALS = 12
 
 ROWS_PER_PRODUCT = 512
 
+# A term that this share of all pairs have in common is cheaper in a matrix product than looked up.
+COMMON_SHARE = 1 / 64
+MAX_COMMON_TERMS = 128
+SCORES_PER_PRODUCT = 1 << 23
+
 
 def best_items(listeners: pa.Table, items: pa.Table, n: int | None) -> pa.Table:
     """Each listener's ``n`` best items, or all, that reach their ``floor``.
@@ -34,13 +41,90 @@ def best_items(listeners: pa.Table, items: pa.Table, n: int | None) -> pa.Table:
     return pa.concat_tables(found)
 
 
+def best_items_by_terms(listeners: pa.Table, items: pa.Table, n: int) -> pa.Table:
+    """Each listener's ``n`` best items, for vectors that share few of their terms.
+
+    A row of ``listeners`` holds either a listener's vector or an ``item`` to pass over for them.
+    Ties go to the smaller ``item``.
+    """
+    is_taste = listeners["terms"].is_valid()
+    tastes, rated = listeners.filter(is_taste), listeners.filter(pc.invert(is_taste))
+    items = items.sort_by("item")
+    rows, columns, best = [], [], []
+    if len(tastes) and len(items):
+        found = zip(_score_rows(tastes, items), _excluded(tastes, items, rated), strict=True)
+        for row, (scores, excluded) in enumerate(found):
+            scores[excluded] = -np.inf
+            leaders = _leaders(scores, n)
+            rows += [row] * len(leaders)
+            columns += leaders.tolist()
+            best += scores[leaders].tolist()
+    users, chosen = tastes["user_id"].take(np.int64(rows)), items["item"].take(np.int64(columns))
+    return pa.table({"user_id": users, "item": chosen, "score": np.round(best, SCORE_DECIMALS)})
+
+
+def _score_rows(tastes: pa.Table, items: pa.Table) -> Iterator[np.ndarray]:
+    """Each listener's scores of all items. A rare term adds to just the items that hold it."""
+    own, own_weights = _entries(tastes)
+    terms, weights = _entries(items)
+    size = 1 + max(own.max(initial=0), terms.max(initial=0))
+    holders = np.bincount(terms, minlength=size)
+    shares = np.bincount(own, minlength=size) * holders / (len(tastes) * len(items))
+    commonest = np.sort(np.argsort(-shares)[:MAX_COMMON_TERMS])
+    common = commonest[shares[commonest] >= COMMON_SHARE]
+    is_rare = ~np.isin(np.arange(size), common)
+
+    matrix = _dense(items, common).T
+    items_with = _grouped(pc.list_parent_indices(items["terms"]).to_numpy(), terms, size)
+    weights_of = _grouped(weights, terms, size)
+    ends = np.cumsum(pc.list_value_length(tastes["terms"]).to_numpy())[:-1]
+    vectors = zip(np.split(own, ends), np.split(own_weights, ends), strict=True)
+    step = 1 + SCORES_PER_PRODUCT // len(items)
+    products = np.empty((min(step, len(tastes)), len(items)))
+    for at in range(0, len(tastes), step):
+        block = _dense(tastes.slice(at, step), common)
+        for scores in np.matmul(block, matrix, out=products[: len(block)]):
+            liked, strengths = next(vectors)
+            if rare := liked[is_rare[liked]].tolist():
+                gains = np.concatenate([weights_of[term] for term in rare])
+                gains *= np.repeat(strengths[is_rare[liked]], holders[rare])
+                np.add.at(scores, np.concatenate([items_with[term] for term in rare]), gains)
+            yield scores
+
+
+def _excluded(tastes: pa.Table, items: pa.Table, rated: pa.Table) -> list[np.ndarray]:
+    """For each listener, the positions of the items that they have rated."""
+    rows = pc.index_in(rated["user_id"], tastes["user_id"], skip_nulls=True)
+    pairs = pa.table({"row": rows, "item": pc.index_in(rated["item"], items["item"])}).drop_null()
+    return _grouped(pairs["item"].to_numpy(), pairs["row"].to_numpy(), len(tastes))
+
+
+def _grouped(values: np.ndarray, groups: np.ndarray, size: int) -> list[np.ndarray]:
+    ends = np.cumsum(np.bincount(groups, minlength=size))
+    return np.split(values[np.argsort(groups, kind="stable")], ends[:-1])
+
+
+def _leaders(scores: np.ndarray, n: int) -> np.ndarray:
+    """The positions of the ``n`` highest finite scores; earlier ones win ties."""
+    # The n highest peaks of any stretches are n scores, so nothing below them needs sorting.
+    peaks = np.maximum.reduceat(scores, np.arange(0, len(scores), 1 + len(scores) // (4 * n + 1)))
+    cut = np.sort(peaks)[-n] - 10.0**-SCORE_DECIMALS if n <= len(peaks) else -np.inf
+    near = np.flatnonzero(scores >= cut)
+    near = near[np.isfinite(scores[near])]
+    return near[np.argsort(-scores[near].round(SCORE_DECIMALS), kind="stable")[:n]]
+
+
+def _entries(vectors: pa.Table) -> list[np.ndarray]:
+    return [pc.list_flatten(vectors[name]).to_numpy() for name in ("terms", "weights")]
+
+
 def _parts(rows: pa.Table) -> list[pa.Table]:
     return [rows.slice(at, ROWS_PER_PRODUCT) for at in range(0, len(rows) or 1, ROWS_PER_PRODUCT)]
 
 
 def _dense(vectors: pa.Table, terms: np.ndarray) -> np.ndarray:
     """Sparse vectors as a matrix with one column for each of ``terms``."""
-    own, weights = (pc.list_flatten(vectors[name]).to_numpy() for name in ("terms", "weights"))
+    own, weights = _entries(vectors)
     rows, known = pc.list_parent_indices(vectors["terms"]).to_numpy(), np.isin(own, terms)
     matrix = np.zeros((len(vectors), len(terms)))
     matrix[rows[known], np.searchsorted(terms, own[known])] = weights[known]

@@ -27,6 +27,8 @@ cloudpickle.register_pickle_by_value(scoring)
 TILE_WEIGHTS = 1 << 18
 ROW_OVERHEAD = 32
 
+MATCH_SCHEMA = "user_id string, item string, score double"
+
 SCORE_NOISE = 1e-9
 NO_FLOOR = float("-inf")
 
@@ -77,11 +79,16 @@ def best_unrated(
         others = _cells_in_reach(choosy, bounds, None, tile_weights).drop("score")
         others = others.join(likeliest, ["user_id", "cell"], "left_anti")
         matches = first.unionByName(search(choosy.join(others, "user_id")))
+    return best_matches(matches, n)
+
+
+def best_matches(matches: DataFrame, n: int) -> DataFrame:
+    """Each user's list, from what the single tiles found."""
     matches = matches.withColumnRenamed("item", "podcast_id")
     return top_per_key(matches, ["user_id"], [F.desc("score"), "podcast_id"], n)
 
 
-def _load() -> Column:
+def vector_load() -> Column:
     return F.array_size("terms") + ROW_OVERHEAD
 
 
@@ -89,8 +96,8 @@ def _in_cells(podcasts: DataFrame, tile_weights: int) -> DataFrame:
     """Podcasts with the same heaviest term lie together, which keeps the bounds of cells tight."""
     heaviest = F.array_max(F.arrays_zip("weights", "terms"))
     keyed = podcasts.withColumns({"topic": heaviest["terms"], "emphasis": heaviest["weights"]})
-    placed = running_totals(keyed, [], ["topic", "emphasis", "podcast_id"], _load())
-    cell = quotient(F.col("running_total") - _load(), tile_weights)
+    placed = running_totals(keyed, [], ["topic", "emphasis", "podcast_id"], vector_load())
+    cell = quotient(F.col("running_total") - vector_load(), tile_weights)
     return placed.select(cell.alias("cell"), F.col("podcast_id").alias("item"), "terms", "weights")
 
 
@@ -112,7 +119,7 @@ def _cells_in_reach(
     users: DataFrame, bounds: DataFrame, n: int | None, tile_weights: int
 ) -> DataFrame:
     """The cells whose bound, their ``score``, reaches a user's floor. Bounds are read in pages."""
-    pages = bounds.agg(F.ceil(F.sum(_load()) / tile_weights)).first()[0]
+    pages = bounds.agg(F.ceil(F.sum(vector_load()) / tile_weights)).first()[0]
     paged = bounds.withColumn("cell", F.col("item").cast("long") % pages)
     readers = users.withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(pages - 1))))
     found = _scored(readers.withColumn("excluded", F.lit(None)), paged, n, tile_weights)
@@ -125,8 +132,8 @@ def _scored(visitors: DataFrame, items: DataFrame, n: int | None, tile_weights:
     A cell that many visit is copied for each block of them, so no task gets more than one tile.
     """
     visitors = visitors.withColumn("cell", F.col("cell").cast("long"))
-    blocks = visitors.groupBy("cell").agg(F.ceil(F.sum(_load()) / tile_weights).alias("blocks"))
-    blocks = materialize(blocks, "blocks")
+    needed = F.ceil(F.sum(vector_load()) / tile_weights)
+    blocks = materialize(visitors.groupBy("cell").agg(needed.alias("blocks")), "blocks")
     listeners = join_with_nulls(visitors, blocks, ["cell"], "inner").withColumns(
         {
             "block": F.pmod(F.xxhash64("user_id"), "blocks"),
@@ -139,8 +146,5 @@ def _scored(visitors: DataFrame, items: DataFrame, n: int | None, tile_weights:
     return (
         listeners.groupBy("cell", "block")
         .cogroup(copies.groupBy("cell", "block"))
-        .applyInArrow(
-            lambda block, cell: scoring.best_items(block, cell, n),
-            "user_id string, item string, score double",
-        )
+        .applyInArrow(lambda block, cell: scoring.best_items(block, cell, n), MATCH_SCHEMA)
     )
