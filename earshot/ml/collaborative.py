@@ -82,7 +82,10 @@ class RatingModel:
     def recommend(self, ratings: DataFrame, n: int, tile_weights: int = TILE_WEIGHTS) -> DataFrame:
         """For each known user in ``ratings``, exactly the ``n`` best podcasts not rated there."""
         users = self.users.join(ratings.select("user_id").distinct(), "user_id", "left_semi")
-        best = best_unrated(_tastes(users), _offers(self.podcasts), ratings, n, tile_weights)
+        tastes = users.withColumnRenamed("user_factors", "factors")
+        names = {"podcast_bias": "bias", "podcast_factors": "factors"}
+        offers = self.podcasts.withColumnsRenamed(names)
+        best = best_unrated(tastes, offers, ratings, n, tile_weights)
         return best.join(self.users, "user_id").select(
             "user_id", "rank", "podcast_id", self._rating(F.col("score")).alias("confidence_score")
         )
@@ -139,21 +142,3 @@ def _factorise(residuals: DataFrame, size: int, training: Training) -> dict[str,
         "user": model.userFactors.select(*as_doubles),
         "podcast": model.itemFactors.select(*as_doubles),
     }
-
-
-def _tastes(users: DataFrame) -> DataFrame:
-    """The search wants no negative weights, so each factor is split into liking and disliking."""
-    sides = (F.transform("user_factors", lambda x: F.greatest(s * x, F.lit(0.0))) for s in (1, -1))
-    return _as_vector(users, "user_id", F.concat(F.array(F.lit(1.0)), *sides))
-
-
-def _offers(podcasts: DataFrame) -> DataFrame:
-    """Vectors whose product with a taste is the podcast's bias plus the product of the factors."""
-    opposite = F.transform("podcast_factors", lambda x: -x)
-    weights = F.concat(F.array("podcast_bias"), "podcast_factors", opposite)
-    return _as_vector(podcasts, "podcast_id", weights)
-
-
-def _as_vector(rows: DataFrame, key: str, weights: Column) -> DataFrame:
-    dense = rows.select(key, weights.alias("weights"))
-    return dense.withColumn("terms", F.sequence(F.lit(1), F.array_size("weights")))

@@ -1,8 +1,8 @@
 """Finding exactly each listener's best unrated podcasts, without pairing everyone with everything.
 
-The catalogue is cut into cells of similar podcasts. The greatest weight of each term in a cell
-bounds what any of its podcasts can score. A listener first searches the cell with the highest
-bound, and then only those whose bound reaches the last score on their list, which loses nothing.
+The catalogue is cut into cells, the most promising podcasts first. No podcast scores more than its
+bias plus the length of its factors times that of the listener's. Everyone searches the first cell,
+and then only those in which this bound reaches the last score on their list, which loses nothing.
 Podcasts and listeners meet by shuffle, in tiles of bounded size; nothing is broadcast or collected.
 """
 
@@ -12,11 +12,11 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.numeric import or_else, quotient
+from earshot.functions.numeric import dot, or_else, quotient
 from earshot.ml import scoring
 from earshot.operators.joins import join_with_nulls, lookup
 from earshot.operators.ordered import running_totals
-from earshot.operators.ranking import first_per_key, top_per_key
+from earshot.operators.ranking import top_per_key
 from earshot.session import concurrently, materialize
 
 # The scoring code travels with the tasks, so executors need not have this package installed.
@@ -27,6 +27,10 @@ cloudpickle.register_pickle_by_value(scoring)
 TILE_WEIGHTS = 1 << 18
 ROW_OVERHEAD = 32
 
+# Cells have a bound for each of so many lengths of taste, each a little shorter than the last.
+LENGTH_STEPS = 64
+LENGTH_RATIO = 1.08
+
 MATCH_SCHEMA = "user_id string, item string, score double"
 
 SCORE_NOISE = 1e-9
@@ -42,44 +46,47 @@ def best_unrated(
 ) -> DataFrame:
     """Up to ``n`` podcasts for each user that are not in ``ratings``, with ``score`` and ``rank``.
 
-    Users and podcasts are sparse vectors (``terms``, ``weights``), and a score is their product.
-    A user's weights must not be negative, and a podcast's only for terms that all podcasts have.
+    A score is the podcast's ``bias`` plus the product of its ``factors`` and the user's.
     Ties go to the smaller podcast_id. ``tile_weights`` does not change the result.
     """
+    tastes = _vectors(users.withColumn("bias", F.lit(1.0)), "user_id")
+    offers = _vectors(podcasts.withColumnRenamed("podcast_id", "item"), "item")
     sides = [
-        lambda: materialize(users.select("user_id", "terms", "weights"), "tastes"),
-        lambda: materialize(_in_cells(podcasts, tile_weights), "cells"),
+        lambda: materialize(tastes, "tastes"),
+        lambda: materialize(_in_cells(offers, tile_weights), "cells"),
     ]
     users, cells = concurrently(users.sparkSession, call, sides)
-    placed = cells.select(F.col("item").alias("podcast_id"), "cell")
-    # Even a listener who rated everything has no more entries in a cell than it has podcasts.
-    rated = (
-        lookup(ratings.select("user_id", "podcast_id"), placed, ["podcast_id"], "inner")
-        .groupBy("user_id", "cell")
-        .agg(F.collect_list("podcast_id").alias("excluded"))
-    )
 
-    def search(visitors: DataFrame) -> DataFrame:
-        return _scored(visitors.join(rated, ["user_id", "cell"], "left"), cells, n, tile_weights)
-
-    if cells.select("cell").distinct().count() <= 1:
-        # There is no cell to choose and none to skip.
-        matches = search(users.withColumns({"cell": F.lit(0), "floor": F.lit(NO_FLOOR)}))
-    else:
-        bounds = materialize(_bounds(cells), "bounds")
-        everyone = users.withColumn("floor", F.lit(NO_FLOOR))
-        likeliest = _cells_in_reach(everyone, bounds, 1, tile_weights)
-        likeliest = first_per_key(likeliest, ["user_id"], [F.desc("score"), "cell"])
-        likeliest = materialize(likeliest.drop("score"), "first-cells")
-        first = materialize(search(everyone.join(likeliest, "user_id")), "matches")
-
-        last_score = F.when(F.count("*") == n, F.min("score") - SCORE_NOISE)
-        floors = first.groupBy("user_id").agg(last_score.alias("floor"))
-        choosy = users.join(floors, "user_id", "left").fillna(NO_FLOOR, "floor")
-        others = _cells_in_reach(choosy, bounds, None, tile_weights).drop("score")
-        others = others.join(likeliest, ["user_id", "cell"], "left_anti")
-        matches = first.unionByName(search(choosy.join(others, "user_id")))
-    return best_matches(matches, n)
+    def search(visitors: DataFrame, items: DataFrame, pairs: DataFrame) -> DataFrame:
+        placed = items.select(F.col("item").alias("podcast_id"), "cell")
+        # Even a listener who rated everything has no more entries in a cell than it has podcasts.
+        rated = (
+            lookup(pairs.select("user_id", "podcast_id"), placed, ["podcast_id"], "inner")
+            .groupBy("user_id", "cell")
+            .agg(F.collect_list("podcast_id").alias("excluded"))
+        )
+        return _scored(visitors.join(rated, ["user_id", "cell"], "left"), items, n, tile_weights)
+
+    is_first = F.col("cell") == 0
+    everyone = users.withColumns({"cell": F.lit(0), "floor": F.lit(NO_FLOOR)})
+    first = search(everyone, cells.where(is_first), ratings)
+    if cells.where(~is_first).isEmpty():
+        return best_matches(first, n)
+
+    first = materialize(first, "matches")
+    last_score = F.when(F.count("*") == n, F.min("score") - SCORE_NOISE)
+    floors = first.groupBy("user_id").agg(last_score.alias("floor"))
+    longest = users.agg(or_else(F.max("length"), 0.0)).first()[0]
+    steps_down = F.floor(F.log(LENGTH_RATIO, F.try_divide(F.lit(longest), "length")))
+    choosy = users.join(floors, "user_id", "left").fillna(NO_FLOOR, "floor")
+    choosy = choosy.withColumn("step", F.least(steps_down, F.lit(LENGTH_STEPS - 1)))
+    choosy = materialize(choosy, "floors")
+
+    bounds = materialize(_bounds(cells, longest), "bounds")
+    others = _cells_in_reach(choosy, bounds, tile_weights).where(~is_first)
+    visitors = materialize(choosy.join(others, "user_id"), "visitors")
+    further = search(visitors, cells, ratings.join(visitors, "user_id", "left_semi"))
+    return best_matches(first.unionByName(further), n)
 
 
 def best_matches(matches: DataFrame, n: int) -> DataFrame:
@@ -92,21 +99,31 @@ def vector_load() -> Column:
     return F.array_size("terms") + ROW_OVERHEAD
 
 
-def _in_cells(podcasts: DataFrame, tile_weights: int) -> DataFrame:
-    """Podcasts with the same heaviest term lie together, which keeps the bounds of cells tight."""
-    heaviest = F.array_max(F.arrays_zip("weights", "terms"))
-    keyed = podcasts.withColumns({"topic": heaviest["terms"], "emphasis": heaviest["weights"]})
-    placed = running_totals(keyed, [], ["topic", "emphasis", "podcast_id"], vector_load())
+def _vectors(rows: DataFrame, key: str) -> DataFrame:
+    """The bias followed by the factors, along with the ``length`` of the factors alone."""
+    return rows.select(
+        key,
+        F.sequence(F.lit(0), F.array_size("factors")).alias("terms"),
+        F.concat(F.array("bias"), "factors").alias("weights"),
+        F.sqrt(dot("factors", "factors")).alias("length"),
+    )
+
+
+def _in_cells(offers: DataFrame, tile_weights: int) -> DataFrame:
+    """Podcasts with a high bias or long factors come first, which keeps later bounds low."""
+    ranked = offers.withColumn("promise", F.col("weights")[0] + F.col("length") ** 2 / 2)
+    placed = running_totals(ranked, [], [F.desc("promise"), "item"], vector_load())
     cell = quotient(F.col("running_total") - vector_load(), tile_weights)
-    return placed.select(cell.alias("cell"), F.col("podcast_id").alias("item"), "terms", "weights")
+    return placed.select(cell.alias("cell"), *offers.columns)
 
 
-def _bounds(cells: DataFrame) -> DataFrame:
-    """For each cell, the vector of its greatest weights, which outscores all its podcasts."""
+def _bounds(cells: DataFrame, longest: float) -> DataFrame:
+    """For each cell, the most that it can score at each step down from the ``longest`` taste."""
+    lengths = F.lit([longest / LENGTH_RATIO**step for step in range(LENGTH_STEPS)])
     greatest = (
-        cells.select("cell", F.inline(F.arrays_zip("terms", "weights")))
-        .groupBy("cell", "terms")
-        .agg(F.max("weights").alias("weights"))
+        cells.select("*", F.posexplode(lengths).alias("step", "taste"))
+        .groupBy("cell", F.col("step").alias("terms"))
+        .agg(F.max(F.col("weights")[0] + F.col("length") * F.col("taste")).alias("weights"))
     )
     return (
         greatest.groupBy(F.col("cell").cast("string").alias("item"))
@@ -115,15 +132,14 @@ def _bounds(cells: DataFrame) -> DataFrame:
     )
 
 
-def _cells_in_reach(
-    users: DataFrame, bounds: DataFrame, n: int | None, tile_weights: int
-) -> DataFrame:
-    """The cells whose bound, their ``score``, reaches a user's floor. Bounds are read in pages."""
+def _cells_in_reach(users: DataFrame, bounds: DataFrame, tile_weights: int) -> DataFrame:
+    """The cells whose bound for a user's ``step`` reaches their floor. Bounds are read in pages."""
+    users = users.withColumns({"terms": F.array("step"), "weights": F.array(F.lit(1.0))})
     pages = bounds.agg(F.ceil(F.sum(vector_load()) / tile_weights)).first()[0]
     paged = bounds.withColumn("cell", F.col("item").cast("long") % pages)
     readers = users.withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(pages - 1))))
-    found = _scored(readers.withColumn("excluded", F.lit(None)), paged, n, tile_weights)
-    return found.select("user_id", F.col("item").cast("long").alias("cell"), "score")
+    found = _scored(readers.withColumn("excluded", F.lit(None)), paged, None, tile_weights)
+    return found.select("user_id", F.col("item").cast("long").alias("cell"))
 
 
 def _scored(visitors: DataFrame, items: DataFrame, n: int | None, tile_weights: int) -> DataFrame:

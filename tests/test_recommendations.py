@@ -363,3 +363,17 @@ def test_listeners_no_model_can_serve_get_what_is_popular(spark):
         ("newcomer", 1, "q", "fallback"),
         ("newcomer", 2, "p", "fallback"),
     ]
+
+
+def test_moderate_tastes_seldom_need_a_second_cell(spark, monkeypatch):
+    ratings, model = made_up_model(spark, users=100, podcasts=2000, length=0.15)
+    in_reach, visits = search._cells_in_reach, []
+
+    def counted(*arguments):
+        visits.append(in_reach(*arguments))
+        return visits[-1]
+
+    monkeypatch.setattr(search, "_cells_in_reach", counted)
+    lists = lists_of(model.recommend(ratings, 10, tile_weights=3250))
+    assert_best_ten(lists, predictions(model, ratings))
+    assert visits[-1].count() <= 150
