@@ -89,7 +89,7 @@ def content_recommendations(
 
 def hybrid_lists(collaborative: DataFrame, content: DataFrame, size: int) -> DataFrame:
     """The first half of each collaborative list, filled up from the content list."""
-    first_half = collaborative.where(F.col("rank") <= size // 2)
+    first_half = materialize(collaborative.where(F.col("rank") <= size // 2), "first-halves")
     others = content.join(first_half, ["user_id", "podcast_id"], "left_anti")
     offers = stacked(
         rows.withColumn("recommendation_type", F.lit(kind))

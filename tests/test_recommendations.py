@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from earshot import jobs
 from earshot.functions.keys import in_holdout
-from earshot.ml import collaborative, search
+from earshot.ml import collaborative, recommendations, search
 from earshot.ml.collaborative import RatingModel, Training
 from earshot.ml.content import recommend_by_content
 from earshot.ml.registry import ModelRegistry
@@ -377,3 +377,22 @@ def test_moderate_tastes_seldom_need_a_second_cell(spark, monkeypatch):
     lists = lists_of(model.recommend(ratings, 10, tile_weights=3250))
     assert_best_ten(lists, predictions(model, ratings))
     assert visits[-1].count() <= 150
+
+
+def tallied(rows, tally):
+    """``rows``, which add their number to the accumulator whenever they are computed."""
+
+    def count(batches):
+        for batch in batches:
+            tally.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
+def test_hybrid_lists_compute_the_collaborative_ones_once(spark):
+    schema = "user_id string, rank int, podcast_id string, confidence_score double"
+    first, second = (local_rows(spark, [("u", 1, podcast, 0.5)], schema) for podcast in "pq")
+    tally = spark.sparkContext.accumulator(0)
+    lists = recommendations.hybrid_lists(tallied(first, tally), second, 10)
+    assert lists_of(lists) == {"u": [("p", 0.5), ("q", 0.5)]} and tally.value == 1
