@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from earshot import jobs
 from earshot.functions.keys import in_holdout
-from earshot.ml import collaborative, recommendations, search
+from earshot.ml import collaborative, recommendations, scoring, search
 from earshot.ml.collaborative import RatingModel, Training
 from earshot.ml.content import recommend_by_content
 from earshot.ml.registry import ModelRegistry
@@ -396,3 +396,15 @@ def test_hybrid_lists_compute_the_collaborative_ones_once(spark):
     tally = spark.sparkContext.accumulator(0)
     lists = recommendations.hybrid_lists(tallied(first, tally), second, 10)
     assert lists_of(lists) == {"u": [("p", 0.5), ("q", 0.5)]} and tally.value == 1
+
+
+def test_blending_builds_no_matrix_over_the_whole_vocabulary(spark, tiny, monkeypatch):
+    dense = scoring._dense
+
+    def narrow(vectors, terms):
+        if len(terms) > 128:
+            raise MemoryError(f"a matrix of {len(terms)} columns")
+        return dense(vectors, terms)
+
+    monkeypatch.setattr(scoring, "_dense", narrow)
+    assert jobs.blended_recommendations(spark, tiny).dropna(subset="content_score").count() > 0
