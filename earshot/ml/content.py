@@ -35,6 +35,8 @@ def _unit_vectors(weights: DataFrame, key: str) -> DataFrame:
 def _profiles(ratings: DataFrame, vectors: DataFrame) -> DataFrame:
     """The direction of the mean of the vectors that each user likes."""
     liked = lookup(ratings.where(F.col("rating") > LIKED_ABOVE), vectors, ["podcast_id"], "inner")
+    # Shuffled with their vectors, the pairs are dealt to tasks by the weights that they add up.
+    liked = liked.repartition("user_id")
     entries = liked.select("user_id", F.inline(F.arrays_zip("terms", "weights")))
     summed = entries.groupBy("user_id", "terms").sum("weights")
     return _unit_vectors(summed.toDF("user_id", "term_index", "weight"), "user_id")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from earshot import jobs
 from earshot.functions.keys import in_holdout
-from earshot.ml import collaborative, recommendations, scoring, search
+from earshot.ml import collaborative, content, recommendations, scoring, search
 from earshot.ml.collaborative import RatingModel, Training
 from earshot.ml.content import recommend_by_content
 from earshot.ml.registry import ModelRegistry
@@ -408,3 +408,13 @@ def test_blending_builds_no_matrix_over_the_whole_vocabulary(spark, tiny, monkey
 
     monkeypatch.setattr(scoring, "_dense", narrow)
     assert jobs.blended_recommendations(spark, tiny).dropna(subset="content_score").count() > 0
+
+
+def test_profile_weights_are_not_shuffled_one_by_one(spark):
+    rows = [("p", [0, 1], [1.0, 4.0]), ("q", [0], [2.0]), ("r", [2], [1.0])]
+    vectors = local_rows(spark, rows, "podcast_id string, terms array<int>, weights array<double>")
+    ratings = local_rows(spark, [("u", "p", 0.9), ("u", "q", 0.6), ("u", "r", 0.5)], RATINGS)
+    profiles = content._profiles(ratings, vectors)
+    plan = profiles._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.partition("Generate")[0]
+    assert records(profiles) == [{"user_id": "u", "terms": [0, 1], "weights": [0.6, 0.8]}]
