@@ -249,7 +249,7 @@ def recommendation_evaluation(
     )
     known = lookup(training, held_out.select("user_id").distinct(), ["user_id"], "left_semi")
     in_order = F.sort_array(F.collect_list(F.struct("rank", "podcast_id")))["podcast_id"]
-    offered = model.recommend(known, LIST_SIZE)
+    offered = materialize(model.recommend(known, LIST_SIZE), "offers")
     recommended = offered.groupBy("user_id").agg(in_order.alias("recommended"))
 
     reached, catalogue = offered.select("podcast_id").distinct().count(), model.podcasts.count()

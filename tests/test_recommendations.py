@@ -418,3 +418,10 @@ def test_profile_weights_are_not_shuffled_one_by_one(spark):
     plan = profiles._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan.partition("Generate")[0]
     assert records(profiles) == [{"user_id": "u", "terms": [0, 1], "weights": [0.6, 0.8]}]
+
+
+def test_an_evaluation_searches_only_once(spark, tiny, monkeypatch):
+    recommend, tally = RatingModel.recommend, spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(RatingModel, "recommend", lambda *given: tallied(recommend(*given), tally))
+    users = records(jobs.recommendation_evaluation(spark, tiny))
+    assert tally.value == sum(len(user["recommended"]) for user in users) > 0
