@@ -425,3 +425,15 @@ def test_an_evaluation_searches_only_once(spark, tiny, monkeypatch):
     monkeypatch.setattr(RatingModel, "recommend", lambda *given: tallied(recommend(*given), tally))
     users = records(jobs.recommendation_evaluation(spark, tiny))
     assert tally.value == sum(len(user["recommended"]) for user in users) > 0
+
+
+def test_bounds_hold_for_tastes_of_very_different_strength(spark):
+    # Made-up factors: only a strong taste prefers the podcasts of the last cell.
+    tastes = [("none", [0.0]), ("faint", [1e-6]), ("strong", [3.0]), ("averse", [-2.9])]
+    offers = [(f"p{n:02}", -n / 100, [n / 200]) for n in range(40)]
+    users = local_rows(spark, tastes, "user_id string, factors array<double>")
+    podcasts = local_rows(spark, offers, "podcast_id string, bias double, factors array<double>")
+    ratings = local_rows(spark, [("strong", "p39", 1.0), ("none", "p00", 1.0)], RATINGS)
+    best = search.best_unrated(users, podcasts, ratings, 1, tile_weights=200)
+    expected = {"none": "p01", "faint": "p00", "strong": "p38", "averse": "p00"}
+    assert dict(tuples(best, "user_id", "podcast_id")) == expected
