@@ -1,11 +1,13 @@
 """Best rows, overall and per key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.sizing import shuffle_partitions
+from earshot.operators.joins import split_by_sieve
+from earshot.session import materialize
+from earshot.sizing import fits_broadcast, shuffle_partitions
 
 Order = Sequence[Column | str]
 
@@ -36,6 +38,21 @@ def first_per_key(rows: DataFrame, keys: Sequence[Column | str], order: Order) -
     return top_per_key(rows, keys, order, 1).drop("rank")
 
 
+def dropping_repeats(
+    rows: DataFrame, key: str, choose: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The same as ``choose(rows)``, which keeps one row of each key, for keys that seldom repeat.
+
+    Only hashes are shuffled to find the repeated keys. Nearly all other rows stay where they are.
+    """
+    if fits_broadcast(rows):
+        return choose(rows)
+    hashed = rows.withColumn("_hash", F.xxhash64(key))
+    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash")
+    contested, single = split_by_sieve(hashed, materialize(repeated, "repeats"))
+    return single.drop("_hash").unionByName(choose(contested.drop("_hash")))
+
+
 def top_rows(rows: DataFrame, order: Order, n: int) -> DataFrame:
     """The first ``n`` rows overall, led by their ``rank``. Only those rows are numbered."""
     rank = F.row_number().over(Window.orderBy(*order))

@@ -12,6 +12,7 @@ from earshot.functions.numeric import or_else
 from earshot.functions.utc import utc_date
 from earshot.operators.joins import lookup
 from earshot.operators.merge import above_mark, high_water_mark, upsert
+from earshot.operators.ranking import dropping_repeats
 from earshot.plans.current import latest_events
 from earshot.plans.runs import with_load_time
 from earshot.plans.warehouse.backfill import as_seen_by_runs
@@ -22,7 +23,8 @@ from earshot.sources.raw import Source, offers, read_table
 from earshot.sources.tables import Load, Table, TableSpec
 from earshot.sources.warehouse import Warehouse
 
-FACT = TableSpec("gold", "fct_listening_events", "event_date", ("podcast_id", "episode_id"))
+# Most of the fact's bytes are ids, which the default codec hardly shrinks.
+FACT = TableSpec("gold", "fct_listening_events", "event_date", ("podcast_id", "episode_id"), "zstd")
 
 FACT_COLUMNS = (
     "event_id",
@@ -59,6 +61,9 @@ HIGH_WATER_MARK = "ingestion_timestamp"
 
 EPISODE_COLUMNS = ("episode_id", "episode_key", "podcast_id", "duration_seconds")
 
+# Staged columns that would only widen the shuffles.
+DERIVED_COLUMNS = ("episode_key", "completion_fraction")
+
 
 def listening_fact(staged: DataFrame, episodes: DataFrame) -> DataFrame:
     """The fact rows, with all columns of the kept version of each event.
@@ -66,9 +71,11 @@ def listening_fact(staged: DataFrame, episodes: DataFrame) -> DataFrame:
     Episode key and podcast come from the catalogue rather than from the player, so they are null
     for an unknown episode.
     """
-    # Derived columns would only widen the shuffle.
-    events = latest_events(staged.drop("episode_key", "completion_fraction")).drop("podcast_id")
-    catalogue = episodes.select(*EPISODE_COLUMNS)
+    return _tied_and_scored(latest_events(staged.drop(*DERIVED_COLUMNS)), episodes, staged)
+
+
+def _tied_and_scored(latest: DataFrame, episodes: DataFrame, staged: DataFrame) -> DataFrame:
+    events, catalogue = latest.drop("podcast_id"), episodes.select(*EPISODE_COLUMNS)
     tied = lookup(events, catalogue, ["episode_id"], spread_by=["event_id"], traffic=staged)
     tied = tied.withColumns(
         {
@@ -106,15 +113,21 @@ def as_stored(fact: DataFrame, run_date: date) -> DataFrame:
     return with_load_time(fact.select(*FACT_COLUMNS, *REPORTING_COLUMNS, *added, day), run_date)
 
 
+def rows_to_load(staged: DataFrame, episodes: DataFrame, run_date: date) -> DataFrame:
+    """The fact rows as stored. Only events with several versions are shuffled to choose one."""
+    latest = dropping_repeats(staged.drop(*DERIVED_COLUMNS), "event_id", latest_events)
+    return as_stored(_tied_and_scored(latest, episodes, staged), run_date)
+
+
 def load_all_events(fact: Table, staged: DataFrame, episodes: DataFrame, run_date: date) -> None:
     """A full run, which also ties earlier events to episodes that have become known since."""
-    fact.replace(as_stored(listening_fact(staged, episodes), run_date))
+    fact.replace(rows_to_load(staged, episodes, run_date))
 
 
 def load_new_events(fact: Table, staged: DataFrame, episodes: DataFrame, run_date: date) -> None:
     """One incremental run: upsert the events ingested after the newest one in the stored fact."""
     arrivals = above_mark(staged, "ingestion_timestamp", _loaded_through(fact))
-    rows = as_stored(listening_fact(arrivals, episodes), run_date)
+    rows = rows_to_load(arrivals, episodes, run_date)
     if (mark := high_water_mark(arrivals, "ingestion_timestamp")) is None:
         fact.ensure(rows.schema)
     else:

@@ -10,7 +10,7 @@ from earshot.functions.numeric import rounded
 from earshot.plans.runs import with_load_time
 from earshot.plans.warehouse.dimensions import read_bare_episodes, read_podcasts
 from earshot.plans.warehouse.facts import EPISODE_COLUMNS, read_fact
-from earshot.session import persisted
+from earshot.session import materialize, persisted
 from earshot.sources.raw import Source
 from earshot.sources.tables import TableSpec
 from earshot.sources.warehouse import Warehouse
@@ -19,26 +19,35 @@ PERFORMANCE = TableSpec("gold", "podcast_performance_metrics")
 
 
 def podcast_performance(
-    podcasts: DataFrame, episodes: DataFrame, fact: DataFrame, *further: Column
+    podcasts: DataFrame,
+    episodes: DataFrame,
+    fact: DataFrame,
+    *further: Column,
+    is_stored: bool = False,
 ) -> DataFrame:
     """One row for each current podcast, with any ``further`` aggregates; absent numbers are 0.
 
     Episodes and events are aggregated before the joins, which therefore see one row per podcast
-    however popular it is.
+    however popular it is. A fact that ``is_stored`` is read twice, for a smaller shuffle.
     """
     catalogue = episodes.groupBy("podcast_id").agg(
         F.count("*").alias("total_episodes"),
         rounded(F.avg("duration_minutes"), 1).alias("avg_episode_minutes"),
     )
-    listening = fact.groupBy("podcast_id").agg(
-        F.count("*").alias("total_listening_events"),
+    events = F.count("*").alias("total_listening_events")
+    audience = [
         F.count_distinct("user_id").alias("unique_listeners"),
         F.count_distinct("session_id").alias("total_sessions"),
+    ]
+    others = [
         F.count_if(F.col("event_type") == "complete").alias("completions"),
         rounded(F.avg("completion_fraction"), 3).alias("avg_completion_rate"),
         rounded(F.avg("engagement_score"), 1).alias("avg_engagement_score"),
         *further,
-    )
+    ]
+    listening = fact.groupBy("podcast_id").agg(events, *audience, *others)
+    if is_stored:
+        listening = _in_two_passes(fact, [events, *others], audience).select(*listening.columns)
     return (
         podcasts.where("is_current")
         .select("podcast_id", "podcast_title", "category", "author")
@@ -48,6 +57,24 @@ def podcast_performance(
     )
 
 
+def _short_key() -> Column:
+    return F.xxhash64("podcast_id")
+
+
+def _in_two_passes(fact: DataFrame, totals: list[Column], audience: list[Column]) -> DataFrame:
+    """The ``totals`` and the distinct counts in ``audience`` for each podcast.
+
+    Distinct counts shuffle the podcast with every listener and session, so a hash stands in for
+    its id, unless two podcasts share one.
+    """
+    known = fact.where(F.col("podcast_id").isNotNull())
+    podcasts = materialize(known.groupBy("podcast_id").agg(*totals), "totals")
+    is_unique = podcasts.agg(F.count_distinct(_short_key()) == F.count("*")).first()[0]
+    key = _short_key() if is_unique else F.col("podcast_id")
+    counts = known.groupBy(key.alias("_key")).agg(*audience)
+    return podcasts.withColumn("_key", key).join(counts, "_key").drop("_key")
+
+
 def podcast_performance_metrics(
     spark: SparkSession,
     source: Source,

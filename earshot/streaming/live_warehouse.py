@@ -12,7 +12,7 @@ from earshot.operators.merge import upsert
 from earshot.operators.reshape import stacked
 from earshot.plans.runs import with_load_time
 from earshot.plans.warehouse.dimensions import DIM_EPISODES, DIM_PODCAST, dim_episodes, dim_podcast
-from earshot.plans.warehouse.facts import FACT, IS_LIVE, as_stored, listening_fact, load_new_events
+from earshot.plans.warehouse.facts import FACT, IS_LIVE, load_new_events, rows_to_load
 from earshot.plans.warehouse.performance import PERFORMANCE, podcast_performance
 from earshot.plans.warehouse.staging import staged_events
 from earshot.session import materialize
@@ -57,9 +57,9 @@ class _LiveModels:
 
         # The stored podcast is the catalogue's, not the event's own, so it must not break ties.
         versions = arrivals.unionByName(as_raw(stored.drop("podcast_id"), "listening_events"))
-        winners = listening_fact(staged_events(versions), self.warehouse.table(DIM_EPISODES).read())
-        rows = as_stored(winners, self.run_date).withColumn(IS_LIVE, F.lit(True))
-        rows = materialize(rows, "winners")
+        episodes = self.warehouse.table(DIM_EPISODES).read()
+        winners = rows_to_load(staged_events(versions), episodes, self.run_date)
+        rows = materialize(winners.withColumn(IS_LIVE, F.lit(True)), "winners")
         upsert(fact, rows, keys, Load(DELIVERIES, self._deliveries() + 1), replaced=stored)
 
         touched = stacked(each.select("podcast_id") for each in (rows, stored)).dropna().distinct()
@@ -80,7 +80,8 @@ class _LiveModels:
             podcasts, inputs = among(podcasts, touched), [sieved(rows, touched) for rows in inputs]
         live = F.count_if(IS_LIVE).alias("live_events")
         last = F.max("event_timestamp").alias("last_event_at")
-        metrics = with_load_time(podcast_performance(podcasts, *inputs, live, last), self.run_date)
+        metrics = podcast_performance(podcasts, *inputs, live, last, is_stored=True)
+        metrics = with_load_time(metrics, self.run_date)
         if touched:
             metrics = metrics.unionByName(gold.read().join(touched, "podcast_id", "left_anti"))
         gold.replace(metrics, Load(DELIVERIES, self._deliveries()))

@@ -5,6 +5,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from earshot import jobs
+from earshot.plans.warehouse import facts, performance
+from earshot.plans.warehouse.dimensions import read_bare_episodes, read_podcasts
+from earshot.session import materialize
 from earshot.sources.raw import all_tables, as_raw, stream_table, table_path
 from earshot.sources.tables import Table
 from earshot.sources.warehouse import Warehouse
@@ -64,3 +67,32 @@ def test_corrections_move_events_between_podcasts_even_across_a_crash(spark, del
         broken.setattr(Table, "replace", None)
         run(("a", "2025-06-11"), ("c", "2025-06-11"), ("c", "2025-06-12"))
     assert run() == [("p", 1, 0, at("2025-06-01")), ("q", 2, 2, at("2025-06-02"))]
+
+
+def test_a_load_ranks_only_events_with_several_versions(
+    spark, warehouse_dir, no_broadcasts, monkeypatch
+):
+    versions = [(str(n), 1.0) for n in range(100)] + [("7", 2.0), (None, 3.0), (None, 4.0)]
+    events = [{"event_id": name, "completion_percentage": heard} for name, heard in versions]
+    loaded = {"ingestion_timestamp": at("2025-06-10")}
+    source = {
+        "rss_episodes": raw_rows(spark, "rss_episodes", []),
+        "listening_events": raw_rows(spark, "listening_events", events, **loaded),
+    }
+    latest, ranked = facts.latest_events, []
+    monkeypatch.setattr(facts, "latest_events", lambda rows: ranked.append(rows) or latest(rows))
+    fact = jobs.fct_listening_events(spark, source, warehouse_dir)
+    kept = tuples(fact, "event_id", "completion_percentage")
+    assert len(kept) == 101 and dict(kept) == dict(versions)
+    assert ranked[0].count() == 4
+    assert all(name.endswith(".zstd.parquet") for name in fact.inputFiles())
+    assert [table.spec for table in Warehouse(spark, warehouse_dir).tables("gold")] == [facts.FACT]
+
+
+def test_metrics_of_a_stored_fact_are_exact_even_if_hashes_collide(spark, tiny, monkeypatch):
+    readers = (read_podcasts, read_bare_episodes, facts.read_fact)
+    models = [materialize(read(spark, tiny), "model") for read in readers]
+    expected = records(performance.podcast_performance(*models))
+    assert_same_rows(records(performance.podcast_performance(*models, is_stored=True)), expected)
+    monkeypatch.setattr(performance, "_short_key", lambda: F.xxhash64("podcast_id") % 2)
+    assert_same_rows(records(performance.podcast_performance(*models, is_stored=True)), expected)
