@@ -4,10 +4,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.measures import row_count
+from earshot.functions.numeric import or_else
 from earshot.functions.text import tokens, with_neighbour_pairs
 from earshot.operators.joins import lookup
 from earshot.operators.ranking import top_rows
@@ -32,6 +33,23 @@ def podcast_documents(podcasts: DataFrame) -> DataFrame:
     return podcasts.select("podcast_id", text.alias("text"))
 
 
+def _runs_of_terms(documents: DataFrame, key: str) -> DataFrame:
+    """Each ``term`` of the sorted ``terms`` with its ``term_count``.
+
+    Grouping them instead would keep the terms of all of a task's documents in memory at once.
+    """
+
+    def ends_a_run(at: Column) -> Column:
+        return or_else(F.get("terms", at) != F.get("terms", at + 1), True)
+
+    def run(end: Column, number: Column) -> Column:
+        length = (end - or_else(F.get("ends", number - 1), -1)).cast("long")
+        return F.struct(F.get("terms", end).alias("term"), length.alias("term_count"))
+
+    ends = F.filter(F.sequence(F.lit(0), F.array_size("terms") - 1), ends_a_run)
+    return documents.withColumn("ends", ends).select(key, F.inline(F.transform("ends", run)))
+
+
 @dataclass(frozen=True)
 class Corpus:
     """The ``key`` of each document, and how often each term occurs in each."""
@@ -42,13 +60,13 @@ class Corpus:
 
     @classmethod
     def of(cls, documents: DataFrame, key: str, stop_words: Sequence[str] = STOP_WORDS) -> Self:
+        """``documents`` has one row for each key. Terms are counted within that row."""
+        terms = F.sort_array(with_neighbour_pairs(F.col("words")))
         # One null term for each document lets them be counted without being derived again.
-        terms = F.explode(F.array_append(with_neighbour_pairs(F.col("words")), None))
         counts = (
             documents.select(key, tokens(F.col("text"), stop_words).alias("words"))
-            .select(key, terms.alias("term"))
-            .groupBy(key, "term")
-            .agg(F.count("*").alias("term_count"))
+            .select(key, F.array_append(terms, None).alias("terms"))
+            .transform(_runs_of_terms, key)
         )
         stored, is_mark = materialize(counts, "terms"), F.col("term").isNull()
         return cls(key, stored.where(is_mark).select(key), stored.where(~is_mark))
