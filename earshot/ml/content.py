@@ -4,12 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.numeric import clipped
+from earshot.ml import scoring
 from earshot.ml.ratings import LIKED_ABOVE
 from earshot.ml.term_search import TERM_TILE_WEIGHTS, best_unrated_by_terms
 from earshot.ml.term_weights import PODCAST_TERMS, Corpus
 from earshot.operators.joins import lookup
 from earshot.session import materialize
 
+PROFILE_SCHEMA = "user_id string, terms array<int>, weights array<double>"
+
+# Long vectors are added up in pieces, which bounds the size of a batch of rows.
+WEIGHTS_PER_PIECE = 256
+
 
 def recommend_by_content(
     corpus: Corpus, ratings: DataFrame, n: int, tile_weights: int = TERM_TILE_WEIGHTS
@@ -36,7 +42,10 @@ def _profiles(ratings: DataFrame, vectors: DataFrame) -> DataFrame:
     """The direction of the mean of the vectors that each user likes."""
     liked = lookup(ratings.where(F.col("rating") > LIKED_ABOVE), vectors, ["podcast_id"], "inner")
     # Shuffled with their vectors, the pairs are dealt to tasks by the weights that they add up.
-    liked = liked.repartition("user_id")
-    entries = liked.select("user_id", F.inline(F.arrays_zip("terms", "weights")))
-    summed = entries.groupBy("user_id", "terms").sum("weights")
-    return _unit_vectors(summed.toDF("user_id", "term_index", "weight"), "user_id")
+    liked = liked.repartition("user_id").sortWithinPartitions("user_id", "podcast_id")
+    starts = F.sequence(F.lit(1), F.array_size("terms"), F.lit(WEIGHTS_PER_PIECE))
+    pieces = liked.withColumn("start", F.explode(starts)).select(
+        "user_id", *(F.slice(n, "start", WEIGHTS_PER_PIECE).alias(n) for n in ("terms", "weights"))
+    )
+    # Grouping by term would keep the weights of all of a task's users in memory at once.
+    return pieces.mapInArrow(scoring.unit_sums, PROFILE_SCHEMA)

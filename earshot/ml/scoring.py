@@ -6,6 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# Positions of listeners, positions of items, and the scores of these pairs.
+Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 # Scores that agree to this many decimals are ties, whichever way they were summed.
 SCORE_DECIMALS = 12
 
@@ -16,6 +19,20 @@ COMMON_SHARE = 1 / 64
 MAX_COMMON_TERMS = 128
 SCORES_PER_PRODUCT = 1 << 23
 
+# The product of two whole-numbered vectors no longer than this fits 16 bits.
+COARSE_LENGTH = 255
+
+# Bounds are added up for so many listeners and item weights at once, which stay in the CPU's cache.
+LISTENERS_PER_PASS = 256
+WEIGHTS_PER_SUM = 1024
+
+# Up to so many items are ruled out together, by the highest of their bounds.
+MAX_STRETCH = 64
+
+# If a listener's candidates are over this share of the items or weights, scoring all is cheaper.
+CANDIDATE_SHARE = 1 / 16
+WEIGHTS_PER_CHECK = 1 << 16
+
 
 def best_items(listeners: pa.Table, items: pa.Table, n: int | None) -> pa.Table:
     """Each listener's ``n`` best items, or all, that reach their ``floor``.
@@ -50,17 +67,144 @@ def best_items_by_terms(listeners: pa.Table, items: pa.Table, n: int) -> pa.Tabl
     is_taste = listeners["terms"].is_valid()
     tastes, rated = listeners.filter(is_taste), listeners.filter(pc.invert(is_taste))
     items = items.sort_by("item")
-    rows, columns, best = [], [], []
+    found = [(np.int64([]), np.int64([]), np.float64([]))]
     if len(tastes) and len(items):
-        found = zip(_score_rows(tastes, items), _excluded(tastes, items, rated), strict=True)
-        for row, (scores, excluded) in enumerate(found):
-            scores[excluded] = -np.inf
+        excluded = _excluded(tastes, items, rated)
+        found += _best_within_bounds(tastes, items, excluded, n)
+        rest = np.setdiff1d(np.arange(len(tastes)), np.concatenate([each[0] for each in found]))
+        for row, scores in zip(rest, _score_rows(tastes.take(rest), items), strict=False):
+            scores[excluded[row]] = -np.inf
             leaders = _leaders(scores, n)
-            rows += [row] * len(leaders)
-            columns += leaders.tolist()
-            best += scores[leaders].tolist()
-    users, chosen = tastes["user_id"].take(np.int64(rows)), items["item"].take(np.int64(columns))
-    return pa.table({"user_id": users, "item": chosen, "score": np.round(best, SCORE_DECIMALS)})
+            found.append((np.full(len(leaders), row), leaders, scores[leaders]))
+    rows, columns, best = map(np.concatenate, zip(*found, strict=True))
+    users, chosen = tastes["user_id"].take(rows), items["item"].take(columns)
+    return pa.table({"user_id": users, "item": chosen, "score": best.round(SCORE_DECIMALS)})
+
+
+def unit_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sum of each listener's vectors, scaled to length 1. Rows come sorted by listener."""
+    unfinished = []
+    for batch in filter(len, batches):
+        parts = pa.concat_batches([*unfinished, batch])
+        listeners, (terms, weights) = pc.run_end_encode(parts["user_id"]), _entries(parts)
+        rows = np.arange(len(listeners.values)).repeat(np.diff(listeners.run_ends, prepend=0))
+        keys, groups = np.unique(rows.repeat(_sizes(parts)) << 32 | terms, return_inverse=True)
+        rows, terms, sums = keys >> 32, keys.astype(np.int32), np.bincount(groups, weights)
+
+        starts = np.searchsorted(rows, np.arange(len(listeners.values) + 1))
+        units = sums / np.sqrt(np.bincount(rows, sums**2))[rows]
+        terms, sums, units = (pa.ListArray.from_arrays(starts, v) for v in (terms, sums, units))
+        vectors = pa.record_batch([listeners.values, terms, units], names=batch.schema.names)
+        yield vectors[:-1]
+        # The last listener may go on in the next batch. Only their sums are kept for it.
+        last = [column[-1:] for column in (listeners.values, terms, sums)]
+        unfinished = [pa.record_batch(last, schema=batch.schema)]
+    if unfinished:
+        yield vectors[-1:]
+
+
+def _best_within_bounds(
+    tastes: pa.Table, items: pa.Table, excluded: list[np.ndarray], n: int
+) -> Iterator[Matches]:
+    """The lists of the listeners for whom upper bounds rule out nearly all items.
+
+    The least true score of any ``n`` items is a floor for the list, so only the items whose bound
+    reaches it need a true score. Listeners with no positive floor or very many ties are left out.
+    """
+    stretch = min(len(items) // (4 * n), MAX_STRETCH) if n > 0 else 0
+    if not stretch:
+        return
+    catalogue, sizes = _entries(items), _sizes(items)
+    stretches = -(-len(items) // stretch)
+    # Short items come first in the bounds. The places that fill up the last stretches stay 0.
+    item_at = np.argsort(sizes, kind="stable")
+    place_of = np.argsort(item_at)
+    bounds = np.zeros((stretch * stretches, LISTENERS_PER_PASS), np.uint16)
+    by_stretch = bounds.reshape(stretch, stretches, -1)
+
+    coarse, item_scales = _rounded_up(items, same_scale=True)
+    batches = list(_equally_long(catalogue[0], coarse, sizes, item_at))
+    size = 1 + max(catalogue[0].max(initial=0), _entries(tastes)[0].max(initial=0))
+    exact = np.zeros((LISTENERS_PER_PASS, size))
+    by_term = np.zeros((size, LISTENERS_PER_PASS), np.uint16)
+    for at in range(0, len(tastes), LISTENERS_PER_PASS):
+        block = tastes.slice(at, LISTENERS_PER_PASS)
+        (terms, weights), everyone = _entries(block), np.arange(len(block))
+        owners = everyone.repeat(_sizes(block))
+        exact[owners, terms], (by_term[terms, owners], scales) = weights, _rounded_up(block)
+        for places, held, strengths in batches:
+            np.einsum("it,itl->il", strengths, by_term.take(held, axis=0), out=bounds[places])
+        for row in everyone:
+            bounds[place_of[excluded[at + row]], row] = 0
+
+        peaks = by_stretch.max(axis=0).T[everyone]
+        rows, leading = everyone.repeat(n), np.argpartition(peaks, -n)[:, -n:].ravel()
+        places = by_stretch[:, leading, rows].argmax(axis=0) * stretches + leading
+        scores = _products(exact, rows, catalogue, sizes, item_at[places])
+        floors = np.where(bounds[places, rows] > 0, scores, 0).reshape(-1, n).min(axis=1)
+        needed = np.floor((floors - 10.0**-SCORE_DECIMALS) * scales * item_scales[0])
+
+        rows, reached = np.nonzero((peaks >= needed[:, None]) & (needed[:, None] > 0))
+        in_reach = by_stretch[:, reached, rows] >= needed[rows]
+        in_reach &= np.bincount(rows, in_reach.sum(axis=0))[rows] <= CANDIDATE_SHARE * len(items)
+        steps, hits = np.nonzero(in_reach)
+        rows, columns = rows[hits], item_at[steps * stretches + reached[hits]]
+        are_few = np.bincount(rows, sizes[columns])[rows] <= CANDIDATE_SHARE * len(coarse)
+        rows, columns = rows[are_few], columns[are_few]
+        yield _first(at + rows, columns, _products(exact, rows, catalogue, sizes, columns), n)
+        exact[owners, terms] = by_term[terms, owners] = 0
+
+
+def _rounded_up(vectors: pa.Table, same_scale: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Whole numbers no less than each weight times its vector's scale, and those scales."""
+    weights, sizes = np.abs(_entries(vectors)[1]), _sizes(vectors)
+    rows = np.arange(len(vectors)).repeat(sizes)
+    lengths = np.sqrt(np.bincount(rows, weights**2, len(vectors)))
+    # Rounding up lengthens a vector by less than the root of its size.
+    scales = (COARSE_LENGTH - np.sqrt(sizes)) / np.where(lengths > 0, lengths, 1)
+    if same_scale:
+        scales[:] = scales.min()
+    scales = scales.clip(min=0)
+    return np.ceil(weights * scales[rows]).astype(np.uint16), scales
+
+
+def _equally_long(
+    terms: np.ndarray, weights: np.ndarray, sizes: np.ndarray, order: np.ndarray
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Spans of ``order`` whose vectors have one size, with their terms and weights as matrices."""
+    starts = (np.cumsum(sizes) - sizes)[order]
+    runs = np.unique(sizes[order], return_index=True, return_counts=True)
+    for size, first, count in zip(*runs, strict=True):
+        step = 1 + WEIGHTS_PER_SUM // (size + 1)
+        for at in range(first, first + count, step):
+            span = slice(at, min(at + step, first + count))
+            entries = starts[span, None] + np.arange(size)
+            yield span, terms[entries].astype(np.intp), weights[entries]
+
+
+def _products(
+    tastes: np.ndarray,
+    rows: np.ndarray,
+    catalogue: list[np.ndarray],
+    sizes: np.ndarray,
+    columns: np.ndarray,
+) -> np.ndarray:
+    """The score of each pair of a row of ``tastes`` and an item, a bounded number at a time."""
+    (terms, weights), ends, scores = catalogue, np.cumsum(sizes), []
+    cuts = 1 + np.flatnonzero(np.diff(np.cumsum(sizes[columns]) // WEIGHTS_PER_CHECK))
+    for listeners, items in zip(np.split(rows, cuts), np.split(columns, cuts), strict=True):
+        pairs = np.arange(len(items)).repeat(sizes[items])
+        entries = np.arange(len(pairs)) + (ends[items] - np.cumsum(sizes[items]))[pairs]
+        gains = tastes.take((listeners * tastes.shape[1])[pairs] + terms[entries])
+        scores.append(np.bincount(pairs, gains * weights[entries], len(items)))
+    return np.concatenate(scores)
+
+
+def _first(rows: np.ndarray, columns: np.ndarray, scores: np.ndarray, n: int) -> Matches:
+    """The ``n`` matches of highest score in each row; earlier columns win ties."""
+    order = np.lexsort((columns, -scores.round(SCORE_DECIMALS), rows))
+    order = order[np.arange(len(rows)) - np.searchsorted(rows[order], rows[order]) < n]
+    return rows[order], columns[order], scores[order]
 
 
 def _score_rows(tastes: pa.Table, items: pa.Table) -> Iterator[np.ndarray]:
@@ -118,6 +262,10 @@ def _entries(vectors: pa.Table) -> list[np.ndarray]:
     return [pc.list_flatten(vectors[name]).to_numpy() for name in ("terms", "weights")]
 
 
+def _sizes(vectors: pa.Table) -> np.ndarray:
+    return pc.list_value_length(vectors["terms"]).fill_null(0).to_numpy()
+
+
 def _parts(rows: pa.Table) -> list[pa.Table]:
     return [rows.slice(at, ROWS_PER_PRODUCT) for at in range(0, len(rows) or 1, ROWS_PER_PRODUCT)]
 

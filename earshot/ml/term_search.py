@@ -1,9 +1,10 @@
 """Finding exactly each listener's best unrated podcasts by the terms that they share.
 
 A long description can beat any other for almost any listener, so no part of the catalogue can be
-ruled out. Every block of listeners therefore meets every cell of podcasts, and a task multiplies
-only the weights of shared terms. The work grows with listeners times podcasts, but a task holds
-just one tile of bounded size, and nothing is broadcast or collected.
+ruled out. Every block of listeners therefore meets every cell of podcasts. A task works out a cheap
+upper bound for each pair, and a true score for the few whose bound could put them on a list. The
+bounds grow with listeners times podcasts, but a task holds just one tile of bounded size, and
+nothing is broadcast or collected.
 """
 
 import math

@@ -1,14 +1,16 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from earshot import jobs
+from earshot.ml import content, scoring
 from earshot.ml.content import recommend_by_content
 from earshot.ml.term_search import TERM_TILE_WEIGHTS, best_unrated_by_terms
 from earshot.ml.term_weights import read_podcast_corpus
 from earshot.session import local_rows
-from tests.comparing import tuples
+from tests.comparing import by_key, tuples
 
 
 @pytest.mark.parametrize("tile_weights", [TERM_TILE_WEIGHTS, 4000])
@@ -43,3 +45,81 @@ def test_profiles_reach_their_tiles_in_a_single_shuffle(spark, tiny, no_broadcas
     lists = recommend_by_content(read_podcast_corpus(spark, tiny), ratings, 10)
     plan = lists._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"Join|hashpartitioning\(tile", plan)
+
+
+def assert_exact_tile(tastes: np.ndarray, offers: np.ndarray, is_rated: np.ndarray, n: int):
+    def side(name: str, matrix: np.ndarray):
+        return pa.table(
+            {
+                name: [f"{at:04}" for at in range(len(matrix))],
+                "terms": [np.flatnonzero(vector) for vector in matrix],
+                "weights": [vector[vector != 0] for vector in matrix],
+            }
+        )
+
+    users, items = side("user_id", tastes), side("item", offers)
+    rows, columns = np.nonzero(is_rated)
+    rated = pa.table({"user_id": users["user_id"].take(rows), "item": items["item"].take(columns)})
+    listeners = pa.concat_tables([users, rated], promote_options="default")
+    found = scoring.best_items_by_terms(listeners, items, n).to_pylist()
+
+    expected = {}
+    for user, scores in enumerate((tastes @ offers.T).round(scoring.SCORE_DECIMALS)):
+        order = np.argsort(-scores, kind="stable")
+        expected |= {(user, at): scores[at] for at in order[~is_rated[user, order]][:n]}
+    scores = {(int(row["user_id"]), int(row["item"])): row["score"] for row in found}
+    assert len(found) == len(expected) and scores == pytest.approx(expected, abs=1e-11)
+
+
+def made_up_vectors(draw: np.random.Generator, size: int) -> np.ndarray:
+    """Sparse vectors of length 1 with anything from one term to all 400."""
+    frequency = draw.pareto(1.0, (size, 1)) / np.sqrt(np.arange(1, 401))
+    vectors = draw.random((size, 400)) * (draw.random((size, 400)) < frequency)
+    vectors[:, 0] += 0.1
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def test_bounds_spare_listeners_a_true_score_for_every_podcast(monkeypatch):
+    score_rows, scored_in_full = scoring._score_rows, []
+
+    def counted(tastes, items):
+        scored_in_full.append(len(tastes))
+        return score_rows(tastes, items)
+
+    monkeypatch.setattr(scoring, "_score_rows", counted)
+    draw = np.random.default_rng(8)
+    tastes, offers = made_up_vectors(draw, 600), made_up_vectors(draw, 9001)
+    tastes, is_rated = tastes[(tastes > 0).sum(axis=1) < 60], draw.random((600, 9001)) < 0.02
+    assert_exact_tile(tastes, offers, is_rated[: len(tastes)], 10)
+    assert sum(scored_in_full) == 0
+
+
+@pytest.mark.parametrize("n", [1, 10])
+@pytest.mark.parametrize("signs", [[1], [1, 1, -1]])
+def test_bounds_lose_nothing_among_copies_and_odd_vectors(n, signs):
+    draw = np.random.default_rng(9)
+    tastes, offers = (
+        made_up_vectors(draw, size) * draw.choice(signs, (size, 400)) for size in (300, 1003)
+    )
+    offers[500:900], offers[900:915], offers[3] = offers[0], offers[1], 0
+    tastes[:100], tastes[100], tastes[101] = offers[:100], 1e-13 * offers[7], 50 * offers[7]
+    is_rated = draw.random((300, 1003)) < 0.1
+    is_rated[5], is_rated[6, 4:], is_rated[299, :-12] = True, True, True
+    assert_exact_tile(tastes, offers, is_rated, n)
+
+
+def test_profiles_are_summed_across_batches_without_grouping(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    offers = made_up_vectors(np.random.default_rng(10), 12)
+    liked = {"all": range(12), "one": [3], "two": [3, 4], None: [0, 5]}
+    rows = [(f"p{at}", np.flatnonzero(v), v[v > 0]) for at, v in enumerate(offers)]
+    vectors = local_rows(spark, rows, "podcast_id string, terms array<int>, weights array<double>")
+    pairs = [(user, f"p{at}", 1.0) for user in liked for at in liked[user]]
+    ratings = local_rows(spark, pairs, "user_id string, podcast_id string, rating double")
+    profiles = content._profiles(ratings, vectors)
+    assert "Aggregate" not in profiles._jdf.queryExecution().executedPlan().toString()
+    assert profiles.count() == len(liked)
+    for user, profile in by_key(profiles, "user_id").items():
+        total = offers[liked[user]].sum(axis=0)
+        assert profile["terms"] == list(np.flatnonzero(total))
+        assert profile["weights"] == pytest.approx(total[total > 0] / np.linalg.norm(total))
