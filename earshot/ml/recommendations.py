@@ -1,6 +1,7 @@
 """Podcast recommendations for every listener, and how good they are."""
 
 import logging
+from dataclasses import replace
 from operator import call
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,6 +45,12 @@ def _stored_ratings(spark: SparkSession, source: Source, tenant: str | None = No
     return materialize(listener_ratings(spark, source, tenant=tenant), "ratings")
 
 
+def _stored_split(spark: SparkSession, source: Source) -> list[DataFrame]:
+    """The training and the held-out ratings. Unless stored, each reader hashes every pair again."""
+    parts = split_ratings(_stored_ratings(spark, source))
+    return concurrently(spark, lambda part: materialize(part, "split"), parts)
+
+
 def _both_lists(warehouse: Warehouse, source: Source, size: int, retrain: bool) -> list[DataFrame]:
     """The collaborative and the content lists, worked out side by side."""
     spark = warehouse.spark
@@ -201,7 +208,7 @@ def served_recommendations(
 
 def collaborative_rating_validation(spark: SparkSession, source: Source) -> DataFrame:
     """Predict a held-out fifth of the ratings with a model trained on the rest."""
-    training, held_out = split_ratings(_stored_ratings(spark, source))
+    training, held_out = _stored_split(spark, source)
     return (
         RatingModel.train(training)
         .predict(held_out)
@@ -240,16 +247,17 @@ def recommendation_evaluation(
     The means over all users go to ``artifacts/recommendation_quality``, along with whether they
     reach their goal. Missing it is logged but is no failure.
     """
-    training, held_out = split_ratings(_stored_ratings(spark, source))
+    training, held_out = _stored_split(spark, source)
     model = RatingModel.train(training)
-    relevant = (
+    relevant = materialize(
         held_out.groupBy("user_id")
         .agg(F.sort_array(F.collect_list("podcast_id")).alias("relevant"))
-        .join(model.users, "user_id", "left_semi")
+        .join(model.users, "user_id", "left_semi"),
+        "relevant",
     )
-    known = lookup(training, held_out.select("user_id").distinct(), ["user_id"], "left_semi")
+    evaluated = materialize(model.users.join(relevant, "user_id", "left_semi"), "evaluated")
     in_order = F.sort_array(F.collect_list(F.struct("rank", "podcast_id")))["podcast_id"]
-    offered = materialize(model.recommend(known, LIST_SIZE), "offers")
+    offered = materialize(replace(model, users=evaluated).recommend(training, LIST_SIZE), "offers")
     recommended = offered.groupBy("user_id").agg(in_order.alias("recommended"))
 
     reached, catalogue = offered.select("podcast_id").distinct().count(), model.podcasts.count()

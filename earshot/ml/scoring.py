@@ -41,20 +41,19 @@ def best_items(listeners: pa.Table, items: pa.Table, n: int | None) -> pa.Table:
     """
     items = items.sort_by("item")
     terms = np.unique(pc.list_flatten(items["terms"]).to_numpy())
+    matrix = _dense(items, terms).T
+    products = np.empty((min(ROWS_PER_PRODUCT, len(listeners)), len(items)))
     found = []
     for block in _parts(listeners):
-        tastes = _dense(block, terms)
-        scores = np.hstack([tastes @ _dense(part, terms).T for part in _parts(items)])
-        scores = scores.round(SCORE_DECIMALS)
+        scores = np.matmul(_dense(block, terms), matrix, out=products[: len(block)])
 
         excluded = pc.index_in(pc.list_flatten(block["excluded"]), items["item"])
         rows = pc.list_parent_indices(block["excluded"]).filter(excluded.is_valid())
         scores[rows.to_numpy(), excluded.drop_null().to_numpy()] = -np.inf
-        scores[scores < block["floor"].to_numpy()[:, None]] = -np.inf
 
-        rows, columns = _highest(scores, n or len(items))
+        rows, columns, best = _highest(scores, block["floor"].to_numpy(), n or len(items))
         pairs = {"user_id": block["user_id"].take(rows), "item": items["item"].take(columns)}
-        found.append(pa.table(pairs | {"score": scores[rows, columns]}))
+        found.append(pa.table(pairs | {"score": best.round(SCORE_DECIMALS)}))
     return pa.concat_tables(found)
 
 
@@ -279,10 +278,14 @@ def _dense(vectors: pa.Table, terms: np.ndarray) -> np.ndarray:
     return matrix
 
 
-def _highest(scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column of the ``n`` highest finite scores of each row; earlier columns win ties."""
-    cut = np.partition(scores, -n)[:, [-n]] if n < scores.shape[1] else -np.inf
-    rows, columns = np.nonzero((scores >= cut) & np.isfinite(scores))
-    columns = columns[np.lexsort((-scores[rows, columns], rows))]
-    leading = np.arange(len(rows)) - np.searchsorted(rows, rows) < n
-    return rows[leading], columns[leading]
+def _highest(scores: np.ndarray, floors: np.ndarray, n: int) -> Matches:
+    """The ``n`` highest finite scores of each row that reach its floor."""
+    cuts = floors
+    if n < scores.shape[1]:
+        starts = np.arange(0, scores.shape[1], 1 + scores.shape[1] // (16 * n))
+        peaks = np.maximum.reduceat(scores, starts, axis=1)
+        cuts = np.maximum(floors, np.partition(peaks, -n)[:, -n])
+    near = np.flatnonzero(scores >= cuts[:, None] - 10.0**-SCORE_DECIMALS)
+    (rows, columns), scores = np.divmod(near, scores.shape[1]), scores.take(near)
+    kept = np.isfinite(scores) & (scores.round(SCORE_DECIMALS) >= floors[rows])
+    return _first(rows[kept], columns[kept], scores[kept], n)

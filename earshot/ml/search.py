@@ -65,7 +65,8 @@ def best_unrated(
             .groupBy("user_id", "cell")
             .agg(F.collect_list("podcast_id").alias("excluded"))
         )
-        return _scored(visitors.join(rated, ["user_id", "cell"], "left"), items, n, tile_weights)
+        listeners = visitors.join(rated, ["user_id", "cell"], "left")
+        return _scored(listeners, items, _blocks(visitors, tile_weights), n)
 
     is_first = F.col("cell") == 0
     everyone = users.withColumns({"cell": F.lit(0), "floor": F.lit(NO_FLOOR)})
@@ -138,18 +139,24 @@ def _cells_in_reach(users: DataFrame, bounds: DataFrame, tile_weights: int) -> D
     pages = bounds.agg(F.ceil(F.sum(vector_load()) / tile_weights)).first()[0]
     paged = bounds.withColumn("cell", F.col("item").cast("long") % pages)
     readers = users.withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(pages - 1))))
-    found = _scored(readers.withColumn("excluded", F.lit(None)), paged, None, tile_weights)
+    blocks = _blocks(readers, tile_weights)
+    found = _scored(readers.withColumn("excluded", F.lit(None)), paged, blocks, None)
     return found.select("user_id", F.col("item").cast("long").alias("cell"))
 
 
-def _scored(visitors: DataFrame, items: DataFrame, n: int | None, tile_weights: int) -> DataFrame:
+def _blocks(visitors: DataFrame, tile_weights: int) -> DataFrame:
+    """How many ``blocks`` the visitors of each ``cell`` fill."""
+    by_cell = visitors.groupBy(F.col("cell").cast("long").alias("cell"))
+    needed = F.ceil(F.sum(vector_load()) / tile_weights)
+    return materialize(by_cell.agg(needed.alias("blocks")), "blocks")
+
+
+def _scored(visitors: DataFrame, items: DataFrame, blocks: DataFrame, n: int | None) -> DataFrame:
     """Score visitors against the items of their ``cell``.
 
     A cell that many visit is copied for each block of them, so no task gets more than one tile.
     """
     visitors = visitors.withColumn("cell", F.col("cell").cast("long"))
-    needed = F.ceil(F.sum(vector_load()) / tile_weights)
-    blocks = materialize(visitors.groupBy("cell").agg(needed.alias("blocks")), "blocks")
     listeners = join_with_nulls(visitors, blocks, ["cell"], "inner").withColumns(
         {
             "block": F.pmod(F.xxhash64("user_id"), "blocks"),

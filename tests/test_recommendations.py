@@ -437,3 +437,22 @@ def test_bounds_hold_for_tastes_of_very_different_strength(spark):
     best = search.best_unrated(users, podcasts, ratings, 1, tile_weights=200)
     expected = {"none": "p01", "faint": "p00", "strong": "p38", "averse": "p00"}
     assert dict(tuples(best, "user_id", "podcast_id")) == expected
+
+
+def test_an_evaluation_splits_the_ratings_only_once(spark, tiny, monkeypatch):
+    split, tally = recommendations.split_ratings, spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(
+        recommendations, "split_ratings", lambda rows: [tallied(p, tally) for p in split(rows)]
+    )
+    assert jobs.recommendation_evaluation(spark, tiny).count() > 0
+    assert tally.value == jobs.listener_ratings(spark, tiny).count()
+
+
+def test_a_search_gathers_the_rated_podcasts_only_once(spark):
+    tastes, offers = [("u", [1.0])], [("p", 0.0, [2.0]), ("q", 0.0, [1.0])]
+    users = local_rows(spark, tastes, "user_id string, factors array<double>")
+    podcasts = local_rows(spark, offers, "podcast_id string, bias double, factors array<double>")
+    tally = spark.sparkContext.accumulator(0)
+    ratings = tallied(local_rows(spark, [("u", "p", 1.0)], RATINGS), tally)
+    best = search.best_unrated(users, podcasts, ratings, 1)
+    assert tuples(best, "user_id", "podcast_id") == [("u", "q")] and tally.value == 1
