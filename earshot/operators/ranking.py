@@ -39,16 +39,21 @@ def first_per_key(rows: DataFrame, keys: Sequence[Column | str], order: Order) -
 
 
 def dropping_repeats(
-    rows: DataFrame, key: str, choose: Callable[[DataFrame], DataFrame]
+    rows: DataFrame,
+    key: str,
+    choose: Callable[[DataFrame], DataFrame],
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """The same as ``choose(rows)``, which keeps one row of each key, for keys that seldom repeat.
 
     Only hashes are shuffled to find the repeated keys. Nearly all other rows stay where they are.
+    The repeats are looked for in ``keys``, if something cheaper than ``rows`` has each row's key.
     """
     if fits_broadcast(rows):
         return choose(rows)
-    hashed = rows.withColumn("_hash", F.xxhash64(key))
-    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash")
+    key_hash = F.xxhash64(key).alias("_hash")
+    hashed = rows.select("*", key_hash)
+    repeated = (keys or rows).groupBy(key_hash).count().where(F.col("count") > 1).select("_hash")
     contested, single = split_by_sieve(hashed, materialize(repeated, "repeats"))
     return single.drop("_hash").unionByName(choose(contested.drop("_hash")))
 

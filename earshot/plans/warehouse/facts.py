@@ -1,6 +1,7 @@
 """The listening fact: each event once, tied to its episode and scored for engagement."""
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from earshot.plans.runs import with_load_time
 from earshot.plans.warehouse.backfill import as_seen_by_runs
 from earshot.plans.warehouse.dimensions import read_bare_episodes
 from earshot.plans.warehouse.staging import staged_events
-from earshot.session import materialize
+from earshot.session import kept_on_disk, materialize
 from earshot.sources.raw import Source, offers, read_table
 from earshot.sources.tables import Load, Table, TableSpec
 from earshot.sources.warehouse import Warehouse
@@ -61,6 +62,9 @@ HIGH_WATER_MARK = "ingestion_timestamp"
 
 EPISODE_COLUMNS = ("episode_id", "episode_key", "podcast_id", "duration_seconds")
 
+# All that a load needs to find its repeats, hot episodes, replaced rows and new mark.
+KEY_COLUMNS = ("event_id", "episode_id", "ingestion_timestamp")
+
 # Staged columns that would only widen the shuffles.
 DERIVED_COLUMNS = ("episode_key", "completion_fraction")
 
@@ -113,10 +117,15 @@ def as_stored(fact: DataFrame, run_date: date) -> DataFrame:
     return with_load_time(fact.select(*FACT_COLUMNS, *REPORTING_COLUMNS, *added, day), run_date)
 
 
-def rows_to_load(staged: DataFrame, episodes: DataFrame, run_date: date) -> DataFrame:
-    """The fact rows as stored. Only events with several versions are shuffled to choose one."""
-    latest = dropping_repeats(staged.drop(*DERIVED_COLUMNS), "event_id", latest_events)
-    return as_stored(_tied_and_scored(latest, episodes, staged), run_date)
+def rows_to_load(
+    staged: DataFrame, episodes: DataFrame, run_date: date, keys: DataFrame | None = None
+) -> DataFrame:
+    """The fact rows as stored. Only events with several versions are shuffled to choose one.
+
+    ``keys`` are the ``KEY_COLUMNS`` of ``staged``, if the caller has them already.
+    """
+    latest = dropping_repeats(staged.drop(*DERIVED_COLUMNS), "event_id", latest_events, keys)
+    return as_stored(_tied_and_scored(latest, episodes, keys or staged), run_date)
 
 
 def load_all_events(fact: Table, staged: DataFrame, episodes: DataFrame, run_date: date) -> None:
@@ -126,12 +135,17 @@ def load_all_events(fact: Table, staged: DataFrame, episodes: DataFrame, run_dat
 
 def load_new_events(fact: Table, staged: DataFrame, episodes: DataFrame, run_date: date) -> None:
     """One incremental run: upsert the events ingested after the newest one in the stored fact."""
-    arrivals = above_mark(staged, "ingestion_timestamp", _loaded_through(fact))
-    rows = rows_to_load(arrivals, episodes, run_date)
-    if (mark := high_water_mark(arrivals, "ingestion_timestamp")) is None:
-        fact.ensure(rows.schema)
-    else:
-        upsert(fact, rows, arrivals.select("event_id"), Load(HIGH_WATER_MARK, mark))
+    previous = _loaded_through(fact)
+    arrivals = above_mark(staged, "ingestion_timestamp", previous)
+    keys = arrivals.select(*KEY_COLUMNS)
+    # Each use of the new keys would pick them out of all history again. A first load takes all
+    # of it, and then a copy costs more than it saves.
+    with nullcontext() if previous is None else kept_on_disk(keys):
+        rows = rows_to_load(arrivals, episodes, run_date, keys)
+        if (mark := high_water_mark(keys, "ingestion_timestamp")) is None:
+            fact.ensure(rows.schema)
+        else:
+            upsert(fact, rows, keys.select("event_id"), Load(HIGH_WATER_MARK, mark))
 
 
 def _loaded_through(fact: Table) -> int | None:

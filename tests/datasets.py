@@ -68,6 +68,17 @@ def write_empty_copy(source: str, target: Path) -> str:
     return str(target)
 
 
+def counting_reads(rows, rows_read):
+    """The same rows, but each one adds to the accumulator ``rows_read`` whenever it is read."""
+
+    def pass_on(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(pass_on, rows.schema)
+
+
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
