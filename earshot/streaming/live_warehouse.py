stream_to_warehouse: build missing metrics once

Symptom: Two deliveries on top of 1.3 million events read 22.0 million rows and rolled the fact up three times.
Evidence: Missing or outdated metrics were built before the stream started, and the first delivery then recomputed some 7,100 of the 7,942 podcasts. Each rollup scans the fact twice.
Fix: Build them after the first upsert, or at the end of the run if nothing arrived. A live stream still builds them before it starts. Any other run that fails before then leaves them to the next one.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1789 -> 1358 s, shuffle 6.87 -> 6.36 GB, spill 0.00 -> 0.00 GB, read 7.25 -> 6.73 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 308 -> 308 MB; at 6 GB of input CPU 8108 -> 5712 s, shuffle 44.94 -> 40.87 GB, spill 0.00 -> 0.00 GB, read 43.56 -> 40.47 GB, longest task 45 -> 32 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 2068 -> 1406 s, shuffle 6.48 -> 6.26 GB, spill 0.00 -> 0.00 GB, read 7.11 -> 6.57 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 308 -> 308 MB.

@@ -44,6 +44,8 @@ class _LiveModels:
             staged = staged_events(read_table(spark, source, "listening_events"))
             load_new_events(fact, staged, self.warehouse.table(DIM_EPISODES).read(), self.run_date)
         fact.ensure(fact.read().select(F.lit(True).alias(IS_LIVE)).schema)
+
+    def catch_up_metrics(self) -> None:
         if not self._metrics_are_current():
             self._refresh_metrics()
 
@@ -98,7 +100,7 @@ def stream_to_warehouse(
 ) -> DataFrame:
     """Feed the live stream into bronze and the listening fact, and keep podcast metrics current.
 
-    Models that the warehouse lacks are first built from the raw tables of ``source``; for a Kafka
+    A missing dimension or fact is first built from the raw tables of ``source``; for a Kafka
     address they must exist. Every message goes to bronze. Each valid one, however late, is upserted
     by event_id, and the metrics of its podcast follow. They end up as if they had been built once
     from old and new events together, plus how many of those were live and when the last happened.
@@ -106,7 +108,12 @@ def stream_to_warehouse(
     warehouse, messages = Warehouse(spark, warehouse_dir), message_stream(spark, source)
     models = _LiveModels(warehouse, run_date)
     models.build_missing(source)
+    # Metrics that are missing or behind are built in full after the first upsert, or at the end if
+    # there was none. Only a live stream, which may wait long for either, also builds them now.
+    if live:
+        models.catch_up_metrics()
     fact = warehouse.table(FACT)
     upserts = handled_by(FACT.name, valid_events(messages), models.take, UPSERT_EVERY, [fact])
     run_outputs(warehouse, [bronze_output(warehouse, messages), upserts], checkpoint_dir, live)
+    models.catch_up_metrics()
     return warehouse.register(PERFORMANCE).drop("loaded_at")

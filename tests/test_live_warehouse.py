@@ -1,4 +1,5 @@
 import json
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,6 +12,7 @@ from earshot.session import materialize
 from earshot.sources.raw import all_tables, as_raw, stream_table, table_path
 from earshot.sources.tables import Table
 from earshot.sources.warehouse import Warehouse
+from earshot.streaming import live_warehouse
 from earshot.streaming.events import valid_events
 from tests.comparing import assert_same_rows, records, tuples
 from tests.datasets import at, raw_rows
@@ -26,6 +28,18 @@ def deliver(spark, tmp_path, warehouse_dir):
     return run
 
 
+@pytest.fixture
+def one_listen(spark):
+    show = {"feed_url": "p", "title": "p"}
+    event = {"event_id": "a", "episode_id": "e", "event_timestamp": at("2025-06-01")}
+    loaded = {"ingestion_timestamp": at("2025-06-10")}
+    return {
+        "rss_feeds": raw_rows(spark, "rss_feeds", [show], **loaded),
+        "rss_episodes": raw_rows(spark, "rss_episodes", [show], episode_id="e", **loaded),
+        "listening_events": raw_rows(spark, "listening_events", [event], **loaded),
+    }
+
+
 def test_two_deliveries_equal_one_build_over_all_events(spark, rough, deliver, warehouse_dir):
     tables = all_tables(spark, rough)
     messages = tables["event_messages"]
@@ -69,6 +83,34 @@ def test_corrections_move_events_between_podcasts_even_across_a_crash(spark, del
     assert run() == [("p", 1, 0, at("2025-06-01")), ("q", 2, 2, at("2025-06-02"))]
 
 
+@pytest.mark.parametrize(
+    ("sent", "expected"), [([], (1, 0)), ([None], (1, 0)), (["a", "b", "b", None], (2, 2))]
+)
+def test_a_first_run_computes_the_metrics_once_whatever_arrives(
+    spark, deliver, one_listen, monkeypatch, sent, expected
+):
+    # Made-up messages; one without an event_id is not valid.
+    fields = {"user_id": "u", "episode_id": "e", "timestamp": "2025-06-02T00:00Z"}
+    rows = [{"message_value": json.dumps(fields | {"event_id": name})} for name in sent]
+    messages = raw_rows(spark, "event_messages", rows, broker_timestamp=at("2025-06-11"))
+    rollup = Mock(wraps=performance.podcast_performance)
+    monkeypatch.setattr(live_warehouse, "podcast_performance", rollup)
+    metrics = deliver(one_listen, messages)
+    assert tuples(metrics, "total_listening_events", "live_events") == [expected]
+    assert rollup.call_count == 1
+
+
+def test_a_live_stream_has_metrics_before_its_first_message(
+    spark, tiny, one_listen, warehouse_dir, monkeypatch
+):
+    source = one_listen | {"event_messages": stream_table(spark, tiny, "event_messages")}
+    monkeypatch.setattr(live_warehouse, "run_outputs", Mock(side_effect=InterruptedError))
+    with pytest.raises(InterruptedError):
+        jobs.stream_to_warehouse(spark, source, warehouse_dir, live=True)
+    metrics = Warehouse(spark, warehouse_dir).table(performance.PERFORMANCE).read()
+    assert tuples(metrics, "total_listening_events", "live_events") == [(1, 0)]
+
+
 def test_a_load_ranks_only_events_with_several_versions(
     spark, warehouse_dir, no_broadcasts, monkeypatch
 ):
