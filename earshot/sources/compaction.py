@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.sources.tables import Table
+from earshot.sources.tables import ROW_HASH, Table
 
 TARGET_FILE_BYTES = 128 << 20
 
@@ -44,10 +44,11 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> dict[date |
 
     def in_ranges(count: int, rows: DataFrame) -> DataFrame:
         # Each file takes its own range of keys, and the hash lets a hot key span several.
-        return rows.repartitionByRange(count, *cluster, F.hash(F.to_json(F.struct(*rows.columns))))
+        return rows.repartitionByRange(count, *cluster, ROW_HASH)
 
     if quiet := {day for day in scattered if wanted[day] == 1}:
         table.merge(table.holdings(quiet), one_file_a_day)
     for day in scattered - quiet:
-        table.merge(table.holdings({day}), partial(in_ranges, wanted[day]))
+        # Spark makes a pass of its own to find the bounds of the ranges.
+        table.merge(table.holdings({day}), partial(in_ranges, wanted[day]), passes=2)
     return before

@@ -13,6 +13,7 @@ from earshot.sources.files import VersionLog
 from earshot.sources.tables import Load, TableSpec
 from earshot.sources.warehouse import Warehouse
 from tests.comparing import by_key, tuples
+from tests.datasets import counting_reads
 
 MONDAY, TUESDAY = date(2025, 6, 2), date(2025, 6, 3)
 BY_DAY = TableSpec("gold", "things", "day", ("n",))
@@ -199,6 +200,38 @@ def test_merged_files_with_other_rows_never_take_over(spark, table):
     assert table.folders() == folders
 
 
+@pytest.mark.parametrize(("files", "passes"), [(1, 2), (2, 3)])
+def test_a_merge_is_verified_without_reading_the_old_files_again(
+    spark, table, monkeypatch, files, passes
+):
+    load = [(None, n) for n in (None, *range(99))]
+    for _ in range(3):
+        table.append(rows(spark, *load))
+    before, read, rows_read = tuples(table.read()), table._read, spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(table, "_read", lambda *held: counting_reads(read(*held), rows_read))
+    compact(table, files_by_day(table)[None].size // files + 1)
+    assert rows_read.value == passes * len(before)
+    assert (tuples(table.read()), files_by_day(table)[None].count) == (before, files)
+
+
+def test_rows_seen_twice_neither_fail_a_merge_nor_hide_a_loss(spark, table):
+    table.append(rows(spark, *[(MONDAY, 1), (None, None)] * 2))
+    before, folders = tuples(table.read()), table.folders()
+    for spoil in (lambda held: held.distinct(), lambda held: held.limit(0)):
+        with pytest.raises(RuntimeError, match="would have changed"):
+            table.merge(table.holdings(), lambda held: spoil(held.repartitionByRange(2, "n")), 2)
+    table.merge(table.holdings(), lambda held: held.repartitionByRange(2, "n"))
+    assert tuples(table.read()) == before and table.folders() != folders
+
+
+def test_files_without_rows_can_be_merged(spark, warehouse):
+    log = warehouse.table(TableSpec("artifacts", "log"))
+    for _ in range(2):
+        log.append(rows(spark))
+    assert compact(log)[None].count == 2
+    assert (tuples(log.read()), files_by_day(log)[None].count) == ([], 1)
+
+
 def test_a_table_remembers_only_its_latest_writers(spark, table, monkeypatch):
     monkeypatch.setattr(tables, "REMEMBERED_WRITERS", 2)
     for position, writer in enumerate("abac"):
